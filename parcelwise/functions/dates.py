@@ -44,7 +44,7 @@ def day_status(text: Column | str, day: Column | str) -> Column:
 
 def month_name(day: Column | str) -> Column:
     """The full English name of a date's month."""
-    return F.element_at(_month_names(), F.month(as_column(day)))
+    return F.try_element_at(_month_names(), F.month(as_column(day)))
 
 
 def quarter_of_month_name(name: Column | str) -> Column:

@@ -178,8 +178,9 @@ def _condense(
     """For each SQL labelling, the rows grouped by label, cell and levels, with the groups' labels. One pass."""
     cells = {f"_cell_{index}": axis for index, axis in enumerate(cell_axes)}
     keys = ["_labelling", "_label", *cells, *space.level_names]
-    labelled = with_expressions(points, {"_labels": array_of(labellings), **cells}).selectExpr(
-        "posexplode(_labels) AS (_labelling, _label)", *cells, *space.level_names, *space.measure_names
+    labels = {f"_label_{index}": labelling for index, labelling in enumerate(labellings)}
+    labelled = with_expressions(points, labels | cells).selectExpr(
+        f"posexplode({array_of(labels)}) AS (_labelling, _label)", *cells, *space.level_names, *space.measure_names
     )
     figures = [F.expr(f"{kind}({name}) AS {kind}{name}") for kind in ("avg", "var_pop") for name in space.measure_names]
     table = labelled.groupBy(*keys).agg(F.expr("count(*) AS weight"), *figures).toArrow().to_pandas()

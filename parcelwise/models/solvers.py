@@ -25,15 +25,28 @@ def least_squares(covariance: np.ndarray) -> np.ndarray:
     scale = deviations[varying]
     variances, directions = np.linalg.eigh(covariance[np.ix_(varying, varying)] / np.outer(scale, scale))
     real = variances > RANK_TOLERANCE * variances.max(initial=0)
-    directions = directions / scale[:, None]
+    whitening = directions[:, real] / np.outer(scale, np.sqrt(variances[real]))
 
-    solution = directions[:, real] @ (directions[:, real].T @ covariance[varying, -1] / variances[real])
-    free, _ = np.linalg.qr(directions[:, ~real])
+    solution = whitening @ (whitening.T @ covariance[varying, -1])
+    free, _ = np.linalg.qr(_separated(directions[:, ~real]) / scale[:, None])
     coefficients = np.zeros(len(deviations))
     coefficients[varying] = solution - free @ (free.T @ solution)
     return coefficients
 
 
+def _separated(dependencies: np.ndarray) -> np.ndarray:
+    """The same span, in a basis where each dependency has exact zeros for the features outside it.
+
+    Floating-point noise in those places would be magnified by the ratio of the features' units.
+    """
+    basis, projector = np.zeros_like(dependencies), dependencies @ dependencies.T
+    for index in range(basis.shape[1]):
+        pivot = projector.diagonal().argmax()
+        basis[:, index] = projector[pivot] / np.sqrt(projector[pivot, pivot])
+        projector -= np.outer(basis[:, index], basis[:, index])
+    return np.where(np.abs(basis) > RANK_TOLERANCE, basis, 0.0)
+
+
 def ridge(covariance: np.ndarray, penalty: float) -> np.ndarray:
     """Minimize ``mean squared error / 2 + penalty * sum(coefficient ** 2) / 2``."""
     if penalty == 0:

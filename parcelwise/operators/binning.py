@@ -48,15 +48,15 @@ class Bands(Fitted):
 
     def label(self) -> Column:
         """The band's label."""
-        return F.element_at(F.lit(self.labels), self.band())
+        return F.try_element_at(F.lit(self.labels), self.band())
 
     def lower_edge(self) -> Column:
         """The band's lower edge."""
-        return F.element_at(F.expr(array_of(map(number, self.edges[:-1]))), self.band())
+        return F.try_element_at(F.expr(array_of(map(number, self.edges[:-1]))), self.band())
 
     def upper_edge(self) -> Column:
         """The band's upper edge."""
-        return F.element_at(F.expr(array_of(map(number, self.edges[1:]))), self.band())
+        return F.try_element_at(F.expr(array_of(map(number, self.edges[1:]))), self.band())
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the label as ``<column>_binned``."""

@@ -23,14 +23,22 @@ class ColumnSummary(NamedTuple):
     low: float | None
     high: float | None
 
+    @property
+    def is_constant(self) -> bool:
+        """Whether the column has values and they are all equal."""
+        return self.values > 0 and self.low == self.high
+
 
 def summarize(df: DataFrame, columns: Sequence[str]) -> dict[str, ColumnSummary]:
-    """Summarize the columns in one aggregate. A constant column's population deviation is exactly 0."""
+    """Summarize the columns in one aggregate. A constant column's mean and population deviation are exact."""
     figures = (
-        f"struct(count(*), count({v}), avg({v}), IF(min({v}) = max({v}), 0D, stddev_pop({v})), min({v}), max({v}))"
-        for v in map(measured, columns)
+        f"struct(count(*), count({v}), avg({v}), stddev_pop({v}), min({v}), max({v}))" for v in map(measured, columns)
     )
-    return {name: ColumnSummary(*row) for name, row in zip(columns, df.selectExpr(*figures).first() or ())}
+    summaries = map(ColumnSummary._make, df.selectExpr(*figures).first() or ())
+    return {
+        name: summary._replace(mean=summary.low, deviation=0.0) if summary.is_constant else summary
+        for name, summary in zip(columns, summaries)
+    }
 
 
 @dataclass(frozen=True)

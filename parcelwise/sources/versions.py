@@ -60,6 +60,10 @@ class Versions:
             raise FileNotFoundError(f"{self.folder.path} holds no finished version")
         return latest[1]
 
+    def location(self) -> str:
+        """The full path of the newest finished version, for tools that read plain files."""
+        return f"{self.folder.path}/{self.require_latest()}"
+
     def description(self, name: str) -> str:
         """The description that finished the version in folder ``name``."""
         return self.folder.read_text(f"{name}/{self._description_file}")

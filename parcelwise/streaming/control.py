@@ -29,8 +29,7 @@ def replay(table: DataFrame, inbox: VersionedTable, batches: int = REPLAY_BATCHE
     """
     file_count = batches * max(1, math.ceil(estimated_bytes(table) / batches / _REPLAY_FILE_BYTES))
     delivered = inbox.read_or_write(lambda: table.repartition(file_count))
-    folder = f"{inbox.folder.path}/{inbox.require_latest()}"
-    return file_stream(table.sparkSession, folder, table, math.ceil(len(delivered.inputFiles()) / batches))
+    return file_stream(table.sparkSession, inbox.location(), table, math.ceil(len(delivered.inputFiles()) / batches))
 
 
 def start(

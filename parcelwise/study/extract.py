@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from parcelwise.functions.dates import parse_day
 from parcelwise.operators.columns import keep_columns, nan_to_null
 from parcelwise.operators.filters import keep_complete
 from parcelwise.operators.joins import HotKeys, add_lookups, join_dimension, latest_rows
+from parcelwise.session import concurrently
 from parcelwise.sources.jdbc import Database
 from parcelwise.sources.tables import LOOKUPS, PARCELS, SALES, conformed, read_tables
+from parcelwise.sources.workspace import Workspace
 from parcelwise.study.settings import LAND_USE, LAST_DAY, PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 
 
@@ -30,13 +33,19 @@ class Sources:
         """Open the tables in a folder of Parquet or in a database; a missing table or column is a ``SourceError``."""
         tables = [PARCELS, SALES, *lookups]
         if isinstance(source, Database):
-            slice_by = {PARCELS: PARCEL_ID, SALES: SALE_ID}
-            opened = [conformed(source.read_query(spark, f"SELECT * FROM {t}", slice_by.get(t)), t) for t in tables]
+            opened = concurrently(spark, [partial(_fetch, Workspace(spark), source, table) for table in tables])
         else:
             opened = read_tables(spark, source, dict.fromkeys(tables))
         return cls(opened[0], opened[1], {f"{table}id": df for table, df in zip(tables[2:], opened[2:])})
 
 
+def _fetch(workspace: Workspace, database: Database, table: str) -> DataFrame:
+    """Copy a table out of the database, so that it is queried once however often a plan or a retry reads it."""
+    slice_by = {PARCELS: PARCEL_ID, SALES: SALE_ID}.get(table)
+    rows = database.read_query(workspace.spark, f"SELECT * FROM {table}", slice_by)
+    return workspace.write(table, conformed(rows, table))
+
+
 def with_sale_dates(sales: DataFrame) -> DataFrame:
     """Sales with their date text replaced by the date, or by null if it names none."""
     return sales.withColumn(SALE_DATE, parse_day(SALE_DATE))
