@@ -1,46 +1,47 @@
 """Repeatable k-means over a few measures and categories.
 
-MLlib's k-means depends on how the rows are partitioned, makes dozens of passes and fits one ``k`` from one
-start. Here a single aggregate condenses all rows into a bounded grid of weighted cells, as in BIRCH (Zhang,
-Ramakrishnan and Livny, 1996), on which many starts are cheap. Lloyd's algorithm then runs over the actual
-rows from the best start, one aggregate per step for all values of ``k`` together, and needs only a few steps.
+MLlib's k-means depends on how the rows are partitioned, makes dozens of passes and fits one clustering from
+one start. Here a single aggregate condenses all rows into a bounded grid of weighted cells, as in BIRCH
+(Zhang, Ramakrishnan and Livny, 1996), on which many starts are cheap. Lloyd's algorithm then runs over the
+actual rows from the best start and needs only a few steps, each one aggregate for all clusterings together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
-from parcelwise.functions.expressions import array_of, number, weighted_sum
-from parcelwise.operators.columns import with_expressions
+from parcelwise.functions.expressions import array_of, number, quoted, weighted_sum
+from parcelwise.models.centres import MAX_STEPS, STABLE_DECIMALS, RowGroups, best_start, have_settled, next_centres
+from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.encoding import Indicators
 from parcelwise.operators.sampling import SEED
 from parcelwise.operators.scaling import Scaler
 from parcelwise.session import concurrently
 
-# The grid has about this many cells for each combination of category levels.
-GRID_CELLS = 8_000
-MAX_CELLS_PER_AXIS = 256
+# The grid has about this many cells for each combination of category levels, and at most this many in all.
+GRID_CELLS = 32_768
 MAX_GRID_CELLS = 1_000_000
-
-STARTS = 10
-MAX_STEPS = 100
-
-# Lloyd's algorithm stops once moving the centres to their means would gain less than this share of the spread.
-TOLERANCE = 1e-4
+MAX_CELLS_PER_AXIS = 256
 
 # The stretch of each scale that the grid covers; rows beyond it share the outermost cells.
 _GRID_SPAN = {"standard": (-3.5, 3.5), "minmax": (0.0, 1.0)}
 
-# Sums taken in a different order differ in their last bits, which must not change a choice.
-_STABLE_DECIMALS = 10
-_NO_SPREAD = 1e-24
+
+class ClusterSpec(NamedTuple):
+    """What to cluster on, and into how many clusters. Fewer result only if there are fewer distinct points."""
+
+    clusters: int
+    measures: tuple[str, ...]
+    categories: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -51,37 +52,52 @@ class FeatureSpace(Fitted):
     categories: Indicators
 
     @property
-    def measure_names(self) -> list[str]:
-        """The helper columns that hold the scaled measures."""
-        return [f"_measure_{index}" for index in range(len(self.scaler.columns))]
+    def measure_inputs(self) -> list[str]:
+        """SQL for the scaled measures of a table that went through ``locate``."""
+        return [quoted(f"_scaled_{name}") for name in self.scaler.columns]
 
     @property
-    def level_names(self) -> list[str]:
-        """The helper columns that hold each category's level number."""
-        return [f"_category_{index}" for index in range(len(self.categories.levels))]
+    def level_inputs(self) -> list[str]:
+        """SQL for each category's level number in such a table."""
+        return [quoted(f"_level_{name}") for name in self.categories.levels]
 
     @property
     def level_counts(self) -> list[int]:
         """Each category's number of levels."""
         return [len(levels) for levels in self.categories.levels.values()]
 
+    def part(self, spec: ClusterSpec) -> FeatureSpace:
+        """The space of just one clustering's columns."""
+        levels = {name: self.categories.levels[name] for name in spec.categories}
+        return FeatureSpace(self.scaler.part(spec.measures), Indicators(levels))
+
     def locate(self, df: DataFrame) -> DataFrame:
-        """Add the helper columns."""
-        measures = (f"coalesce({self.scaler.scaled(name)}, 0D)" for name in self.scaler.columns)
-        levels = map(self.categories.level_number, self.categories.levels)
-        return with_expressions(df, dict(zip(self.measure_names, measures))).withColumns(dict(zip(self.level_names, levels)))
+        """Add the helper columns that place each row in this space or any part of it."""
+        scaled = {f"_scaled_{name}": f"coalesce({self.scaler.scaled(name)}, 0D)" for name in self.scaler.columns}
+        levels = {f"_level_{name}": self.categories.level_number(name) for name in self.categories.levels}
+        return with_expressions(df, scaled).withColumns(levels)
 
     def nearest(self, centres: Sequence[Sequence[float]]) -> str:
         """SQL, over the helper columns, for the number of the nearest centre."""
         if len(centres) < 2:
             return "0"
         scores = array_of(map(self._distance_less_own_norm, np.array(centres)))
-        return f"CAST(array_position({scores}, array_min({scores})) - 1 AS int)"
+        return f"coalesce(CAST(array_position({scores}, array_min({scores})) AS int) - 1, 0)"
 
     def _distance_less_own_norm(self, centre: np.ndarray) -> str:
-        on_measures, *on_levels = np.split(-2 * centre, np.cumsum([len(self.measure_names), *self.level_counts])[:-1])
-        lookups = (f"{array_of(map(number, [0, *part]))}[{name}]" for part, name in zip(on_levels, self.level_names))
-        return " + ".join([weighted_sum(self.measure_names, on_measures, centre @ centre), *lookups])
+        on_measures, *on_levels = np.split(-2 * centre, np.cumsum([len(self.measure_inputs), *self.level_counts])[:-1])
+        lookups = (f"{array_of(map(number, [0, *part]))}[{level}]" for part, level in zip(on_levels, self.level_inputs))
+        return " + ".join([weighted_sum(self.measure_inputs, on_measures, centre @ centre), *lookups])
+
+    def grid_cell(self, low: float, high: float) -> str:
+        """SQL, over the helper columns, for the number of a row's cell in a grid from ``low`` to ``high``."""
+        width = len(self.measure_inputs)
+        steps = min(MAX_CELLS_PER_AXIS, max(2, round(GRID_CELLS ** (1 / max(width, 1)))))
+        if steps**width * math.prod(count + 1 for count in self.level_counts) > MAX_GRID_CELLS:
+            raise ValueError("too many measures or levels for a grid; use pyspark.ml.clustering.KMeans instead")
+        places = (f"({value} - {number(low)}) * {number(steps / (high - low))}" for value in self.measure_inputs)
+        digits = (f"CAST(least(greatest({place}, 0), {steps - 1}) AS int)" for place in places)
+        return " + ".join(f"{digit} * {steps**axis}" for axis, digit in enumerate(digits)) or "0"
 
 
 @dataclass(frozen=True)
@@ -95,159 +111,81 @@ class Clustering(Fitted):
     total_ss: float
 
     @classmethod
-    def fit(cls, train: DataFrame, k: int, measures: Sequence[str], **options) -> Clustering:
-        """Fit ``k`` clusters, or as many as there are distinct points. ``options`` are those of ``fit_clusterings``."""
-        return fit_clusterings(train, [k], measures, **options)[k]
+    def fit(
+        cls, train: DataFrame, clusters: int, measures: Sequence[str], categories: Sequence[str] = (), **options
+    ) -> Clustering:
+        """Fit a single clustering. ``options`` are those of ``fit_clusterings``."""
+        return fit_clusterings(train, [ClusterSpec(clusters, tuple(measures), tuple(categories))], **options)[0]
 
     def transform(self, df: DataFrame, name: str = "cluster_id") -> DataFrame:
         """Add the number of each row's nearest centre, which is never null."""
         assigned = with_expressions(self.space.locate(df), {name: self.space.nearest(self.centres)})
-        return assigned.drop(*self.space.measure_names, *self.space.level_names)
+        return keep_columns(assigned, dict.fromkeys([*df.columns, name]))
 
 
 def fit_clusterings(
-    train: DataFrame,
-    cluster_counts: Sequence[int],
-    measures: Sequence[str],
-    categories: Sequence[str] = (),
-    scaling: Literal["standard", "minmax"] = "standard",
-    seed: int = SEED,
-) -> dict[int, Clustering]:
-    """Fit a clustering for each count. ``train`` is read several times, so store it first if it is costly."""
+    train: DataFrame, specs: Sequence[ClusterSpec], scaling: Literal["standard", "minmax"] = "standard", seed: int = SEED
+) -> list[Clustering]:
+    """Fit several clusterings in shared passes. ``train`` is read repeatedly, so store it first if it is costly."""
+    measures = list(dict.fromkeys(name for spec in specs for name in spec.measures))
+    categories = list(dict.fromkeys(name for spec in specs for name in spec.categories))
     learn = [lambda: Scaler.fit(train, measures, scaling), lambda: Indicators.fit(train, categories)]
-    space = FeatureSpace(*concurrently(train.sparkSession, learn))
-    points = space.locate(train)
-    grid = _condense(points, space, ["0"], _grid_axes(space, scaling))
-    if not grid:
-        return {k: Clustering(space, [], [], 0.0, 0.0) for k in cluster_counts}
-    cells = grid[0][0]
-    total_ss = cells.pooled(np.zeros(len(cells.weights), dtype=int), 1).spread()
-
-    moving = {k: _best_start(cells, k, np.random.default_rng(seed)) for k in cluster_counts}
-    fitted = {}
+    whole = FeatureSpace(*concurrently(train.sparkSession, learn))
+    points, spaces = whole.locate(train), {spec: whole.part(spec) for spec in specs}
+
+    gridded = {(spec.measures, spec.categories): space for spec, space in spaces.items()}
+    grids = _condense(points, [(space, space.grid_cell(*_GRID_SPAN[scaling])) for space in gridded.values()])
+    cells = {columns: groups for columns, (groups, _) in zip(gridded, grids)}
+    moving = {spec: best_start(cells[spec.measures, spec.categories], spec.clusters, seed) for spec in specs if cells}
+
+    fitted = {spec: Clustering(spaces[spec], [], [], 0.0, 0.0) for spec in specs}
     for _ in range(MAX_STEPS):
-        assigned = _condense(points, space, [space.nearest(centres) for centres in moving.values()])
-        for (k, centres), (parts, labels) in zip(list(moving.items()), assigned):
-            clusters = parts.pooled(labels, k)
-            fitted[k] = _numbered(space, centres, clusters, total_ss)
-            moving[k] = _next_centres(clusters)
-            if _has_settled(centres, clusters, moving[k]):
-                del moving[k]
         if not moving:
             break
-    return fitted
-
-
-@dataclass(frozen=True)
-class _Groups:
-    """Groups of rows: each one's number of rows, mean point, and sum of squared deviations along each axis."""
-
-    weights: np.ndarray
-    means: np.ndarray
-    scatter: np.ndarray
-
-    def pooled(self, labels: np.ndarray, count: int) -> _Groups:
-        """The groups merged by label; a label that does not occur gives an empty group."""
-        members = (labels == np.arange(count)[:, None]).astype(float)
-        weights = members @ self.weights
-        means = members * self.weights @ self.means / weights.clip(1)[:, None]
-        scatter = self.scatter + self.weights[:, None] * (self.means - means[labels]) ** 2
-        return _Groups(weights, means, members @ scatter)
-
-    def spread(self) -> float:
-        """The sum of all rows' squared distances to their own group's mean."""
-        return float(self.scatter.sum())
-
-
-def _grid_axes(space: FeatureSpace, scaling: str) -> list[str]:
-    """SQL for a row's grid cell along each measure."""
-    width = len(space.measure_names)
-    steps = min(MAX_CELLS_PER_AXIS, max(2, round(GRID_CELLS ** (1 / max(width, 1)))))
-    if steps**width * np.prod(np.add(space.level_counts, 1.0)) > MAX_GRID_CELLS:
-        raise ValueError("too many measures or levels for a grid; use pyspark.ml.clustering.KMeans instead")
-    low, high = _GRID_SPAN[scaling]
+        assigned = _condense(points, [(spaces[spec], spaces[spec].nearest(moving[spec])) for spec in moving])
+        for spec, (groups, labels) in zip(list(moving), assigned, strict=True):
+            centres, clusters = moving.pop(spec), groups.pooled(labels, spec.clusters)
+            fitted[spec] = _numbered(spaces[spec], centres, clusters)
+            if not have_settled(centres, clusters):
+                moving[spec] = next_centres(clusters)
+    return [fitted[spec] for spec in specs]
+
+
+def _condense(points: DataFrame, labellings: Sequence[tuple[FeatureSpace, str]]) -> list[tuple[RowGroups, np.ndarray]]:
+    """For each space and SQL labelling, the rows grouped by label and levels, with the groups' labels.
+
+    All labellings share one aggregate, padded to the widest space. Without rows the result is empty.
+    """
+    measures = [f"m{index}" for index in range(max(len(space.measure_inputs) for space, _ in labellings))]
+    levels = [f"l{index}" for index in range(max(len(space.level_inputs) for space, _ in labellings))]
+
+    def entry(item: int, space: FeatureSpace) -> str:
+        own = dict(zip(measures, space.measure_inputs)) | dict(zip(levels, space.level_inputs))
+        fields = (f"{own.get(name, 0)} AS {name}" for name in [*levels, *measures])
+        return f"struct({', '.join([f'{item} AS item', f'_label_{item} AS label', *fields])})"
+
+    labelled = with_expressions(points, {f"_label_{item}": label for item, (_, label) in enumerate(labellings)})
+    entries = array_of(entry(item, space) for item, (space, _) in enumerate(labellings))
+    keys = ["item", "label", *levels]
+    figures = [F.expr(f"{kind}({name}) AS {kind}_{name}") for kind in ("avg", "var_pop") for name in measures]
+    grouped = labelled.selectExpr(f"inline({entries})").groupBy(*keys).agg(F.expr("count(*) AS weight"), *figures)
     return [
-        f"floor(least(greatest(({name} - {number(low)}) * {number(steps / (high - low))}, 0), {steps - 1}))"
-        for name in space.measure_names
+        (_row_groups(rows, labellings[item][0]), rows["label"].to_numpy())
+        for item, rows in grouped.toArrow().to_pandas().sort_values(keys).groupby("item")
     ]
 
 
-def _condense(
-    points: DataFrame, space: FeatureSpace, labellings: Sequence[str], cell_axes: Sequence[str] = ()
-) -> list[tuple[_Groups, np.ndarray]]:
-    """For each SQL labelling, the rows grouped by label, cell and levels, with the groups' labels. One pass."""
-    cells = {f"_cell_{index}": axis for index, axis in enumerate(cell_axes)}
-    keys = ["_labelling", "_label", *cells, *space.level_names]
-    labels = {f"_label_{index}": labelling for index, labelling in enumerate(labellings)}
-    labelled = with_expressions(points, labels | cells).selectExpr(
-        f"posexplode({array_of(labels)}) AS (_labelling, _label)", *cells, *space.level_names, *space.measure_names
-    )
-    figures = [F.expr(f"{kind}({name}) AS {kind}{name}") for kind in ("avg", "var_pop") for name in space.measure_names]
-    table = labelled.groupBy(*keys).agg(F.expr("count(*) AS weight"), *figures).toArrow().to_pandas()
-
-    condensed = []
-    for _, rows in table.sort_values(keys).groupby("_labelling"):
-        weights = rows["weight"].to_numpy(float)
-        flags = [rows[[name]].to_numpy() == np.arange(1, n + 1) for name, n in zip(space.level_names, space.level_counts)]
-        means = np.hstack([rows.filter(regex="^avg").to_numpy(float), *flags])
-        scatter = np.zeros_like(means)
-        scatter[:, : len(space.measure_names)] = rows.filter(regex="^var_pop").to_numpy(float) * weights[:, None]
-        condensed.append((_Groups(weights, means, scatter), rows["_label"].to_numpy()))
-    return condensed
-
-
-def _best_start(cells: _Groups, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several weighted k-means runs on the grid."""
-    points = cells.means.round(_STABLE_DECIMALS)
-    runs = [_converged(points, cells.weights, _spread_out(points, cells.weights, k, random)) for _ in range(STARTS)]
-    return min(runs, key=lambda run: round(run[0], _STABLE_DECIMALS))[1]
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct points, by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen, odds, distances = [], weights, np.inf
-    while len(chosen) < k and odds.any():
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        distances = np.minimum(distances, ((points - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * distances
-    return np.array(chosen)
-
-
-def _converged(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean squared distance and the centres at which Lloyd's algorithm on weighted points comes to rest."""
-    for _ in range(MAX_STEPS):
-        labels = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.where(sizes > 0, members @ points / sizes.clip(1), centres)
-        if np.array_equal(previous, centres):
-            break
-    return float(np.average(((points - centres[labels]) ** 2).sum(axis=1), weights=weights)), centres
-
-
-def _next_centres(clusters: _Groups) -> np.ndarray:
-    """The occupied clusters' means. For each empty cluster, one of the widest is halved along its widest axis."""
-    occupied = clusters.weights > 0
-    means, scatter, weights = clusters.means[occupied], clusters.scatter[occupied], clusters.weights[occupied]
-    halves = []
-    for index in np.argsort(-scatter.sum(axis=1), kind="stable")[: np.count_nonzero(~occupied)]:
-        variances = scatter[index] / weights[index]
-        if variances.max(initial=0) > _NO_SPREAD:
-            nudge = np.sqrt(variances) / 2 * (np.arange(len(variances)) == variances.argmax())
-            halves.append(means[index] + nudge)
-            means[index] -= nudge
-    return np.vstack([means, *halves])
-
-
-def _has_settled(centres: np.ndarray, clusters: _Groups, proposed: np.ndarray) -> bool:
-    occupied = np.flatnonzero(clusters.weights)
-    gain = clusters.weights[occupied] @ ((clusters.means[occupied] - centres[occupied]) ** 2).sum(axis=1)
-    negligible = TOLERANCE * clusters.spread() + _NO_SPREAD * clusters.weights.sum()
-    return len(proposed) == len(occupied) and gain <= negligible
+def _row_groups(rows: pd.DataFrame, space: FeatureSpace) -> RowGroups:
+    weights, width = rows["weight"].to_numpy(float), len(space.measure_inputs)
+    flags = [rows[[f"l{index}"]].to_numpy() == np.arange(1, n + 1) for index, n in enumerate(space.level_counts)]
+    means = np.hstack([rows.filter(like="avg_").to_numpy(float)[:, :width], *flags])
+    scatter = np.zeros_like(means)
+    scatter[:, :width] = rows.filter(like="var_pop_").to_numpy(float)[:, :width] * weights[:, None]
+    return RowGroups(weights, means, scatter)
 
 
-def _numbered(space: FeatureSpace, centres: np.ndarray, clusters: _Groups, total_ss: float) -> Clustering:
+def _numbered(space: FeatureSpace, centres: np.ndarray, clusters: RowGroups) -> Clustering:
     """The clustering that keeps the centres that the rows were just assigned to, so that its figures are exact."""
-    order = sorted(np.flatnonzero(clusters.weights), key=lambda i: clusters.means[i].round(_STABLE_DECIMALS).tolist())
-    sizes = clusters.weights[order].astype(int).tolist()
-    return Clustering(space, centres[order].tolist(), sizes, min(clusters.spread(), total_ss), total_ss)
+    order = sorted(np.flatnonzero(clusters.weights), key=lambda i: clusters.means[i].round(STABLE_DECIMALS).tolist())
+    sizes, total = clusters.weights[order].astype(int).tolist(), clusters.total_spread()
+    return Clustering(space, centres[order].tolist(), sizes, min(clusters.spread(), total), total)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
-from parcelwise.functions.expressions import measured, number
+from parcelwise.functions.expressions import array_of, measured, number
 from parcelwise.models import solvers
 from parcelwise.models.moments import Moments, grouped_product_sums
 from parcelwise.operators.columns import with_expressions
@@ -119,17 +119,19 @@ class ChainedImputer(Fitted):
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps, whatever their pattern, and add the row's number of fills as ``filled_count``."""
         columns = self.scaler.columns
-        starts = {f"_start_{index}": value for index, value in enumerate(["1D", *_starting_values(self.scaler)])}
-        prepared = with_expressions(df, {"_pattern": _pattern(columns), **starts})
+        starts = array_of(["1D", *_starting_values(self.scaler)])
+        maps = small_table(df.sparkSession, enumerate(self._maps()), "_pattern int, _map array<double>")
+        located = with_expressions(df, {"_pattern": _pattern(columns), "_starts": starts})
 
-        filled = {"filled_count": "bit_count(_pattern)"}
+        filled, size = {"filled_count": "bit_count(_pattern)"}, len(columns) + 1
         for row, name in enumerate(columns):
-            fill = " + ".join(f"_map[{row * len(starts) + cell}] * {start}" for cell, start in enumerate(starts))
+            # Written out term by term, these sums make a method too long for the JVM to compile.
+            products = f"zip_with(slice(_map, {row * size + 1}, {size}), _starts, (weight, start) -> weight * start)"
+            fill = f"aggregate({products}, 0D, (total, product) -> total + product)"
             offset, span = number(self.scaler.offsets[name]), number(self.scaler.spans[name])
-            filled[name] = f"coalesce({measured(name)}, {offset} + {span} * ({fill}))"
-        maps = small_table(df.sparkSession, enumerate(self._maps()), "_pattern int, _map array<double>")
-        joined = prepared.join(F.broadcast(maps), "_pattern", "left")
-        return with_expressions(joined, filled).drop("_pattern", "_map", *starts)
+            filled[name] = f"coalesce({measured(name)}, {offset} + {span} * {fill})"
+        with_maps = located.join(F.broadcast(maps.where("_pattern > 0")), "_pattern", "left")
+        return with_expressions(with_maps, filled).drop("_pattern", "_map", "_starts")
 
     def _maps(self) -> np.ndarray:
         """For every possible pattern, the flattened matrix that takes starting values to final ones."""

@@ -7,7 +7,7 @@ then be fitted from it without reading a row again.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -54,6 +54,13 @@ class Regression(Fitted):
         """The coefficients by term name (``a``, ``a*b``), followed by the intercept."""
         return {**dict(zip(map("*".join, self.terms), self.coefficients)), "intercept": self.intercept}
 
+    def evaluate(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The predictions for a few feature values at hand, with NaN for null."""
+        scaled = {feature: self.scaler.evaluate(feature, values[feature]) for feature in self.scaler.columns}
+        products = (math.prod(scaled[feature] for feature in term) for term in self.terms)
+        total = sum(map(np.multiply, self.coefficients, products), np.float64(self.intercept))
+        return np.exp(total) if self.log_link else total
+
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction."""
         inputs = {feature: f"_input_{index}" for index, feature in enumerate(self.scaler.columns)}
@@ -74,6 +81,10 @@ class ComponentRegression(Fitted):
     components: dict[str, Regression]
     regression: Regression
 
+    def evaluate(self, values: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The predictions for a few feature values at hand, with NaN for null."""
+        return self.regression.evaluate({name: part.evaluate(values) for name, part in self.components.items()})
+
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the components, as ``pc1``, ``pc2`` and so on, and the prediction."""
         for component, projection in self.components.items():

@@ -7,31 +7,45 @@ import numpy as np
 _QUERIES_AT_ONCE = 2_048
 
 
+def _squared_length(vectors: np.ndarray) -> np.ndarray:
+    return sum(vectors[..., axis] ** 2 for axis in range(vectors.shape[-1]))
+
+
 class KdTree:
-    """Halves ``points`` along their wider axis until each leaf has from ``leaf_size`` to twice as many.
+    """Halves ``points`` along their widest axis until each leaf has from ``leaf_size`` to twice as many.
 
     The leaves' regions divide up all of space. ``box`` bounds where points can lie, if that is more than the
     given ones cover; it lets a search from far outside rule out most regions.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int, box: tuple[np.ndarray, np.ndarray] | None = None):
-        self._points = points
+        self._count = len(points)
         self._box = box or (points.min(axis=0), points.max(axis=0))
-        self._order = np.arange(len(points))
-        self._bounds = np.array([0, len(points)])
         self._splits: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(points) >= 2 * leaf_size * self.leaf_count:
-            lows, highs = self._leaf_boxes()
-            axes = (highs - lows).argmax(axis=1)
-            leaves = np.repeat(np.arange(self.leaf_count), np.diff(self._bounds))
-            self._order = self._order[np.lexsort((points[self._order, axes[leaves]], leaves))]
-            self._bounds = np.arange(2 * self.leaf_count + 1) * len(points) // (2 * self.leaf_count)
-            self._splits.append((axes, points[self._order[self._bounds[1::2]], axes]))
+        # Each leaf is a row of point indexes. Short rows end in a point at NaN, which sorts after all others.
+        padded = np.vstack([points, np.full(points.shape[1], np.nan)])
+        members = np.arange(len(padded))[None]
+        while len(points) >= 2 * leaf_size * len(members):
+            members = self._halved(members, padded)
+        self._members, self._places = members, padded[members]
+        self._lows, self._highs = np.fmin.reduce(self._places, axis=1), np.fmax.reduce(self._places, axis=1)
+
+    def _halved(self, members: np.ndarray, padded: np.ndarray) -> np.ndarray:
+        leaves, along_axes = np.arange(len(members)), np.take(padded.T, members, axis=1)
+        axes = (np.fmax.reduce(along_axes, axis=2) - np.fmin.reduce(along_axes, axis=2)).argmax(axis=0)
+        members = np.take_along_axis(members, along_axes[axes, leaves].argsort(axis=1), axis=1)
+        sizes = (members < self._count).sum(axis=1)
+        self._splits.append((axes, padded[members[leaves, sizes // 2], axes]))
+
+        half_sizes = np.column_stack([sizes // 2, sizes - sizes // 2]).reshape(-1, 1)
+        halves = np.full((len(half_sizes), half_sizes.max()), self._count)
+        halves[np.arange(halves.shape[1]) < half_sizes] = members[members < self._count]
+        return halves
 
     @property
     def leaf_count(self) -> int:
         """The number of leaves."""
-        return 2 ** len(self._splits)
+        return len(self._members)
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf whose region holds each query."""
@@ -49,39 +63,32 @@ class KdTree:
             query, gaps = np.tile(query, 2), np.tile(gaps, (2, 1))
             on_axis = (np.arange(len(query)), np.tile(axes[leaf], 2))
             gaps[on_axis] = np.maximum(gaps[on_axis], np.concatenate([beyond_cut, -beyond_cut]))
-            near = (gaps**2).sum(axis=1) <= reach[query]
+            near = _squared_length(gaps) <= reach[query]
             query, leaf, gaps = query[near], np.concatenate([2 * leaf, 2 * leaf + 1])[near], gaps[near]
         return query, leaf
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes and distances of each query's ``k`` nearest points, or of all if fewer; ties go to the lower index.
+        """Indexes and distances of each query's ``k`` nearest points, or of all if there are fewer.
 
-        ``k`` must not exceed the leaf size.
+        Ties go to the lower index. ``k`` must not exceed the leaf size.
         """
-        k, boxes = min(k, len(self._points)), self._leaf_boxes()
         chunks = np.array_split(queries, 1 + len(queries) // _QUERIES_AT_ONCE)
-        indexes, distances = zip(*(self._nearest(chunk, k, *boxes) for chunk in chunks))
+        indexes, distances = zip(*(self._nearest(chunk, min(k, self._count)) for chunk in chunks))
         return np.concatenate(indexes), np.concatenate(distances)
 
-    def _nearest(self, queries: np.ndarray, k: int, lows: np.ndarray, highs: np.ndarray):
-        # Any leaf holds k points, so none of the k nearest is farther than that leaf's farthest corner.
-        def farthest(origins: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-            return (np.maximum(origins - lows[leaf], highs[leaf] - origins) ** 2).sum(axis=1)
-
-        reach = farthest(queries, self.leaf_of(queries))
+    def _nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        # Every leaf holds k points, so both its k-th nearest point and its farthest corner bound the search.
+        reach = np.sort(_squared_length(self._places[self.leaf_of(queries)] - queries[:, None]))[:, k - 1]
         query, leaf = self.leaves_within(queries, reach)
-        np.minimum.at(reach, query, farthest(queries[query], leaf))
-        near = ((queries[query] - np.clip(queries[query], lows[leaf], highs[leaf])) ** 2).sum(axis=1) <= reach[query]
+        below, above = self._lows[leaf] - queries[query], queries[query] - self._highs[leaf]
+        np.minimum.at(reach, query, _squared_length(np.minimum(below, above)))
+        near = _squared_length(np.maximum(below, above).clip(0)) <= reach[query]
         query, leaf = query[near], leaf[near]
 
-        sizes = np.diff(self._bounds)[leaf]
-        point = self._order[np.repeat(self._bounds[leaf + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-        query = np.repeat(query, sizes)
-        distance = ((queries[query] - self._points[point]) ** 2).sum(axis=1)
+        distances = _squared_length(self._places[leaf] - queries[query, None])
+        np.minimum.at(reach, query, np.sort(distances)[:, k - 1])
+        pair, slot = np.nonzero(distances <= reach[query, None])
+        query, point, distance = query[pair], self._members[leaf[pair], slot], distances[pair, slot]
         ranked = np.lexsort((point, distance, query))
         best = ranked[np.searchsorted(query[ranked], np.arange(len(queries)))[:, None] + np.arange(k)]
         return point[best], distance[best]
-
-    def _leaf_boxes(self) -> tuple[np.ndarray, np.ndarray]:
-        arranged, starts = self._points[self._order], self._bounds[:-1]
-        return np.minimum.reduceat(arranged, starts), np.maximum.reduceat(arranged, starts)

@@ -35,7 +35,7 @@ TILE_ROWS = 8_192
 MAX_SAMPLED_ROWS = 1_000_000
 
 _SAMPLED_PER_TILE = 32
-_SEARCH_LEAF_SIZE = 6
+_SEARCH_LEAF_SIZE = 24
 
 
 class _Tiling:

@@ -40,14 +40,13 @@ def split_by_key(
     Rows with the same key share a split, and no row ever moves as the table grows. The shares hold in
     expectation, over keys. ``validate_share`` is a share of what test leaves.
     """
+    _check_shares(test_share, validate_share)
     digits = f"substr(md5(concat('{int(seed)}:', CAST({quoted(key)} AS string))), 1, 8)"
     draw = f"CAST(conv({digits}, 16, 10) AS bigint) / {number(2.0**32)}"
     held_out = test_share + (1 - test_share) * validate_share
-    label = (
-        f"CASE WHEN _draw < {number(test_share)} THEN '{TEST}' WHEN _draw < {number(held_out)} THEN '{VALIDATE}' "
-        f"WHEN _draw IS NOT NULL THEN '{TRAIN}' END"
-    )
-    return with_expressions(with_expressions(df, {"_draw": draw}), {SPLIT: label}).drop("_draw")
+    # Unlike a CASE, this names the draw once, so a filter on the split hashes each row once.
+    place = f"CAST(width_bucket({draw}, {number(test_share)}, {number(held_out)}, 1) AS int)"
+    return with_expressions(df, {SPLIT: f"get(array('{TEST}', '{VALIDATE}', '{TRAIN}'), {place})"})
 
 
 def split_exactly(
@@ -62,6 +61,7 @@ def split_exactly(
     Rows are ordered by a hash of the unique ``row_id``, but never sorted: the two rows at which the sets end
     are found as order statistics, and every row is compared with them.
     """
+    _check_shares(test_share, validate_share)
 
     def last_ranks(rows: int) -> tuple[int, int]:
         test_rows = math.ceil(test_share * rows)
@@ -87,6 +87,11 @@ def split_exactly(
     return drawn.withColumn(SPLIT, label).drop("_draw")
 
 
+def _check_shares(*shares: Fraction) -> None:
+    if not all(0 < share < 1 for share in shares):
+        raise ValueError("a split's share must lie strictly between 0 and 1")
+
+
 def draw_rows(df: DataFrame, size: int, seed: int = SEED, copies: str | None = None) -> DataFrame:
     """Draw ``size`` rows without replacement, each equally likely, and add their ``draw_number`` from 1.
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelwise.fitted import Fitted
@@ -78,6 +79,10 @@ class Scaler(Fitted):
         """The scaled columns, in order."""
         return list(self.offsets)
 
+    def part(self, columns: Sequence[str]) -> Scaler:
+        """The same scale for just these columns."""
+        return Scaler({name: self.offsets[name] for name in columns}, {name: self.spans[name] for name in columns})
+
     def scaled(self, name: str) -> str:
         """SQL for one scaled column."""
         offset, span, value = self.offsets[name], self.spans[name], measured(name)
@@ -85,6 +90,11 @@ class Scaler(Fitted):
             return f"IF({value} IS NULL, NULL, 0D)"
         return value if (offset, span) == (0, 1) else f"(({value} - {number(offset)}) / {number(span)})"
 
+    def evaluate(self, name: str, values: np.ndarray) -> np.ndarray:
+        """``scaled`` for a few values at hand, with NaN for null."""
+        offset, span = np.float64(self.offsets[name]), np.float64(self.spans[name])
+        return values * 0.0 if span == 0 else (values - offset) / span
+
     def transform(self, df: DataFrame, new_names: Mapping[str, str] | None = None) -> DataFrame:
         """Scale the columns in place, or into the columns given by ``new_names``."""
         return with_expressions(df, {(new_names or {}).get(name, name): self.scaled(name) for name in self.columns})

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import array_of, measured, present, quoted
+from parcelwise.functions.expressions import all_of, array_of, measured, present, quoted
 from parcelwise.functions.numeric import f_upper_tail
 from parcelwise.operators.columns import keep_columns, nan_to_null
 from parcelwise.operators.ordering import numbered_report, numbered_rows
@@ -85,23 +87,45 @@ def one_way_anova(df: DataFrame, measures: Sequence[str], factors: Sequence[str]
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's correlation of each pair of columns, over the rows that have both; null if either is constant."""
-    paired = array_of(f"named_struct('x', {measured(a)}, 'y', {measured(b)})" for a, b in pairs)
-    points = df.selectExpr(f"posexplode({paired}) AS (item, point)").selectExpr("item", "point.*")
-    sums = (
-        points.where("x IS NOT NULL AND y IS NOT NULL")
+    """Pearson's correlation of each pair of columns, over the rows that have both; null if either is constant.
+
+    Dozens of ``corr`` aggregates are too wide for Spark's code generation. Each task sums its Arrow batches
+    instead, which is about three times quicker, and Spark pools the tasks' sums.
+    """
+    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
+    places = [[columns.index(name) for name in pair] for pair in pairs]
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Sums are taken from each pair's first point, so that large offsets cost no precision.
+        origins, sums = {}, np.zeros((len(places), 6))
+        for batch in batches:
+            values = batch.to_numpy().T
+            observed = ~np.isnan(values)
+            for item, (a, b) in enumerate(places):
+                both = observed[a] & observed[b]
+                if both.any():
+                    x0, y0 = origins.setdefault(item, values[[a, b], both.argmax()])
+                    x, y = values[a][both] - x0, values[b][both] - y0
+                    sums[item] += len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y
+        parts = []
+        for item, (x0, y0) in origins.items():
+            n, x, y, xx, yy, xy = sums[item]
+            parts.append((item, int(n), x0 + x / n, y0 + y / n, xx - x * x / n, yy - y * y / n, xy - x * y / n))
+        if parts:
+            yield pd.DataFrame(parts)
+
+    values = df.selectExpr(*(f"{measured(name)} AS c{index}" for index, name in enumerate(columns)))
+    parts = values.mapInPandas(sum_up, "item int, n bigint, x double, y double, xx double, yy double, xy double")
+    offsets = (f"{v} - sum(n * {v}) OVER (PARTITION BY item) / sum(n) OVER (PARTITION BY item) AS d{v}" for v in "xy")
+    spreads = " * ".join(f"sqrt(sum({v}{v} + n * d{v} * d{v}))" for v in "xy")
+    both_vary = all_of(f"max({v}{v}) > 0 OR min({v}) < max({v})" for v in "xy")
+    pooled = (
+        parts.selectExpr("*", *offsets)
         .groupBy("item")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
-        )
+        .agg(F.expr("sum(n) AS rows"), F.expr(f"IF({both_vary}, sum(xy + n * dx * dy) / ({spreads}), NULL) AS r"))
     )
-    return _one_row_each(sums, pairs, "column_a string, column_b string").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n, 0) AS row_count",
-        "IF(both_vary, IF(abs(r) > 1, signum(r), r), NULL) AS correlation",
+    return _one_row_each(pooled, pairs, "column_a string, column_b string").selectExpr(
+        "column_a", "column_b", "coalesce(rows, 0) AS row_count", "IF(abs(r) > 1, signum(r), r) AS correlation"
     )
 
 

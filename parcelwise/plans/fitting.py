@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import number
 from parcelwise.functions.numeric import age_in
-from parcelwise.models.clustering import Clustering, fit_clusterings
+from parcelwise.models.clustering import Clustering, ClusterSpec, fit_clusterings
 from parcelwise.models.regression import ComponentRegression, Design, Regression
 from parcelwise.models.tuning import search_lasso_penalty
 from parcelwise.models.tweedie import fit_tweedie
@@ -22,6 +22,7 @@ from parcelwise.study.sales import HOME_MEASURES, read_measured_sales
 from parcelwise.study.settings import COUNTY_NAMES, MIN_LIVING_AREA, PARCEL_ID, SALE_ID, STUDY_YEAR, TARGET
 
 PLACE_AND_YEAR = ("latitude", "longitude", "yearbuilt")
+CLUSTER_COUNTS = range(2, 11)
 LASSO_PENALTIES = (1.0, 0.01, 0.003, 0.001, 0.0003, 0.0001)
 
 
@@ -120,9 +121,9 @@ def cluster_parcels(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def cluster_count_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare clusterings of the roll into 2 to 10 groups by their spread, to choose the number of segments."""
-    clusterings = fit_clusterings(_placed_parcels(spark, source_dir), range(2, 11), PLACE_AND_YEAR)
+    specs = [ClusterSpec(k, PLACE_AND_YEAR) for k in CLUSTER_COUNTS]
     rows = []
-    for k, clustering in clusterings.items():
+    for k, clustering in zip(CLUSTER_COUNTS, fit_clusterings(_placed_parcels(spark, source_dir), specs)):
         sizes = clustering.sizes + [0] * (k - len(clustering.sizes))
         rows.append((k, sum(sizes), clustering.total_ss, clustering.within_ss, min(sizes), max(sizes)))
     schema = "k int, row_count bigint, total_ss double, within_ss double, smallest_cluster bigint, largest_cluster bigint"

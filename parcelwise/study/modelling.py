@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelwise.fitted import Fitted
+from parcelwise.functions.expressions import array_of, number
 from parcelwise.models.regression import ComponentRegression, FeatureCombinations, Regression
-from parcelwise.operators.columns import keep_columns
+from parcelwise.operators.columns import with_expressions
 from parcelwise.operators.encoding import Indicators
 from parcelwise.study import settings
 
@@ -25,7 +28,8 @@ class ErrorModels(Fitted):
     @classmethod
     def fit(cls, train: DataFrame, indicators: Indicators) -> ErrorModels:
         """Select the features and fit the baseline and five models, all from one aggregate of the segmented rows."""
-        combinations = FeatureCombinations.measure(indicators.transform(train), indicators.names(), settings.TARGET)
+        by_ids = FeatureCombinations.measure(train, list(indicators.levels), settings.TARGET)
+        combinations = replace(by_ids, values=_flags(indicators, by_ids.values))
         everything = combinations.design(indicators.names())
         ranks = everything.rank_by_elimination(settings.SELECTED_FEATURES, settings.COEFFICIENT_TIE)
         selected = [feature for feature, rank in ranks.items() if rank == 1]
@@ -41,9 +45,25 @@ class ErrorModels(Fitted):
         return cls(indicators, ranks, models)
 
     def transform(self, segments: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-        """Add a prediction column for each of the named models, by default all."""
-        names = list(self.models if names is None else names)
-        scored = self.indicators.transform(segments, keep_encoded=True)
-        for name in names:
-            scored = self.models[name].transform(scored, name)
-        return keep_columns(scored, [*segments.columns, *names])
+        """Add a prediction column for each of the named models, by default all.
+
+        A prediction depends only on the three cluster ids, so each model is worked out once for each of
+        their combinations, and a row just looks its own up.
+        """
+        counts = {name: max(len(ids), 1) for name, ids in self.indicators.levels.items()}
+        all_ids = np.indices(counts.values()).reshape(len(counts), -1)
+        flags = _flags(self.indicators, dict(zip(counts, all_ids)))
+        place = reduce(lambda earlier, name: f"({earlier}) * {counts[name]} + {name}", counts, "0")
+        lookups = {}
+        for name in self.models if names is None else names:
+            predictions = np.broadcast_to(self.models[name].evaluate(flags), all_ids.shape[1])
+            lookups[name] = f"{array_of(map(number, predictions))}[{place}]"
+        return with_expressions(segments, lookups)
+
+
+def _flags(indicators: Indicators, cluster_ids: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {
+        name: (cluster_ids[clustering] == cluster).astype(float)
+        for clustering, names in indicators.names_by_column.items()
+        for name, cluster in zip(names, indicators.levels[clustering])
+    }

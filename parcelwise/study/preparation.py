@@ -14,7 +14,7 @@ from parcelwise.functions.numeric import age_in
 from parcelwise.functions.text import code_text, recode
 from parcelwise.models.imputation import ChainedImputer, PatternSums
 from parcelwise.operators.binning import Bands
-from parcelwise.operators.columns import require_columns, select_renamed, with_expressions
+from parcelwise.operators.columns import select_renamed, with_expressions
 from parcelwise.operators.filters import keep_at_least, keep_within, outside
 from parcelwise.operators.missing import ValueCounts, keep_dense_rows, presence_only
 from parcelwise.operators.outliers import Fences
@@ -29,12 +29,13 @@ def clean_extract(extract: DataFrame) -> DataFrame:
     A row is judged on all of the extract's columns that are not sparse themselves, used by the study or not.
     """
     new_names = {SALE_ID: SALE_ID, **STUDY_COLUMNS}
-    require_columns(extract, new_names)
     unused = [name for name in extract.columns if name not in new_names]
-    stored, counts = ValueCounts.while_storing(presence_only(extract, unused), exclude=[SALE_ID])
+    # Renaming after the row filter would have Spark derive that filter for every mix of old and new names.
+    renamed = select_renamed(presence_only(extract, unused), new_names | dict(zip(unused, unused)))
+    stored, counts = ValueCounts.while_storing(renamed, exclude=[SALE_ID])
     dense_columns = counts.columns_missing_at_most(settings.MAX_MISSING_PER_COLUMN)
     dense = keep_dense_rows(stored, settings.REQUIRED_PER_ROW, dense_columns)
-    homes = keep_at_least(select_renamed(dense, new_names), "living_sq_feet", settings.MIN_LIVING_AREA)
+    homes = keep_at_least(dense.drop(*unused), "living_sq_feet", settings.MIN_LIVING_AREA)
     return homes.withColumns(
         {
             "parcel_id": F.col("parcel_id").cast("string"),

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
-from parcelwise.models.clustering import Clustering
+from parcelwise.models.clustering import Clustering, fit_clusterings
 from parcelwise.operators.encoding import Indicators
-from parcelwise.session import concurrently
 from parcelwise.study.preparation import HomeBands
 from parcelwise.study.settings import SEGMENTATIONS, TARGET
 
@@ -25,13 +23,9 @@ class Segmenter(Fitted):
 
     @classmethod
     def fit(cls, train: DataFrame, bands: HomeBands) -> Segmenter:
-        """Learn the three clusterings, side by side, on the filled train set."""
-        binned = bands.transform(train)
-        fits = [
-            partial(Clustering.fit, binned, clusters, [measure], categories=[category], scaling="minmax")
-            for measure, category, clusters in SEGMENTATIONS.values()
-        ]
-        return cls(bands, dict(zip(SEGMENTATIONS, concurrently(train.sparkSession, fits))))
+        """Learn the three clusterings on the filled train set, in shared passes."""
+        fits = fit_clusterings(bands.transform(train), list(SEGMENTATIONS.values()), scaling="minmax")
+        return cls(bands, dict(zip(SEGMENTATIONS, fits)))
 
     def transform(self, filled: DataFrame) -> DataFrame:
         """Add the bands and the three cluster ids."""
@@ -47,7 +41,7 @@ class Segmenter(Fitted):
 
 def profile_segments(segments: DataFrame) -> DataFrame:
     """Per cluster: its size, its mean error, and its most frequent category with that category's share."""
-    memberships = ", ".join(f"'{name}', {name}, {spec.category}" for name, spec in SEGMENTATIONS.items())
+    memberships = ", ".join(f"'{name}', {name}, {spec.categories[0]}" for name, spec in SEGMENTATIONS.items())
     by_category = (
         segments.selectExpr(f"stack({len(SEGMENTATIONS)}, {memberships}) AS (clustering, cluster_id, category)", TARGET)
         .groupBy("clustering", "cluster_id", "category")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
-from typing import NamedTuple
 
+from parcelwise.models.clustering import ClusterSpec
 from parcelwise.operators.binning import Bands
 
 SALE_ID = "transactionid"
@@ -85,19 +85,11 @@ IMPUTED_COLUMNS = (
 TESTED_FACTORS = ("transaction_month", "living_sqfeet_binned", "home_age_binned")
 SIGNIFICANCE_LEVEL = 0.05
 
-
-class Segmentation(NamedTuple):
-    """A clustering of homes on one measure and one category."""
-
-    measure: str
-    category: str
-    clusters: int
-
-
+# The three clusterings of homes, each on one measure and one category.
 SEGMENTATIONS = {
-    "month_clusters": Segmentation("property_sq_feet", "transaction_month", 9),
-    "era_clusters": Segmentation("living_sq_feet", "home_age_binned", 4),
-    "size_clusters": Segmentation("home_age", "living_sqfeet_binned", 4),
+    "month_clusters": ClusterSpec(9, ("property_sq_feet",), ("transaction_month",)),
+    "era_clusters": ClusterSpec(4, ("living_sq_feet",), ("home_age_binned",)),
+    "size_clusters": ClusterSpec(4, ("home_age",), ("living_sqfeet_binned",)),
 }
 
 # The categories encoded in the modelling tables before clustering, and beside the cluster ids after it.

@@ -61,7 +61,7 @@ def test_only_unfilled_columns_have_nulls_left(result_of):
 
 @pytest.mark.parametrize("name", CLUSTERS)
 def test_homes_carry_their_nearest_train_centre(segments, name):
-    measure, category, count = SEGMENTATIONS[name]
+    count, (measure,), (category,) = SEGMENTATIONS[name]
     train, labels = (segments["split_name"] == "train").to_numpy(), segments[name].to_numpy()
     scaled = (segments[measure] - segments[measure][train].min()) / np.ptp(segments[measure][train])
     points = np.column_stack([scaled, *(segments[category] == level for level in segments[category][train].dropna().unique())])
@@ -76,7 +76,7 @@ def test_the_profile_describes_the_same_clusters(result_of, segments):
     assert len(result_of("cluster_profile")) == 17
     for line in result_of("cluster_profile").itertuples():
         members = train[train[line.clustering] == line.cluster_id]
-        categories = members[SEGMENTATIONS[line.clustering].category]
+        categories = members[SEGMENTATIONS[line.clustering].categories[0]]
         assert (line.row_count, line.characteristic) == (len(members), categories.mode().min())
         assert line.share == pytest.approx((categories == line.characteristic).mean())
         assert line.mean_logerror == pytest.approx(members["logerror"].mean())
