@@ -1,4 +1,8 @@
-"""Tweedie regression with a log link, for positive and skewed targets."""
+"""Tweedie regression with a log link, for positive and skewed targets.
+
+MLlib fits this model by Fisher scoring, which takes some thirty passes when the target has outliers. Newton's
+method on the deviance's true curvature takes about five, each one aggregate.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +10,59 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import array_of, measured, weighted_sum
+from parcelwise.functions.expressions import measured, number
+from parcelwise.models import solvers
+from parcelwise.models.moments import product_sums
 from parcelwise.models.regression import Design, Regression
-from parcelwise.models.solvers import RANK_TOLERANCE
-from parcelwise.operators.columns import keep_columns
+from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.filters import keep_complete
 from parcelwise.sources.workspace import materialize
 
-_TOLERANCE = 1e-10
-_MAX_ITERATIONS = 200
+# Newton's method squares its error at each step, so little is left after a step this small.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 100
 
 
 def fit_tweedie(train: DataFrame, features: Sequence[str], target: str, power: float = 1.5) -> Regression:
     """Minimize the unpenalized Tweedie deviance over the rows with every feature and a positive target.
 
-    ``power`` is at least 1: Poisson at 1, gamma at 2. For power 0, which allows negative targets, use
-    ``Design.ridge``. MLlib does the fit, on decorrelated features so that constant or dependent ones cannot
-    make its equations singular.
+    ``power`` runs from 1 (Poisson) to 2 (gamma). For power 0, which allows negative targets, use ``Design.ridge``.
     """
-    rows = materialize(keep_columns(keep_complete(train, features).where(f"{measured(target)} > 0"), [*features, target]))
-    design = Design.measure(rows, features, target)
-    variances, directions = np.linalg.eigh(design.moments.covariance[:-1, :-1])
-    real = variances > RANK_TOLERANCE * variances.max(initial=0)
-    whitening = directions[:, real] / np.sqrt(variances[real])
-
-    mean = design.mean_only().intercept
-    constant = Regression(design.scaler, design.terms, [0.0] * len(features), mean and float(np.log(mean)), True)
-    if not real.any() or design.moments.covariance[-1, -1] == 0:
-        return constant
-
-    scaled = [design.scaler.scaled(feature) for feature in features]
-    vector = array_to_vector(F.expr(array_of(weighted_sum(scaled, weights) for weights in whitening.T)))
-    model = GeneralizedLinearRegression(
-        family="tweedie", variancePower=power, linkPower=0.0, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS
-    ).fit(rows.select(vector.alias("features"), F.expr(f"{measured(target)} AS label")))
-    return replace(constant, coefficients=(whitening @ model.coefficients.toArray()).tolist(), intercept=model.intercept)
+    if not 1 <= power <= 2:
+        raise ValueError("power must be from 1 to 2")
+    usable = keep_complete(train, features).where(f"{measured(target)} > 0")
+    rows = materialize(keep_columns(usable, [*features, target]))
+    logged = with_expressions(rows, {target: f"ln({measured(target)})"})
+    model = replace(Design.measure(logged, features, target).least_squares(), log_link=True)
+    if model.intercept is None:
+        return model
+
+    step, least_slope = np.zeros(len(features) + 1), np.inf
+    for _ in range(_MAX_PASSES):
+        derivatives = _derivatives(rows, _moved(model, step), target, power)
+        slope = np.linalg.norm(derivatives[:-1, -1])
+        if slope < least_slope:
+            model, least_slope, step = _moved(model, step), slope, -solvers.least_squares(derivatives)
+        else:
+            step /= 2
+        if np.abs(step).max() < _LAST_STEP:
+            return _moved(model, step)
+    raise ArithmeticError(f"the Tweedie fit did not converge in {_MAX_PASSES} passes")
+
+
+def _moved(model: Regression, step: np.ndarray) -> Regression:
+    return replace(model, intercept=model.intercept + float(step[0]), coefficients=(model.coefficients + step[1:]).tolist())
+
+
+def _derivatives(rows: DataFrame, model: Regression, target: str, power: float) -> np.ndarray:
+    """The deviance's Hessian by the intercept and coefficients, bordered by its gradient as the last column."""
+    parts = {
+        "_rising": f"pow(_mean, {number(2 - power)})",
+        "_falling": f"{measured(target)} * pow(_mean, {number(1 - power)})",
+    }
+    root_curvature = f"sqrt({number(2 - power)} * _rising + {number(power - 1)} * _falling)"
+    weighted = with_expressions(with_expressions(model.transform(rows, "_mean"), parts), {"_weight": root_curvature})
+    inputs = [f"_weight * {value}" for value in ["1", *map(model.scaler.scaled, model.scaler.columns)]]
+    return product_sums(weighted, [*inputs, "(_rising - _falling) / _weight"])[1:, 1:]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
 from parcelwise.functions.expressions import array_of, measured, number
-from parcelwise.operators.quantiles import exact_quantiles
+from parcelwise.operators.quantiles import column_quantiles
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Bands(Fitted):
     @classmethod
     def fit(cls, df: DataFrame, column: str, count: int = 4, open_ended: bool = False) -> Bands:
         """Bands of about equal population, between the column's exact quantiles and labelled by their edges."""
-        edges = exact_quantiles(df, [column], [step / count for step in range(count + 1)])[column].values
+        edges = column_quantiles(df, [column], [step / count for step in range(count + 1)])[column].values
         labels = ["" if low is None else f"{low:.12g}-{high:.12g}" for low, high in pairwise(edges)]
         return cls(column, list(edges), labels, open_ended)
 

@@ -15,7 +15,7 @@ from parcelwise.operators.filters import keep_complete, keep_within
 from parcelwise.operators.group_quantiles import group_quantiles
 from parcelwise.operators.joins import join_computed
 from parcelwise.operators.ordering import numbered_report
-from parcelwise.operators.quantiles import estimated_quantiles, exact_quantiles
+from parcelwise.operators.quantiles import column_quantiles
 
 DEFAULT_REACH = 1.5
 
@@ -53,7 +53,7 @@ class Fences(Fitted):
     ) -> Fences:
         """Learn fences for ``columns``, by default every numeric one that is not excluded."""
         columns = numeric_column_names(df, exclude) if columns is None else columns
-        quartiles = (exact_quantiles if exact else estimated_quantiles)(df, columns, (0.25, 0.75))
+        quartiles = column_quantiles(df, columns, (0.25, 0.75), exact)
         return cls({name: Fence.around(found.count, *found.values, k) for name, found in quartiles.items()})
 
     def transform(self, df: DataFrame) -> DataFrame:

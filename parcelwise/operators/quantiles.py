@@ -1,9 +1,12 @@
-"""Quantiles of whole columns: exact without sorting or shuffling the values, or estimated in one pass.
+"""Quantiles of whole columns: exact or estimated, without sorting or shuffling the values.
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here the exact answer is found by
 narrowing instead. Values are counted in coarse cells, the few cells that hold a wanted rank are counted
 again in finer ones, and so on until the rank falls on a cell's least or greatest value. The size of each
 histogram is bounded by the precision of a double, not by the number of rows.
+
+An estimate stops as soon as such a value is near enough to the rank, usually after one pass. Unlike
+``percentile_approx``, it does not depend on the table's layout, and no single task merges all the others' work.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import array_of, measured, number
+from parcelwise.functions.expressions import array_of, number, quoted
+from parcelwise.operators.filters import keep_complete
 from parcelwise.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -27,8 +31,9 @@ CELL_BITS = (8, 20, 31, 42, 53)
 # The most cells that a cell is split into by the next pass.
 CELL_FAN_OUT = 2**12
 
-# An estimate's rank is off by at most the number of values over this figure.
-SKETCH_ACCURACY = 4_000
+# An estimate's rank is off by at most this share of the values. Its first cells are finer, to suffice.
+RANK_ERROR = 0.001
+_FIRST_BITS_OF_ESTIMATES = 10
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,7 @@ class RankSearch:
     """The search for some zero-based ranks of one column. ``found`` maps each settled rank to its value."""
 
     ranks_for: Callable[[int], Iterable[int]]
+    rank_error: float = 0.0
     count: int = 0
     found: dict[int, float] = field(default_factory=dict)
     ranges: list[tuple[float, float]] = field(default_factory=list)
@@ -63,15 +69,15 @@ class RankSearch:
         if not self.count:
             self.count = int(sizes.sum())
             self._places = {rank: rank for rank in self.ranks_for(self.count)}
-        ends = np.cumsum(sizes)
+        ends, slack = np.cumsum(sizes), self.rank_error * self.count
         open_cells: list[int] = []
         places = {}
         for rank, place in sorted(self._places.items()):
             cell = int(np.searchsorted(ends, place, side="right"))
             within = place - (ends[cell] - sizes[cell])
-            if within == 0 or lows[cell] == highs[cell]:
+            if within <= slack or lows[cell] == highs[cell]:
                 self.found[rank] = float(lows[cell])
-            elif within == sizes[cell] - 1:
+            elif sizes[cell] - 1 - within <= slack:
                 self.found[rank] = float(highs[cell])
             else:
                 if cell not in open_cells:
@@ -83,50 +89,52 @@ class RankSearch:
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks_for: Callable[[int], Iterable[int]]
+    df: DataFrame, columns: Sequence[str], ranks_for: Callable[[int], Iterable[int]], rank_error: float = 0.0
 ) -> dict[str, RankSearch]:
     """Each column's values at the ranks that ``ranks_for`` picks, given the column's number of values.
 
-    All columns share each pass. ``df`` is normally read twice, so store it first if it is costly to compute.
+    All columns share each pass. ``df`` is read up to three times, so store it first if it is costly to compute;
+    any further pass reads only the few values still in play.
     """
-    searches = {f"c{index}": RankSearch(ranks_for) for index in range(len(columns))}
-    in_play = df.selectExpr(*(f"{measured(name)} AS {slot}" for name, slot in zip(columns, searches)))
-    slots = list(searches)
-    for bits in CELL_BITS:
-        if not slots:
+    searches = {f"c{index}": RankSearch(ranks_for, rank_error) for index in range(len(columns))}
+    in_play = df.selectExpr(*(f"CAST({quoted(name)} AS double) AS {slot}" for name, slot in zip(columns, searches)))
+    unfinished = _narrow_all(in_play, searches, _FIRST_BITS_OF_ESTIMATES if rank_error else CELL_BITS[0])
+    for passes_made, bits in enumerate(CELL_BITS[1:], start=1):
+        if not unfinished:
             break
-        for index, cells in _histograms(in_play, slots, bits):
-            searches[slots[index]].narrow(*(cells[name].to_numpy() for name in ("low", "high", "size")))
-        slots = [slot for slot in slots if searches[slot].ranges]
-        if slots:
-            in_play = _within_ranges(in_play, {slot: searches[slot] for slot in slots})
+        in_play = in_play.selectExpr(*(f"{_if_within(slot, s.ranges)} AS {slot}" for slot, s in unfinished.items()))
+        if all(search.largest_cell <= CELL_FAN_OUT for search in unfinished.values()):
+            bits = CELL_BITS[-1]
+        elif passes_made == 2:
+            in_play = materialize(in_play.dropna(how="all"))
+        unfinished = _narrow_all(in_play, unfinished, bits)
     return dict(zip(columns, searches.values()))
 
 
-def _histograms(df: DataFrame, slots: Sequence[str], bits: int):
-    values = df.selectExpr(f"posexplode({array_of(slots)}) AS (slot, value)").where("value IS NOT NULL")
-    cells = values.groupBy("slot", F.expr(f"{cell_of('value', bits)} AS cell")).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
-    )
-    return cells.toArrow().to_pandas().sort_values("low").groupby("slot")
+def _narrow_all(df: DataFrame, searches: dict[str, RankSearch], bits: int) -> dict[str, RankSearch]:
+    """Make one pass for the searches, given by column, and return those that need another."""
+    slots = list(searches)
+    if slots:
+        values = df.selectExpr(f"posexplode({array_of(slots)}) AS (slot, value)")
+        cells = keep_complete(values, ["value"]).groupBy("slot", F.expr(f"{cell_of('value', bits)} AS cell"))
+        sizes = cells.agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size"))
+        for index, histogram in sizes.toArrow().to_pandas().sort_values("low").groupby("slot"):
+            searches[slots[index]].narrow(*(histogram[name].to_numpy() for name in ("low", "high", "size")))
+    return {slot: search for slot, search in searches.items() if search.ranges}
 
 
-def _within_ranges(df: DataFrame, searches: dict[str, RankSearch]) -> DataFrame:
-    """Blank the values outside the open cells. What is left is stored if more than one pass will read it."""
-    tests = {
-        slot: " OR ".join(f"{slot} >= {number(low)} AND {slot} <= {number(high)}" for low, high in search.ranges)
-        for slot, search in searches.items()
-    }
-    rest = df.where(" OR ".join(tests.values())).selectExpr(
-        *(f"IF({test}, {slot}, NULL) AS {slot}" for slot, test in tests.items())
-    )
-    return materialize(rest) if any(search.largest_cell > CELL_FAN_OUT for search in searches.values()) else rest
+def _if_within(value: str, ranges: Iterable[tuple[float, float]]) -> str:
+    tests = (f"{value} >= {number(low)} AND {value} <= {number(high)}" for low, high in ranges)
+    return f"IF({' OR '.join(tests)}, {value}, NULL)"
 
 
-def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, exact: bool = True
 ) -> dict[str, Quantiles]:
-    """Exact quantiles, interpolated linearly at position ``p * (n - 1)`` of each column's sorted values."""
+    """Quantiles, interpolated linearly at position ``p * (n - 1)`` of each column's sorted values.
+
+    Unless ``exact``, that position may be missed by ``RANK_ERROR * n``. The counts are always exact.
+    """
     check_probabilities(probabilities)
 
     def neighbouring_ranks(count: int) -> set[int]:
@@ -141,22 +149,7 @@ def exact_quantiles(
 
     return {
         name: Quantiles(search.count, tuple(interpolate(search, p) for p in probabilities))
-        for name, search in order_statistics(df, columns, neighbouring_ranks).items()
-    }
-
-
-def estimated_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float] = QUARTILES, accuracy: int = SKETCH_ACCURACY
-) -> dict[str, Quantiles]:
-    """Quantiles from a mergeable sketch, in one pass. Each is a value of its column; counts are exact."""
-    check_probabilities(probabilities)
-    wanted = array_of(map(number, probabilities))
-    sketches = (
-        f"struct(count({value}), percentile_approx({value}, {wanted}, {accuracy}))" for value in map(measured, columns)
-    )
-    return {
-        name: Quantiles(count, tuple(values or [None] * len(probabilities)))
-        for name, (count, values) in zip(columns, df.selectExpr(*sketches).first())
+        for name, search in order_statistics(df, columns, neighbouring_ranks, 0.0 if exact else RANK_ERROR).items()
     }
 
 

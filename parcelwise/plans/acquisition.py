@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from parcelwise.operators.joins import add_lookups, latest_rows, match_report
 from parcelwise.sources.csv_files import through_csv_cache
 from parcelwise.sources.tables import LOOKUPS, PARCELS, SALES, read_table, read_tables
 from parcelwise.sources.workspace import Workspace
-from parcelwise.study.extract import Sources, build_extract, describe_sales, with_sale_dates
+from parcelwise.study.extract import Sources, build_extract, with_sale_dates
 from parcelwise.study.settings import PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
@@ -37,21 +39,23 @@ def cached_extract(spark: SparkSession, source_dir: str, output_dir: str | None
 def refresh_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the extract of the earlier half of the sales' ids, merge in the later half, and list what changed."""
     sources = Sources.read(spark, source_dir)
-    sales = with_sale_dates(sources.sales)
-    first_id, last_id = sales.agg(F.min(SALE_ID), F.max(SALE_ID)).first()
+    first_id, last_id = sources.sales.agg(F.min(SALE_ID), F.max(SALE_ID)).first()
     in_first_load = F.col(SALE_ID) <= (0 if first_id is None else (first_id + last_id) // 2)
+    table = SnapshotTable(spark, Workspace(spark, output_dir).path("snapshot"), rewrite_share=0)
+
+    def merged_with(load: DataFrame) -> DataFrame:
+        # Sales after the cutoff must reach the table, since they remove their parcels from it.
+        table.upsert(build_extract(replace(sources, sales=load), last_day=None))
+        return keep_columns(table.read(), [SALE_ID, PARCEL_ID, SALE_DATE, TARGET])
 
-    table = SnapshotTable(spark, Workspace(spark, output_dir).path("snapshot"))
-    table.upsert(describe_sales(sales.where(in_first_load), sources))
-    before = table.read()
-    table.upsert(describe_sales(sales.where(~in_first_load), sources))
-    return _changes(before, table.read(), [SALE_ID, PARCEL_ID, SALE_DATE, TARGET])
+    before = merged_with(sources.sales.where(in_first_load))
+    return _changes(before, merged_with(sources.sales.where(~in_first_load)))
 
 
-def _changes(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
-    both = before.selectExpr(*columns, "-1 AS change").union(after.selectExpr(*columns, "1 AS change"))
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = before.selectExpr("*", "-1 AS change").union(after.selectExpr("*", "1 AS change"))
     kind = "CASE sum(change) WHEN 0 THEN 'kept' WHEN 1 THEN 'inserted' ELSE 'deleted' END"
-    return both.groupBy(*columns).agg(F.expr(f"{kind} AS change_type"))
+    return both.groupBy(*before.columns).agg(F.expr(f"{kind} AS change_type"))
 
 
 def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from parcelwise.operators.encoding import Indicators
 from parcelwise.operators.evaluation import mean_baseline
 from parcelwise.operators.filters import within
 from parcelwise.operators.sampling import SPLIT, TRAIN, VALIDATE, rows_of
+from parcelwise.sources.workspace import Workspace
 from parcelwise.study import settings
 from parcelwise.study.preparation import add_month_and_age, add_quarters, prepare_sets, review_ranges
 from parcelwise.study.runner import HighValueStudy, SavedStudy, Study
@@ -64,14 +65,15 @@ def encode_homes(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Store the three sets with seven categories as indicators learned on train; return each row's as bits."""
     study = Study(spark, source_dir, output_dir, store=())
     homes = add_quarters(study.bands.transform(study.prepared))
-    indicators, encoded = _store_encoded(study, homes, Indicators.fit(rows_of(homes, TRAIN), settings.CATEGORIES))
+    indicators = Indicators.fit(rows_of(homes, TRAIN), settings.CATEGORIES)
+    encoded = _store_encoded(study.workspace, homes, indicators)
     bits = encoded.selectExpr(SALE_ID, SPLIT, f"{_bits(indicators.names())} AS indicator_bits")
     return bits.withColumn("true_count", F.expr("length(replace(indicator_bits, '0'))"))
 
 
-def _store_encoded(study: Study, homes: DataFrame, indicators: Indicators) -> tuple[Indicators, DataFrame]:
-    indicators.save(study.spark, study.workspace.path("indicators"))
-    return indicators, study.workspace.write("encoded", indicators.transform(homes), [SPLIT])
+def _store_encoded(workspace: Workspace, homes: DataFrame, indicators: Indicators) -> DataFrame:
+    indicators.save(workspace.spark, workspace.path("indicators"))
+    return workspace.write("encoded", indicators.transform(homes), [SPLIT])
 
 
 def _bits(indicators: Sequence[str]) -> str:
@@ -86,7 +88,7 @@ def hypothesis_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 def cluster_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the month, era and size clusterings on train, and assign every home to them."""
     segments = Study(spark, source_dir, output_dir, store=["segmenter"]).segments
-    measures = [segmentation.measure for segmentation in SEGMENTATIONS.values()]
+    measures = [name for spec in SEGMENTATIONS.values() for name in spec.measures]
     return keep_columns(segments, [SALE_ID, SPLIT, TARGET, "transaction_month", *measures, *_BANDS, *SEGMENTATIONS])
 
 
@@ -100,8 +102,10 @@ def one_hot_clusters(spark: SparkSession, source_dir: str, output_dir: str | Non
     study = Study(spark, source_dir, output_dir, store=["segmenter"])
     unfilled = study.bands.transform(study.prepared)
     categories = Indicators.fit(rows_of(unfilled, TRAIN), settings.CATEGORIES_BESIDE_CLUSTERS)
-    homes = unfilled.join(keep_columns(study.segments, [SALE_ID, *SEGMENTATIONS]), SALE_ID)
-    indicators, encoded = _store_encoded(study, homes, Indicators(categories.levels | study.segmenter.indicators().levels))
+    indicators = Indicators(categories.levels | study.segmenter.indicators().levels)
+    # Clusters are assigned on filled values. Each row carries its unfilled self through, which saves a join.
+    segments = study.segmenter.transform(study.imputer.transform(unfilled.withColumn("unfilled", F.struct("*"))))
+    encoded = _store_encoded(study.workspace, segments.select("unfilled.*", *SEGMENTATIONS), indicators)
     return encoded.selectExpr(
         SALE_ID,
         SPLIT,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from parcelwise.operators.columns import nan_to_null
 from parcelwise.operators.missing import null_counts, prune_to_counts, prune_to_fractions, values_in_row
 from parcelwise.operators.neighbours import nearest_neighbour_fills
 from parcelwise.operators.ordering import numbered_report
-from parcelwise.operators.quantiles import Quantiles, estimated_quantiles, exact_quantiles
+from parcelwise.operators.quantiles import column_quantiles
 from parcelwise.operators.statistics import sorted_distinct
 from parcelwise.sources.tables import PARCEL_MEASURES, PARCELS, read_table, small_table
 from parcelwise.sources.workspace import Workspace, materialize
@@ -74,15 +74,16 @@ def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the exact quartiles and median of every parcel measure."""
-    return _quartile_table(spark, exact_quantiles(read_table(spark, source_dir, PARCELS), PARCEL_MEASURES))
+    return _quartile_table(spark, source_dir, exact=True)
 
 
 def approx_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the quartiles and median of every parcel measure in a single pass."""
-    return _quartile_table(spark, estimated_quantiles(read_table(spark, source_dir, PARCELS), PARCEL_MEASURES))
+    """Estimate the quartiles and median of every parcel measure, usually in a single pass."""
+    return _quartile_table(spark, source_dir, exact=False)
 
 
-def _quartile_table(spark: SparkSession, quartiles: Mapping[str, Quantiles]) -> DataFrame:
+def _quartile_table(spark: SparkSession, source_dir: str, exact: bool) -> DataFrame:
+    quartiles = column_quantiles(read_table(spark, source_dir, PARCELS), PARCEL_MEASURES, exact=exact)
     rows = [(name, found.count, *found.values) for name, found in quartiles.items()]
     return small_table(spark, rows, "column_name string, value_count bigint, q1 double, median double, q3 double")
 

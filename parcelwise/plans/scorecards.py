@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.functions.expressions import number
 from parcelwise.operators import evaluation
-from parcelwise.operators.quantiles import exact_quantiles
+from parcelwise.operators.quantiles import column_quantiles
 from parcelwise.operators.sampling import count_copies, draw_rows
 from parcelwise.sources.tables import LOGGED_MODELS, SCORES, read_table
 
@@ -43,7 +43,7 @@ def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _median_baseline(scores: DataFrame) -> float | None:
-    return exact_quantiles(scores, [BASELINE], [0.5])[BASELINE].values[0]
+    return column_quantiles(scores, [BASELINE], [0.5])[BASELINE].values[0]
 
 
 def _melted(scores: DataFrame, baseline: float | None, *keep: str) -> DataFrame:

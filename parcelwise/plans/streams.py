@@ -1,4 +1,4 @@
-"""Jobs that backfill the streaming queries, by replaying a source table to them in batches.
+"""Jobs that run the streaming queries on a source table until they have caught up with it.
 
 Called again with the same ``output_dir``, each resumes from its checkpoint.
 """
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.models.regression import Design, Regression
 from parcelwise.operators.columns import keep_columns
-from parcelwise.operators.joins import HotKeys
+from parcelwise.operators.joins import HotKeys, estimated_bytes
 from parcelwise.operators.sampling import SPLIT, TRAIN, rows_of
 from parcelwise.plans.scorecards import ACTUAL
 from parcelwise.sources.tables import LOGGED_MODELS, PARCELS, SALES, SCORES, read_table, read_tables
 from parcelwise.sources.workspace import Workspace, materialize
-from parcelwise.streaming.control import replay
+from parcelwise.streaming.control import stream_table
 from parcelwise.streaming.sales import maintain_snapshot, monitor_monthly_error, score_sales
 from parcelwise.streaming.scores import track_model_errors
 from parcelwise.study.extract import Sources, single_family_parcels
@@ -22,6 +22,9 @@ from parcelwise.study.sales import HOME_MEASURES, read_measured_sales
 from parcelwise.study.settings import PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
+# Each state store has a fixed cost per batch, which a smaller share of the score log would not repay.
+_SCORE_BYTES_PER_STORE = 2**20
+
 
 def stream_latest_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each single-family parcel's latest sales current as sales arrive."""
@@ -29,7 +32,7 @@ def stream_latest_snapshot(spark: SparkSession, source_dir: str, output_dir: str
     sources = Sources.read(spark, source_dir, lookups=["propertylandusetype"])
     parcels = keep_columns(single_family_parcels(sources), [PARCEL_ID, "taxvaluedollarcnt"])
     table = SnapshotTable(spark, workspace.path("snapshot"))
-    arriving = replay(sources.sales, workspace.table("inbox"))
+    arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
     maintain_snapshot(arriving, materialize(parcels), table, workspace.path("progress")).awaitTermination()
     return keep_columns(table.read(), [SALE_ID, PARCEL_ID, SALE_DATE, TARGET, "taxvaluedollarcnt"])
 
@@ -39,7 +42,7 @@ def stream_monthly_error(spark: SparkSession, source_dir: str, output_dir: str |
     workspace = Workspace(spark, output_dir)
     sales, parcels = read_tables(spark, source_dir, {SALES: None, PARCELS: [PARCEL_ID, "fips"]})
     hot_parcels, figures = HotKeys.for_joins(sales, [PARCEL_ID], parcels), workspace.table("monthly_error")
-    arriving = replay(sales, workspace.table("inbox"))
+    arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
     monitor_monthly_error(arriving, parcels, hot_parcels, figures, workspace.path("progress")).awaitTermination()
     return figures.read()
 
@@ -55,7 +58,7 @@ def stream_score_sales(spark: SparkSession, source_dir: str, output_dir: str | N
     model = Regression.load_or_fit(spark, workspace.path("model"), fit)
     sales, parcels = read_tables(spark, source_dir, {SALES: None, PARCELS: [PARCEL_ID, *HOME_MEASURES]})
     hot_parcels, scores_dir = HotKeys.for_joins(sales, [PARCEL_ID], parcels), workspace.path("scores")
-    arriving = replay(sales, workspace.table("inbox"))
+    arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
     score_sales(arriving, parcels, hot_parcels, model, scores_dir, workspace.path("progress")).awaitTermination()
     return spark.read.parquet(scores_dir)
 
@@ -64,6 +67,8 @@ def stream_model_errors(spark: SparkSession, source_dir: str, output_dir: str |
     """Track each model's error per split as scores are logged, counting a score that comes twice only once."""
     workspace = Workspace(spark, output_dir)
     totals = workspace.table("model_errors")
-    arriving = replay(read_table(spark, source_dir, SCORES), workspace.table("inbox"))
-    track_model_errors(arriving, ACTUAL, LOGGED_MODELS, totals, workspace.path("progress")).awaitTermination()
+    stores = 1 + estimated_bytes(read_table(spark, source_dir, SCORES)) // _SCORE_BYTES_PER_STORE
+    arriving = stream_table(spark, source_dir, SCORES, workspace.table("inbox"))
+    query = track_model_errors(arriving, ACTUAL, LOGGED_MODELS, totals, workspace.path("progress"), max_stores=stores)
+    query.awaitTermination()
     return keep_columns(totals.read(), ["model", SPLIT, "score_count", "mean_residual", "rmse"])

@@ -86,9 +86,14 @@ def conformed(df: DataFrame, table: str, columns: Iterable[str] | None = None) -
     return df.selectExpr(*(f"CAST({name} AS {declared[name]}) AS {name}" for name in wanted))
 
 
+def table_path(source_dir: str, table: str) -> str:
+    """Where a source table lies: a Parquet file, or a folder of them."""
+    return f"{str(source_dir).rstrip('/')}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read ``<source_dir>/<table>.parquet``, ``conformed`` to its declaration."""
-    path = f"{str(source_dir).rstrip('/')}/{table}.parquet"
+    """Read a source table, ``conformed`` to its declaration."""
+    path = table_path(source_dir, table)
     try:
         df = spark.read.parquet(path)
     except AnalysisException as error:

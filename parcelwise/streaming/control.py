@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelwise.operators.joins import estimated_bytes
+from parcelwise.sources.tables import conformed, read_table, table_path
 from parcelwise.sources.versions import VersionedTable
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
 
-_REPLAY_FILE_BYTES = 16 * 2**20
+_DEALT_FILE_BYTES = 4 * 2**20
 
 
 def file_stream(spark: SparkSession, folder: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
@@ -22,14 +23,21 @@ def file_stream(spark: SparkSession, folder: str, like: DataFrame, files_per_bat
     return spark.readStream.schema(like.schema).options(**limit).parquet(str(folder))
 
 
-def replay(table: DataFrame, inbox: VersionedTable, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches, for backfilling a streaming job from history.
+def stream_table(
+    spark: SparkSession, source_dir: str, table: str, inbox: VersionedTable, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """A source table as a stream that delivers its present rows in several batches.
 
-    The table is dealt out to files in ``inbox`` once; a restarted job finds the same files there.
+    A table of many files is streamed in place, so files that arrive later are picked up too. One with too
+    few files to make the batches is first dealt out to ``inbox``, where a restarted query finds them again.
     """
-    file_count = batches * max(1, math.ceil(estimated_bytes(table) / batches / _REPLAY_FILE_BYTES))
-    delivered = inbox.read_or_write(lambda: table.repartition(file_count))
-    return file_stream(table.sparkSession, inbox.location(), table, math.ceil(len(delivered.inputFiles()) / batches))
+    rows, folder = read_table(spark, source_dir, table), table_path(source_dir, table)
+    if inbox.latest() or len(rows.inputFiles()) < batches:
+        files = batches * max(1, math.ceil(estimated_bytes(rows) / batches / _DEALT_FILE_BYTES))
+        stored, folder = inbox.read_or_write(lambda: rows.repartition(files)), inbox.location()
+    else:
+        stored = spark.read.parquet(folder)
+    return conformed(file_stream(spark, folder, stored, math.ceil(len(stored.inputFiles()) / batches)), table)
 
 
 def start(

@@ -22,6 +22,7 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SUMS = {"score_count": "count(residual)", "residual_sum": "sum(residual)", "square_sum": "sum(residual * residual)"}
 
 
@@ -32,11 +33,13 @@ def track_model_errors(
     totals: VersionedTable,
     checkpoint_dir: str,
     interval: str | None = None,
+    max_stores: int | None = None,
 ) -> StreamingQuery:
     """Keep each model's count, mean residual and RMSE per split in ``totals``, counting equal rows once.
 
     Streaming ``dropDuplicates`` would shuffle all copies of a score to one task. An aggregate combines them
     before the shuffle, and a score is new in the one batch where it was both first and last seen.
+    Scores are remembered in one state store per shuffle partition, or in ``max_stores`` if that is fewer.
     """
 
     def add_batch(seen: DataFrame, batch_id: int) -> None:
@@ -58,4 +61,6 @@ def track_model_errors(
         .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
     )
     writer = sightings.writeStream.outputMode("update").foreachBatch(add_batch)
-    return start(scores.sparkSession, writer, checkpoint_dir, interval, _LARGE_STATE)
+    partitions = int(scores.sparkSession.conf.get(_PARTITIONS))
+    settings = {**_LARGE_STATE, _PARTITIONS: str(min(partitions, max_stores or partitions))}
+    return start(scores.sparkSession, writer, checkpoint_dir, interval, settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +59,16 @@ def single_family_parcels(sources: Sources) -> DataFrame:
     return join_dimension(located, land_uses, ["propertylandusetypeid"], PARCEL_ID, "left_semi")
 
 
-def describe_sales(sales: DataFrame, sources: Sources, hot_parcels: HotKeys | None = None) -> DataFrame:
-    """Give dated sales the extract's columns, dropping those of parcels that cannot enter it.
-
-    Parcels are filtered before the join and described after it, which keeps the shuffle narrow.
-    """
-    parcels = single_family_parcels(sources)
-    sold = (hot_parcels or HotKeys.for_joins(sales, [PARCEL_ID], parcels)).join(sales, parcels, SALE_ID)
-    ordered = keep_columns(sold, [SALE_ID, *sources.parcels.columns, TARGET, SALE_DATE])
-    return add_lookups(nan_to_null(ordered), sources.lookups, SALE_ID)
-
-
-def build_extract(sources: Sources) -> DataFrame:
+def build_extract(sources: Sources, last_day: date | None = LAST_DAY) -> DataFrame:
     """One row per sale on its parcel's latest date, ties included.
 
-    The cutoff comes after the choice of the latest, so a parcel that was sold again later is absent.
+    The cutoff at ``last_day`` comes after the choice of the latest, so a parcel that was sold again later is
+    absent. The wide parcel rows are shuffled once: filtered before the join, and described after it.
     """
     hot_parcels = HotKeys.for_joins(sources.sales, [PARCEL_ID], sources.parcels, sources.sales)
     latest = latest_rows(with_sale_dates(sources.sales), PARCEL_ID, SALE_DATE, SALE_ID, hot_keys=hot_parcels)
-    return describe_sales(latest.where(F.col(SALE_DATE) <= LAST_DAY), sources, hot_parcels)
+    if last_day:
+        latest = latest.where(F.col(SALE_DATE) <= last_day)
+    sold = hot_parcels.join(latest, single_family_parcels(sources), SALE_ID)
+    ordered = keep_columns(sold, [SALE_ID, *sources.parcels.columns, TARGET, SALE_DATE])
+    return add_lookups(nan_to_null(ordered), sources.lookups, SALE_ID)

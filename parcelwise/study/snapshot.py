@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.operators.columns import keep_columns
 from parcelwise.operators.joins import latest_rows
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.study.settings import LAST_DAY, PARCEL_ID, SALE_DATE, SALE_ID
@@ -15,6 +18,9 @@ MAX_WAITING_LOADS = 64
 
 _RETIRED = "retired"
 
+# Tells apart the stored copies of a sale that was loaded more than once.
+_COPY = "xxhash64(_metadata.file_path, _metadata.row_index) AS _copy"
+
 
 class SnapshotTable:
     """Each parcel's latest sales. A later sale replaces its parcel's rows, and one on the same day joins them.
@@ -54,14 +60,16 @@ class SnapshotTable:
             self._loads.discard_superseded(keep=len(waiting))
 
     def _merged(self) -> DataFrame:
+        """The base with the waiting loads applied. Survivors are chosen on the key columns alone."""
         waiting = self._waiting()
         if not waiting:
             return self._base.read()
-        rows = self._loads.read(*waiting.values())
-        if self._base.latest():
-            rows = rows.unionByName(self._base.read().drop(_RETIRED))
-        latest = latest_rows(rows, PARCEL_ID, SALE_DATE, SALE_ID).dropDuplicates([SALE_ID])
-        return latest.withColumn(_RETIRED, F.col(SALE_DATE) > LAST_DAY)
+        parts = [self._loads.read(*waiting.values()), *([self._base.read()] if self._base.latest() else [])]
+        rows = reduce(DataFrame.unionByName, (part.selectExpr("*", _COPY).drop(_RETIRED) for part in parts))
+        latest = latest_rows(rows.select(SALE_ID, PARCEL_ID, SALE_DATE, "_copy"), PARCEL_ID, SALE_DATE, SALE_ID)
+        survivors = latest.groupBy(SALE_ID).agg(F.max("_copy").alias("_copy"))
+        kept = keep_columns(rows.join(survivors, [SALE_ID, "_copy"], "left_semi"), parts[0].columns)
+        return kept.withColumn(_RETIRED, F.col(SALE_DATE) > LAST_DAY)
 
     def _last_applied(self) -> int:
         """A version of the base bears the number of the last load in it."""

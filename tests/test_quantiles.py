@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelwise.operators import group_quantiles as grouped
-from parcelwise.operators.quantiles import Quantiles, estimated_quantiles, exact_quantiles, order_statistics
+from parcelwise.operators.quantiles import Quantiles, column_quantiles, order_statistics
 from tests.helpers import frame, rows
 
 PROBABILITIES = (0, 0.25, 0.5, 0.9, 1)
@@ -33,7 +33,7 @@ def samples() -> dict[str, np.ndarray]:
 
 def test_quartiles_interpolate_and_skip_missing_values(spark):
     df = frame(spark, a=[4.0, 1.0, None, 3.0, nan, 2.0], whole=[7] * 6, void=[nan] * 6)
-    assert exact_quantiles(df, df.columns) == {
+    assert column_quantiles(df, df.columns) == {
         "a": Quantiles(4, (1.75, 2.5, 3.25)),
         "whole": Quantiles(6, (7, 7, 7)),
         "void": Quantiles(0, (None, None, None)),
@@ -41,7 +41,7 @@ def test_quartiles_interpolate_and_skip_missing_values(spark):
 
 
 def test_exact_quantiles_match_numpy(spark, samples):
-    found = exact_quantiles(frame(spark, **samples).repartition(5), list(samples), PROBABILITIES)
+    found = column_quantiles(frame(spark, **samples).repartition(5), list(samples), PROBABILITIES)
     for name, values in samples.items():
         assert found[name] == Quantiles(SIZE, tuple(np.quantile(values, PROBABILITIES))), name
 
@@ -55,7 +55,8 @@ def test_every_rank_of_any_doubles_is_found(spark, values):
 
 
 def test_estimates_are_within_a_thousandth_of_the_rank(spark, samples):
-    found = estimated_quantiles(frame(spark, **samples, void=[nan] * SIZE).repartition(16), [*samples, "void"])
+    df = frame(spark, **samples, void=[nan] * SIZE).repartition(16)
+    found = column_quantiles(df, df.columns, exact=False)
     assert found.pop("void") == Quantiles(0, (None, None, None))
     for name, values in samples.items():
         for p, estimate in zip((0.25, 0.5, 0.75), found[name].values):
@@ -64,7 +65,7 @@ def test_estimates_are_within_a_thousandth_of_the_rank(spark, samples):
 
 def test_probabilities_outside_0_to_1_are_rejected(spark):
     with pytest.raises(ValueError):
-        exact_quantiles(frame(spark, a=[1.0]), ["a"], [25])
+        column_quantiles(frame(spark, a=[1.0]), ["a"], [25])
 
 
 @pytest.mark.usefixtures("without_broadcasts")
