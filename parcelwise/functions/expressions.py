@@ -7,7 +7,7 @@ text. Only identifiers and numbers go into that text; strings from the data alwa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +63,12 @@ def weighted_sum(terms: Iterable[str], weights: Iterable[float], constant: float
     return "(" + " + ".join([number(constant), *products]) + ")"
 
 
+def stacked(rows: Sequence[Iterable[object]], *names: str) -> str:
+    """A generator that turns each input row into the given rows of expressions, with these column names."""
+    values = ", ".join(str(value) for row in rows for value in row)
+    return f"stack({len(rows)}, {values}) AS ({', '.join(names)})"
+
+
 def array_of(elements: Iterable[str]) -> str:
     """An array of the expressions."""
     return f"array({', '.join(elements)})"

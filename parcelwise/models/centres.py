@@ -60,7 +60,9 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return np.array(chosen)
 
 
-def _descend(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float) -> tuple[float, np.ndarray]:
+def _descend(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float
+) -> tuple[float, np.ndarray]:
     """The mean squared distance and the centres once a step of Lloyd's algorithm gains no more than ``tolerance``."""
     mean_square, cost = np.average((points**2).sum(axis=1), weights=weights), np.inf
     for _ in range(MAX_STEPS):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from parcelwise.models.centres import MAX_STEPS, STABLE_DECIMALS, RowGroups, bes
 from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.encoding import Indicators
 from parcelwise.operators.sampling import SEED
-from parcelwise.operators.scaling import Scaler
+from parcelwise.operators.scaling import Scaler, Scaling
 from parcelwise.session import concurrently
 
 # The grid has about this many cells for each combination of category levels, and at most this many in all.
@@ -124,7 +124,7 @@ class Clustering(Fitted):
 
 
 def fit_clusterings(
-    train: DataFrame, specs: Sequence[ClusterSpec], scaling: Literal["standard", "minmax"] = "standard", seed: int = SEED
+    train: DataFrame, specs: Sequence[ClusterSpec], scaling: Scaling = "standard", seed: int = SEED
 ) -> list[Clustering]:
     """Fit several clusterings in shared passes. ``train`` is read repeatedly, so store it first if it is costly."""
     measures = list(dict.fromkeys(name for spec in specs for name in spec.measures))

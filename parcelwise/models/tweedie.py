@@ -53,7 +53,8 @@ def fit_tweedie(train: DataFrame, features: Sequence[str], target: str, power: f
 
 
 def _moved(model: Regression, step: np.ndarray) -> Regression:
-    return replace(model, intercept=model.intercept + float(step[0]), coefficients=(model.coefficients + step[1:]).tolist())
+    intercept, *coefficients = ([model.intercept, *model.coefficients] + step).tolist()
+    return replace(model, intercept=intercept, coefficients=coefficients)
 
 
 def _derivatives(rows: DataFrame, model: Regression, target: str, power: float) -> np.ndarray:

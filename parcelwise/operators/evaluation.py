@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import array_of, measured, number, quoted
+from parcelwise.functions.expressions import array_of, measured, number, quoted, stacked
 from parcelwise.functions.numeric import round_half_even
 from parcelwise.operators.sampling import SPLIT, SPLITS, TEST, TRAIN, VALIDATE
 from parcelwise.sources.tables import small_table
@@ -93,9 +93,9 @@ def final_readout(df: DataFrame, actual: str, model: str) -> DataFrame:
         *(f"count_if({SPLIT} = '{split}') AS {split}_rows" for split in SPLITS),
         *(f"sqrt(avg(IF({SPLIT} = '{split}', residual * residual, NULL))) AS {split}_rmse" for split in SPLITS),
     )
-    lines = [f"'{BASELINE_LABEL}', {TRAIN}_rows, baseline_rmse"]
-    lines += [f"'{label}', {split}_rows, {split}_rmse" for split, label in SPLIT_LABELS.items()]
-    readout = figures.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (label, row_count, rmse)", "baseline_rmse")
+    lines = [(repr(BASELINE_LABEL), f"{TRAIN}_rows", "baseline_rmse")]
+    lines += [(repr(label), f"{split}_rows", f"{split}_rmse") for split, label in SPLIT_LABELS.items()]
+    readout = figures.selectExpr(stacked(lines, "label", "row_count", "rmse"), "baseline_rmse")
     return readout.selectExpr("*", "try_divide(rmse - baseline_rmse, baseline_rmse) AS relative_diff")
 
 

@@ -128,7 +128,8 @@ def match_report(links: Mapping[str, tuple[DataFrame, DataFrame, str]]) -> DataF
     """
     spark = next(iter(links.values()))[0].sparkSession
     # An entry that counts for nothing keeps a link in the report when both of its tables are empty.
-    entries = spark.range(len(links), numPartitions=1).selectExpr("int(id) AS link", "NULL AS key", "0 AS uses", "0 AS targets")
+    placeholders = spark.range(len(links), numPartitions=1).selectExpr("CAST(id AS int)", "NULL", "0", "0")
+    entries = placeholders.toDF("link", "key", "uses", "targets")
     for link, (referring, target, key) in enumerate(links.values()):
         entries = entries.union(referring.selectExpr(str(link), quoted(key), "1", "0"))
         entries = entries.union(target.selectExpr(str(link), quoted(key), "0", "1"))

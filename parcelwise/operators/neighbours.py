@@ -16,6 +16,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ MAX_SAMPLED_ROWS = 1_000_000
 
 _SAMPLED_PER_TILE = 32
 _SEARCH_LEAF_SIZE = 24
+_BATCHES_AT_ONCE = 10
 
 
 class _Tiling:
@@ -68,7 +70,7 @@ class _Tiling:
 
 
 def _route(tilings: dict[int, _Tiling], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
         for item, tiling in tilings.items():
             yield from tiling.route(batch[batch["item"] == item])
 

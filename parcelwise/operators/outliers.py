@@ -61,7 +61,7 @@ class Fences(Fitted):
         clamped = {}
         for name, fence in self.by_column.items():
             value, lower, upper = measured(name), number(fence.lower), number(fence.upper)
-            clamped[name] = f"CASE WHEN {value} < {lower} THEN {lower} WHEN {value} > {upper} THEN {upper} ELSE {value} END"
+            clamped[name] = f"IF({value} < {lower}, {lower}, IF({value} > {upper}, {upper}, {value}))"
         return with_expressions(df, clamped)
 
     def cap(self, df: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from parcelwise.fitted import Fitted
 from parcelwise.functions.expressions import measured, number
 from parcelwise.operators.columns import with_expressions
 
+Scaling = Literal["standard", "minmax"]
+
 
 class ColumnSummary(NamedTuple):
     """A column's basic figures; all but the counts are None if it has no values."""
@@ -53,7 +55,7 @@ class Scaler(Fitted):
     spans: dict[str, float | None]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], method: Literal["standard", "minmax"] = "standard") -> Scaler:
+    def fit(cls, df: DataFrame, columns: Sequence[str], method: Scaling = "standard") -> Scaler:
         """Learn a scale by mean and standard deviation, or by range."""
         return {"standard": cls.standard, "minmax": cls.minmax}[method](summarize(df, columns))
 

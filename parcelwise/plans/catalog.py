@@ -21,7 +21,19 @@ from parcelwise.plans import (
     streams,
 )
 
-_MODULES = (acquisition, homes, exchange, quality, screening, features, fitting, exploration, scorecards, streams, steps)
+_MODULES = (
+    acquisition,
+    homes,
+    exchange,
+    quality,
+    screening,
+    features,
+    fitting,
+    exploration,
+    scorecards,
+    streams,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

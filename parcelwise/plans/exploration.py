@@ -43,7 +43,8 @@ CELLS_PER_DEGREE = 100
 
 def group_difference_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test whether the error and the home value differ by postal zone, zoning code or architectural style."""
-    return one_way_anova(read_sold_parcels(spark, source_dir, [HOME_VALUE, *GROUPINGS]), [TARGET, HOME_VALUE], GROUPINGS)
+    sales = read_sold_parcels(spark, source_dir, [HOME_VALUE, *GROUPINGS])
+    return one_way_anova(sales, [TARGET, HOME_VALUE], GROUPINGS)
 
 
 def feature_correlations(spark: SparkSession, source_dir: str) -> DataFrame:

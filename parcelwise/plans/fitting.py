@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import number
+from parcelwise.functions.expressions import number, stacked
 from parcelwise.functions.numeric import age_in
 from parcelwise.models.clustering import Clustering, ClusterSpec, fit_clusterings
 from parcelwise.models.regression import ComponentRegression, Design, Regression
@@ -49,7 +49,8 @@ def polynomial_regression(spark: SparkSession, source_dir: str, output_dir: str
 
 def pca_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the home measures to three principal components, and fit and save a regression of the error on them."""
-    model, scored = _fit_and_score(Workspace(spark, output_dir), source_dir, lambda design: design.on_principal_components(3))
+    workspace = Workspace(spark, output_dir)
+    model, scored = _fit_and_score(workspace, source_dir, lambda design: design.on_principal_components(3))
     return keep_columns(scored, [SALE_ID, SPLIT, *model.components, "prediction"])
 
 
@@ -97,8 +98,8 @@ def _coefficient_report(
             for split in (TRAIN, VALIDATE)
         )
     )
-    terms = [f"'{term}', {number(value)}" for term, value in model.coefficient_by_term().items()]
-    return errors.selectExpr(f"stack({len(terms)}, {', '.join(terms)}) AS (term, coefficient)", "*")
+    terms = [(repr(term), number(value)) for term, value in model.coefficient_by_term().items()]
+    return errors.selectExpr(stacked(terms, "term", "coefficient"), "*")
 
 
 def tweedie_home_value(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,8 +127,11 @@ def cluster_count_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     for k, clustering in zip(CLUSTER_COUNTS, fit_clusterings(_placed_parcels(spark, source_dir), specs)):
         sizes = clustering.sizes + [0] * (k - len(clustering.sizes))
         rows.append((k, sum(sizes), clustering.total_ss, clustering.within_ss, min(sizes), max(sizes)))
-    schema = "k int, row_count bigint, total_ss double, within_ss double, smallest_cluster bigint, largest_cluster bigint"
-    return small_table(spark, rows, schema)
+    return small_table(
+        spark,
+        rows,
+        "k int, row_count bigint, total_ss double, within_ss double, smallest_cluster bigint, largest_cluster bigint",
+    )
 
 
 def _placed_parcels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -148,4 +148,5 @@ def score_with_saved_study(spark: SparkSession, source_dir: str, output_dir: str
 def high_value_homes_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repeat the study, from trimming to model comparison, for the homes too valuable for the main one."""
     reports = ["hypothesis_tests", "feature_ranks", "predictions", "model_comparison"]
-    return HighValueStudy(spark, source_dir, output_dir, ["prepared", *SavedStudy.STAGES, *reports]).run().model_comparison
+    study = HighValueStudy(spark, source_dir, output_dir, store=["prepared", *SavedStudy.STAGES, *reports])
+    return study.run().model_comparison

@@ -59,7 +59,8 @@ def prepare_table(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Store the extract without the components of the assessed value, and without its sparse columns and rows."""
     extract = materialize(build_extract(Sources.read(spark, source_dir)))
     pruned = prune_to_counts(extract, remove=VALUE_COMPONENTS, row_id=[SALE_ID])
-    return _kept_rows(Workspace(spark, output_dir).write("pruned_extract", pruned), SALE_ID, pruned.drop(SALE_ID).columns)
+    stored = Workspace(spark, output_dir).write("pruned_extract", pruned)
+    return _kept_rows(stored, SALE_ID, pruned.drop(SALE_ID).columns)
 
 
 def _kept_rows(pruned: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.functions.expressions import number
+from parcelwise.functions.expressions import number, stacked
 from parcelwise.operators import evaluation
 from parcelwise.operators.quantiles import column_quantiles
 from parcelwise.operators.sampling import count_copies, draw_rows
@@ -37,9 +37,8 @@ def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     distinct = count_copies(scores, "copies", ["score_id", ACTUAL, *LOGGED_MODELS])
     population = _melted(distinct, _median_baseline(scores), "copies", "score_id")
     drawn = draw_rows(population, max(SAMPLE_SIZES.values()), copies="copies")
-    samples = ", ".join(f"'{name}', {size}" for name, size in SAMPLE_SIZES.items())
-    in_each = drawn.selectExpr(f"stack({len(SAMPLE_SIZES)}, {samples}) AS (sample_name, size)", "*")
-    return in_each.where("draw_number <= size").drop("size")
+    samples = stacked([(repr(name), size) for name, size in SAMPLE_SIZES.items()], "sample_name", "size")
+    return drawn.selectExpr(samples, "*").where("draw_number <= size").drop("size")
 
 
 def _median_baseline(scores: DataFrame) -> float | None:

@@ -40,11 +40,10 @@ def stream_latest_snapshot(spark: SparkSession, source_dir: str, output_dir: str
 def stream_monthly_error(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the error by sale month and county while sales arrive, however late."""
     workspace = Workspace(spark, output_dir)
-    sales, parcels = read_tables(spark, source_dir, {SALES: None, PARCELS: [PARCEL_ID, "fips"]})
-    hot_parcels, figures = HotKeys.for_joins(sales, [PARCEL_ID], parcels), workspace.table("monthly_error")
+    parcels, totals = read_table(spark, source_dir, PARCELS, [PARCEL_ID, "fips"]), workspace.table("monthly_error")
     arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
-    monitor_monthly_error(arriving, parcels, hot_parcels, figures, workspace.path("progress")).awaitTermination()
-    return figures.read()
+    monitor_monthly_error(arriving, parcels, totals, workspace.path("progress")).awaitTermination()
+    return keep_columns(totals.read(), ["month_start", "county", "sale_count", "mean_logerror", "rms_logerror"])
 
 
 def stream_score_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

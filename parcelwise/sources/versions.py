@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,6 +36,13 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
+class Version(NamedTuple):
+    """A version's number and the name of its folder."""
+
+    number: int
+    name: str
+
+
 class Versions:
     """The numbered versions under ``path``, each finished by a file called ``description_file``."""
 
@@ -44,21 +52,21 @@ class Versions:
         self._description_file = description_file
         self._published: list[str] = []
 
-    def latest(self, before: int | None = None) -> tuple[int, str] | None:
-        """The number and folder name of the newest finished version, optionally among those below ``before``."""
-        attempts = (item for item in reversed(self._attempts()) if before is None or item[0] < before)
-        return next((item for item in attempts if self._is_finished(item[1])), None)
+    def latest(self, before: int | None = None) -> Version | None:
+        """The newest finished version, optionally among those numbered below ``before``."""
+        attempts = (version for version in reversed(self._attempts()) if before is None or version.number < before)
+        return next(filter(self._is_finished, attempts), None)
 
-    def newer_than(self, number: int) -> list[tuple[int, str]]:
-        """The numbers and folder names of the finished versions above ``number``, oldest first."""
-        return [item for item in self._attempts() if item[0] > number and self._is_finished(item[1])]
+    def newer_than(self, number: int) -> list[Version]:
+        """The finished versions above ``number``, oldest first."""
+        return [version for version in self._attempts() if version.number > number and self._is_finished(version)]
 
     def require_latest(self) -> str:
         """The folder name of the newest finished version, which must exist."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"{self.folder.path} holds no finished version")
-        return latest[1]
+        return latest.name
 
     def location(self) -> str:
         """The full path of the newest finished version, for tools that read plain files."""
@@ -71,7 +79,7 @@ class Versions:
     def publish(self, description: str, fill: Callable[[str], None] | None = None, number: int | None = None) -> str:
         """Let ``fill`` write a new version's files, then finish it. Returns its folder name."""
         if number is None:
-            number = 1 + max((taken for taken, _ in self._attempts()), default=0)
+            number = 1 + max((version.number for version in self._attempts()), default=0)
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
         if fill:
             fill(f"{self.folder.path}/{name}")
@@ -84,12 +92,12 @@ class Versions:
         while len(self._published) > keep:
             self.folder.remove(self._published.pop(0))
 
-    def _attempts(self) -> list[tuple[int, str]]:
+    def _attempts(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, self.folder.names())
-        return sorted((int(match[1]), match[0]) for match in matches if match)
+        return sorted(Version(int(match[1]), match[0]) for match in matches if match)
 
-    def _is_finished(self, name: str) -> bool:
-        return self.folder.exists(f"{name}/{self._description_file}")
+    def _is_finished(self, version: Version) -> bool:
+        return self.folder.exists(f"{version.name}/{self._description_file}")
 
 
 class VersionedTable(Versions):
@@ -114,7 +122,7 @@ class VersionedTable(Versions):
     def read_or_write(self, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """Use the table as a cache: ``compute`` is called only if no finished version exists."""
         latest = self.latest()
-        return self.read(latest[1]) if latest else self.write(compute(), partition_by)
+        return self.read(latest.name) if latest else self.write(compute(), partition_by)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options).schema(schema)

@@ -1,8 +1,4 @@
-"""Queries over a stream of sales. The parcel roll stands still.
-
-A stream cannot be searched for hot keys in advance, so those that join in the stream take ``hot_parcels``
-as found in the sales history.
-"""
+"""Queries over a stream of sales. The parcel roll stands still."""
 
 from __future__ import annotations
 
@@ -18,13 +14,11 @@ from parcelwise.operators.filters import keep_complete
 from parcelwise.operators.joins import HotKeys, join_dimension
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.streaming.control import start
+from parcelwise.streaming.totals import add_to_totals
 from parcelwise.study.extract import with_sale_dates
 from parcelwise.study.settings import COUNTY_NAMES, PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
-# Tasks pre-aggregate to one row per month and county, so one state store holds all that is shuffled.
-_FEW_GROUPS = {"spark.sql.shuffle.partitions": "1"}
-
 
 def maintain_snapshot(
     sales: DataFrame, parcels: DataFrame, table: SnapshotTable, checkpoint_dir: str, interval: str | None = None
@@ -38,31 +32,24 @@ def maintain_snapshot(
 
 
 def monitor_monthly_error(
-    sales: DataFrame,
-    parcels: DataFrame,
-    hot_parcels: HotKeys,
-    figures: VersionedTable,
-    checkpoint_dir: str,
-    interval: str | None = None,
+    sales: DataFrame, parcels: DataFrame, totals: VersionedTable, checkpoint_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the count, mean and root mean square of the error per sale month and county in ``figures``."""
+    """Keep the count, mean and root mean square of the error per sale month and county in ``totals``."""
+    figures = {"mean_logerror": "error_sum / sale_count", "rms_logerror": "sqrt(square_sum / sale_count)"}
+    county = recode("fips", COUNTY_NAMES, otherwise=F.lit("Unknown"))
 
-    def publish(months: DataFrame, batch_id: int) -> None:
-        figures.write(months, number=batch_id)
-        figures.discard_superseded()
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        # Summing per parcel first leaves no hot key in the join.
+        by_parcel = batch.groupBy(period_start(SALE_DATE, "month").alias("month_start"), PARCEL_ID).agg(
+            F.expr("count(*) AS sale_count"),
+            F.expr(f"sum({TARGET}) AS error_sum"),
+            F.expr(f"sum({TARGET} * {TARGET}) AS square_sum"),
+        )
+        located = by_parcel.join(parcels.select(PARCEL_ID, "fips"), PARCEL_ID, "left").withColumn("county", county)
+        add_to_totals(totals, batch_id, located.drop(PARCEL_ID, "fips"), ["month_start", "county"], figures)
 
     usable = keep_complete(with_sale_dates(sales), [SALE_DATE, TARGET])
-    located = hot_parcels.join(usable, parcels.select(PARCEL_ID, "fips"), SALE_ID, "left")
-    monthly = located.groupBy(
-        period_start(SALE_DATE, "month").alias("month_start"),
-        recode("fips", COUNTY_NAMES, otherwise=F.lit("Unknown")).alias("county"),
-    ).agg(
-        F.expr("count(*) AS sale_count"),
-        F.expr(f"avg({TARGET}) AS mean_logerror"),
-        F.expr(f"sqrt(avg({TARGET} * {TARGET})) AS rms_logerror"),
-    )
-    writer = monthly.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(sales.sparkSession, writer, checkpoint_dir, interval, _FEW_GROUPS)
+    return start(sales.sparkSession, usable.writeStream.foreachBatch(add_batch), checkpoint_dir, interval)
 
 
 def score_sales(
@@ -74,7 +61,10 @@ def score_sales(
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each sale's predicted error and residual to the Parquet table in ``scores_dir``, exactly once."""
+    """Append each sale's predicted error and residual to the Parquet table in ``scores_dir``, exactly once.
+
+    A stream cannot be searched for hot keys in advance, so ``hot_parcels`` come from the sales history.
+    """
     predicted = model.transform(parcels).select(PARCEL_ID, "prediction")
     scores = hot_parcels.join(nan_to_null(sales), predicted, SALE_ID, "left").selectExpr(
         SALE_ID, PARCEL_ID, "prediction", f"{TARGET} - prediction AS residual"

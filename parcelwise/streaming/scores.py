@@ -13,6 +13,7 @@ from parcelwise.operators.evaluation import residuals
 from parcelwise.operators.sampling import SPLIT
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.streaming.control import start
+from parcelwise.streaming.totals import add_to_totals
 
 # A repeat may come at any time, so every score is remembered: on disk, not on the heap.
 _LARGE_STATE = {
@@ -23,7 +24,17 @@ _LARGE_STATE = {
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_SUMS = {"score_count": "count(residual)", "residual_sum": "sum(residual)", "square_sum": "sum(residual * residual)"}
+
+# What each new score adds to its model's totals, and the figures that follow from those.
+_AMOUNTS = (
+    "IF(residual IS NULL, 0, 1) AS score_count",
+    "residual AS residual_sum",
+    "residual * residual AS square_sum",
+)
+_FIGURES = {
+    "mean_residual": "try_divide(residual_sum, score_count)",
+    "rmse": "sqrt(try_divide(square_sum, score_count))",
+}
 
 
 def track_model_errors(
@@ -44,15 +55,7 @@ def track_model_errors(
 
     def add_batch(seen: DataFrame, batch_id: int) -> None:
         new_scores = residuals(seen.where("first_seen = last_seen"), actual, models, [SPLIT])
-        sums = new_scores.groupBy("model", SPLIT).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _SUMS.items()))
-        # Building on the totals before this batch makes a replay of it harmless.
-        earlier = totals.latest(before=batch_id)
-        if earlier:
-            both = sums.union(totals.read(earlier[1]).select(*sums.columns))
-            sums = both.groupBy("model", SPLIT).agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-        figures = ["try_divide(residual_sum, score_count) AS mean_residual", "sqrt(try_divide(square_sum, score_count)) AS rmse"]
-        totals.write(sums.selectExpr("*", *figures), number=batch_id)
-        totals.discard_superseded()
+        add_to_totals(totals, batch_id, new_scores.selectExpr("model", SPLIT, *_AMOUNTS), ["model", SPLIT], _FIGURES)
 
     sightings = (
         scores.where(f"{SPLIT} IS NOT NULL")

@@ -47,8 +47,8 @@ def clean_extract(extract: DataFrame) -> DataFrame:
 
 def add_month_and_age(cleaned: DataFrame) -> DataFrame:
     """Replace the sale's date by its month's name, and add the home's age in the study year."""
-    derived = {"transaction_month": month_name("transaction_date"), "home_age": age_in(settings.STUDY_YEAR, "year_built")}
-    return cleaned.withColumns(derived).drop("transaction_date")
+    with_month = cleaned.withColumn("transaction_month", month_name("transaction_date")).drop("transaction_date")
+    return with_month.withColumn("home_age", age_in(settings.STUDY_YEAR, "year_built"))
 
 
 def prepare_sets(cleaned: DataFrame) -> DataFrame:

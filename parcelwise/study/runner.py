@@ -142,7 +142,8 @@ class Study:
         """Whether the error differs by sale month, size band or era, on train."""
 
         def compute() -> DataFrame:
-            tests = one_way_anova(self.bands.transform(rows_of(self.prepared, TRAIN)), [TARGET], settings.TESTED_FACTORS)
+            train = self.bands.transform(rows_of(self.prepared, TRAIN))
+            tests = one_way_anova(train, [TARGET], settings.TESTED_FACTORS)
             return tests.drop("measure").withColumn("significant", F.col("p_value") < settings.SIGNIFICANCE_LEVEL)
 
         return self._table("hypothesis_tests", compute)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
+from parcelwise.functions.expressions import stacked
 from parcelwise.models.clustering import Clustering, fit_clusterings
 from parcelwise.operators.encoding import Indicators
 from parcelwise.study.preparation import HomeBands
@@ -41,9 +42,9 @@ class Segmenter(Fitted):
 
 def profile_segments(segments: DataFrame) -> DataFrame:
     """Per cluster: its size, its mean error, and its most frequent category with that category's share."""
-    memberships = ", ".join(f"'{name}', {name}, {spec.categories[0]}" for name, spec in SEGMENTATIONS.items())
+    memberships = [(repr(name), name, *spec.categories) for name, spec in SEGMENTATIONS.items()]
     by_category = (
-        segments.selectExpr(f"stack({len(SEGMENTATIONS)}, {memberships}) AS (clustering, cluster_id, category)", TARGET)
+        segments.selectExpr(stacked(memberships, "clustering", "cluster_id", "category"), TARGET)
         .groupBy("clustering", "cluster_id", "category")
         .agg(
             F.expr("count(*) AS homes"),

@@ -46,7 +46,7 @@ class SnapshotTable:
         """Merge in dated sales that already have the table's columns. A merge that stops midway has no effect."""
         self._loads.write(sales, number=max([self._last_applied(), *self._waiting()]) + 1)
         base, waiting = self._base.latest(), self._waiting()
-        base_bytes = self._base.folder.stored_bytes(base[1]) if base else 0
+        base_bytes = self._base.folder.stored_bytes(base.name) if base else 0
         waiting_bytes = sum(map(self._loads.folder.stored_bytes, waiting.values()))
         if waiting_bytes >= self._rewrite_share * base_bytes or len(waiting) >= MAX_WAITING_LOADS:
             self.rewrite()
@@ -74,7 +74,7 @@ class SnapshotTable:
     def _last_applied(self) -> int:
         """A version of the base bears the number of the last load in it."""
         base = self._base.latest()
-        return base[0] if base else 0
+        return base.number if base else 0
 
     def _waiting(self) -> dict[int, str]:
         return dict(self._loads.newer_than(self._last_applied()))

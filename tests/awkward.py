@@ -36,7 +36,8 @@ LINES = [
     RECORD.format("", "", "back\\slash\\"),
     RECORD.format("1.0", 5000, "x"),
     *(RECORD.format(2, number, "x") for number in ("NaN", "1d", " 5", "0x10", "Infinity", ".", "1e", '"7,250"')),
-    *(RECORD.format(3, 5000, text) for text in ('"open', 'mid"dle', '"closed"early', '""""', "NULL", "#x", "y" * 30_000)),
+    *(RECORD.format(3, 5000, text) for text in ('"open', 'mid"dle', '"closed"early', '""""', "NULL", "#x")),
+    RECORD.format(4, 5000, "y" * 30_000),
     "," * 14,
     "," * 15,
     " ",
@@ -91,9 +92,8 @@ def _scores(records: list[dict]) -> None:
 
 def _lines(records: list[dict]) -> None:
     last = max(record["line_id"] for record in records)
-    records += [
-        {"line_id": last + n, "file_name": f"awkward_{n}.csv", "line_text": text} for n, text in enumerate(LINES, start=1)
-    ]
+    for n, text in enumerate(LINES, start=1):
+        records.append({"line_id": last + n, "file_name": f"awkward_{n}.csv", "line_text": text})
 
 
 def _styles(records: list[dict]) -> None:

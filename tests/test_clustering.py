@@ -43,7 +43,8 @@ def test_the_sweep_is_near_the_best_spread_for_every_count(result_of, places):
 def test_separate_blobs_are_recovered_in_any_layout(spark):
     random = np.random.default_rng(7)
     blob = random.integers(0, 4, 2000)
-    df = frame(spark, blob=blob, x=10 * blob + random.normal(size=2000), y=10 * (blob % 2) + random.normal(size=2000) / 2)
+    x, y = 10 * blob + random.normal(size=2000), 10 * (blob % 2) + random.normal(size=2000) / 2
+    df = frame(spark, blob=blob, x=x, y=y)
     for layout in (df, df.repartition(7)):
         clustering = Clustering.fit(layout, 4, ["x", "y"])
         assert to_pandas(clustering.transform(df))["cluster_id"].tolist() == blob.tolist()
@@ -55,7 +56,9 @@ def test_all_clusters_occur_when_an_outlier_squeezes_the_rest_into_one_cell(spar
     assert {label for _, label in rows(Clustering.fit(df, 6, ["x"]).transform(df))} == set(range(6))
 
 
-@pytest.mark.parametrize(("values", "labels"), [([0.1, 0.3, 0.1, 0.1, 0.3], [0, 1, 0, 0, 1]), ([2.0, 2.0], [0, 0]), ([nan], [0])])
+@pytest.mark.parametrize(
+    ("values", "labels"), [([0.1, 0.3, 0.1, 0.1, 0.3], [0, 1, 0, 0, 1]), ([2.0, 2.0], [0, 0]), ([nan], [0])]
+)
 def test_fewer_distinct_points_than_clusters(spark, values, labels):
     df = frame(spark, x=values)
     clustering = Clustering.fit(df, 4, ["x"])

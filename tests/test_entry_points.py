@@ -30,7 +30,8 @@ def test_the_help_says_what_every_job_does(capsys):
 def test_fits_work_as_stages_of_a_saved_mllib_model(spark, tmp_path):
     df = frame(spark, a=[1.0, 2.0, None, 4.0, 99.0], b=[2.0, 4.0, 6.0, 8.0, None], kind=list("xyxyx"))
     stages = [FitStage(kind.fit, columns=["a", "b"]) for kind in (Fences, ChainedImputer, Scaler)]
-    stages += [FitStage(Indicators.fit, columns=["kind"]), VectorAssembler(inputCols=["a", "b", "kind_x"], outputCol="v")]
+    stages.append(FitStage(Indicators.fit, columns=["kind"]))
+    stages.append(VectorAssembler(inputCols=["a", "b", "kind_x"], outputCol="v"))
     model = Pipeline(stages=stages).fit(df)
     model.save(str(tmp_path / "model"))
     assert rows(PipelineModel.load(str(tmp_path / "model")).transform(df)) == rows(model.transform(df))
@@ -49,5 +50,5 @@ def empty_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_empty_results_or_zero_counts(spark, empty_dir, name):
     for row in JOBS[name](spark, empty_dir).collect():
-        counts = [value for column, value in row.asDict().items() if column in ("row_count", "value_count", "null_count")]
+        counts = [row[column] for column in ("row_count", "value_count", "null_count") if column in row.asDict()]
         assert set(counts) <= {0} and all(value == value for value in row)

@@ -24,13 +24,15 @@ def test_only_exactly_written_real_days_are_parsed(spark):
 
 
 def test_day_status_tells_missing_from_unreadable(spark):
-    statuses = applied(spark, lambda value: dates.day_status(value, dates.parse_day(value)), ["2017-01-01", "", None, " "])
+    texts = ["2017-01-01", "", None, " "]
+    statuses = applied(spark, lambda value: dates.day_status(value, dates.parse_day(value)), texts)
     assert statuses == ["ok", "missing", "missing", "unreadable"]
 
 
 def test_month_names_and_their_quarters(spark):
     assert applied(spark, dates.month_name, [date(2017, 3, 1), date(1999, 11, 30), None]) == ["March", "November", None]
-    assert applied(spark, dates.quarter_of_month_name, ["March", "April", "December", "march", None]) == [1, 2, 4, None, None]
+    names = ["March", "April", "December", "march", None]
+    assert applied(spark, dates.quarter_of_month_name, names) == [1, 2, 4, None, None]
 
 
 @pytest.mark.parametrize(

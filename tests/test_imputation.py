@@ -52,8 +52,7 @@ def test_the_whole_roll_is_filled_and_observed_values_stay(result_of, source_dir
 
 
 def assert_same_fills(found, expected):
-    assert [(key, name, count) for key, name, _, count in found] == [(key, name, count) for key, name, _, count in expected]
-    np.testing.assert_allclose(*(np.array([row[2] for row in side], dtype=float) for side in (found, expected)), rtol=1e-12)
+    pd.testing.assert_frame_equal(pd.DataFrame(map(tuple, found)), pd.DataFrame(expected), rtol=1e-12, atol=0)
 
 
 def scattered_parcels(count: int) -> pd.DataFrame:

@@ -23,7 +23,8 @@ def dimension(spark):
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(facts, dimension, how):
-    assert rows(joins.join_dimension(facts, dimension, ["key"], "id", how), "id") == rows(facts.join(dimension, "key", how), "id")
+    salted = joins.join_dimension(facts, dimension, ["key"], "id", how)
+    assert rows(salted, "id") == rows(facts.join(dimension, "key", how), "id")
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -44,7 +45,8 @@ def test_only_tables_under_the_size_limits_are_broadcast(monkeypatch, facts, dim
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     expected = rows(facts.join(dimension, "key", "left").select("id", "detail"), "id")
-    for joined in (joins.add_lookups(facts, {"key": dimension}, "id"), joins.join_computed(facts, dimension, ["key"], "id", "left")):
+    looked_up = joins.add_lookups(facts, {"key": dimension}, "id")
+    for joined in (looked_up, joins.join_computed(facts, dimension, ["key"], "id", "left")):
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
         assert rows(joined.select("id", "detail"), "id") == expected
 
@@ -56,5 +58,6 @@ def test_latest_rows_keep_ties_and_ignore_rows_without_key_or_time(spark):
 
 def test_match_report(spark):
     referring, target = frame(spark, key=[1, 1, 9, 9, 8, None]), frame(spark, key=[1, 2])
-    report = joins.match_report({"full": (referring, target, "key"), "void": (referring.limit(0), target.limit(0), "key")})
+    links = {"full": (referring, target, "key"), "void": (referring.limit(0), target.limit(0), "key")}
+    report = joins.match_report(links)
     assert rows(report, "target_table") == [("full", 6, 1, 2, 3, 2, 1), ("void", 0, 0, 0, 0, 0, 0)]

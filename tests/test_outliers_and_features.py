@@ -15,7 +15,7 @@ from tests.helpers import frame, rows
 
 @pytest.fixture
 def spiky(spark):
-    return frame(spark, id=[1, 2, 3, 4, 5, 6, 7], x=[1.0, 2.0, 3.0, 4.0, 100.0, None, nan], flat=[2] * 7, void=[nan] * 7)
+    return frame(spark, id=range(1, 8), x=[1.0, 2.0, 3.0, 4.0, 100.0, None, nan], flat=[2] * 7, void=[nan] * 7)
 
 
 def values(df, name):
@@ -50,7 +50,8 @@ def test_the_upper_summary_lists_only_columns_with_outliers(spiky):
 
 def test_fences_by_group_keep_groups_without_values(spiky):
     zoned = spiky.selectExpr("*", "CASE WHEN id <= 5 THEN 'a' WHEN id = 6 THEN 'b' END AS zone")
-    assert rows(fences_by_group(zoned, ["zone"], ["x"], "id"), "zone") == [("a", "x", 5, -1, 7, 0, 1), ("b", "x", 0, None, None, 0, 0)]
+    fences = rows(fences_by_group(zoned, ["zone"], ["x"], "id"), "zone")
+    assert fences == [("a", "x", 5, -1, 7, 0, 1), ("b", "x", 0, None, None, 0, 0)]
 
 
 @pytest.mark.parametrize(("open_ended", "below", "above"), [(False, None, None), (True, "low", "high")])
@@ -83,7 +84,11 @@ def test_unseen_and_missing_values_set_no_indicator(spark):
     indicators = Indicators.fit(frame(spark, kind=["b", "a", None], baths=[10.0, 2.5, nan]), ["kind", "baths"])
     encoded = indicators.transform(frame(spark, id=[1, 2, 3], kind=["b", "c", None], baths=[2.5, nan, 10.0]))
     assert encoded.columns == ["id", "kind_a", "kind_b", "baths_2_5", "baths_10_0"]
-    assert rows(encoded) == [(1, False, True, True, False), (2, False, False, False, False), (3, False, False, False, True)]
+    assert rows(encoded) == [
+        (1, False, True, True, False),
+        (2, False, False, False, False),
+        (3, False, False, False, True),
+    ]
 
 
 def test_levels_that_differ_in_case_or_punctuation_stay_apart(spark):

@@ -75,7 +75,8 @@ def test_group_quantiles_match_numpy(spark, samples, monkeypatch, broadcast_limi
     groups = {**samples, None: samples["narrow"][:50], "one": np.array([3.0]), "two": np.array([1.0, 1.0001])}
     keys = [key for key, values in groups.items() for _ in values]
     df = frame(spark, key=[*keys, "void"], value=np.concatenate([*groups.values(), [nan]])).repartition(5)
-    found = {key: rest for key, *rest in rows(grouped.group_quantiles(df, ["key"], "value", {str(p): p for p in PROBABILITIES}))}
+    named = {str(p): p for p in PROBABILITIES}
+    found = {key: rest for key, *rest in rows(grouped.group_quantiles(df, ["key"], "value", named))}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         assert found[key] == pytest.approx([len(values), *np.quantile(values, PROBABILITIES)], rel=3e-16, abs=0), key

@@ -41,7 +41,8 @@ def reported(result, sales, features) -> tuple[np.ndarray, float]:
     predicted = terms["intercept"] + features @ terms[FEATURES]
     for split in ("train", "validate"):
         used = sales["split_name"] == split
-        assert result[f"{split}_rmse"].tolist() == pytest.approx([brute_force.rmse(sales["logerror"][used], predicted[used])] * 7)
+        error = brute_force.rmse(sales["logerror"][used], predicted[used])
+        assert result[f"{split}_rmse"].tolist() == pytest.approx([error] * 7)
     return terms[FEATURES].to_numpy(), terms["intercept"]
 
 
@@ -96,7 +97,8 @@ def test_the_penalty_search_saves_its_best_model(spark, source_dir, tmp_path, re
     (best,) = trials.query("is_best").itertuples()
     assert best.validate_rmse == trials["validate_rmse"].min()
     model = Regression.load(spark, f"{tmp_path}/model")
-    brute_force.assert_lasso_optimal(standardized[train], sales["logerror"][train], model.coefficients, model.intercept, best.penalty)
+    features, target = standardized[train], sales["logerror"][train]
+    brute_force.assert_lasso_optimal(features, target, model.coefficients, model.intercept, best.penalty)
 
 
 def test_predictions_are_stored_for_all_splits(spark, source_dir, tmp_path, sales):
@@ -104,7 +106,8 @@ def test_predictions_are_stored_for_all_splits(spark, source_dir, tmp_path, sale
     stored = to_pandas(Workspace(spark, tmp_path).read("predictions")).set_index("transactionid")
     model = Regression.load(spark, f"{tmp_path}/model")
     assert len(stored) == len(sales)
-    np.testing.assert_allclose(stored.loc[sales.index, "prediction"], model.intercept + sales[FEATURES] @ model.coefficients)
+    expected = model.intercept + sales[FEATURES] @ model.coefficients
+    np.testing.assert_allclose(stored.loc[sales.index, "prediction"], expected)
 
 
 def test_home_values_solve_the_tweedie_score_equations(result_of, source_dir):
@@ -112,7 +115,8 @@ def test_home_values_solve_the_tweedie_score_equations(result_of, source_dir):
     homes = result_of("tweedie_home_value").merge(roll)
     usable = roll.dropna(subset=["bathroomcnt", "bedroomcnt", "yearbuilt"]).query("calculatedfinishedsquarefeet >= 50")
     assert sorted(homes["parcelid"]) == sorted(usable["parcelid"])
-    features = homes[["bathroomcnt", "bedroomcnt"]].assign(age=2017 - homes["yearbuilt"], area=np.log(homes["calculatedfinishedsquarefeet"]))
+    age, area = 2017 - homes["yearbuilt"], np.log(homes["calculatedfinishedsquarefeet"])
+    features = homes[["bathroomcnt", "bedroomcnt"]].assign(age=age, area=area)
     coefficients, intercept = brute_force.least_squares(features, np.log(homes["predicted_value"]))
     np.testing.assert_allclose(np.exp(intercept + features @ coefficients), homes["predicted_value"])
     fitted = homes.query("split_name == 'train' and taxvaluedollarcnt > 0")
@@ -125,7 +129,8 @@ def collinear(spark):
     """A full set of indicators, a feature that doubles another, a constant, and units far apart."""
     random = np.random.default_rng(5)
     level, large = random.integers(0, 3, 300), random.integers(0, 5, 300) * 1e6
-    features = pd.DataFrame({"a": level == 0, "b": level == 1, "c": level == 2, "large": large, "twice": 2 * large, "flat": 0.1})
+    indicators = pd.DataFrame({"a": level == 0, "b": level == 1, "c": level == 2})
+    features = indicators.assign(large=large, twice=2 * large, flat=0.1)
     target = np.array([1.0, 2.0, 6.0])[level] + large * 1e-6 + random.normal(size=300)
     return frame(spark, **features, y=target).repartition(3), features, target
 
@@ -137,7 +142,8 @@ def test_equal_fits_resolve_to_the_smallest_norm(collinear):
     shift = (a + b) / 3
     expected, intercept = [a - shift, b - shift, -shift, slope / 5e6, 2 * slope / 5e6, 0], level + shift
     names = list(features)
-    for design in (Design.measure(df, names, "y").unscaled(), FeatureCombinations.measure(df, names, "y").design(names)):
+    combinations = FeatureCombinations.measure(df, names, "y")
+    for design in (Design.measure(df, names, "y").unscaled(), combinations.design(names)):
         model = design.least_squares()
         np.testing.assert_allclose([*model.coefficients, model.intercept], [*expected, intercept], rtol=1e-7)
         assert design.rmse(model) == pytest.approx(brute_force.rmse(target, intercept + features @ expected))
@@ -170,5 +176,6 @@ def test_too_many_feature_combinations_are_an_error(collinear):
 def test_tweedie_with_dependent_or_constant_features(spark):
     x = np.linspace(0, 2, 50)
     df = frame(spark, x=x, twice=2 * x, flat=[1.0] * 50, y=np.exp(1 + x))
-    np.testing.assert_allclose(to_pandas(fit_tweedie(df, ["x", "twice", "flat"], "y").transform(df))["prediction"], np.exp(1 + x))
+    scored = to_pandas(fit_tweedie(df, ["x", "twice", "flat"], "y").transform(df))
+    np.testing.assert_allclose(scored["prediction"], scored["y"])
     assert fit_tweedie(df, ["flat"], "y").transform(df).first().prediction == pytest.approx(np.exp(1 + x).mean())

@@ -91,7 +91,8 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 def test_csv_keeps_text_and_numbers_whole(spark, tmp_path):
     texts = [*tricky_texts(3000, 'a ,"\\\t\n\r#é区'), "long " * 50_000]
     amounts = [(-1.7) ** (index % 1200 - 600) for index in range(len(texts))]
-    df = frame(spark, first=texts, id=range(len(texts)), amount=amounts, day=[date(2017, 1, 2)] * len(texts), last=texts)
+    days = [date(2017, 1, 2)] * len(texts)
+    df = frame(spark, first=texts, id=range(len(texts)), amount=amounts, day=days, last=texts)
     assert rows(export_csv(df, tmp_path), "id") == rows(df, "id")
 
 

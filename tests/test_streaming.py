@@ -37,7 +37,9 @@ def test_the_snapshot_does_not_depend_on_order_repeats_or_rewrites(spark, tmp_pa
     assert spark.read.parquet(f"{max(tmp_path.glob('base/v*'))}/retired=false").count() == 3
 
 
-@pytest.mark.parametrize("job", [streams.stream_latest_snapshot, streams.stream_monthly_error, streams.stream_model_errors])
+@pytest.mark.parametrize(
+    "job", [streams.stream_latest_snapshot, streams.stream_monthly_error, streams.stream_model_errors]
+)
 def test_a_query_that_fails_just_after_writing_a_batch_resumes_exactly(spark, awkward_dir, tmp_path, monkeypatch, job):
     writes = []
 
@@ -56,7 +58,7 @@ def test_a_query_that_fails_just_after_writing_a_batch_resumes_exactly(spark, aw
 def test_a_score_repeated_after_a_restart_counts_once(spark, tmp_path):
     totals, settings_before = VersionedTable(spark, tmp_path / "totals"), spark.conf.getAll
     for ids in ([1, 1, 2], [2, 3]):
-        delivery = frame(spark, score_id=ids, split_name=["train"] * len(ids), y=[float(n) for n in ids], m=[0.0] * len(ids))
+        delivery = frame(spark, score_id=ids).selectExpr("*", "'train' AS split_name", "score_id AS y", "0 AS m")
         delivery.write.mode("append").parquet(str(tmp_path / "inbox"))
         arriving = file_stream(spark, tmp_path / "inbox", delivery)
         track_model_errors(arriving, "y", ["m"], totals, tmp_path / "progress").awaitTermination()

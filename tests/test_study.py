@@ -64,11 +64,13 @@ def test_homes_carry_their_nearest_train_centre(segments, name):
     count, (measure,), (category,) = SEGMENTATIONS[name]
     train, labels = (segments["split_name"] == "train").to_numpy(), segments[name].to_numpy()
     scaled = (segments[measure] - segments[measure][train].min()) / np.ptp(segments[measure][train])
-    points = np.column_stack([scaled, *(segments[category] == level for level in segments[category][train].dropna().unique())])
+    levels = segments[category][train].dropna().unique()
+    points = np.column_stack([scaled, *(segments[category] == level for level in levels)])
     centres = brute_force.cluster_means(points[train], labels[train])
     assert set(labels[train]) == set(labels) == set(range(count))
     assert (brute_force.squared_distances(points, centres).argmin(axis=1) == labels).mean() >= 0.995
-    assert ((points - centres[labels])[train] ** 2).sum() <= 0.2 * ((points[train] - points[train].mean(axis=0)) ** 2).sum()
+    total_spread = ((points[train] - points[train].mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels])[train] ** 2).sum() <= 0.2 * total_spread
 
 
 def test_the_profile_describes_the_same_clusters(result_of, segments):
@@ -84,7 +86,8 @@ def test_the_profile_describes_the_same_clusters(result_of, segments):
 
 def test_cluster_indicators_are_stored_beside_the_unfilled_categories(spark, source_dir, tmp_path, result_of, segments):
     def bits(table, columns):
-        levels = [(name, level) for name in columns for level in sorted(table.query("split_name == 'train'")[name].dropna().unique())]
+        train = table.query("split_name == 'train'")
+        levels = [(name, level) for name in columns for level in sorted(train[name].dropna().unique())]
         return ["".join(row) for row in np.where([table[name] == level for name, level in levels], "1", "0").T]
 
     result = by_sale(to_pandas(homes.one_hot_clusters(spark, source_dir, tmp_path)))
@@ -93,7 +96,8 @@ def test_cluster_indicators_are_stored_beside_the_unfilled_categories(spark, sou
     assert result["cluster_bits"].tolist() == bits(segments, CLUSTERS)
     assert result["category_bits"].tolist() == bits(unfilled, settings.CATEGORIES_BESIDE_CLUSTERS)
     stored = dict(Workspace(spark, tmp_path).read("encoded").dtypes)
-    assert (stored["month_clusters_8"], stored["county_by_fips_LA_County"], stored["home_value"]) == ("boolean", "boolean", "double")
+    assert stored["month_clusters_8"] == stored["county_by_fips_LA_County"] == "boolean"
+    assert stored["home_value"] == "double"
     assert not stored.keys() & {*CLUSTERS, *settings.CATEGORIES_BESIDE_CLUSTERS}
 
 
@@ -101,7 +105,8 @@ def test_cluster_features_are_ranked_by_elimination(result_of, labelled):
     train, ranks = labelled.query("split_name == 'train'"), result_of("rank_cluster_features").sort_values("position")
     expected = brute_force.elimination_ranks(train.filter(like="_clusters_"), train["logerror"], keep=15, tie=1e-12)
     assert list(zip(ranks["ranking"], ranks["feature"])) == sorted((rank, name) for name, rank in expected.items())
-    profile = {f"{line.clustering}_{line.cluster_id}": line.characteristic for line in result_of("cluster_profile").itertuples()}
+    lines = result_of("cluster_profile").itertuples()
+    profile = {f"{line.clustering}_{line.cluster_id}": line.characteristic for line in lines}
     assert dict(zip(ranks["feature"], ranks["characteristic"])) == profile
 
 
@@ -113,7 +118,8 @@ def test_models_are_compared_on_the_selected_features(result_of, labelled):
     for model, terms in {"linear": features.to_numpy(float), "polynomial": brute_force.with_products(features)}.items():
         coefficients, intercept = brute_force.least_squares(terms, target)
         error = brute_force.rmse(target, intercept + terms @ coefficients)
-        assert compared.loc["train", model].tolist() == pytest.approx([len(train), error, 1 - error**2 / target.var(ddof=0)], rel=1e-9)
+        expected = [len(train), error, 1 - error**2 / target.var(ddof=0)]
+        assert compared.loc["train", model].tolist() == pytest.approx(expected, rel=1e-9)
     errors = compared.loc["train", "rmse"]
     assert errors["baseline"] == pytest.approx(target.std(ddof=0))
     for model in ("lasso", "tweedie", "pca"):
@@ -123,14 +129,15 @@ def test_models_are_compared_on_the_selected_features(result_of, labelled):
 def test_the_saved_study_reproduces_the_final_readout(result_of, segments):
     scored, readout = by_sale(result_of("score_with_saved_study")), result_of("final_model_readout").set_index("label")
     compared = result_of("train_and_compare_models").query("model == 'polynomial'").set_index("split_name")
-    assert readout.loc[["Train", "Validate"], "rmse"].tolist() == pytest.approx(compared.loc[["train", "validate"], "rmse"].tolist())
+    np.testing.assert_allclose(readout["rmse"][["Train", "Validate"]], compared["rmse"][["train", "validate"]])
     assert len(scored) == len(result_of("clean_table")) and scored.notna().all(axis=None)
     assert scored.index[scored["in_study"]].equals(segments.index)
     assert (scored.groupby(CLUSTERS)["prediction"].nunique() == 1).all()
     for split, label in {"validate": "Validate", "test": "Final (test)"}.items():
         held_out = segments[segments["split_name"] == split].dropna(subset="logerror")
         assert scored.loc[held_out.index, CLUSTERS].equals(held_out[CLUSTERS])
-        assert readout.loc[label, "rmse"] == pytest.approx(brute_force.rmse(held_out["logerror"], scored.loc[held_out.index, "prediction"]))
+        error = brute_force.rmse(held_out["logerror"], scored.loc[held_out.index, "prediction"])
+        assert readout.loc[label, "rmse"] == pytest.approx(error)
 
 
 def test_a_stopped_study_resumes_without_its_sources(spark, source_dir, tmp_path, result_of):
@@ -149,7 +156,8 @@ def test_a_stopped_study_resumes_without_its_sources(spark, source_dir, tmp_path
 def test_the_overview_counts_each_stage(result_of):
     overview, prepared = result_of("run_whole_study"), result_of("prepare_homes")
     sets = prepared["split_name"].value_counts()[["train", "validate", "test"]]
-    assert overview["row_count"].tolist() == [len(result_of("latest_snapshot")), len(result_of("clean_table")), len(prepared), *sets]
+    earlier = [len(result_of(name)) for name in ("latest_snapshot", "clean_table")]
+    assert overview["row_count"].tolist() == [*earlier, len(prepared), *sets]
     assert overview["column_count"].tolist() == [37, 14, 15, 15, 15, 15]
     np.testing.assert_allclose(overview["rmse"], [np.nan] * 3 + result_of("final_model_readout")["rmse"][1:].tolist())
 
@@ -191,5 +199,6 @@ def test_the_extract_can_be_built_from_a_database(spark, tiny_dir):
 
 def test_the_prepared_sets_are_stored_with_their_sizes(spark, tiny_dir, tmp_path):
     sizes = to_pandas(homes.prepare_homes(spark, tiny_dir, tmp_path))["split_name"].value_counts().sort_index()
-    assert rows(Workspace(spark, tmp_path).read("set_sizes"), "split_name") == [(split, size, 15) for split, size in sizes.items()]
+    reported = rows(Workspace(spark, tmp_path).read("set_sizes"), "split_name")
+    assert reported == [(split, size, 15) for split, size in sizes.items()]
     assert len(list(tmp_path.glob("prepared/*/split_name=*"))) == 3
