@@ -21,7 +21,7 @@ from parcelwise.models import solvers
 from parcelwise.models.moments import Moments, grouped_product_sums
 from parcelwise.operators.columns import with_expressions
 from parcelwise.operators.scaling import ColumnSummary, Scaler, summarize
-from parcelwise.sources.tables import small_table
+from parcelwise.sources.literals import small_table
 
 # There are 2 ** columns patterns, which bounds what is collected and broadcast at about 5 MB.
 MAX_COLUMNS = 12

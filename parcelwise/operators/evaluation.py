@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.expressions import array_of, measured, number, quoted, stacked
 from parcelwise.functions.numeric import round_half_even
 from parcelwise.operators.sampling import SPLIT, SPLITS, TEST, TRAIN, VALIDATE
-from parcelwise.sources.tables import small_table
+from parcelwise.sources.literals import small_table
 
 # The final readout's row labels.
 BASELINE_LABEL = "Baseline"

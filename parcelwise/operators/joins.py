@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,16 +14,15 @@ from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.filters import keep_complete
 from parcelwise.sources.workspace import materialize_observing
 
-# Keys with at least this share of the rows are salted, so there are at most 100 of them.
-# Adaptive execution splits whatever milder skew remains.
-HOT_KEY_SHARE = 0.01
-
 # The largest lookup table that is broadcast, by its stored size or by its number of narrow rows.
 MAX_BROADCAST_BYTES = 8 * 2**20
 MAX_BROADCAST_ROWS = 200_000
 
+# A key is hot if it fills half an average shuffle partition, and is then cut into lanes of a quarter of one.
+_HOT_SIZE = 0.5
+_LANE_SIZE = 0.25
+_MAX_TRACKED_KEYS = 2**16
 _LANE = "_lane"
-_LANES_PER_PARTITION = 4
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -36,39 +36,58 @@ def _broadcast_by_spark(df: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Join keys, with SQL that recognises their most frequent values. Null can be one of those."""
+    """Join keys, with SQL for the number of lanes that a row's key needs; None if no key needs several.
+
+    Null counts as a key, since a left join has to shuffle its rows too.
+    """
 
     keys: tuple[str, ...]
-    is_hot: str | None = None
+    lanes: str | None = None
 
     @classmethod
     def find(cls, facts: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find them in one pass over the key columns, with a fixed-size frequent-items sketch."""
+        """Find them in one pass over the key columns, with a fixed-size frequent-items sketch per core."""
+        spark = facts.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_hot = min(math.ceil(partitions / _HOT_SIZE), _MAX_TRACKED_KEYS // 16)
         # The casts make an equal key of another type, on the join's other side, hash alike.
         typed = (f"try_cast({quoted(key)} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
         key_hash = f"xxhash64({', '.join(typed)})"
-        frequent = facts.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        hashes = ", ".join(f"{value}L" for value in sorted(frequent))
-        return cls(tuple(keys), f"{key_hash} IN ({hashes})" if hashes else None)
+        hashed = facts.selectExpr(f"{key_hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
+        rows, frequent = hashed.selectExpr("count(*)", f"approx_top_k(key, {most_hot}, {16 * most_hot})").first()
+
+        sizes = {f"{key}L": count / rows * partitions for key, count in sorted(frequent)}
+        lanes = {key: math.ceil(size / _LANE_SIZE) for key, size in sizes.items() if size >= _HOT_SIZE}
+        if not lanes:
+            return cls(tuple(keys))
+        by_key = ", ".join(f"{key}, {count}" for key, count in lanes.items())
+        return cls(tuple(keys), f"IF({key_hash} IN ({', '.join(lanes)}), map({by_key})[{key_hash}], 1)")
 
     @classmethod
     def for_joins(cls, facts: DataFrame, keys: Sequence[str], *dimensions: DataFrame) -> HotKeys:
         """Like ``find``, but skips the pass if Spark will broadcast the ``dimensions`` and shuffle nothing."""
         return cls(tuple(keys)) if all(map(_broadcast_by_spark, dimensions)) else cls.find(facts, keys)
 
+    def spread(self, facts: DataFrame, row_id: str) -> DataFrame:
+        """Give each fact a lane. Facts that keep theirs through several joins are shuffled only for the first.
+
+        The lane is a hash of ``row_id``, so a task that is retried sends each row to the same place.
+        """
+        if self.lanes is None:
+            return facts
+        return with_expressions(facts, {_LANE: f"pmod(hash({quoted(row_id)}), {self.lanes})"})
+
     def join(self, facts: DataFrame, dimension: DataFrame, row_id: str, how: str = "inner") -> DataFrame:
-        """An inner, left or left-semi equi-join in which each hot key's facts are spread over many tasks.
+        """An inner, left or left-semi equi-join in which each hot key's facts are spread over many lanes.
 
-        Those facts take a lane by their ``row_id``, and only the hot keys' dimension rows are copied to
-        every lane. The lane is a hash, so a task that is retried sends each row to the same place.
+        Only the hot keys' dimension rows are copied to every lane.
         """
-        if self.is_hot is None:
+        if self.lanes is None:
             return facts.join(dimension, list(self.keys), how)
-        most_lanes = _LANES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lanes = f"IF({self.is_hot}, {most_lanes}, 1)"
-        spread = with_expressions(facts, {_LANE: f"pmod(hash({quoted(row_id)}), {lanes})"})
-        copied = with_expressions(dimension, {_LANE: f"explode(sequence(0, {lanes} - 1))"})
-        return spread.join(copied, [*self.keys, _LANE], how).drop(_LANE)
+        if _LANE not in facts.columns:
+            return self.join(self.spread(facts, row_id), dimension, row_id, how).drop(_LANE)
+        copied = with_expressions(dimension, {_LANE: f"explode(sequence(0, {self.lanes} - 1))"})
+        return facts.join(copied, [*self.keys, _LANE], how)
 
 
 def join_dimension(
@@ -117,8 +136,9 @@ def latest_rows(
     joined back with that key salted.
     """
     latest = greatest_per_key(df, key, time, count_as).withColumnRenamed(time, "_latest")
-    joined = (hot_keys or HotKeys.for_joins(df, [key], latest)).join(df, latest, row_id)
-    return keep_columns(joined.where(f"{quoted(time)} = _latest"), df.columns + ([count_as] if count_as else []))
+    joined = (hot_keys or HotKeys.for_joins(df, [key], latest)).join(keep_complete(df, [time]), latest, row_id)
+    # With "=", the time would become a join key, and a later join on the key could not reuse this shuffle.
+    return keep_columns(joined.where(f"{quoted(time)} >= _latest"), df.columns + ([count_as] if count_as else []))
 
 
 def match_report(links: Mapping[str, tuple[DataFrame, DataFrame, str]]) -> DataFrame:

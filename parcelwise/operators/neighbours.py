@@ -8,11 +8,14 @@ join draws a bounded sample to place its partition borders; the sample never dec
    within that distance, usually one or two, and each donor to its own tile.
 3. Each tile finds its best donors for its gaps, and a window keeps each gap's best ``k`` overall.
 
-A tile that many gaps visit is divided into lanes, each with a copy of its donors.
+No task's input grows without bound. The gaps of a much-visited tile are divided into lanes, each with a copy
+of its donors. If a table is so large that the sample yields oversized tiles, their donors are divided into
+shards, each with a copy of the gaps.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -34,6 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_ROWS = 8_192
 MAX_SAMPLED_ROWS = 1_000_000
+MAX_SHARD_ROWS = 1_000_000
 
 _SAMPLED_PER_TILE = 32
 _SEARCH_LEAF_SIZE = 24
@@ -43,13 +47,13 @@ _BATCHES_AT_ONCE = 10
 class _Tiling:
     """One column's tiles and their numbers of lanes, from the sampled donors and gaps."""
 
-    def __init__(self, sample: pd.DataFrame, axes: list[str], box: tuple[np.ndarray, np.ndarray], k: int):
+    def __init__(self, sample: pd.DataFrame, axes: list[str], box: tuple[np.ndarray, np.ndarray], k: int, shards: int):
         self._axes, self._k = axes, k
         is_gap = sample["value"].isna()
         spots = sample.loc[~is_gap, axes].drop_duplicates().to_numpy()
         self._tree = KdTree(spots, max(_SAMPLED_PER_TILE, k), box)
         _, visited = self._visits(sample.loc[is_gap, axes].to_numpy())
-        self._lanes = 1 + np.bincount(visited, minlength=self._tree.leaf_count) // _SAMPLED_PER_TILE
+        self._lanes = 1 + np.bincount(visited, minlength=self._tree.leaf_count) * shards // _SAMPLED_PER_TILE
 
     def _visits(self, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self._tree.leaf_count == 1:
@@ -145,11 +149,14 @@ def nearest_neighbour_fills(
 
 def _fills_from_donors(points: DataFrame, axes: list[str], boxes: dict, fraction: float, k: int) -> DataFrame:
     sample = points.where(f"pmod(xxhash64(id), {2**40}) < {int(fraction * 2**40)}").toArrow().to_pandas()
-    tilings = {item: _Tiling(sample[sample["item"] == item], axes, box, k) for item, box in boxes.items()}
+    shards = math.ceil(_SAMPLED_PER_TILE / fraction / MAX_SHARD_ROWS)
+    tilings = {item: _Tiling(sample[sample["item"] == item], axes, box, k, shards) for item, box in boxes.items()}
     routed = _without_surplus_donors(points, sample, axes, k).mapInPandas(
         partial(_route, tilings), f"{points.schema.toDDL()}, tile bigint, lane bigint"
     )
-    candidates = routed.groupBy("item", "tile", "lane").applyInPandas(
+    own_shards = f"IF(value IS NULL, sequence(0, {shards - 1}), array(pmod(hash(id), {shards})))"
+    sharded = routed.selectExpr("*", f"explode({own_shards}) AS shard")
+    candidates = sharded.groupBy("item", "tile", "lane", "shard").applyInPandas(
         lambda rows: _search_tile(rows, axes, k), "id bigint, item int, distance double, donor bigint, value double"
     )
     ranked = candidates.selectExpr("*", "row_number() OVER (PARTITION BY id, item ORDER BY distance, donor) AS place")

@@ -14,7 +14,7 @@ from parcelwise.functions.numeric import f_upper_tail
 from parcelwise.operators.columns import keep_columns, nan_to_null
 from parcelwise.operators.ordering import numbered_report, numbered_rows
 from parcelwise.operators.sampling import count_copies
-from parcelwise.sources.tables import small_table
+from parcelwise.sources.literals import small_table
 
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12

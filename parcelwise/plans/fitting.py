@@ -16,7 +16,8 @@ from parcelwise.models.tweedie import fit_tweedie
 from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.filters import keep_at_least, keep_complete
 from parcelwise.operators.sampling import SPLIT, TRAIN, VALIDATE, rows_of, split_by_key
-from parcelwise.sources.tables import PARCELS, read_table, small_table
+from parcelwise.sources.literals import small_table
+from parcelwise.sources.tables import PARCELS, read_table
 from parcelwise.sources.workspace import Workspace, materialize
 from parcelwise.study.sales import HOME_MEASURES, read_measured_sales
 from parcelwise.study.settings import COUNTY_NAMES, MIN_LIVING_AREA, PARCEL_ID, SALE_ID, STUDY_YEAR, TARGET

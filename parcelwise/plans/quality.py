@@ -14,7 +14,8 @@ from parcelwise.operators.neighbours import nearest_neighbour_fills
 from parcelwise.operators.ordering import numbered_report
 from parcelwise.operators.quantiles import column_quantiles
 from parcelwise.operators.statistics import sorted_distinct
-from parcelwise.sources.tables import PARCEL_MEASURES, PARCELS, read_table, small_table
+from parcelwise.sources.literals import small_table
+from parcelwise.sources.tables import PARCEL_MEASURES, PARCELS, read_table
 from parcelwise.sources.workspace import Workspace, materialize
 from parcelwise.study.extract import Sources, build_extract
 from parcelwise.study.settings import PARCEL_ID, SALE_ID

@@ -66,7 +66,8 @@ def build_extract(sources: Sources, last_day: date | None = LAST_DAY) -> DataFra
     absent. The wide parcel rows are shuffled once: filtered before the join, and described after it.
     """
     hot_parcels = HotKeys.for_joins(sources.sales, [PARCEL_ID], sources.parcels, sources.sales)
-    latest = latest_rows(with_sale_dates(sources.sales), PARCEL_ID, SALE_DATE, SALE_ID, hot_keys=hot_parcels)
+    sales = hot_parcels.spread(with_sale_dates(sources.sales), SALE_ID)
+    latest = latest_rows(sales, PARCEL_ID, SALE_DATE, SALE_ID, hot_keys=hot_parcels)
     if last_day:
         latest = latest.where(F.col(SALE_DATE) <= last_day)
     sold = hot_parcels.join(latest, single_family_parcels(sources), SALE_ID)

@@ -22,7 +22,7 @@ from parcelwise.operators.sampling import SPLIT, SPLITS, TEST, TRAIN, VALIDATE,
 from parcelwise.operators.statistics import one_way_anova, shape
 from parcelwise.session import concurrently
 from parcelwise.sources.jdbc import Database
-from parcelwise.sources.tables import small_table
+from parcelwise.sources.literals import small_table
 from parcelwise.sources.workspace import Workspace, materialize
 from parcelwise.study import settings
 from parcelwise.study.extract import Sources, build_extract

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from parcelwise.models.imputation import ChainedImputer
+from parcelwise.operators import neighbours
 from parcelwise.operators.kdtree import KdTree
 from parcelwise.operators.neighbours import nearest_neighbour_fills
 from parcelwise.plans.quality import LOCAL_MEASURES, RELATED_MEASURES
@@ -69,8 +70,11 @@ def scattered_parcels(count: int) -> pd.DataFrame:
     return table
 
 
-@pytest.mark.parametrize(("tile_rows", "k"), [(32, 5), (128, 1), (128, 40), (100_000, 5)])
-def test_neighbour_fills_are_exact_for_any_tiling(spark, tile_rows, k):
+@pytest.mark.parametrize(
+    ("tile_rows", "shards", "k"), [(32, 1, 5), (128, 1, 1), (128, 1, 40), (512, 4, 5), (2**17, 1, 5)]
+)
+def test_neighbour_fills_are_exact_for_any_tiling(spark, monkeypatch, tile_rows, shards, k):
+    monkeypatch.setattr(neighbours, "MAX_SHARD_ROWS", tile_rows // shards)
     table, columns = scattered_parcels(3000), ["patchy", "rare", "void"]
     df = frame(spark, **{name: column.to_numpy() for name, column in table.items()}).repartition(3)
     found = rows(nearest_neighbour_fills(df, "id", ["x", "y"], columns, k, tile_rows), "id", "column_name")

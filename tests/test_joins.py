@@ -36,7 +36,13 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, facts, dimension):
 
 
 def test_no_search_for_hot_keys_when_nothing_is_shuffled(facts, dimension):
-    assert joins.HotKeys.for_joins(facts, ["key"], dimension).is_hot is None
+    assert joins.HotKeys.for_joins(facts, ["key"], dimension).lanes is None
+
+
+def test_only_hot_keys_get_several_lanes(facts):
+    assert joins.HotKeys.find(facts, ["id"]).lanes is None
+    salted = facts.where(f"{joins.HotKeys.find(facts, ['key']).lanes} > 1")
+    assert rows(salted.select("key").distinct(), "key") == [(None,), (7,)]
 
 
 @pytest.mark.usefixtures("without_broadcasts")
