@@ -64,12 +64,8 @@ class Regression(Fitted):
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction."""
         inputs = {feature: f"_input_{index}" for index, feature in enumerate(self.scaler.columns)}
-        weights = {
-            " * ".join(inputs[feature] for feature in term): weight
-            for term, weight in zip(self.terms, self.coefficients)
-            if weight or len(term) == 1
-        }
-        total = weighted_sum(weights, weights.values(), self.intercept)
+        products = [" * ".join(inputs[feature] for feature in term) for term in self.terms]
+        total = weighted_sum(products, self.coefficients, self.intercept)
         scaled = self.scaler.transform(df, inputs)
         return with_expressions(scaled, {name: f"exp({total})" if self.log_link else total}).drop(*inputs.values())
 

@@ -70,7 +70,7 @@ class Indicators(Fitted):
             return F.lit(0)
         return F.zeroifnull(F.array_position(F.lit(self.levels[column]), as_column(column))).cast("int")
 
-    def transform(self, df: DataFrame, keep_encoded: bool = False) -> DataFrame:
+    def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by their indicators."""
         clashes = {name.lower() for name in self.names()} & {name.lower() for name in df.columns}
         if clashes:
@@ -82,7 +82,7 @@ class Indicators(Fitted):
             for place, name in enumerate(self.names_by_column[column], start=1)
         }
         numbered = df.withColumns({helper: self.level_number(column) for helper, column in numbers.items()})
-        return with_expressions(numbered, flags).drop(*numbers, *(() if keep_encoded else self.levels))
+        return with_expressions(numbered, flags).drop(*numbers, *self.levels)
 
 
 def list_indicators(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.expressions import quoted
 from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.filters import keep_complete
+from parcelwise.operators.layout import estimated_bytes, is_broadcast_by_spark
 from parcelwise.sources.workspace import materialize_observing
 
 # The largest lookup table that is broadcast, by its stored size or by its number of narrow rows.
@@ -25,15 +26,6 @@ _MAX_TRACKED_KEYS = 2**16
 _LANE = "_lane"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate for ``df``, which for a scan comes from the files' sizes. Runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _broadcast_by_spark(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Join keys, with SQL for the number of lanes that a row's key needs; None if no key needs several.
@@ -66,7 +58,7 @@ class HotKeys:
     @classmethod
     def for_joins(cls, facts: DataFrame, keys: Sequence[str], *dimensions: DataFrame) -> HotKeys:
         """Like ``find``, but skips the pass if Spark will broadcast the ``dimensions`` and shuffle nothing."""
-        return cls(tuple(keys)) if all(map(_broadcast_by_spark, dimensions)) else cls.find(facts, keys)
+        return cls(tuple(keys)) if all(map(is_broadcast_by_spark, dimensions)) else cls.find(facts, keys)
 
     def spread(self, facts: DataFrame, row_id: str) -> DataFrame:
         """Give each fact a lane. Facts that keep theirs through several joins are shuffled only for the first.

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.expressions import all_of, array_of, measured, number, quoted
 from parcelwise.operators import kdtree
 from parcelwise.operators.kdtree import KdTree
+from parcelwise.operators.layout import over_all_cores
 
 # Send the task code along with the job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kdtree)
@@ -151,7 +152,7 @@ def _fills_from_donors(points: DataFrame, axes: list[str], boxes: dict, fraction
     sample = points.where(f"pmod(xxhash64(id), {2**40}) < {int(fraction * 2**40)}").toArrow().to_pandas()
     shards = math.ceil(_SAMPLED_PER_TILE / fraction / MAX_SHARD_ROWS)
     tilings = {item: _Tiling(sample[sample["item"] == item], axes, box, k, shards) for item, box in boxes.items()}
-    routed = _without_surplus_donors(points, sample, axes, k).mapInPandas(
+    routed = _without_surplus_donors(over_all_cores(points, "id"), sample, axes, k).mapInPandas(
         partial(_route, tilings), f"{points.schema.toDDL()}, tile bigint, lane bigint"
     )
     own_shards = f"IF(value IS NULL, sequence(0, {shards - 1}), array(pmod(hash(id), {shards})))"

@@ -10,6 +10,7 @@ from parcelwise.functions.numeric import log_ratio, without_nan
 from parcelwise.operators.binning import Bands
 from parcelwise.operators.columns import select_renamed
 from parcelwise.operators.encoding import encode_sparse, list_indicators
+from parcelwise.operators.layout import over_all_cores
 from parcelwise.operators.sampling import SPLIT, TRAIN, rows_of, split_by_key, split_exactly
 from parcelwise.operators.scaling import Scaler, summarize
 from parcelwise.sources.tables import PARCELS, SALES, read_table
@@ -49,7 +50,7 @@ def one_hot(spark: SparkSession, source_dir: str, output_dir: str | None = None)
     workspace, codes = Workspace(spark, output_dir), list(ENCODED_CODES)
     parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *codes])
     indicator_list = workspace.write("indicator_list", list_indicators(parcels, codes))
-    encoded = workspace.write("encoded_parcels", encode_sparse(parcels, codes, indicator_list, PARCEL_ID))
+    encoded = workspace.write("encoded_parcels", encode_sparse(over_all_cores(parcels, PARCEL_ID), codes, indicator_list, PARCEL_ID))
     indexes = {f"{code}_indicator": f"{short}_index" for code, short in ENCODED_CODES.items()}
     return select_renamed(encoded, {PARCEL_ID: PARCEL_ID, **indexes, "indicator_count": "indicator_count"})
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.models.regression import Design, Regression
 from parcelwise.operators.columns import keep_columns
-from parcelwise.operators.joins import HotKeys, estimated_bytes
+from parcelwise.operators.joins import HotKeys
+from parcelwise.operators.layout import estimated_bytes
 from parcelwise.operators.sampling import SPLIT, TRAIN, rows_of
 from parcelwise.plans.scorecards import ACTUAL
 from parcelwise.sources.tables import LOGGED_MODELS, PARCELS, SALES, SCORES, read_table, read_tables

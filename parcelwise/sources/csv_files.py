@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelwise.operators.columns import nan_to_null
+from parcelwise.operators.layout import over_all_cores
 from parcelwise.sources.versions import FileFormat, VersionedTable
 
 # Spark's defaults escape quotes with a backslash and trim text on writing.
@@ -34,7 +35,7 @@ CSV = FileFormat(
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV under ``path``, atomically replacing an earlier export, and return it as read back."""
-    return VersionedTable(df.sparkSession, path, CSV).write(nan_to_null(df))
+    return VersionedTable(df.sparkSession, path, CSV).write(nan_to_null(over_all_cores(df)))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

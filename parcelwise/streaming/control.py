@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from parcelwise.operators.joins import estimated_bytes
+from parcelwise.operators.layout import estimated_bytes
 from parcelwise.sources.tables import conformed, read_table, table_path
 from parcelwise.sources.versions import VersionedTable
 

@@ -14,6 +14,7 @@ from parcelwise.functions.dates import parse_day
 from parcelwise.operators.columns import keep_columns, nan_to_null
 from parcelwise.operators.filters import keep_complete
 from parcelwise.operators.joins import HotKeys, add_lookups, join_dimension, latest_rows
+from parcelwise.operators.layout import over_all_cores
 from parcelwise.session import concurrently
 from parcelwise.sources.jdbc import Database
 from parcelwise.sources.tables import LOOKUPS, PARCELS, SALES, conformed, read_tables
@@ -70,6 +71,6 @@ def build_extract(sources: Sources, last_day: date | None = LAST_DAY) -> DataFra
     latest = latest_rows(sales, PARCEL_ID, SALE_DATE, SALE_ID, hot_keys=hot_parcels)
     if last_day:
         latest = latest.where(F.col(SALE_DATE) <= last_day)
-    sold = hot_parcels.join(latest, single_family_parcels(sources), SALE_ID)
+    sold = hot_parcels.join(latest, over_all_cores(single_family_parcels(sources), PARCEL_ID), SALE_ID)
     ordered = keep_columns(sold, [SALE_ID, *sources.parcels.columns, TARGET, SALE_DATE])
     return add_lookups(nan_to_null(ordered), sources.lookups, SALE_ID)

@@ -272,7 +272,9 @@ class HighValueStudy(Study):
     def _prepare(self, cleaned: DataFrame) -> DataFrame:
         valuable = cleaned.where(F.col("home_value") > ORDINARY_RANGES["home_value"][1])
         homes = materialize(split_by_key(add_month_and_age(valuable), "parcel_id"))
-        fences = Fences.fit(rows_of(homes, TRAIN), list(ORDINARY_RANGES))
+        learned = Fences.fit(rows_of(homes, TRAIN), list(ORDINARY_RANGES))
+        # Equal quartiles, as in a room count, would make an outlier of every other value.
+        fences = Fences({name: fence for name, fence in learned.by_column.items() if fence.q1 != fence.q3})
         return fences.save(self.spark, self.workspace.path("fences")).trim(homes)
 
 
