@@ -20,10 +20,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
 
     job = JOBS[options.job]
-    where = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    output_dir = options.output and f"{options.output.rstrip('/')}/{options.job}"
+    where = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     result = job(spark, options.source, **where)
-    if options.output:
-        table = Workspace(spark, options.output).table(f"results/{options.job}")
+    if output_dir:
+        table = Workspace(spark, output_dir).table("result")
         result = table.write(result)
         print(f"The result is in {table.location()}")
     result.show(options.rows)
@@ -39,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--source", required=True, help="the folder that holds <table>.parquet")
-    parser.add_argument("--output", help="the folder for the result and for whatever else the job stores")
+    parser.add_argument("--output", help="the result, and whatever else the job stores, go to OUTPUT/JOB")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     return parser

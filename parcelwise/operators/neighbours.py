@@ -84,6 +84,7 @@ def _search_tile(rows: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:
     gaps, donors = rows[rows["value"].isna()], rows[rows["value"].notna()].sort_values("id")
     if gaps.empty or donors.empty:
         return pd.DataFrame()
+    donors = donors.groupby(axes, sort=False).head(k)
     tree = KdTree(donors[axes].to_numpy(), max(_SEARCH_LEAF_SIZE, k))
     nearest, distances = tree.nearest(gaps[axes].to_numpy(), k)
     chosen = donors.iloc[nearest.ravel()]

@@ -1,5 +1,5 @@
 """The jobs: operators and models applied to the source tables.
 
 Every job is a function ``(spark, source_dir) -> DataFrame``. Those that store tables or fits also take an
-``output_dir``, and without one use a new folder under ``spark.checkpoint.dir``.
+``output_dir``, which must be the job's own; without one they use a new folder under ``spark.checkpoint.dir``.
 """

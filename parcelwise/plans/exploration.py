@@ -61,7 +61,7 @@ def select_k_best(spark: SparkSession, source_dir: str) -> DataFrame:
 def error_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarize the error by week, month, two months, quarter and half-year."""
     sales = with_sale_dates(read_table(spark, source_dir, SALES, [SALE_DATE, TARGET]))
-    usable = materialize(keep_complete(sales, [SALE_DATE, TARGET]))
+    usable = keep_complete(sales, [SALE_DATE, TARGET])
     starts = usable.withColumns({kind: period_start(SALE_DATE, kind) for kind in PERIOD_TYPES})
     period = ["period_type", "period_start"]
     errors = starts.unpivot(TARGET, list(PERIOD_TYPES), *period)

@@ -233,8 +233,8 @@ class Study:
         *counts, readout = concurrently(self.spark, [*(df.count for df in tables.values()), self.final_readout.collect])
         rmse = {line.label: line.rmse for line in readout}
         rows = [
-            (stage, count, len(set(df.columns) - {SALE_ID, SPLIT}), rmse.get(evaluation.SPLIT_LABELS.get(stage)))
-            for (stage, df), count in zip(tables.items(), counts)
+            (name, count, len(set(df.columns) - {SALE_ID, SPLIT}), rmse.get(evaluation.SPLIT_LABELS.get(name)))
+            for (name, df), count in zip(tables.items(), counts)
         ]
         return small_table(self.spark, rows, "stage string, row_count bigint, column_count int, rmse double")
 

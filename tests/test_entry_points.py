@@ -16,8 +16,9 @@ from tests.helpers import copy_sources, frame, rows
 def test_the_command_line_stores_a_jobs_tables_and_result(spark, tiny_dir, tmp_path, capsys):
     cli.main(["csv_source", "--source", tiny_dir, "--output", str(tmp_path), "--rows", "1"])
     assert "row_index" in capsys.readouterr().out
-    assert Workspace(spark, tmp_path).read("results/csv_source").count() > 100
-    assert Workspace(spark, tmp_path).read("damaged_lines").columns == ["line_id", "file_name", "line_text"]
+    stored = Workspace(spark, tmp_path / "csv_source")
+    assert stored.read("result").count() > 100
+    assert stored.read("damaged_lines").columns == ["line_id", "file_name", "line_text"]
 
 
 def test_the_help_says_what_every_job_does(capsys):
