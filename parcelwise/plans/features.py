@@ -50,9 +50,10 @@ def one_hot(spark: SparkSession, source_dir: str, output_dir: str | None = None)
     workspace, codes = Workspace(spark, output_dir), list(ENCODED_CODES)
     parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *codes])
     indicator_list = workspace.write("indicator_list", list_indicators(parcels, codes))
-    encoded = workspace.write("encoded_parcels", encode_sparse(over_all_cores(parcels, PARCEL_ID), codes, indicator_list, PARCEL_ID))
+    encoded = encode_sparse(over_all_cores(parcels, PARCEL_ID), codes, indicator_list, PARCEL_ID)
+    stored = workspace.write("encoded_parcels", encoded)
     indexes = {f"{code}_indicator": f"{short}_index" for code, short in ENCODED_CODES.items()}
-    return select_renamed(encoded, {PARCEL_ID: PARCEL_ID, **indexes, "indicator_count": "indicator_count"})
+    return select_renamed(stored, {PARCEL_ID: PARCEL_ID, **indexes, "indicator_count": "indicator_count"})
 
 
 def log_error(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,13 +48,15 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def prune_by_fraction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the parcel columns that are 80% filled, and the rows that fill 75% of those."""
     pruned = prune_to_fractions(nan_to_null(read_table(spark, source_dir, PARCELS)), per_column=0.8, per_row=0.75)
-    return _kept_rows(Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned)), PARCEL_ID, pruned.columns)
+    stored = Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned))
+    return _kept_rows(stored, PARCEL_ID, pruned.columns)
 
 
 def prune_by_count(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the parcel columns that are half filled, and the rows that fill 75% of those, by nearest counts."""
     pruned = prune_to_counts(nan_to_null(read_table(spark, source_dir, PARCELS)))
-    return _kept_rows(Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned)), PARCEL_ID, pruned.columns)
+    stored = Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned))
+    return _kept_rows(stored, PARCEL_ID, pruned.columns)
 
 
 def prepare_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

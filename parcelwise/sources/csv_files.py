@@ -14,22 +14,25 @@ from parcelwise.operators.columns import nan_to_null
 from parcelwise.operators.layout import over_all_cores
 from parcelwise.sources.versions import FileFormat, VersionedTable
 
-# Spark's defaults escape quotes with a backslash and trim text on writing.
-DIALECT = {
+# Spark's defaults escape quotes with a backslash, drop NUL characters between quotes and trim text on writing.
+_DIALECT = {
+    "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_READING = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
 MAX_ROWS_PER_FILE = 500_000
 
 CSV = FileFormat(
     "csv",
-    write_options={**DIALECT, "header": "true", "lineSep": "\n", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)},
-    read_options={**DIALECT, "header": "true", "lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"},
+    write_options={**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE)},
+    read_options={**_READING, "lineSep": "\n"},
 )
 
 
@@ -56,6 +59,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, drop_row_
 
     With ``drop_row_index``, the schema's first column is a leading row index and is left out.
     """
-    options = {name: value for name, value in CSV.read_options.items() if name != "lineSep"}
-    df = spark.read.options(**options).schema(schema).csv(str(path))
+    df = spark.read.options(**_READING).schema(schema).csv(str(path))
     return df.drop(df.columns[0]) if drop_row_index else df

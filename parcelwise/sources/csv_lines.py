@@ -1,18 +1,17 @@
 """Raw CSV lines, one record each, that may be damaged.
 
-Spark's CSV reader is forgiving: it closes open quotes and accepts ``NaN``, ``1d`` or padded digits as numbers.
-Lines are therefore matched against the strict shape of a record before ``from_csv`` reads them.
+Spark's ``from_csv`` is forgiving: it closes open quotes and takes ``NaN``, ``1d`` or padded digits for numbers.
+Telling damaged lines from sound ones needs the strict shape of a record, which is a regular expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.functions.expressions import array_of, as_column, quoted
-from parcelwise.sources.csv_files import DIALECT
+from parcelwise.functions.expressions import all_of, array_of, as_column, quoted
 from parcelwise.sources.workspace import materialize_observing
 
 _WHOLE_NUMBER = "[+-]?+[0-9]++"
@@ -25,7 +24,6 @@ _FIELD_PATTERNS = {
     "string": '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)',
 }
 _TYPES = list(_FIELD_PATTERNS)
-_REJECTED = "_rejected"
 
 
 def data_lines(lines: DataFrame, text: str, header_prefix: str) -> DataFrame:
@@ -34,18 +32,23 @@ def data_lines(lines: DataFrame, text: str, header_prefix: str) -> DataFrame:
 
 
 def parse_records(lines: DataFrame, text: str, column_types: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Divide lines into typed records and the damaged lines, which come back unchanged.
+    """Divide lines into records of the declared types and the damaged lines, which come back unchanged.
 
     A line is damaged if it has the wrong number of fields, a misplaced quote or an unreadable number.
     Types are ``bigint``, ``double`` or ``string``; an empty field gives null.
     """
-    line = as_column(text)
-    record = _record(line, column_types)
-    # Only a number of 19 digits can overflow, so other lines need not be parsed to be judged.
-    in_range = ~line.rlike("[0-9]{19}") | record[_REJECTED].isNull()
-    is_sound = F.when(_has_shape(line, list(column_types.values())), in_range).otherwise(False)
-    records = lines.where(is_sound).select(record.alias("record")).select("record.*").drop(_REJECTED)
-    return records, lines.where(~is_sound)
+    line, types = quoted(text), list(column_types.values())
+    whole_numbers = (_unquoted(f"{_fields(line)}[{i}]") for i, kind in enumerate(types) if kind == "bigint")
+    in_range = all_of(f"{field} IS NULL OR try_cast({field} AS bigint) IS NOT NULL" for field in whole_numbers)
+    # Only a number of 19 digits can overflow, so other lines need not be split to be checked.
+    is_sound = f"IF({_has_shape(line, types)}, {line} NOT RLIKE '[0-9]{{19}}' OR {in_range}, false)"
+
+    typed = (
+        f"try_cast({_unquoted(f'fields[{i}]')} AS {kind}) AS {quoted(name)}"
+        for i, (name, kind) in enumerate(column_types.items())
+    )
+    records = lines.where(is_sound).selectExpr(f"{_fields(line)} AS fields").selectExpr(*typed)
+    return records, lines.where(f"NOT {is_sound}")
 
 
 def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str]) -> DataFrame:
@@ -54,16 +57,14 @@ def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str])
     A whole-number column with an empty field becomes ``double``, as it does in a reader without a schema.
     Only well-quoted lines with one field per column are used, and every one of them counts.
     """
-    line = as_column(text)
-    records = lines.where(_has_shape(line, ["string"] * len(columns))).select(
-        as_column(file), _record(line, dict.fromkeys(columns, "string")).alias("record")
-    )
-    fields = records.selectExpr(
-        quoted(file), f"posexplode({array_of(f'record.{quoted(name)}' for name in columns)}) AS (item, field)"
+    fields = (
+        lines.where(_has_shape(quoted(text), ["string"] * len(columns)))
+        .selectExpr(quoted(file), f"posexplode({_fields(quoted(text))}) AS (item, written)")
+        .selectExpr(quoted(file), "item", f"{_unquoted('written')} AS field")
     )
     width = (
-        f"CASE WHEN field RLIKE r'\\A{_WHOLE_NUMBER}\\z' AND try_cast(field AS bigint) IS NOT NULL THEN 0 "
-        f"WHEN field IS NULL OR field RLIKE r'\\A{_DECIMAL_NUMBER}\\z' THEN 1 ELSE 2 END"
+        f"CASE WHEN {_matches('field', _WHOLE_NUMBER)} AND try_cast(field AS bigint) IS NOT NULL THEN 0 "
+        f"WHEN field IS NULL OR {_matches('field', _DECIMAL_NUMBER)} THEN 1 ELSE 2 END"
     )
     per_file, overall = materialize_observing(
         fields.groupBy(quoted(file), "item").agg(
@@ -73,21 +74,30 @@ def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str])
         ),
         F.expr(f"{array_of(f'max(IF(item = {item}, width, 0))' for item in range(len(columns)))} AS widths"),
     )
-    item, type_names = F.col("item"), F.lit(_TYPES)
+    item = F.col("item")
     return per_file.select(
         as_column(file),
         F.lit(list(columns))[item].alias("column_name"),
         "record_count",
         "empty_count",
-        type_names[F.col("width")].alias("file_type"),
-        F.lit([_TYPES[width or 0] for width in overall["widths"]])[item].alias("overall_type"),
+        F.lit(_TYPES)[F.col("width")].alias("file_type"),
+        F.lit([_TYPES[widest or 0] for widest in overall["widths"]])[item].alias("overall_type"),
     )
 
 
-def _has_shape(line: Column, types: Sequence[str]) -> Column:
-    return line.rlike(r"\A" + ",".join(_FIELD_PATTERNS[kind] for kind in types) + r"\z")
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _has_shape(line: str, types: Iterable[str]) -> str:
+    return _matches(line, ",".join(_FIELD_PATTERNS[kind] for kind in types))
+
+
+def _fields(line: str) -> str:
+    """SQL for the fields of a well-quoted line, as written."""
+    return f"regexp_extract_all(concat({line}, ','), r'({_FIELD_PATTERNS['string']}),')"
 
 
-def _record(line: Column, column_types: Mapping[str, str]) -> Column:
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**column_types, _REJECTED: "string"}.items())
-    return F.from_csv(line, schema, {**DIALECT, "columnNameOfCorruptRecord": _REJECTED})
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""

@@ -8,15 +8,21 @@ from pathlib import Path
 
 import pytest
 
-from parcelwise.plans.catalog import JOBS
 from parcelwise.session import build_session
 from tests.awkward import write_awkward_sources
-from tests.helpers import overriding
+from tests.helpers import JobRuns, overriding
+
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Hundreds of short queries finish sooner without the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -38,9 +44,26 @@ def tiny_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, source_dir):
-    """A job's result on the sample tables as a pandas frame, computed once."""
-    return cache(lambda name: JOBS[name](spark, source_dir).toArrow().to_pandas())
+def awkward_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_awkward_sources(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def sample_runs(spark, source_dir) -> JobRuns:
+    return JobRuns(spark, source_dir)
+
+
+@pytest.fixture(scope="session")
+def result_of(sample_runs):
+    """A job's result on the sample tables, as a pandas frame."""
+    return cache(lambda name: sample_runs.result(name).to_pandas())
+
+
+@pytest.fixture(scope="module")
+def selected_jobs(request) -> list[str]:
+    """The job names that the module's selected tests are parametrized with."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    return [test.callspec.params["job_name"] for test in tests if "job_name" in test.callspec.params]
 
 
 @pytest.fixture
@@ -48,8 +71,3 @@ def without_broadcasts(spark):
     """Makes Spark plan joins as it would for large tables."""
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tiny_dir, tmp_path_factory) -> str:
-    return write_awkward_sources(tiny_dir, tmp_path_factory.mktemp("awkward"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,10 +12,35 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from parcelwise.plans.catalog import JOBS
 from parcelwise.plans.statements import statement
 from parcelwise.sources.tables import COLUMN_TYPES
 
 
+class JobRuns:
+    """The jobs' results on one folder of tables. Each job runs once, in a session of its own."""
+
+    def __init__(self, spark, source_dir: str, settings: dict[str, str] | None = None):
+        self._spark, self._source_dir, self._settings = spark, source_dir, settings or {}
+        self._outcomes: dict[str, Future] = {}
+
+    def run(self, names) -> JobRuns:
+        """Run jobs a few at a time, since on small tables each leaves most cores idle."""
+        with ThreadPoolExecutor(4) as pool:
+            for name in names:
+                if name not in self._outcomes:
+                    self._outcomes[name] = pool.submit(self._run_one, name)
+        return self
+
+    def result(self, name: str) -> pa.Table:
+        return self.run([name])._outcomes[name].result()
+
+    def _run_one(self, name: str) -> pa.Table:
+        session = self._spark.newSession()
+        with overriding(session, self._settings):
+            return JOBS[name](session, self._source_dir).toArrow()
+
+
 def frame(spark, **columns):
     """A DataFrame from lists or arrays. None is null and NaN stays NaN."""
     return spark.createDataFrame(pa.table(columns))

@@ -1,7 +1,9 @@
-"""The command line, MLlib stages, and every job on tables with next to nothing in them."""
+"""The command line, MLlib stages, and every job on empty tables."""
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from parcelwise import ChainedImputer, Fences, FitStage, Indicators, Scaler, Workspace, cli
 from parcelwise.plans.catalog import JOBS
 from parcelwise.sources.tables import COLUMN_TYPES
-from tests.helpers import copy_sources, frame, rows
+from tests.helpers import JobRuns, copy_sources, frame, rows
 
 
 def test_the_command_line_stores_a_jobs_tables_and_result(spark, tiny_dir, tmp_path, capsys):
@@ -44,12 +46,14 @@ def no_rows(table: pa.Table) -> pa.Table:
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tiny_dir, tmp_path_factory) -> str:
-    return copy_sources(tiny_dir, tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMN_TYPES, no_rows))
+def empty_runs(spark, tiny_dir, tmp_path_factory, selected_jobs) -> JobRuns:
+    empty_dir = copy_sources(tiny_dir, tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMN_TYPES, no_rows))
+    return JobRuns(spark, empty_dir).run(selected_jobs)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_empty_results_or_zero_counts(spark, empty_dir, name):
-    for row in JOBS[name](spark, empty_dir).collect():
-        counts = [row[column] for column in ("row_count", "value_count", "null_count") if column in row.asDict()]
-        assert set(counts) <= {0} and all(value == value for value in row)
+@pytest.mark.parametrize("job_name", JOBS)
+def test_empty_tables_give_empty_results_or_zero_counts(empty_runs, job_name):
+    for row in empty_runs.result(job_name).to_pylist():
+        counts = [row[column] for column in ("row_count", "value_count", "null_count") if column in row]
+        assert set(counts) <= {0}
+        assert not any(isinstance(value, float) and math.isnan(value) for value in row.values())

@@ -89,7 +89,7 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
 
 
 def test_csv_keeps_text_and_numbers_whole(spark, tmp_path):
-    texts = [*tricky_texts(3000, 'a ,"\\\t\n\r#é区'), "long " * 50_000]
+    texts = [*tricky_texts(3000, 'a ,"\\\t\n\r\0\ufeff\u2028#é区'), "long " * 50_000]
     amounts = [(-1.7) ** (index % 1200 - 600) for index in range(len(texts))]
     days = [date(2017, 1, 2)] * len(texts)
     df = frame(spark, first=texts, id=range(len(texts)), amount=amounts, day=days, last=texts)
@@ -130,7 +130,7 @@ def test_a_half_written_cache_is_rebuilt(spark, tmp_path):
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_lines_from_a_standard_writer_are_read_exactly(spark, quoting):
-    records = [(text, index, text[::-1]) for index, text in enumerate(tricky_texts(3000, 'a ,"\\\t#é'))]
+    records = [(text, index, text[::-1]) for index, text in enumerate(tricky_texts(3000, 'a ,"\\\t\0\ufeff\uffff#é'))]
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     lines = frame(spark, line=written.getvalue().splitlines())

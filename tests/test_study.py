@@ -22,13 +22,25 @@ from tests.helpers import assert_same_table, copy_sources, rows, stated, to_pand
 
 CLUSTERS = list(SEGMENTATIONS)
 
+# These jobs each cluster the homes anew, and must agree with one another.
+CLUSTERED_JOBS = (
+    "run_whole_study",
+    "cluster_segments",
+    "cluster_profile",
+    "rank_cluster_features",
+    "train_and_compare_models",
+    "final_model_readout",
+    "score_with_saved_study",
+)
+
 
 def by_sale(table: pd.DataFrame) -> pd.DataFrame:
     return table.set_index("transactionid").sort_index()
 
 
 @pytest.fixture(scope="module")
-def segments(result_of) -> pd.DataFrame:
+def segments(sample_runs, result_of) -> pd.DataFrame:
+    sample_runs.run(CLUSTERED_JOBS)
     return by_sale(result_of("cluster_segments"))
 
 
