@@ -99,14 +99,18 @@ def join_computed(
     return HotKeys.find(facts, keys).join(facts, stored, row_id, how)
 
 
+def join_lookup(df: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+    """Join a table of codes: broadcast if its stored size is within the limit, and salted beyond it."""
+    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return df.join(F.broadcast(lookup), key, how)
+    return join_dimension(df, lookup, [key], row_id, how)
+
+
 def add_lookups(df: DataFrame, lookups: Mapping[str, DataFrame], row_id: str) -> DataFrame:
     """Append the columns of each lookup table, given by its key column. Unmatched rows stay, with nulls."""
     enriched = df
     for key, lookup in lookups.items():
-        if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
-            enriched = enriched.join(F.broadcast(lookup), key, "left")
-        else:
-            enriched = HotKeys.find(df, [key]).join(enriched, lookup, row_id, "left")
+        enriched = join_lookup(enriched, lookup, key, row_id)
     return keep_columns(enriched, dict.fromkeys([*df.columns, *enriched.columns]))
 
 

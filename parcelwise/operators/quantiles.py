@@ -5,8 +5,9 @@ narrowing instead. Values are counted in coarse cells, the few cells that hold a
 again in finer ones, and so on until the rank falls on a cell's least or greatest value. The size of each
 histogram is bounded by the precision of a double, not by the number of rows.
 
-An estimate stops as soon as such a value is near enough to the rank, usually after one pass. Unlike
-``percentile_approx``, it does not depend on the table's layout, and no single task merges all the others' work.
+An estimate stops as soon as such a value is near enough to the rank, usually after one or two passes however
+many rows there are. Unlike ``percentile_approx``, it does not depend on the table's layout, and no single task
+merges all the others' work.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ CELL_BITS = (8, 20, 31, 42, 53)
 # The most cells that a cell is split into by the next pass.
 CELL_FAN_OUT = 2**12
 
-# An estimate's rank is off by at most this share of the values. Its first cells are finer, to suffice.
+# An estimate's rank is off by at most this share of the values.
 RANK_ERROR = 0.001
-_FIRST_BITS_OF_ESTIMATES = 10
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def order_statistics(
     """
     searches = {f"c{index}": RankSearch(ranks_for, rank_error) for index in range(len(columns))}
     in_play = df.selectExpr(*(f"CAST({quoted(name)} AS double) AS {slot}" for name, slot in zip(columns, searches)))
-    unfinished = _narrow_all(in_play, searches, _FIRST_BITS_OF_ESTIMATES if rank_error else CELL_BITS[0])
+    unfinished = _narrow_all(in_play, searches, CELL_BITS[0])
     for passes_made, bits in enumerate(CELL_BITS[1:], start=1):
         if not unfinished:
             break

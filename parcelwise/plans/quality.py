@@ -83,7 +83,7 @@ def quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the quartiles and median of every parcel measure, usually in a single pass."""
+    """Estimate the quartiles and median of every parcel measure, to within a thousandth of their rank."""
     return _quartile_table(spark, source_dir, exact=False)
 
 

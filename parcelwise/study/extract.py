@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelwise.functions.dates import parse_day
 from parcelwise.operators.columns import keep_columns, nan_to_null
 from parcelwise.operators.filters import keep_complete
-from parcelwise.operators.joins import HotKeys, add_lookups, join_dimension, latest_rows
+from parcelwise.operators.joins import HotKeys, add_lookups, join_lookup, latest_rows
 from parcelwise.operators.layout import over_all_cores
 from parcelwise.session import concurrently
 from parcelwise.sources.jdbc import Database
@@ -57,7 +57,7 @@ def single_family_parcels(sources: Sources) -> DataFrame:
     """The parcels that can enter the extract: single-family by land use, and with both coordinates."""
     land_uses = sources.lookups["propertylandusetypeid"].where(F.col("propertylandusedesc") == LAND_USE)
     located = keep_complete(sources.parcels, ["latitude", "longitude"])
-    return join_dimension(located, land_uses, ["propertylandusetypeid"], PARCEL_ID, "left_semi")
+    return join_lookup(located, land_uses, "propertylandusetypeid", PARCEL_ID, "left_semi")
 
 
 def build_extract(sources: Sources, last_day: date | None = LAST_DAY) -> DataFrame:
