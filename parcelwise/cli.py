@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from parcelwise.plans.catalog import JOBS
 from parcelwise.session import build_session
+from parcelwise.sources.tables import SourceError
 from parcelwise.sources.workspace import Workspace
 
 
@@ -22,7 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     output_dir = options.output and f"{options.output.rstrip('/')}/{options.job}"
     where = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.source, **where)
+    try:
+        result = job(spark, options.source, **where)
+    except SourceError as error:
+        raise SystemExit(f"parcelwise: {error}") from error
     if output_dir:
         table = Workspace(spark, output_dir).table("result")
         result = table.write(result)

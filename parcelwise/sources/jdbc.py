@@ -6,56 +6,89 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from parcelwise.sources.workspace import runs_in_one_process
 
 _ROWS_PER_TRIP = "10000"
 
+# Ids are dealt to slices by way of a prime, in case they all share a factor.
+_PRIME = 1_009
+
 # Derby reports a successful drop by raising an exception with this SQL state.
 _DROPPED = "08006"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database's JDBC address and credentials. ``options`` are further options of Spark's JDBC source."""
+    """A database's JDBC address and credentials.
+
+    A large result is fetched in about ``slices`` parts at once. ``options`` go to Spark's JDBC source.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    slices: int = 4
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_query(self, spark: SparkSession, query: str, slice_by: str | None = None, slices: int = 8) -> DataFrame:
-        """The result of ``query``, with the column types that the database reports.
+    def read_query(
+        self, spark: SparkSession, query: str, slice_by: str | None = None, row_id: str | None = None
+    ) -> DataFrame:
+        """The result of ``query``, with the column types that the database reports. Every row comes exactly once.
 
-        With ``slice_by``, an integer column of the result, ``slices`` ranges of it are fetched at once. The
-        outer ranges are open and the first also takes nulls, so every row comes exactly once.
+        With ``slice_by``, ranges of that integer column are fetched at once. If its values may be skewed, also
+        name a unique integer ``row_id``: a range with more than its share of rows is then dealt out by that.
         """
         answer = f"({query}) answer"
-        slicing = {}
-        if slice_by is not None:
-            key = self.quoted(spark, slice_by)
-            low, high = self._load(spark, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {answer}) span").first()
-            if low is not None:
-                slicing = {"partitionColumn": slice_by, "lowerBound": low, "upperBound": high, "numPartitions": slices}
-        return self._load(spark, answer, **slicing)
+        if slice_by is None:
+            return self._load(spark, answer)
+        key = self.quoted(spark, slice_by)
+        conditions = _ranges(key, *self._ask(spark, answer, f"MIN({key})", f"MAX({key})"), self.slices)
+        if row_id is not None:
+            conditions = self._balanced(spark, answer, conditions, self.quoted(spark, row_id))
+        return self._load(spark, answer, conditions)
 
     def create_table(self, name: str, rows: DataFrame) -> None:
         """Create a table and fill it, one connection per partition. An existing table is an error."""
-        rows.write.format("jdbc").options(**self._options(dbtable=name, batchsize=_ROWS_PER_TRIP)).save()
+        rows.write.jdbc(self.url, name, "errorifexists", self._properties())
 
     def quoted(self, spark: SparkSession, identifier: str) -> str:
         """A column name quoted the way this kind of database expects."""
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(identifier)
 
-    def _load(self, spark: SparkSession, table: str, **options) -> DataFrame:
-        return spark.read.format("jdbc").load(**self._options(dbtable=table, fetchsize=_ROWS_PER_TRIP, **options))
-
-    def _options(self, **defaults) -> dict:
-        options = {**defaults, **self.options, "url": self.url, "user": self.user, "password": self.password}
-        return {name: value for name, value in options.items() if value is not None}
+    def _balanced(self, spark: SparkSession, answer: str, conditions: list[str], row_id: str) -> list[str]:
+        sizes = self._ask(spark, answer, *(f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in conditions))
+        fair_share = max(sum(sizes) / self.slices, 1)
+        balanced = []
+        for condition, size in zip(conditions, sizes):
+            parts = max(round(size / fair_share), 1)
+            part = f"MOD(ABS(MOD({row_id}, {_PRIME})), {parts})"
+            balanced += [f"({condition}) AND {part} = {n}" for n in range(parts)] if parts > 1 else [condition]
+        return balanced
+
+    def _ask(self, spark: SparkSession, answer: str, *aggregates: str) -> Row:
+        columns = ", ".join(f"{aggregate} AS figure{index}" for index, aggregate in enumerate(aggregates))
+        return self._load(spark, f"(SELECT {columns} FROM {answer}) figures").first()
+
+    def _load(self, spark: SparkSession, table: str, conditions: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=conditions, properties=self._properties())
+
+    def _properties(self) -> dict[str, str]:
+        login = {name: value for name, value in (("user", self.user), ("password", self.password)) if value is not None}
+        return {"fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP, **self.options, **login}
+
+
+def _ranges(column: str, low: int | None, high: int | None, count: int) -> list[str]:
+    """Conditions for up to ``count`` equal ranges. The outer two are open, and the first also takes nulls."""
+    if low == high or count < 2:
+        return ["1 = 1"]
+    cuts = sorted({low + (high - low) * step // count for step in range(1, count)})
+    inner = [f"{column} > {start} AND {column} <= {end}" for start, end in pairwise(cuts)]
+    return [f"{column} <= {cuts[0]} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]}"]
 
 
 @contextmanager

@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few rows, such as one per column. Going through Arrow, it needs no Python worker to read."""
+    """A DataFrame of a few rows, such as one per column, which keep their order when stored.
+
+    Going through Arrow, it needs no Python worker to read.
+    """
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -23,6 +23,11 @@ def test_the_command_line_stores_a_jobs_tables_and_result(spark, tiny_dir, tmp_p
     assert stored.read("damaged_lines").columns == ["line_id", "file_name", "line_text"]
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="source table model_scores"):
+        cli.main(["histogram", "--source", str(tmp_path)])
+
+
 def test_the_help_says_what_every_job_does(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -7,6 +7,8 @@ from math import nan
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from parcelwise.models.regression import Design, FeatureCombinations, Regression
 from parcelwise.models.tweedie import fit_tweedie
@@ -149,6 +151,16 @@ def test_equal_fits_resolve_to_the_smallest_norm(collinear):
         assert design.rmse(model) == pytest.approx(brute_force.rmse(target, intercept + features @ expected))
 
 
+def test_the_lasso_agrees_with_mllibs(spark):
+    a, b, c, noise = np.random.default_rng(9).normal(size=(4, 500))
+    df = frame(spark, a=a, b=a + 2 * b, c=c, y=3 + a - b + noise)
+    model = Design.measure(df, list("abc"), "y").unscaled().lasso(0.2)
+    vectors = VectorAssembler(inputCols=list("abc"), outputCol="features").transform(df)
+    lasso = LinearRegression(labelCol="y", regParam=0.2, elasticNetParam=1, standardization=False, tol=1e-12)
+    theirs = lasso.fit(vectors)
+    np.testing.assert_allclose([*model.coefficients, model.intercept], [*theirs.coefficients, theirs.intercept], 1e-5)
+
+
 def test_elimination_removes_the_weakest_and_on_a_tie_the_last_by_name(spark):
     a, b, c = np.random.default_rng(6).normal(size=(3, 200))
     design = Design.measure(frame(spark, a=a, b=b, c=c, d=-c, y=5 * a + 2 * b + 0.1 * c), list("dcba"), "y")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+from dataclasses import replace
 from datetime import date
 from math import nan
 from pathlib import Path
@@ -80,6 +81,16 @@ def test_results_default_to_the_shared_folder(spark):
     assert workspace.Workspace(spark).root.startswith(workspace.shared_folder(spark))
 
 
+def test_a_materialized_table_needs_neither_its_source_nor_any_executors_memory(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    stored = workspace.materialize(spark.read.parquet(str(tmp_path / "source")).repartition(3))
+    for part in tmp_path.glob("source/*.parquet"):
+        part.write_bytes(b"")
+    spark.catalog.clearCache()
+    assert stored.groupBy().sum().first()[0] == 4950
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "_CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -152,11 +163,20 @@ def test_the_number_of_slices_does_not_change_a_querys_result(spark):
     with embedded_database(spark) as database:
         database.create_table("items", df)
         for slices in (1, 3, 16):
-            fetched = database.read_query(spark, "SELECT * FROM items", "key", slices)
+            fetched = replace(database, slices=slices).read_query(spark, "SELECT * FROM items", "key")
             assert (fetched.rdd.getNumPartitions(), rows(fetched, "id")) == (slices, rows(df, "id"))
         assert rows(database.read_query(spark, 'SELECT * FROM items WHERE "key" IS NULL', "key")) == [(1, None, "")]
 
 
+def test_a_hot_key_is_fetched_in_several_slices(spark):
+    df = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    with embedded_database(spark) as database:
+        database.create_table("items", df)
+        fetched = replace(database, slices=10).read_query(spark, "SELECT * FROM items", "key", row_id="id")
+        assert rows(fetched, "id") == rows(df)
+        assert max(size for _, size in rows(fetched.groupBy(F.spark_partition_id()).count())) < 450
+
+
 def test_the_password_is_not_shown():
     # These credentials are made up for the test.
     assert "swordfish" not in repr(Database("jdbc:mysql://example.invalid/homes", "analyst", "swordfish"))
