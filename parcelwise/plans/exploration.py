@@ -62,13 +62,23 @@ def error_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarize the error by week, month, two months, quarter and half-year."""
     sales = with_sale_dates(read_table(spark, source_dir, SALES, [SALE_DATE, TARGET]))
     usable = keep_complete(sales, [SALE_DATE, TARGET])
-    starts = usable.withColumns({kind: period_start(SALE_DATE, kind) for kind in PERIOD_TYPES})
     period = ["period_type", "period_start"]
-    errors = starts.unpivot(TARGET, list(PERIOD_TYPES), *period)
-    means = errors.groupBy(*period).agg(
-        F.expr(f"avg({TARGET}) AS mean_logerror"), F.expr(f"sqrt(avg({TARGET} * {TARGET})) AS rms_logerror")
+
+    def in_periods(dated: DataFrame) -> DataFrame:
+        starts = dated.withColumns({kind: period_start(SALE_DATE, kind) for kind in PERIOD_TYPES})
+        return starts.unpivot(dated.drop(SALE_DATE).columns, list(PERIOD_TYPES), *period)
+
+    days = usable.groupBy(SALE_DATE).agg(
+        F.expr("count(*) AS sales"),
+        F.expr(f"sum({TARGET}) AS error_sum"),
+        F.expr(f"sum({TARGET} * {TARGET}) AS square_sum"),
+    )
+    means = in_periods(days).groupBy(*period).agg(
+        F.expr("sum(error_sum) / sum(sales) AS mean_logerror"),
+        F.expr("sqrt(sum(square_sum) / sum(sales)) AS rms_logerror"),
     )
-    return means.join(group_quantiles(errors, period, TARGET, {"median_logerror": 0.5}), period).selectExpr(
+    medians = group_quantiles(in_periods(usable), period, TARGET, {"median_logerror": 0.5})
+    return means.join(medians, period).selectExpr(
         *period, "value_count AS sale_count", "mean_logerror", "median_logerror", "rms_logerror"
     )
 

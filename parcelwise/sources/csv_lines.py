@@ -38,13 +38,13 @@ def parse_records(lines: DataFrame, text: str, column_types: Mapping[str, str])
     Types are ``bigint``, ``double`` or ``string``; an empty field gives null.
     """
     line, types = quoted(text), list(column_types.values())
-    whole_numbers = (_unquoted(f"{_fields(line)}[{i}]") for i, kind in enumerate(types) if kind == "bigint")
-    in_range = all_of(f"{field} IS NULL OR try_cast({field} AS bigint) IS NOT NULL" for field in whole_numbers)
+    whole_numbers = (f"{_fields(line)}[{i}]" for i, kind in enumerate(types) if kind == "bigint")
+    in_range = all_of(f"{field} = '' OR try_cast({field} AS bigint) IS NOT NULL" for field in whole_numbers)
     # Only a number of 19 digits can overflow, so other lines need not be split to be checked.
     is_sound = f"IF({_has_shape(line, types)}, {line} NOT RLIKE '[0-9]{{19}}' OR {in_range}, false)"
 
     typed = (
-        f"try_cast({_unquoted(f'fields[{i}]')} AS {kind}) AS {quoted(name)}"
+        f"try_cast(nullif(fields[{i}], '') AS {kind}) AS {quoted(name)}"
         for i, (name, kind) in enumerate(column_types.items())
     )
     records = lines.where(is_sound).selectExpr(f"{_fields(line)} AS fields").selectExpr(*typed)
@@ -60,7 +60,7 @@ def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str])
     fields = (
         lines.where(_has_shape(quoted(text), ["string"] * len(columns)))
         .selectExpr(quoted(file), f"posexplode({_fields(quoted(text))}) AS (item, written)")
-        .selectExpr(quoted(file), "item", f"{_unquoted('written')} AS field")
+        .selectExpr(quoted(file), "item", "nullif(written, '') AS field")
     )
     width = (
         f"CASE WHEN {_matches('field', _WHOLE_NUMBER)} AND try_cast(field AS bigint) IS NOT NULL THEN 0 "
@@ -94,10 +94,7 @@ def _has_shape(line: str, types: Iterable[str]) -> str:
 
 
 def _fields(line: str) -> str:
-    """SQL for the fields of a well-quoted line, as written."""
-    return f"regexp_extract_all(concat({line}, ','), r'({_FIELD_PATTERNS['string']}),')"
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    """SQL for the array of a well-quoted line's fields, without their quotes."""
+    written = f"regexp_extract_all(concat({line}, ','), r'({_FIELD_PATTERNS['string']}),')"
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""IF(contains({line}, '"'), transform({written}, field -> {unquoted}), split({line}, ','))"""
