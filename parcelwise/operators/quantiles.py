@@ -54,7 +54,10 @@ def cell_of(value: str, bits: int) -> str:
 
 @dataclass
 class RankSearch:
-    """The search for some zero-based ranks of one column. ``found`` maps each settled rank to its value."""
+    """The search for some zero-based ranks of one column. ``found`` maps each settled rank to its value.
+
+    ``ranges`` are the cells still in play, and ``_places`` gives each unsettled rank's place among their values.
+    """
 
     ranks_for: Callable[[int], Iterable[int]]
     rank_error: float = 0.0

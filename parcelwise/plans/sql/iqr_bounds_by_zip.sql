@@ -14,7 +14,9 @@ FROM (
         quantile_cont(value, 0.25) OVER (PARTITION BY regionidzip, column_name) AS q1,
         quantile_cont(value, 0.75) OVER (PARTITION BY regionidzip, column_name) AS q3
     FROM @parcels
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (taxvaluedollarcnt, calculatedfinishedsquarefeet, lotsizesquarefeet))
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+        taxvaluedollarcnt, calculatedfinishedsquarefeet, lotsizesquarefeet
+    ))
     WHERE regionidzip IS NOT NULL
 )
 GROUP BY regionidzip, column_name, q1, q3

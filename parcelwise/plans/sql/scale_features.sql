@@ -1,7 +1,8 @@
 WITH long AS (
     SELECT parcelid, split_name, name, value
     FROM (
-        SELECT parcelid, split_name, calculatedfinishedsquarefeet AS living, lotsizesquarefeet AS lot, yearbuilt AS built
+        SELECT
+            parcelid, split_name, calculatedfinishedsquarefeet AS living, lotsizesquarefeet AS lot, yearbuilt AS built
         FROM @parcels
         JOIN @parcel_splits USING (parcelid)
     )

@@ -37,7 +37,7 @@ def stream_table(
         stored, folder = inbox.read_or_write(lambda: rows.repartition(files)), inbox.location()
     else:
         stored = spark.read.parquet(folder)
-    return conformed(file_stream(spark, folder, stored, math.ceil(len(stored.inputFiles()) / batches)), table)
+    return conformed(file_stream(spark, folder, stored, max(1, len(stored.inputFiles()) // batches)), table)
 
 
 def start(

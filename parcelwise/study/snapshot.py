@@ -43,7 +43,7 @@ class SnapshotTable:
         return self._merged().where(f"NOT {_RETIRED}").drop(_RETIRED)
 
     def upsert(self, sales: DataFrame) -> None:
-        """Merge in dated sales that already have the table's columns. A merge that stops midway has no effect."""
+        """Merge in dated sales that already have the table's columns. They take effect together or not at all."""
         self._loads.write(sales, number=max([self._last_applied(), *self._waiting()]) + 1)
         base, waiting = self._base.latest(), self._waiting()
         base_bytes = self._base.folder.stored_bytes(base.name) if base else 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from parcelwise.streaming.control import file_stream
 from parcelwise.streaming.scores import track_model_errors
 from parcelwise.study.sales import HOME_MEASURES
 from parcelwise.study.snapshot import SnapshotTable
-from tests.helpers import assert_same_table, frame, rows, stated, to_pandas
+from tests.helpers import assert_same_table, copy_sources, frame, rows, stated, to_pandas
 
 # Sale id, parcel and date. Parcel 1 is resold twice on one day, parcel 2 after the cutoff, parcel 3 not at all.
 LOADS = [
@@ -55,6 +56,20 @@ def test_a_query_that_fails_just_after_writing_a_batch_resumes_exactly(spark, aw
     assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize("job", [streams.stream_latest_snapshot, streams.stream_monthly_error])
+def test_files_added_to_a_source_folder_are_picked_up_by_the_next_run(spark, tiny_dir, tmp_path, job):
+    sales = pq.read_table(f"{tiny_dir}/predictions_2017.parquet")
+    source_dir = copy_sources(tiny_dir, tmp_path / "source", predictions_2017=lambda table: None)
+    folder = tmp_path / "source" / "predictions_2017.parquet"
+    folder.mkdir()
+    for number, part in enumerate([sales[10:200], sales[200:500], sales[500:]]):
+        pq.write_table(part, folder / f"load-{number}.parquet")
+    job(spark, source_dir, tmp_path / "output")
+    pq.write_table(sales[:10], folder / "late.parquet")
+    assert_same_table(job(spark, source_dir, tmp_path / "output").toArrow(), stated(job.__name__, tiny_dir))
+    assert not (tmp_path / "output" / "inbox").exists()
+
+
 def test_a_score_repeated_after_a_restart_counts_once(spark, tmp_path):
     totals, settings_before = VersionedTable(spark, tmp_path / "totals"), spark.conf.getAll
     for ids in ([1, 1, 2], [2, 3]):

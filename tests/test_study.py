@@ -18,7 +18,7 @@ from parcelwise.study.preparation import clean_extract
 from parcelwise.study.runner import STAGES, Study
 from parcelwise.study.settings import SEGMENTATIONS
 from tests import brute_force
-from tests.helpers import assert_same_table, copy_sources, rows, stated, to_pandas
+from tests.helpers import JobRuns, assert_same_table, copy_sources, rows, stated, to_pandas
 
 CLUSTERS = list(SEGMENTATIONS)
 
@@ -193,6 +193,20 @@ def test_test_rows_change_only_the_test_figure(spark, tiny_dir, tmp_path):
     assert before["rmse"][3] != after["rmse"][3]
 
 
+def test_cluster_ids_do_not_depend_on_row_order_or_partitioning(spark, source_dir, tmp_path, segments):
+    def backwards(table: pa.Table) -> pa.Table:
+        return table.take(np.arange(len(table))[::-1])
+
+    reordered = copy_sources(source_dir, tmp_path, properties_2017=backwards, predictions_2017=backwards)
+    layout = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    again = JobRuns(spark, reordered, layout).result("cluster_segments").to_pandas()
+    assert by_sale(again)[CLUSTERS].equals(segments[CLUSTERS])
+
+
 def test_high_value_homes_get_a_study_of_their_own(spark, source_dir, tmp_path, result_of):
     compared = to_pandas(homes.high_value_homes_study(spark, source_dir, tmp_path)).set_index(["split_name", "model"])
     prepared = to_pandas(Workspace(spark, tmp_path).read("prepared"))
