@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from parcelwise.fitted import Fitted
 from parcelwise.functions.expressions import array_of, measured, number
 from parcelwise.models import solvers
-from parcelwise.models.moments import Moments, grouped_product_sums
+from parcelwise.models.moments import Moments, grouped_product_sums, symmetric
 from parcelwise.operators.columns import with_expressions
+from parcelwise.operators.layout import collect_at_most
 from parcelwise.operators.scaling import ColumnSummary, Scaler, summarize
 from parcelwise.sources.literals import small_table
 
-# There are 2 ** columns patterns, which bounds what is collected and broadcast at about 5 MB.
-MAX_COLUMNS = 12
+# These bound what is collected and broadcast. Up to 12 columns cannot have more patterns, whatever the data.
+MAX_COLUMNS = 30
+MAX_PATTERNS = 2**12
+_TOO_MANY_PATTERNS = f"values are missing in over {MAX_PATTERNS} patterns; impute fewer columns together"
 
 SWEEPS = 10
 
@@ -57,7 +60,9 @@ class PatternSums:
             raise ValueError(f"at most {MAX_COLUMNS} columns can be imputed together")
         summaries = {name: summary for name, summary in summarize(train, columns).items() if summary.values}
         terms = _starting_values(Scaler.standard(summaries))
-        sums = grouped_product_sums(train, terms, _pattern(list(summaries))) if summaries else {}
+        patterned = with_expressions(train, {"_pattern": _pattern(list(summaries))})
+        groups = collect_at_most(grouped_product_sums(patterned, terms, "_pattern"), MAX_PATTERNS, _TOO_MANY_PATTERNS)
+        sums = {pattern: symmetric(triangle) for pattern, triangle in sorted(groups)}
         size = len(summaries) + 1
         return cls(summaries, _bits(list(sums), len(summaries)), np.reshape(list(sums.values()), (-1, size, size)))
 
@@ -120,7 +125,6 @@ class ChainedImputer(Fitted):
         """Fill the gaps, whatever their pattern, and add the row's number of fills as ``filled_count``."""
         columns = self.scaler.columns
         starts = array_of(["1D", *_starting_values(self.scaler)])
-        maps = small_table(df.sparkSession, enumerate(self._maps()), "_pattern int, _map array<double>")
         located = with_expressions(df, {"_pattern": _pattern(columns), "_starts": starts})
 
         filled, size = {"filled_count": "bit_count(_pattern)"}, len(columns) + 1
@@ -130,17 +134,26 @@ class ChainedImputer(Fitted):
             fill = f"aggregate({products}, 0D, (total, product) -> total + product)"
             offset, span = number(self.scaler.offsets[name]), number(self.scaler.spans[name])
             filled[name] = f"coalesce({measured(name)}, {offset} + {span} * {fill})"
-        with_maps = located.join(F.broadcast(maps.where("_pattern > 0")), "_pattern", "left")
+        with_maps = located.join(F.broadcast(self._maps(located)), "_pattern", "left")
         return with_expressions(with_maps, filled).drop("_pattern", "_map", "_starts")
 
-    def _maps(self) -> np.ndarray:
-        """For every possible pattern, the flattened matrix that takes starting values to final ones."""
+    def _maps(self, located: DataFrame) -> DataFrame:
+        """Per pattern with gaps, the flattened matrix that takes starting values to final ones.
+
+        With few columns all possible patterns are listed, which needs no pass over the rows and suits streams.
+        """
         width = len(self.scaler.columns)
-        missing = _bits(range(2**width), width)
+        if 2**width <= MAX_PATTERNS:
+            patterns = list(range(1, 2**width))
+        else:
+            occurring = collect_at_most(located.select("_pattern").distinct(), MAX_PATTERNS, _TOO_MANY_PATTERNS)
+            patterns = [pattern for (pattern,) in occurring if pattern]
+        missing = _bits(patterns, width)
         maps = _identity_maps(missing)
         for step in self.steps:
             step.apply(maps, missing)
-        return maps[:, 1:].reshape(len(maps), width * (width + 1))
+        rows = [(pattern, matrix[1:].ravel()) for pattern, matrix in zip(patterns, maps)]
+        return small_table(located.sparkSession, rows, "_pattern int, _map array<double>")
 
 
 def _bits(patterns: Sequence[int], width: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -54,19 +55,22 @@ def product_sums(df: DataFrame, terms: Sequence[str]) -> np.ndarray:
     """
     if len(terms) > MAX_TERMS_IN_SQL:
         return _wide_product_sums(df, terms)
-    return grouped_product_sums(df, terms, "true").get(True, np.zeros((len(terms) + 1,) * 2))
-
-
-def grouped_product_sums(df: DataFrame, terms: Sequence[str], group: str) -> dict[object, np.ndarray]:
-    """``product_sums`` for each value of the SQL expression ``group``, which must have few values."""
-    rows, columns = np.triu_indices(len(terms) + 1)
-    sums = array_of(f"sum(t{i} * t{j})" for i, j in zip(rows, columns))
-    by_group = df.selectExpr(f"{group} AS key", *_numbered(terms)).groupBy("key").agg(F.expr(f"{sums} AS sums"))
-    matrices = {}
-    for key, triangle in sorted(by_group.collect()):
-        matrices[key] = np.zeros((len(terms) + 1,) * 2)
-        matrices[key][rows, columns] = matrices[key][columns, rows] = triangle
-    return matrices
+    return symmetric(grouped_product_sums(df, terms).first()["sums"])
+
+
+def grouped_product_sums(df: DataFrame, terms: Sequence[str], *keys: str) -> DataFrame:
+    """Per group, the upper triangle of ``product_sums`` as the array ``sums``."""
+    sums = array_of(f"coalesce(sum(t{i} * t{j}), 0D)" for i, j in zip(*np.triu_indices(len(terms) + 1)))
+    return df.selectExpr(*keys, *_numbered(terms)).groupBy(*keys).agg(F.expr(f"{sums} AS sums"))
+
+
+def symmetric(triangle: Sequence[float]) -> np.ndarray:
+    """The symmetric matrix with this upper triangle."""
+    size = math.isqrt(2 * len(triangle))
+    rows, columns = np.triu_indices(size)
+    matrix = np.zeros((size, size))
+    matrix[rows, columns] = matrix[columns, rows] = triangle
+    return matrix
 
 
 def _wide_product_sums(df: DataFrame, terms: Sequence[str]) -> np.ndarray:

@@ -21,6 +21,7 @@ from parcelwise.models import solvers
 from parcelwise.models.moments import Moments, product_sums
 from parcelwise.operators.columns import with_expressions
 from parcelwise.operators.filters import keep_complete
+from parcelwise.operators.layout import collect_at_most
 from parcelwise.operators.scaling import Scaler, summarize
 
 MAX_FEATURE_COMBINATIONS = 100_000
@@ -219,9 +220,8 @@ class FeatureCombinations:
         outcome = measured(target)
         grouped = keep_complete(train, [*features, target]).groupBy(*map(quoted, features))
         groups = grouped.agg(F.expr("count(*) AS _rows"), F.expr(f"avg({outcome})"), F.expr(f"var_pop({outcome})"))
-        rows = groups.where("_rows > 0").take(limit + 1)
-        if len(rows) > limit:
-            raise ValueError(f"the features take over {limit} combinations; use Design.measure instead")
+        too_many = f"the features take over {limit} combinations; use Design.measure instead"
+        rows = collect_at_most(groups.where("_rows > 0"), limit, too_many)
         *values, counts, means, variances = np.array(sorted(rows), dtype=float).reshape(-1, len(features) + 3).T
         return cls(dict(zip(features, values)), counts, means, variances)
 

@@ -20,6 +20,7 @@ from parcelwise.fitted import Fitted
 from parcelwise.functions.expressions import as_column, quoted
 from parcelwise.operators.columns import keep_columns, nan_to_null, with_expressions
 from parcelwise.operators.joins import add_lookups
+from parcelwise.operators.layout import collect_at_most
 from parcelwise.operators.ordering import numbered_rows
 
 MAX_INDICATOR_COLUMNS = 5_000
@@ -41,9 +42,8 @@ class Indicators(Fitted):
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], max_indicators: int = MAX_INDICATOR_COLUMNS) -> Indicators:
         """Learn the levels. More than ``max_indicators`` is an error rather than a cut."""
-        rows = _distinct_levels(df, columns).take(max_indicators + 1) if columns else []
-        if len(rows) > max_indicators:
-            raise ValueError(f"{', '.join(columns)} have over {max_indicators} levels; use encode_sparse instead")
+        too_many = f"{', '.join(columns)} have over {max_indicators} levels; use encode_sparse instead"
+        rows = collect_at_most(_distinct_levels(df, columns), max_indicators, too_many) if columns else []
         return cls({name: sorted(row[i] for row in rows if row[i] is not None) for i, name in enumerate(columns)})
 
     @cached_property

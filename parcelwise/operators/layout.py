@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 # A table up to the first size is often a single Parquet row group. Less than the second is not worth a task.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -19,6 +19,14 @@ def is_broadcast_by_spark(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def collect_at_most(df: DataFrame, limit: int, problem: str) -> list[Row]:
+    """All rows of a summary that should be small. More than ``limit`` raises ``ValueError(problem)``."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(problem)
+    return rows
+
+
 def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Deal out a table that one task would read alone, ahead of costly work. Larger tables are left as they are."""
     size = estimated_bytes(df)

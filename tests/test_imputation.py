@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from parcelwise.models import imputation
 from parcelwise.models.imputation import ChainedImputer
 from parcelwise.operators import neighbours
 from parcelwise.operators.kdtree import KdTree
@@ -36,6 +37,16 @@ def test_fills_equal_those_of_row_by_row_regressions(spark):
         assert filled["filled_count"].tolist() == pd.DataFrame(table).isna().sum(axis=1).tolist()
 
 
+def test_many_columns_are_filled_as_long_as_their_patterns_are_few(spark, monkeypatch):
+    table = related_columns(400, 14, seed=3)
+    df, gappy = frame(spark, **table), pd.DataFrame(table)
+    filled = to_pandas(ChainedImputer.fit(df, df.columns, penalty=0).transform(df))[df.columns]
+    np.testing.assert_allclose((filled - brute_force.chained_fill(gappy, gappy)) / gappy.std(), 0, atol=1e-8)
+    monkeypatch.setattr(imputation, "MAX_PATTERNS", 50)
+    with pytest.raises(ValueError, match="patterns"):
+        ChainedImputer.fit(df, df.columns)
+
+
 def test_constant_and_empty_columns(spark):
     df = frame(spark, x=[1.0, 2.0, 3.0, 4.0], y=[3.0, 5.0, 7.0, None], flat=[0.1, nan, 0.1, 0.1], void=[nan] * 4)
     filled = to_pandas(ChainedImputer.fit(df, df.columns).transform(df))
