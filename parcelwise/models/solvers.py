@@ -67,5 +67,5 @@ def lasso(covariance: np.ndarray, penalty: float) -> np.ndarray:
             pull = covariance[j, -1] - covariance[j, :-1] @ coefficients + variances[j] * coefficients[j]
             coefficients[j] = (pull - np.copysign(penalty, pull)) / variances[j] if abs(pull) > penalty else 0.0
         if variances @ (coefficients - before) ** 2 <= _LASSO_TOLERANCE**2 * abs(covariance[-1, -1]):
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"the lasso did not converge in {_MAX_LASSO_SWEEPS} sweeps")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import array_of, measured, number, quoted, stacked
@@ -36,17 +36,19 @@ def sums_of_squares(df: DataFrame, actual: str, models: Sequence[str], residual_
     Residuals are taken to ``residual_places`` decimals before squaring, unless that is None. ``tss`` is
     ``ess + sse``, which equals the actuals' own variation only for a least-squares fit on the same rows.
     """
-    error = F.col("residual") if residual_places is None else round_half_even("residual", residual_places)
-    predicted = "IF(residual IS NULL, NULL, prediction)"
-    sums = (
-        residuals(df, actual, models)
-        .groupBy("model")
-        .agg(
-            F.expr("count(residual) AS row_count"),
+
+    def line(model: str) -> Column:
+        residual = f"({measured(actual)} - {measured(model)})"
+        error = F.expr(residual) if residual_places is None else round_half_even(F.expr(residual), residual_places)
+        predicted = f"IF({residual} IS NULL, NULL, {measured(model)})"
+        return F.struct(
+            F.lit(model).alias("model"),
+            F.expr(f"count({residual}) AS row_count"),
             F.sum(error * error).alias("sse"),
-            F.expr(f"count(residual) * ({_variance(predicted)} + pow(avg(residual), 2)) AS ess"),
+            F.expr(f"count({residual}) * ({_variance(predicted)} + pow(avg({residual}), 2)) AS ess"),
         )
-    )
+
+    sums = df.agg(F.array(*map(line, models)).alias("lines")).select(F.inline("lines"))
     return sums.selectExpr(
         "*", "ess + sse AS tss", "try_divide(sse, row_count) AS mse", "sqrt(try_divide(sse, row_count)) AS rmse"
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
+from parcelwise.models import solvers
 from parcelwise.models.regression import Design, FeatureCombinations, Regression
 from parcelwise.models.tweedie import fit_tweedie
 from parcelwise.plans import fitting
@@ -191,3 +192,9 @@ def test_tweedie_with_dependent_or_constant_features(spark):
     scored = to_pandas(fit_tweedie(df, ["x", "twice", "flat"], "y").transform(df))
     np.testing.assert_allclose(scored["prediction"], scored["y"])
     assert fit_tweedie(df, ["flat"], "y").transform(df).first().prediction == pytest.approx(np.exp(1 + x).mean())
+
+
+def test_a_lasso_that_does_not_converge_is_reported(monkeypatch):
+    monkeypatch.setattr(solvers, "_MAX_LASSO_SWEEPS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        solvers.lasso(np.array([[1, 0.99, 0.5], [0.99, 1, 0.4], [0.5, 0.4, 1]]), penalty=1e-4)
