@@ -3,31 +3,34 @@
 Done literally, ten sweeps over ten columns are a hundred fits, each reading the whole table. But among rows
 that miss the same columns, every fill is the same affine function of the observed values, at every step.
 Sums of products per *pattern* of missing columns therefore hold all that the sweeps need, and the fitted
-chain collapses into one matrix per pattern.
+chain collapses into one matrix per pattern. A table with too many patterns for that gets the same chain the
+literal way, one pass per regression.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.fitted import Fitted
-from parcelwise.functions.expressions import array_of, measured, number
-from parcelwise.models import solvers
+from parcelwise.functions.expressions import array_of, count_true, measured, number
+from parcelwise.models import replay, solvers
 from parcelwise.models.moments import Moments, grouped_product_sums, symmetric
 from parcelwise.operators.columns import with_expressions
-from parcelwise.operators.layout import collect_at_most
+from parcelwise.operators.layout import collect_at_most, over_all_cores
 from parcelwise.operators.scaling import ColumnSummary, Scaler, summarize
 from parcelwise.sources.literals import small_table
+from parcelwise.sources.workspace import materialize
 
 # These bound what is collected and broadcast. Up to 12 columns cannot have more patterns, whatever the data.
 MAX_COLUMNS = 30
 MAX_PATTERNS = 2**12
-_TOO_MANY_PATTERNS = f"values are missing in over {MAX_PATTERNS} patterns; impute fewer columns together"
+_TOO_MANY_PATTERNS = f"values are missing in over {MAX_PATTERNS} patterns; ChainedImputer.fit takes any number"
 
 SWEEPS = 10
 
@@ -45,6 +48,27 @@ def _starting_values(scaler: Scaler) -> list[str]:
     return [f"coalesce({scaler.scaled(name)}, 0D)" for name in scaler.columns]
 
 
+def _with_gaps(scaler: Scaler) -> str:
+    """SQL for the array that ``replay`` works on."""
+    return array_of(["1D", *map(scaler.scaled, scaler.columns)])
+
+
+def _summaries(train: DataFrame, columns: Sequence[str]) -> dict[str, ColumnSummary]:
+    return {name: summary for name, summary in summarize(train, columns).items() if summary.values}
+
+
+def _incomplete_columns(summaries: dict[str, ColumnSummary]) -> list[int]:
+    """The numbers of the columns with gaps, fewest first."""
+    gaps = [summary.rows - summary.values for summary in summaries.values()]
+    return sorted((column for column, size in enumerate(gaps) if size), key=gaps.__getitem__)
+
+
+def _has_few_patterns(train: DataFrame, columns: Sequence[str]) -> bool:
+    if 2 ** len(columns) <= MAX_PATTERNS:
+        return True
+    return len(columns) <= MAX_COLUMNS and train.selectExpr(_pattern(columns)).distinct().count() <= MAX_PATTERNS
+
+
 @dataclass(frozen=True)
 class PatternSums:
     """Per pattern of missing columns, the sums of products of ``(1, starting values...)``."""
@@ -57,8 +81,8 @@ class PatternSums:
     def measure(cls, train: DataFrame, columns: Sequence[str]) -> PatternSums:
         """Measure the training rows. Columns without any value are left out."""
         if len(columns) > MAX_COLUMNS:
-            raise ValueError(f"at most {MAX_COLUMNS} columns can be imputed together")
-        summaries = {name: summary for name, summary in summarize(train, columns).items() if summary.values}
+            raise ValueError(f"at most {MAX_COLUMNS} columns have pattern sums; ChainedImputer.fit takes more")
+        summaries = _summaries(train, columns)
         terms = _starting_values(Scaler.standard(summaries))
         patterned = with_expressions(train, {"_pattern": _pattern(list(summaries))})
         groups = collect_at_most(grouped_product_sums(patterned, terms, "_pattern"), MAX_PATTERNS, _TOO_MANY_PATTERNS)
@@ -81,6 +105,15 @@ class FillStep(Fitted):
     column: int
     weights: list[float]
 
+    @classmethod
+    def fit(cls, column: int, sums: np.ndarray, penalty: float) -> FillStep:
+        """Regress a column on the others, given the sums of products over the rows where it is observed."""
+        others = [index for index in range(len(sums) - 1) if index != column]
+        moments = Moments.from_sums(sums).select([*others, column])
+        slopes = solvers.ridge(moments.covariance, penalty)
+        intercept = float(moments.mean[-1] - slopes @ moments.mean[:-1])
+        return cls(column, [intercept, *np.insert(slopes, column, 0.0).tolist()])
+
     def apply(self, maps: np.ndarray, missing: np.ndarray) -> None:
         """Update, in place, each pattern's map from starting values to current values."""
         has_gap = missing[:, self.column]
@@ -101,59 +134,58 @@ class ChainedImputer(Fitted):
     def fit(
         cls, train: DataFrame, columns: Sequence[str], sweeps: int = SWEEPS, penalty: float = PENALTY
     ) -> ChainedImputer:
-        """Learn the chain. ``train`` is read twice, so store it first if it is costly to compute."""
-        return cls.from_sums(PatternSums.measure(train, columns), sweeps, penalty)
+        """Learn the chain. ``train`` is read up to three times, so store it first if it is costly to compute."""
+        if _has_few_patterns(train, columns):
+            return cls.from_sums(PatternSums.measure(train, columns), sweeps, penalty)
+        summaries = _summaries(train, columns)
+        scaler, steps = Scaler.standard(summaries), []
+        rows = materialize(over_all_cores(train).selectExpr(f"{_with_gaps(scaler)} AS values"))
+        for column in _incomplete_columns(summaries) * sweeps:
+            sums = replay.sums_where_observed(rows, len(summaries) + 1, list(map(astuple, steps)), column)
+            steps.append(FillStep.fit(column, sums, penalty))
+        return cls(scaler, steps)
 
     @classmethod
     def from_sums(cls, patterns: PatternSums, sweeps: int = SWEEPS, penalty: float = PENALTY) -> ChainedImputer:
         """In each sweep, regress every incomplete column, fewest gaps first, on the others where it is observed."""
-        gaps = [summary.rows - summary.values for summary in patterns.summaries.values()]
-        incomplete = sorted((column for column, count in enumerate(gaps) if count), key=gaps.__getitem__)
         maps, steps = _identity_maps(patterns.missing), []
-        for column in incomplete * sweeps:
+        for column in _incomplete_columns(patterns.summaries) * sweeps:
             observed = ~patterns.missing[:, column]
             sums = maps[observed] @ patterns.sums[observed] @ maps[observed].transpose(0, 2, 1)
-            others = [index for index in range(len(gaps)) if index != column]
-            moments = Moments.from_sums(sums.sum(axis=0)).select([*others, column])
-            slopes = solvers.ridge(moments.covariance, penalty)
-            intercept = float(moments.mean[-1] - slopes @ moments.mean[:-1])
-            steps.append(FillStep(column, [intercept, *np.insert(slopes, column, 0.0).tolist()]))
+            steps.append(FillStep.fit(column, sums.sum(axis=0), penalty))
             steps[-1].apply(maps, patterns.missing)
         return cls(Scaler.standard(patterns.summaries), steps)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps, whatever their pattern, and add the row's number of fills as ``filled_count``."""
-        columns = self.scaler.columns
-        starts = array_of(["1D", *_starting_values(self.scaler)])
-        located = with_expressions(df, {"_pattern": _pattern(columns), "_starts": starts})
-
-        filled, size = {"filled_count": "bit_count(_pattern)"}, len(columns) + 1
-        for row, name in enumerate(columns):
+        columns, size = self.scaler.columns, len(self.scaler.columns) + 1
+        if 2 ** len(columns) <= MAX_PATTERNS:
+            starts = array_of(["1D", *_starting_values(self.scaler)])
+            located = with_expressions(df, {"_pattern": _pattern(columns), "_starts": starts})
+            prepared = located.join(F.broadcast(self._maps(df.sparkSession)), "_pattern", "left")
             # Written out term by term, these sums make a method too long for the JVM to compile.
-            products = f"zip_with(slice(_map, {row * size + 1}, {size}), _starts, (weight, start) -> weight * start)"
-            fill = f"aggregate({products}, 0D, (total, product) -> total + product)"
+            products = (f"zip_with(slice(_map, {at}, {size}), _starts, (a, b) -> a * b)" for at in count(1, size))
+            fills = (f"aggregate({terms}, 0D, (total, product) -> total + product)" for terms in products)
+        else:
+            replayed = replay.filled_values(F.expr(_with_gaps(self.scaler)), list(map(astuple, self.steps)))
+            prepared, fills = df.withColumn("_fills", replayed), (f"_fills[{at}]" for at in count(1))
+
+        filled = {"filled_count": count_true(f"{measured(name)} IS NULL" for name in columns)}
+        for name, fill in zip(columns, fills):
             offset, span = number(self.scaler.offsets[name]), number(self.scaler.spans[name])
             filled[name] = f"coalesce({measured(name)}, {offset} + {span} * {fill})"
-        with_maps = located.join(F.broadcast(self._maps(located)), "_pattern", "left")
-        return with_expressions(with_maps, filled).drop("_pattern", "_map", "_starts")
-
-    def _maps(self, located: DataFrame) -> DataFrame:
-        """Per pattern with gaps, the flattened matrix that takes starting values to final ones.
+        return with_expressions(prepared, filled).drop("_pattern", "_map", "_starts", "_fills")
 
-        With few columns all possible patterns are listed, which needs no pass over the rows and suits streams.
-        """
+    def _maps(self, spark: SparkSession) -> DataFrame:
+        """For every possible pattern with gaps, the flattened matrix that takes starting values to final ones."""
         width = len(self.scaler.columns)
-        if 2**width <= MAX_PATTERNS:
-            patterns = list(range(1, 2**width))
-        else:
-            occurring = collect_at_most(located.select("_pattern").distinct(), MAX_PATTERNS, _TOO_MANY_PATTERNS)
-            patterns = [pattern for (pattern,) in occurring if pattern]
+        patterns = range(1, 2**width)
         missing = _bits(patterns, width)
         maps = _identity_maps(missing)
         for step in self.steps:
             step.apply(maps, missing)
         rows = [(pattern, matrix[1:].ravel()) for pattern, matrix in zip(patterns, maps)]
-        return small_table(located.sparkSession, rows, "_pattern int, _map array<double>")
+        return small_table(spark, rows, "_pattern int, _map array<double>")
 
 
 def _bits(patterns: Sequence[int], width: int) -> np.ndarray:

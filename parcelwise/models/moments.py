@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,23 +73,27 @@ def symmetric(triangle: Sequence[float]) -> np.ndarray:
     return matrix
 
 
-def _wide_product_sums(df: DataFrame, terms: Sequence[str]) -> np.ndarray:
-    """Each task multiplies its Arrow batches as matrices, and Spark adds up the tasks' results cell by cell."""
-    size = len(terms) + 1
+def summed_matrices(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Have each task turn its Arrow batches into a square matrix, and Spark add those up cell by cell."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            block = np.stack([column.to_numpy() for column in batch.columns])
-            total += block @ block.T
-        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"cell": np.arange(size * size), "part": of_task(batches).ravel()})
 
-    parts = df.selectExpr(*_numbered(terms)).mapInArrow(multiply, "cell bigint, part double")
     sums = np.zeros((size, size))
-    for cell, total in parts.groupBy("cell").sum("part").collect():
+    for cell, total in df.mapInArrow(cells, "cell bigint, part double").groupBy("cell").sum("part").collect():
         sums.flat[cell] = total
     return sums
 
 
+def _wide_product_sums(df: DataFrame, terms: Sequence[str]) -> np.ndarray:
+    size = len(terms) + 1
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        blocks = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+        return sum((block @ block.T for block in blocks), np.zeros((size, size)))
+
+    return summed_matrices(df.selectExpr(*_numbered(terms)), multiply, size)
+
+
 def _numbered(terms: Sequence[str]) -> list[str]:
     return [f"{term} AS t{index}" for index, term in enumerate(["1D", *terms])]
