@@ -44,7 +44,10 @@ class RowGroups:
 
 
 def best_start(cells: RowGroups, k: int, seed: int) -> np.ndarray:
-    """Up to ``k`` centres: the best of several k-means runs that treat each cell as one weighted point."""
+    """Up to ``k`` centres: the best of several k-means runs that treat each cell as one weighted point.
+
+    A run may be cut off after ``MAX_STEPS``, since convergence is decided afterwards, on the rows.
+    """
     points, weights, random = cells.means.round(STABLE_DECIMALS), cells.weights, np.random.default_rng(seed)
     runs = [_descend(points, weights, _spread_out(points, weights, k, random), 10 * TOLERANCE) for _ in range(STARTS)]
     return _descend(points, weights, min(runs, key=lambda run: run[0])[1], tolerance=0)[1]

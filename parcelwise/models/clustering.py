@@ -9,8 +9,9 @@ actual rows from the best start and needs only a few steps, each one aggregate f
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +28,10 @@ from parcelwise.operators.sampling import SEED
 from parcelwise.operators.scaling import Scaler, Scaling
 from parcelwise.session import concurrently
 
-# The grid has about this many cells for each combination of category levels, and at most this many in all.
+# The grid has about this many cells for each combination of category levels. It is coarsened until the cells'
+# mean points are at most this many numbers.
 GRID_CELLS = 32_768
-MAX_GRID_CELLS = 1_000_000
+MAX_GRID_NUMBERS = 2**22
 MAX_CELLS_PER_AXIS = 256
 
 # The stretch of each scale that the grid covers; rows beyond it share the outermost cells.
@@ -90,14 +92,24 @@ class FeatureSpace(Fitted):
         return " + ".join([weighted_sum(self.measure_inputs, on_measures, centre @ centre), *lookups])
 
     def grid_cell(self, low: float, high: float) -> str:
-        """SQL, over the helper columns, for the number of a row's cell in a grid from ``low`` to ``high``."""
-        width = len(self.measure_inputs)
-        steps = min(MAX_CELLS_PER_AXIS, max(2, round(GRID_CELLS ** (1 / max(width, 1)))))
-        if steps**width * math.prod(count + 1 for count in self.level_counts) > MAX_GRID_CELLS:
-            raise ValueError("too many measures or levels for a grid; use pyspark.ml.clustering.KMeans instead")
-        places = (f"({value} - {number(low)}) * {number(steps / (high - low))}" for value in self.measure_inputs)
+        """SQL, over the helper columns, for the number of a row's cell in a grid from ``low`` to ``high``.
+
+        The grid only proposes starts. Where it has too few cells, combinations of levels share them, and the later
+        measures are left undivided.
+        """
+        width, radices = len(self.measure_inputs), [levels + 1 for levels in self.level_counts]
+        cells = max(1, MAX_GRID_NUMBERS // max(width + sum(radices), 1))
+        if math.prod(radices) > cells:
+            return f"pmod(hash({', '.join(self.level_inputs)}), {cells})"
+        room, root = cells // math.prod(radices), 1 / max(width, 1)
+        steps = max(2, min(MAX_CELLS_PER_AXIS, round(GRID_CELLS**root), int(room**root)))
+        divided = [value for axis, value in enumerate(self.measure_inputs, start=1) if steps**axis <= room]
+        places = (f"({value} - {number(low)}) * {number(steps / (high - low))}" for value in divided)
         digits = (f"CAST(least(greatest({place}, 0), {steps - 1}) AS int)" for place in places)
-        return " + ".join(f"{digit} * {steps**axis}" for axis, digit in enumerate(digits)) or "0"
+        cell = " + ".join(f"{digit} * {steps**axis}" for axis, digit in enumerate(digits)) or "0"
+        for level, radix in zip(self.level_inputs, radices):
+            cell = f"({cell}) * {radix} + {level}"
+        return f"CAST({cell} AS int)"
 
 
 @dataclass(frozen=True)
@@ -139,9 +151,11 @@ def fit_clusterings(
     moving = {spec: best_start(cells[spec.measures, spec.categories], spec.clusters, seed) for spec in specs if cells}
 
     fitted = {spec: Clustering(spaces[spec], [], [], 0.0, 0.0) for spec in specs}
-    for _ in range(MAX_STEPS):
+    for step in count():
         if not moving:
             break
+        if step == MAX_STEPS:
+            raise ArithmeticError(f"the clustering did not converge in {MAX_STEPS} passes")
         assigned = _condense(points, [(spaces[spec], spaces[spec].nearest(moving[spec])) for spec in moving])
         for spec, (groups, labels) in zip(list(moving), assigned, strict=True):
             centres, clusters = moving.pop(spec), groups.pooled(labels, spec.clusters)
@@ -152,36 +166,48 @@ def fit_clusterings(
 
 
 def _condense(points: DataFrame, labellings: Sequence[tuple[FeatureSpace, str]]) -> list[tuple[RowGroups, np.ndarray]]:
-    """For each space and SQL labelling, the rows grouped by label and levels, with the groups' labels.
+    """For each space and SQL labelling, the rows grouped by label, with the groups' labels.
 
-    All labellings share one aggregate, padded to the widest space. Without rows the result is empty.
+    All labellings share one aggregate, padded to the widest space. Each category is counted on its own, so the
+    aggregate does not grow with the combinations of levels. Without rows the result is empty.
     """
     measures = [f"m{index}" for index in range(max(len(space.measure_inputs) for space, _ in labellings))]
-    levels = [f"l{index}" for index in range(max(len(space.level_inputs) for space, _ in labellings))]
 
-    def entry(item: int, space: FeatureSpace) -> str:
-        own = dict(zip(measures, space.measure_inputs)) | dict(zip(levels, space.level_inputs))
-        fields = (f"{own.get(name, 0)} AS {name}" for name in [*levels, *measures])
-        return f"struct({', '.join([f'{item} AS item', f'_label_{item} AS label', *fields])})"
+    def entries(item: int, space: FeatureSpace) -> Iterator[str]:
+        own = dict(zip(measures, space.measure_inputs))
+        for part, level in enumerate(space.level_inputs or ["0"]):
+            place = [f"{item} AS item", f"{part} AS part", f"_label_{item} AS label", f"{level} AS level"]
+            yield f"struct({', '.join([*place, *(f'{own.get(name, 0)} AS {name}' for name in measures)])})"
 
     labelled = with_expressions(points, {f"_label_{item}": label for item, (_, label) in enumerate(labellings)})
-    entries = array_of(entry(item, space) for item, (space, _) in enumerate(labellings))
-    keys = ["item", "label", *levels]
+    listed = array_of(entry for item, (space, _) in enumerate(labellings) for entry in entries(item, space))
+    keys = ["item", "part", "label", "level"]
     figures = [F.expr(f"{kind}({name}) AS {kind}_{name}") for kind in ("avg", "var_pop") for name in measures]
-    grouped = labelled.selectExpr(f"inline({entries})").groupBy(*keys).agg(F.expr("count(*) AS weight"), *figures)
-    return [
-        (_row_groups(rows, labellings[item][0]), rows["label"].to_numpy())
-        for item, rows in grouped.toArrow().to_pandas().sort_values(keys).groupby("item")
-    ]
-
-
-def _row_groups(rows: pd.DataFrame, space: FeatureSpace) -> RowGroups:
-    weights, width = rows["weight"].to_numpy(float), len(space.measure_inputs)
-    flags = [rows[[f"l{index}"]].to_numpy() == np.arange(1, n + 1) for index, n in enumerate(space.level_counts)]
-    means = np.hstack([rows.filter(like="avg_").to_numpy(float)[:, :width], *flags])
-    scatter = np.zeros_like(means)
-    scatter[:, :width] = rows.filter(like="var_pop_").to_numpy(float)[:, :width] * weights[:, None]
-    return RowGroups(weights, means, scatter)
+    grouped = labelled.selectExpr(f"inline({listed})").groupBy(*keys).agg(F.expr("count(*) AS weight"), *figures)
+    by_item = grouped.toArrow().to_pandas().sort_values(keys).groupby("item")
+    return [_row_groups(rows, labellings[item][0]) for item, rows in by_item]
+
+
+def _row_groups(rows: pd.DataFrame, space: FeatureSpace) -> tuple[RowGroups, np.ndarray]:
+    labels, group = np.unique(rows["label"], return_inverse=True)
+    sizes, part, level = (rows[name].to_numpy() for name in ("weight", "part", "level"))
+    first, width = part == 0, len(space.measure_inputs)
+    weights = np.bincount(group[first], sizes[first])[:, None]
+
+    def total(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(labels), width))
+        np.add.at(sums, group[first], (sizes[:, None] * values)[first])
+        return sums
+
+    averages, variances = (rows.filter(like=kind).to_numpy(float)[:, :width] for kind in ("avg_", "var_pop_"))
+    means = [total(averages) / weights]
+    scatter = [total(variances + (averages - means[0][group]) ** 2)]
+    for category, levels in enumerate(space.level_counts):
+        counts, own = np.zeros((len(labels), levels + 1)), part == category
+        counts[group[own], level[own]] = sizes[own]
+        means.append(counts[:, 1:] / weights)
+        scatter.append(counts[:, 1:] * (1 - means[-1]))
+    return RowGroups(weights[:, 0], np.hstack(means), np.hstack(scatter)), labels
 
 
 def _numbered(space: FeatureSpace, centres: np.ndarray, clusters: RowGroups) -> Clustering:

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from parcelwise.models import clustering as kmeans
 from parcelwise.models.clustering import Clustering
 from tests import brute_force
 from tests.helpers import frame, rows, to_pandas
@@ -71,3 +72,30 @@ def test_unseen_levels_and_missing_values_still_get_a_cluster(spark):
     clustering = Clustering.fit(train, 2, ["x"], categories=["kind"], scaling="minmax")
     later = frame(spark, x=[1.0, None, 5.0, nan], kind=["a", "b", "new", None])
     assert [row.cluster_id for row in clustering.transform(later).collect()] == [0, 1, 1, 0]
+
+
+def test_a_category_with_hundreds_of_levels(spark, source_dir):
+    measures = ["latitude", "longitude", "yearbuilt"]
+    roll = spark.read.parquet(f"{source_dir}/properties_2017.parquet").select(*measures, "regionidzip").dropna()
+    clustering = Clustering.fit(roll, 5, measures, categories=["regionidzip"])
+    found = to_pandas(clustering.transform(roll))
+    scaled = (found[measures] - found[measures].mean()) / found[measures].std(ddof=0)
+    points, labels = np.column_stack([scaled, pd.get_dummies(found["regionidzip"])]), found["cluster_id"].to_numpy()
+    centres = brute_force.cluster_means(points, labels)
+    assert (brute_force.squared_distances(points, centres).argmin(axis=1) == labels).mean() >= 0.985
+    assert clustering.within_ss == pytest.approx(((points - centres[labels]) ** 2).sum())
+
+
+@pytest.mark.parametrize("categories", [[], ["a", "b", "c"]])
+def test_more_measures_or_combinations_of_levels_than_the_grid_can_divide(spark, categories):
+    random = np.random.default_rng(8)
+    blob = random.integers(0, 3, 600)
+    measures = {f"x{axis}": 10 * blob + random.normal(size=600) for axis in range(24)}
+    df = frame(spark, **measures, **{name: random.integers(0, 60, 600) for name in categories})
+    assert to_pandas(Clustering.fit(df, 3, list(measures), categories).transform(df))["cluster_id"].tolist() == list(blob)
+
+
+def test_a_clustering_that_does_not_settle_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        Clustering.fit(frame(spark, x=[*np.linspace(0, 1, 200), 1e5]), 6, ["x"])
