@@ -7,7 +7,8 @@ import numpy as np
 _QUERIES_AT_ONCE = 2_048
 
 
-def _squared_length(vectors: np.ndarray) -> np.ndarray:
+def squared_length(vectors: np.ndarray) -> np.ndarray:
+    """The sum of squares along the last axis, always added in the same order."""
     return sum(vectors[..., axis] ** 2 for axis in range(vectors.shape[-1]))
 
 
@@ -63,7 +64,7 @@ class KdTree:
             query, gaps = np.tile(query, 2), np.tile(gaps, (2, 1))
             on_axis = (np.arange(len(query)), np.tile(axes[leaf], 2))
             gaps[on_axis] = np.maximum(gaps[on_axis], np.concatenate([beyond_cut, -beyond_cut]))
-            near = _squared_length(gaps) <= reach[query]
+            near = squared_length(gaps) <= reach[query]
             query, leaf, gaps = query[near], np.concatenate([2 * leaf, 2 * leaf + 1])[near], gaps[near]
         return query, leaf
 
@@ -78,14 +79,14 @@ class KdTree:
 
     def _nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         # Every leaf holds k points, so both its k-th nearest point and its farthest corner bound the search.
-        reach = np.sort(_squared_length(self._places[self.leaf_of(queries)] - queries[:, None]))[:, k - 1]
+        reach = np.sort(squared_length(self._places[self.leaf_of(queries)] - queries[:, None]))[:, k - 1]
         query, leaf = self.leaves_within(queries, reach)
         below, above = self._lows[leaf] - queries[query], queries[query] - self._highs[leaf]
-        np.minimum.at(reach, query, _squared_length(np.minimum(below, above)))
-        near = _squared_length(np.maximum(below, above).clip(0)) <= reach[query]
+        np.minimum.at(reach, query, squared_length(np.minimum(below, above)))
+        near = squared_length(np.maximum(below, above).clip(0)) <= reach[query]
         query, leaf = query[near], leaf[near]
 
-        distances = _squared_length(self._places[leaf] - queries[query, None])
+        distances = squared_length(self._places[leaf] - queries[query, None])
         np.minimum.at(reach, query, np.sort(distances)[:, k - 1])
         pair, slot = np.nonzero(distances <= reach[query, None])
         query, point, distance = query[pair], self._members[leaf[pair], slot], distances[pair, slot]

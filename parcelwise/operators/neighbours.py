@@ -5,7 +5,7 @@ join draws a bounded sample to place its partition borders; the sample never dec
 
 1. The sampled donors cut space into tiles of about equal population, so dense places get small tiles.
 2. A gap's ``k`` nearest donors are no farther than its ``k`` nearest sampled ones. It is sent to every tile
-   within that distance, usually one or two, and each donor to its own tile.
+   whose donors' bounding box is within that distance, usually one or two, and each donor to its own tile.
 3. Each tile finds its best donors for its gaps, and a window keeps each gap's best ``k`` overall.
 
 No task's input grows without bound. The gaps of a much-visited tile are divided into lanes, each with a copy
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import all_of, array_of, measured, number, quoted
 from parcelwise.operators import kdtree
-from parcelwise.operators.kdtree import KdTree
+from parcelwise.operators.kdtree import KdTree, squared_length
 from parcelwise.operators.layout import over_all_cores
 
 # Send the task code along with the job, so that executors need not have this package installed.
@@ -46,20 +46,41 @@ _BATCHES_AT_ONCE = 10
 
 
 class _Tiling:
-    """One column's tiles and their numbers of lanes, from the sampled donors and gaps."""
+    """One column's tiles, from the sampled donors. It can route rows once ``bound`` has told it where donors lie."""
 
-    def __init__(self, sample: pd.DataFrame, axes: list[str], box: tuple[np.ndarray, np.ndarray], k: int, shards: int):
+    def __init__(self, sample: pd.DataFrame, axes: list[str], box: tuple[np.ndarray, np.ndarray], k: int):
         self._axes, self._k = axes, k
-        is_gap = sample["value"].isna()
-        spots = sample.loc[~is_gap, axes].drop_duplicates().to_numpy()
+        spots = sample.loc[sample["value"].notna(), axes].drop_duplicates().to_numpy()
         self._tree = KdTree(spots, max(_SAMPLED_PER_TILE, k), box)
-        _, visited = self._visits(sample.loc[is_gap, axes].to_numpy())
-        self._lanes = 1 + np.bincount(visited, minlength=self._tree.leaf_count) * shards // _SAMPLED_PER_TILE
+        self._boxes: list[tuple[np.ndarray, np.ndarray]] = []
+        self._lanes = np.ones(self._tree.leaf_count, int)
+
+    def extents(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Per tile, the two corners of the bounding box of its donors among ``rows``."""
+        donors = rows.loc[rows["value"].notna(), ["item", *self._axes]]
+        by_tile = donors.assign(tile=self._tree.leaf_of(donors[self._axes].to_numpy())).groupby(["item", "tile"])
+        yield pd.concat([by_tile.min(), by_tile.max()]).reset_index()
+
+    def bound(self, corners: pd.DataFrame, sample: pd.DataFrame, shards: int) -> None:
+        """Take the ``extents`` of all donors, and give each tile as many lanes as the sampled gaps call for."""
+        by_tile, tiles = corners.groupby("tile")[self._axes], range(self._tree.leaf_count)
+        lows = by_tile.min().reindex(tiles, fill_value=np.inf).to_numpy()
+        highs = by_tile.max().reindex(tiles, fill_value=-np.inf).to_numpy()
+        while len(lows) > 1:
+            self._boxes.insert(0, (lows, highs))
+            lows, highs = np.minimum(lows[::2], lows[1::2]), np.maximum(highs[::2], highs[1::2])
+        _, visited = self._visits(sample.loc[sample["value"].isna(), self._axes].to_numpy())
+        self._lanes += np.bincount(visited, minlength=len(tiles)) * shards // _SAMPLED_PER_TILE
 
     def _visits(self, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if self._tree.leaf_count == 1:
-            return np.arange(len(gaps)), self._tree.leaf_of(gaps)
-        return self._tree.leaves_within(gaps, self._tree.nearest(gaps, self._k)[1][:, -1])
+        """The (gap, tile) pairs in reach, found by descending through the boxes of ever smaller groups of tiles."""
+        gap, tile = np.arange(len(gaps)), np.zeros(len(gaps), np.int64)
+        reach = self._tree.nearest(gaps, self._k)[1][:, -1] if self._boxes else None
+        for lows, highs in self._boxes:
+            gap, tile = np.tile(gap, 2), np.concatenate([2 * tile, 2 * tile + 1])
+            near = squared_length(np.maximum(lows[tile] - gaps[gap], gaps[gap] - highs[tile]).clip(0)) <= reach[gap]
+            gap, tile = gap[near], tile[near]
+        return gap, tile
 
     def route(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         """The rows with a ``tile`` and ``lane``: a gap once per tile it visits, a donor once per lane of its tile."""
@@ -74,10 +95,22 @@ class _Tiling:
         yield donors.iloc[donor].assign(tile=tiles[donor], lane=np.arange(len(donor)) % copies[donor])
 
 
-def _route(tilings: dict[int, _Tiling], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_column(
+    method: Callable[[_Tiling, pd.DataFrame], Iterator[pd.DataFrame]],
+    tilings: dict[int, _Tiling],
+    batches: Iterator[pd.DataFrame],
+) -> Iterator[pd.DataFrame]:
     for batch in map(pd.concat, batched(batches, _BATCHES_AT_ONCE)):
         for item, tiling in tilings.items():
-            yield from tiling.route(batch[batch["item"] == item])
+            yield from method(tiling, batch[batch["item"] == item])
+
+
+def _donor_corners(points: DataFrame, tilings: dict[int, _Tiling], axes: list[str]) -> pd.DataFrame:
+    """The ``extents`` of the whole table: two rows per column and tile."""
+    schema = ", ".join(["item int", "tile bigint", *(f"{axis} double" for axis in axes)])
+    by_tile = points.mapInPandas(partial(_by_column, _Tiling.extents, tilings), schema).groupBy("item", "tile")
+    corners = F.array(*(F.struct(*(end(axis).alias(axis) for axis in axes)) for end in (F.min, F.max)))
+    return by_tile.agg(corners.alias("corners")).select("item", "tile", F.inline("corners")).toArrow().to_pandas()
 
 
 def _search_tile(rows: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:
@@ -143,7 +176,7 @@ def nearest_neighbour_fills(
         "id", "item", f"{means}[item] AS filled_value", "0 AS donor_count"
     )
     if boxes:
-        fraction = min(_SAMPLED_PER_TILE / tile_rows, MAX_SAMPLED_ROWS / summary[0].located_rows)
+        fraction = min(_SAMPLED_PER_TILE / tile_rows, MAX_SAMPLED_ROWS / (summary[0].located_rows * len(boxes)))
         fills = _fills_from_donors(cells.where(searchable), axes, boxes, fraction, k).union(fills)
     column_name = F.lit(list(columns))[F.col("item")].alias("column_name")
     return fills.select(F.col("id").alias(row_id), column_name, "filled_value", "donor_count")
@@ -152,9 +185,12 @@ def nearest_neighbour_fills(
 def _fills_from_donors(points: DataFrame, axes: list[str], boxes: dict, fraction: float, k: int) -> DataFrame:
     sample = points.where(f"pmod(xxhash64(id), {2**40}) < {int(fraction * 2**40)}").toArrow().to_pandas()
     shards = math.ceil(_SAMPLED_PER_TILE / fraction / MAX_SHARD_ROWS)
-    tilings = {item: _Tiling(sample[sample["item"] == item], axes, box, k, shards) for item, box in boxes.items()}
-    routed = _without_surplus_donors(over_all_cores(points, "id"), sample, axes, k).mapInPandas(
-        partial(_route, tilings), f"{points.schema.toDDL()}, tile bigint, lane bigint"
+    samples, points = {item: sample[sample["item"] == item] for item in boxes}, over_all_cores(points, "id")
+    tilings = {item: _Tiling(samples[item], axes, box, k) for item, box in boxes.items()}
+    for item, corners in _donor_corners(points, tilings, axes).groupby("item"):
+        tilings[item].bound(corners, samples[item], shards)
+    routed = _without_surplus_donors(points, sample, axes, k).mapInPandas(
+        partial(_by_column, _Tiling.route, tilings), f"{points.schema.toDDL()}, tile bigint, lane bigint"
     )
     own_shards = f"IF(value IS NULL, sequence(0, {shards - 1}), array(pmod(hash(id), {shards})))"
     sharded = routed.selectExpr("*", f"explode({own_shards}) AS shard")

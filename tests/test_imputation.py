@@ -37,14 +37,26 @@ def test_fills_equal_those_of_row_by_row_regressions(spark):
         assert filled["filled_count"].tolist() == pd.DataFrame(table).isna().sum(axis=1).tolist()
 
 
-def test_many_columns_are_filled_as_long_as_their_patterns_are_few(spark, monkeypatch):
+def test_many_columns_get_the_same_fills_from_pattern_sums_and_from_the_rows(spark, monkeypatch):
     table = related_columns(400, 14, seed=3)
     df, gappy = frame(spark, **table), pd.DataFrame(table)
-    filled = to_pandas(ChainedImputer.fit(df, df.columns, penalty=0).transform(df))[df.columns]
-    np.testing.assert_allclose((filled - brute_force.chained_fill(gappy, gappy)) / gappy.std(), 0, atol=1e-8)
+    by_patterns = ChainedImputer.fit(df, df.columns, penalty=0)
+    filled = to_pandas(by_patterns.transform(df))
+    np.testing.assert_allclose((filled[df.columns] - brute_force.chained_fill(gappy, gappy)) / gappy.std(), 0, atol=1e-8)
+    assert filled["filled_count"].tolist() == gappy.isna().sum(axis=1).tolist()
+
     monkeypatch.setattr(imputation, "MAX_PATTERNS", 50)
-    with pytest.raises(ValueError, match="patterns"):
-        ChainedImputer.fit(df, df.columns)
+    by_rows = ChainedImputer.fit(df, df.columns, sweeps=2, penalty=0)
+    for step, expected in zip(by_rows.steps, by_patterns.steps[:28], strict=True):
+        assert (step.column, step.weights) == (expected.column, pytest.approx(expected.weights, abs=1e-9))
+
+
+def test_more_columns_than_a_pattern_has_bits(spark):
+    values = np.random.default_rng(5).normal(size=(300, 40))
+    values[:, 0] = values[:, 1:].sum(axis=1)
+    df = frame(spark, **{f"c{i}": np.where(np.arange(300) < 9 * (i == 0), nan, c) for i, c in enumerate(values.T)})
+    filled = to_pandas(ChainedImputer.fit(df, df.columns, sweeps=1, penalty=0).transform(df))
+    np.testing.assert_allclose(filled[df.columns], values, atol=1e-9)
 
 
 def test_constant_and_empty_columns(spark):
@@ -92,6 +104,21 @@ def test_neighbour_fills_are_exact_for_any_tiling(spark, monkeypatch, tile_rows,
     assert_same_fills(found, brute_force.neighbour_fills(table, "id", ["x", "y"], columns, k))
 
 
+def test_gaps_in_a_district_without_donors_visit_few_tiles_however_many_there_are():
+    def copies_per_gap(tiles: int) -> float:
+        random = np.random.default_rng(tiles)
+        donors = pd.DataFrame(random.uniform(size=(128 * tiles, 2)), columns=["x", "y"]).assign(value=1.0)
+        gaps = pd.DataFrame(random.normal((3, 0.5), 0.1, size=(200, 2)), columns=["x", "y"]).assign(value=nan)
+        table = pd.concat([donors, gaps], ignore_index=True).reset_index(names="id").assign(item=0)
+        places = table[["x", "y"]].to_numpy()
+        tiling = neighbours._Tiling(table[::4], ["x", "y"], (places.min(axis=0), places.max(axis=0)), k=5)
+        tiling.bound(next(tiling.extents(table)), table[::4], shards=1)
+        return len(next(tiling.route(table))) / len(gaps)
+
+    # The five sampled donors that set a gap's reach may each lie in a tile of their own.
+    assert max(map(copies_per_gap, (64, 1024, 8192))) < 5 + 2
+
+
 def test_the_rolls_neighbour_fills(result_of, source_dir):
     roll = pd.read_parquet(f"{source_dir}/properties_2017.parquet")
     expected = brute_force.neighbour_fills(roll, "parcelid", ["latitude", "longitude"], LOCAL_MEASURES)
