@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from parcelwise.functions.expressions import all_of, measured, number, present, quoted
 
@@ -23,8 +25,19 @@ def within(ranges: Mapping[str, Range]) -> str:
 
 
 def keep_within(df: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:
-    """Keep the rows that are ``within`` the ranges."""
-    return df.where(within(ranges))
+    """Keep the rows that are ``within`` the ranges.
+
+    The ranges of whole-number columns reach the scan. Those of floating-point columns must not: Parquet statistics
+    leave NaN out, so a row group could be skipped although its NaN rows are to stay.
+    """
+    pushed = (
+        f"{quoted(name)} IS NULL OR {quoted(name)} {comparison} {nearest(bound)}"
+        for name, bounds in ranges.items()
+        if isinstance(df.schema[name].dataType, IntegralType)
+        for bound, comparison, nearest in zip(bounds, (">=", "<="), (math.floor, math.ceil))
+        if bound is not None and abs(bound) < 2**53
+    )
+    return df.where(all_of([*pushed, within(ranges)]))
 
 
 def keep_at_least(df: DataFrame, name: str, minimum: float) -> DataFrame:

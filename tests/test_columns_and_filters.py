@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from math import nan
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from parcelwise.operators import columns, filters, missing
@@ -63,3 +66,16 @@ def test_counting_while_storing_equals_counting(spark):
 
 def test_an_empty_table_has_no_null_fraction(spark):
     assert rows(missing.null_counts(frame(spark, a=[1]).limit(0))) == [("a", 0, 0, None)]
+
+
+def test_the_rolls_sparse_columns_are_dropped(result_of, source_dir):
+    roll = pd.read_parquet(f"{source_dir}/properties_2017.parquet")
+    expected = roll.loc[:, roll.isna().sum() <= len(roll) / 5].sort_values("parcelid", ignore_index=True)
+    pd.testing.assert_frame_equal(result_of("drop_sparse_columns").sort_values("parcelid", ignore_index=True), expected)
+
+
+def test_ranges_reach_the_scan_only_where_no_nan_row_can_be_lost(spark, tmp_path):
+    pq.write_table(pa.table({"n": [1, 2, 9], "x": [1.0, nan, 2.0]}), tmp_path / "part.parquet")
+    kept = filters.keep_within(spark.read.parquet(str(tmp_path)), {"n": (1.5, 3), "x": (5, None)})
+    assert rows(kept.select("n")) == [(2,)]
+    assert "PushedFilters: [Or(IsNull(n),GreaterThanOrEqual(n,1)), Or(IsNull(n),Less" in physical_plan(kept)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from math import inf, nan
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from parcelwise.operators import group_quantiles as grouped
 from parcelwise.operators.quantiles import Quantiles, column_quantiles, order_statistics
+from parcelwise.sources.tables import PARCEL_MEASURES
 from tests.helpers import frame, rows
 
 PROBABILITIES = (0, 0.25, 0.5, 0.9, 1)
@@ -88,3 +90,25 @@ def test_weights_count_as_repeats(spark):
     df = frame(spark, key=[1] * 500, value=values, times=weights)
     median = grouped.group_quantiles(df, ["key"], "value", {"median": 0.5}, weight="times")
     assert rows(median) == [(1, weights.sum(), np.median(np.repeat(values, weights)))]
+
+
+@pytest.mark.parametrize("job", ["approx_quantiles", "approx_iqr_bounds"])
+def test_the_rolls_estimated_quartiles_are_within_a_thousandth_of_their_rank(result_of, source_dir, job):
+    roll = pd.read_parquet(f"{source_dir}/properties_2017.parquet")
+    assert result_of(job)["column_name"].tolist() == list(PARCEL_MEASURES)
+    for line in result_of(job).to_dict("records"):
+        values = roll[line["column_name"]].dropna()
+        assert line["value_count"] == len(values)
+        for name in line.keys() & {"q1", "median", "q3"}:
+            share = {"q1": 0.25, "median": 0.5, "q3": 0.75}[name]
+            assert (values < line[name]).sum() <= (share + 0.001) * len(values) + 1
+            assert (values <= line[name]).sum() >= (share - 0.001) * len(values) - 1
+
+
+def test_fences_from_estimates_have_exact_counts(result_of, source_dir):
+    roll = pd.read_parquet(f"{source_dir}/properties_2017.parquet")[list(PARCEL_MEASURES)]
+    report = result_of("approx_iqr_bounds").set_index("column_name")
+    reach = 1.5 * (report["q3"] - report["q1"])
+    assert report["lower_bound"].equals(report["q1"] - reach) and report["upper_bound"].equals(report["q3"] + reach)
+    assert report["lower_outliers"].tolist() == (roll < report["lower_bound"]).sum().tolist()
+    assert report["upper_outliers"].tolist() == (roll > report["upper_bound"]).sum().tolist()
