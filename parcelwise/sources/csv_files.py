@@ -10,9 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from parcelwise.functions.expressions import quoted
 from parcelwise.operators.columns import nan_to_null
 from parcelwise.operators.layout import over_all_cores
+from parcelwise.sources.csv_lines import with_inferred_types
 from parcelwise.sources.versions import FileFormat, VersionedTable
+from parcelwise.sources.workspace import Workspace
 
 # Spark's defaults escape quotes with a backslash, drop NUL characters between quotes and trim text on writing.
 _DIALECT = {
@@ -25,6 +28,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _READING = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+_DAMAGED = "damaged_record"
 
 # A file whose fields may hold line breaks is read by one task, so files are kept to a task's size.
 MAX_ROWS_PER_FILE = 500_000
@@ -37,8 +41,15 @@ CSV = FileFormat(
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV under ``path``, atomically replacing an earlier export, and return it as read back."""
-    return VersionedTable(df.sparkSession, path, CSV).write(nan_to_null(over_all_cores(df)))
+    """Write ``df`` as CSV under ``path`` and return it as read back.
+
+    An earlier export stays readable until the new one is complete, and then leaves the folder; see
+    ``Versions.keep_only_latest``. Whatever else the folder holds is not touched.
+    """
+    table = VersionedTable(df.sparkSession, path, CSV)
+    exported = table.write(nan_to_null(over_all_cores(df)))
+    table.keep_only_latest()
+    return exported
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -61,3 +72,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, drop_row_
     """
     df = spark.read.options(**_READING).schema(schema).csv(str(path))
     return df.drop(df.columns[0]) if drop_row_index else df
+
+
+def infer_csv(spark: SparkSession, path: str, drop_row_index: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files that share a header without declaring a schema: the records, and the text of the damaged ones.
+
+    Each column gets the narrowest type that holds all its fields in all files. A record with too few or too many
+    fields is damaged, and has no say in the types. The files are parsed once.
+    """
+    names = spark.read.options(**_READING).csv(str(path)).columns
+    as_text = ", ".join(f"{quoted(name)} string" for name in [*names, _DAMAGED])
+    lenient = {**_READING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED}
+    fields = Workspace(spark).write("fields", spark.read.options(**lenient).schema(as_text).csv(str(path)))
+    records = fields.where(f"{_DAMAGED} IS NULL").drop(_DAMAGED, *(names[:1] if drop_row_index else []))
+    return with_inferred_types(records), fields.select(_DAMAGED).dropna()

@@ -62,15 +62,11 @@ def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str])
         .selectExpr(quoted(file), f"posexplode({_fields(quoted(text))}) AS (item, written)")
         .selectExpr(quoted(file), "item", "nullif(written, '') AS field")
     )
-    width = (
-        f"CASE WHEN {_matches('field', _WHOLE_NUMBER)} AND try_cast(field AS bigint) IS NOT NULL THEN 0 "
-        f"WHEN field IS NULL OR {_matches('field', _DECIMAL_NUMBER)} THEN 1 ELSE 2 END"
-    )
     per_file, overall = materialize_observing(
         fields.groupBy(quoted(file), "item").agg(
             F.expr("count(*) AS record_count"),
             F.expr("count_if(field IS NULL) AS empty_count"),
-            F.expr(f"max({width}) AS width"),
+            F.expr(f"max({_width('field')}) AS width"),
         ),
         F.expr(f"{array_of(f'max(IF(item = {item}, width, 0))' for item in range(len(columns)))} AS widths"),
     )
@@ -85,6 +81,21 @@ def infer_types(lines: DataFrame, text: str, file: str, columns: Sequence[str])
     )
 
 
+def with_inferred_types(fields: DataFrame) -> DataFrame:
+    """Cast columns of text, in which an empty field is null, to the types that ``infer_types`` would find."""
+    names = [quoted(name) for name in fields.columns]
+    widths = fields.selectExpr(*(f"coalesce(max({_width(name)}), 2)" for name in names)).first()
+    return fields.selectExpr(*(f"CAST({name} AS {_TYPES[width]}) AS {name}" for name, width in zip(names, widths)))
+
+
+def _width(field: str) -> str:
+    """SQL for the place in ``_TYPES`` of the narrowest type that holds a field."""
+    return (
+        f"CASE WHEN {_matches(field, _WHOLE_NUMBER)} AND try_cast({field} AS bigint) IS NOT NULL THEN 0 "
+        f"WHEN {field} IS NULL OR {_matches(field, _DECIMAL_NUMBER)} THEN 1 ELSE 2 END"
+    )
+
+
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 

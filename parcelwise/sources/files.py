@@ -19,6 +19,10 @@ class Folder:
         """Whether the entry, or by default the folder itself, exists."""
         return self._files.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a plain file after all."""
+        return self._files.isFile(self._locate(""))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self.exists():
@@ -50,6 +54,12 @@ class Folder:
         if not self._files.rename(draft, self._locate(name)):
             raise OSError(f"could not finish writing {self.path}/{name}")
 
+    def move(self, name: str, target: Folder) -> None:
+        """Move an entry into another folder of the same file system."""
+        self._files.mkdirs(target._locate(""))
+        if not self._files.rename(self._locate(name), target._locate(name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only names that they generated and wrote themselves."""
         self._files.delete(self._locate(name), True)

@@ -35,11 +35,16 @@ class Stored:
     stored_bytes: int
     name: str
 
+    @property
+    def hashed(self) -> DataFrame:
+        """The rows as the narrow side of a shuffled join, hashed per partition so that the wide side needs no sort."""
+        return self.rows.hint("shuffle_hash")
+
     @property
     def lookup(self) -> DataFrame:
-        """The rows as the narrow side of a join: broadcast if they measured small, else hashed per partition."""
+        """For a table that is usually tiny beside its input: broadcast if it measured small, else ``hashed``."""
         small = self.count <= MAX_BROADCAST_ROWS and self.stored_bytes <= MAX_BROADCAST_BYTES
-        return self.rows.hint("broadcast" if small else "shuffle_hash")
+        return F.broadcast(self.rows) if small else self.hashed
 
 
 class Scratch:

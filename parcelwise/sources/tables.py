@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.session import concurrently
+from parcelwise.sources.files import Folder
 
 PARCELS = "properties_2017"
 SALES = "predictions_2017"
@@ -98,6 +99,16 @@ def read_table(spark: SparkSession, source_dir: str, table: str, columns: Iterab
     return conformed(df, table, columns)
 
 
+def source_stamp(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> str | None:
+    """A text that changes when a file of these tables is added, removed or rewritten; None if a table is missing."""
+    paths = [table_path(source_dir, table) for table in tables]
+    if not all(Folder(spark, path).exists() for path in paths):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).coalesce(1)
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count} files, {digest}"
+
+
 def read_tables(
     spark: SparkSession, source_dir: str, columns_by_table: Mapping[str, Iterable[str] | None]
 ) -> list[DataFrame]:

@@ -22,6 +22,10 @@ from parcelwise.sources.files import Folder
 
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]{8}")
 _KEPT_VERSIONS = 2
+_ORIGIN_FILE = "_origin.txt"
+
+# The names, all random, of the versions that this run has made. No other is ever removed.
+_MADE_IN_THIS_RUN: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -76,11 +80,22 @@ class Versions:
         """The description that finished the version in folder ``name``."""
         return self.folder.read_text(f"{name}/{self._description_file}")
 
+    def origin(self) -> str | None:
+        """What the newest finished version was made from, if there is one and that was recorded."""
+        latest = self.latest()
+        recorded = latest and self.folder.exists(f"{latest.name}/{_ORIGIN_FILE}")
+        return self.folder.read_text(f"{latest.name}/{_ORIGIN_FILE}") if recorded else None
+
+    def record_origin(self, origin: str) -> None:
+        """Note what the newest finished version was made from."""
+        self.folder.write_text(f"{self.require_latest()}/{_ORIGIN_FILE}", origin)
+
     def publish(self, description: str, fill: Callable[[str], None] | None = None, number: int | None = None) -> str:
         """Let ``fill`` write a new version's files, then finish it. Returns its folder name."""
         if number is None:
             number = 1 + max((version.number for version in self._attempts()), default=0)
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+        _MADE_IN_THIS_RUN.add(name)
         if fill:
             fill(f"{self.folder.path}/{name}")
         self.folder.write_text(f"{name}/{self._description_file}", description)
@@ -92,6 +107,19 @@ class Versions:
         while len(self._published) > keep:
             self.folder.remove(self._published.pop(0))
 
+    def keep_only_latest(self) -> None:
+        """Clear the folder of older versions, finished or not, for tools that read all its files.
+
+        Those of this run are removed. Those of earlier runs are archived in ``<path>.replaced``.
+        """
+        latest = self.latest()
+        for version in self._attempts():
+            if latest and version < latest:
+                if version.name in _MADE_IN_THIS_RUN:
+                    self.folder.remove(version.name)
+                else:
+                    self.folder.move(version.name, Folder(self.spark, f"{self.folder.path}.replaced"))
+
     def _attempts(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, self.folder.names())
         return sorted(Version(int(match[1]), match[0]) for match in matches if match)
@@ -119,6 +147,10 @@ class VersionedTable(Versions):
         names = names or (self.require_latest(),)
         return self._scan(names, StructType.fromJson(json.loads(self.description(names[-1]))))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all finished versions together, for a table that grows by a version at a time."""
+        return self.read(*(version.name for version in self.newer_than(-1)))
+
     def read_or_write(self, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """Use the table as a cache: ``compute`` is called only if no finished version exists."""
         latest = self.latest()

@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from parcelwise.session import build_session
+from parcelwise.session import build_session, overriding
 from tests.awkward import write_awkward_sources
-from tests.helpers import JobRuns, overriding
+from tests.helpers import JobRuns
 
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,6 +13,7 @@ import pyarrow.parquet as pq
 
 from parcelwise.plans.catalog import JOBS
 from parcelwise.plans.statements import statement
+from parcelwise.session import overriding
 from parcelwise.sources.tables import COLUMN_TYPES
 
 
@@ -55,18 +55,6 @@ def to_pandas(df, *order) -> pd.DataFrame:
     return (df.orderBy(*order) if order else df).toArrow().to_pandas()
 
 
-@contextmanager
-def overriding(spark, settings):
-    previous = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
-
-
 def stated(name: str, source_dir) -> pa.Table:
     """What the named SQL statement returns for the tables in a folder."""
     connection = duckdb.connect()
@@ -102,3 +90,15 @@ def physical_plan(df) -> str:
     """The plan that Spark ends up running for ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df) -> int:
+    """How many rows computing ``df`` writes to shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())

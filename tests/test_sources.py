@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from math import nan
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,14 +17,21 @@ from pyspark.sql import functions as F
 from parcelwise.operators.binning import Bands
 from parcelwise.operators.scaling import Scaler
 from parcelwise.plans import acquisition, exchange
-from parcelwise.sources import workspace
-from parcelwise.sources.csv_files import export_csv, read_csv, read_export, through_csv_cache
+from parcelwise.sources import versions, workspace
+from parcelwise.sources.buckets import Bucketing
+from parcelwise.sources.csv_files import export_csv, infer_csv, read_csv, read_export, through_csv_cache
 from parcelwise.sources.csv_lines import parse_records
 from parcelwise.sources.jdbc import Database, embedded_database
+from parcelwise.sources.scratch import Scratch
 from parcelwise.sources.tables import SourceError
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.study.extract import Sources
-from tests.helpers import assert_same_table, copy_sources, frame, rows
+from tests.helpers import assert_same_table, copy_sources, frame, physical_plan, rows
+
+
+def ids_in_csv_files(folder: Path, column: str) -> list[int]:
+    files = (io.StringIO(path.read_bytes().decode(), newline="") for path in folder.rglob("*.csv"))
+    return [int(record[column]) for file in files for record in csv.DictReader(file)]
 
 
 def tricky_texts(count: int, alphabet: str) -> list[str]:
@@ -118,6 +126,54 @@ def test_exporting_again_replaces_the_rows(spark, tiny_dir, tmp_path):
     first = exchange.csv_sink(spark, tiny_dir, tmp_path).toArrow()
     exchange.csv_sink(spark, tiny_dir, tmp_path)
     assert_same_table(read_export(spark, tmp_path / "parcels_csv").toArrow(), first, tolerance=0)
+    assert sorted(ids_in_csv_files(tmp_path, "parcelid")) == sorted(first["parcelid"].to_pylist())
+
+
+def test_a_stopped_export_leaves_the_old_one_and_no_export_touches_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    export_csv(spark.range(3), tmp_path)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        export_csv(spark.range(9).selectExpr("IF(id = 8, raise_error('stopped on purpose'), id) AS id"), tmp_path)
+    assert read_export(spark, tmp_path).count() == 3
+    export_csv(spark.range(5, 7), tmp_path)
+    assert sorted(ids_in_csv_files(tmp_path, "id")) == [5, 6]
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_an_earlier_runs_export_is_archived_not_deleted(spark, tmp_path, monkeypatch):
+    export_csv(spark.range(2), tmp_path / "export")
+    monkeypatch.setattr(versions, "_MADE_IN_THIS_RUN", set())
+    export_csv(spark.range(5, 7), tmp_path / "export")
+    assert sorted(ids_in_csv_files(tmp_path / "export", "id")) == [5, 6]
+    assert sorted(ids_in_csv_files(tmp_path / "export.replaced", "id")) == [0, 1]
+
+
+def test_csv_files_are_read_with_inferred_types(spark, tmp_path):
+    # The short and the long record are damaged on purpose.
+    (tmp_path / "a.csv").write_text(',id,area,rooms,note\n0,1,12,3,"two\nlines, ""quoted"""\n1,oops\n')
+    (tmp_path / "b.csv").write_text(",id,area,rooms,note\n0,2,1.5e2,,007\n1,x,x,x,x,x\n")
+    records, damaged = infer_csv(spark, tmp_path, drop_row_index=True)
+    assert records.dtypes == [("id", "bigint"), ("area", "double"), ("rooms", "double"), ("note", "string")]
+    assert rows(records, "id") == [(1, 12.0, 3.0, 'two\nlines, "quoted"'), (2, 150.0, None, "007")]
+    assert sorted(text.strip() for (text,) in rows(damaged)) == ["1,oops", "1,x,x,x,x,x"]
+
+
+def test_scratch_removes_what_it_stored_and_leaves_what_it_keeps(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(10))
+        kept = scratch.keep(passing.rows.where("id < 4"))
+    (folder,) = {Path(urlparse(file).path).parent for file in kept.rows.inputFiles()}
+    assert (passing.count, kept.count, kept.rows.count()) == (10, 4, 4)
+    assert list(folder.parent.iterdir()) == [folder]
+
+
+def test_bucketed_folders_join_without_a_shuffle(spark, tmp_path, without_broadcasts):
+    layout, paths = Bucketing("id", 3), [str(tmp_path / name) for name in ("it's one", "other")]
+    for path, ids in zip(paths, (spark.range(60), spark.range(50, 99))):
+        layout.write(layout.align(ids), path)
+    joined = layout.read(spark, paths[0], "id long").join(layout.read(spark, paths[1], "id long"), "id")
+    assert "Exchange" not in physical_plan(joined) and joined.count() == 10
+    assert not spark.catalog.listTables(pattern="parcelwise_*")
 
 
 def test_a_leading_row_index_can_be_dropped(spark, tmp_path):
