@@ -13,7 +13,8 @@ from parcelwise.functions.expressions import quoted
 from parcelwise.operators.columns import keep_columns, with_expressions
 from parcelwise.operators.filters import keep_complete
 from parcelwise.operators.layout import estimated_bytes, is_broadcast_by_spark
-from parcelwise.sources.workspace import materialize_observing
+from parcelwise.session import shuffle_partitions
+from parcelwise.sources.workspace import materialize, materialize_observing
 
 # The largest lookup table that is broadcast, by its stored size or by its number of narrow rows.
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -23,6 +24,8 @@ MAX_BROADCAST_ROWS = 200_000
 _HOT_SIZE = 0.5
 _LANE_SIZE = 0.25
 _MAX_TRACKED_KEYS = 2**16
+_BYTES_PER_SKETCH = 2**28
+_MAX_SKETCHES = 2**12
 _LANE = "_lane"
 
 
@@ -38,14 +41,15 @@ class HotKeys:
 
     @classmethod
     def find(cls, facts: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find them in one pass over the key columns, with a fixed-size frequent-items sketch per core."""
+        """Find them in one pass over the key columns, with a fixed-size frequent-items sketch per task."""
         spark = facts.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         most_hot = min(math.ceil(partitions / _HOT_SIZE), _MAX_TRACKED_KEYS // 16)
         # The casts make an equal key of another type, on the join's other side, hash alike.
         typed = (f"try_cast({quoted(key)} AS {facts.schema[key].dataType.simpleString()})" for key in keys)
         key_hash = f"xxhash64({', '.join(typed)})"
-        hashed = facts.selectExpr(f"{key_hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
+        sketches = min(estimated_bytes(facts) // _BYTES_PER_SKETCH, _MAX_SKETCHES)
+        hashed = facts.selectExpr(f"{key_hash} AS key").coalesce(max(sketches, spark.sparkContext.defaultParallelism))
         rows, frequent = hashed.selectExpr("count(*)", f"approx_top_k(key, {most_hot}, {16 * most_hot})").first()
 
         sizes = {f"{key}L": count / rows * partitions for key, count in sorted(frequent)}
@@ -99,6 +103,24 @@ def join_computed(
     return HotKeys.find(facts, keys).join(facts, stored, row_id, how)
 
 
+def few_keys(load: DataFrame, key: str) -> DataFrame | None:
+    """The distinct keys of a load, marked for broadcast; None if a count finds them too many for that."""
+    keys = load.select(quoted(key)).distinct()
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else None
+
+
+def join_load(load: DataFrame, dimension: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+    """``join_dimension`` for one of many loads and a narrow dimension, at a cost that follows the load.
+
+    A load with few keys picks its rows out of the dimension's scan, and neither side is shuffled. A larger one is
+    searched for its own hot keys.
+    """
+    keys = None if is_broadcast_by_spark(dimension) else few_keys(load, key)
+    if keys is None:
+        return join_dimension(load, dimension, [key], row_id, how)
+    return load.join(F.broadcast(dimension.join(keys, key, "left_semi")), key, how)
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
     """Join a table of codes: broadcast if its stored size is within the limit, and salted beyond it."""
     if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
@@ -128,13 +150,20 @@ def latest_rows(
 ) -> DataFrame:
     """Every row at its key's greatest ``time``, ties kept. Rows that lack the key or the time are ignored.
 
-    A ranking window would sort a hot key's rows in one task. The maximum is pre-aggregated instead, and
-    joined back with that key salted.
+    The rows are shuffled once, into a window per key and lane. Only the hot keys, whose lanes cannot see each
+    other, are aggregated beforehand; the sketch that found them bounds their number.
     """
-    latest = greatest_per_key(df, key, time, count_as).withColumnRenamed(time, "_latest")
-    joined = (hot_keys or HotKeys.for_joins(df, [key], latest)).join(keep_complete(df, [time]), latest, row_id)
-    # With "=", the time would become a join key, and a later join on the key could not reuse this shuffle.
-    return keep_columns(joined.where(f"{quoted(time)} >= _latest"), df.columns + ([count_as] if count_as else []))
+    hot_keys = hot_keys or HotKeys.for_joins(df, [key], df)
+    rows = hot_keys.spread(keep_complete(df, [key, time]), row_id)
+    lane = f"OVER (PARTITION BY {quoted(key)}{f', {_LANE}' if hot_keys.lanes else ''})"
+    latest, count = f"max({quoted(time)}) {lane}", f"count(*) {lane}"
+    if hot_keys.lanes:
+        of_hot = greatest_per_key(df.where(f"{hot_keys.lanes} > 1"), key, time, "_count")
+        rows = rows.join(F.broadcast(materialize(of_hot.withColumnRenamed(time, "_latest"))), key, "left")
+        latest, count = f"coalesce(_latest, {latest})", f"coalesce(_count, {count})"
+    counted = {count_as: count} if count_as else {}
+    compared = with_expressions(rows, {"_is_latest": f"{quoted(time)} = {latest}", **counted})
+    return keep_columns(compared.where("_is_latest"), [*df.columns, *counted])
 
 
 def match_report(links: Mapping[str, tuple[DataFrame, DataFrame, str]]) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelwise.operators.joins import add_lookups, latest_rows, match_report
 from parcelwise.sources.csv_files import through_csv_cache
 from parcelwise.sources.tables import LOOKUPS, PARCELS, SALES, read_table, read_tables
 from parcelwise.sources.workspace import Workspace
-from parcelwise.study.extract import Sources, build_extract, with_sale_dates
+from parcelwise.study.extract import Sources, build_extract, dated_sales
 from parcelwise.study.settings import PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
@@ -41,7 +41,7 @@ def refresh_snapshot(spark: SparkSession, source_dir: str, output_dir: str | Non
     sources = Sources.read(spark, source_dir)
     first_id, last_id = sources.sales.agg(F.min(SALE_ID), F.max(SALE_ID)).first()
     in_first_load = F.col(SALE_ID) <= (0 if first_id is None else (first_id + last_id) // 2)
-    table = SnapshotTable(spark, Workspace(spark, output_dir).path("snapshot"), rewrite_share=0)
+    table = SnapshotTable(spark, Workspace(spark, output_dir).path("snapshot"))
 
     def merged_with(load: DataFrame) -> DataFrame:
         # Sales after the cutoff must reach the table, since they remove their parcels from it.
@@ -60,7 +60,7 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find every parcel's latest sales, ties kept, with the parcel's number of dated sales."""
-    sales = with_sale_dates(nan_to_null(read_table(spark, source_dir, SALES)))
+    sales = dated_sales(nan_to_null(read_table(spark, source_dir, SALES)))
     latest = latest_rows(sales, PARCEL_ID, SALE_DATE, SALE_ID, count_as="sale_count")
     return latest.selectExpr(SALE_ID, PARCEL_ID, f"{SALE_DATE} AS transaction_date", TARGET, "sale_count")
 

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.models.regression import Design, Regression
 from parcelwise.operators.columns import keep_columns
-from parcelwise.operators.joins import HotKeys
-from parcelwise.operators.layout import estimated_bytes
 from parcelwise.operators.sampling import SPLIT, TRAIN, rows_of
 from parcelwise.plans.scorecards import ACTUAL
-from parcelwise.sources.tables import LOGGED_MODELS, PARCELS, SALES, SCORES, read_table, read_tables
+from parcelwise.sources.tables import LOGGED_MODELS, PARCELS, SALES, SCORES, read_table
 from parcelwise.sources.workspace import Workspace, materialize
 from parcelwise.streaming.control import stream_table
 from parcelwise.streaming.sales import maintain_snapshot, monitor_monthly_error, score_sales
@@ -23,9 +21,6 @@ from parcelwise.study.sales import HOME_MEASURES, read_measured_sales
 from parcelwise.study.settings import PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
-# Each state store has a fixed cost per batch, which a smaller share of the score log would not repay.
-_SCORE_BYTES_PER_STORE = 2**20
-
 
 def stream_latest_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of each single-family parcel's latest sales current as sales arrive."""
@@ -34,7 +29,7 @@ def stream_latest_snapshot(spark: SparkSession, source_dir: str, output_dir: str
     parcels = keep_columns(single_family_parcels(sources), [PARCEL_ID, "taxvaluedollarcnt"])
     table = SnapshotTable(spark, workspace.path("snapshot"))
     arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
-    maintain_snapshot(arriving, materialize(parcels), table, workspace.path("progress")).awaitTermination()
+    maintain_snapshot(arriving, parcels, table, workspace.path("progress")).awaitTermination()
     return keep_columns(table.read(), [SALE_ID, PARCEL_ID, SALE_DATE, TARGET, "taxvaluedollarcnt"])
 
 
@@ -56,19 +51,19 @@ def stream_score_sales(spark: SparkSession, source_dir: str, output_dir: str | N
         return Design.measure(train, HOME_MEASURES, TARGET).unscaled().least_squares()
 
     model = Regression.load_or_fit(spark, workspace.path("model"), fit)
-    sales, parcels = read_tables(spark, source_dir, {SALES: None, PARCELS: [PARCEL_ID, *HOME_MEASURES]})
-    hot_parcels, scores_dir = HotKeys.for_joins(sales, [PARCEL_ID], parcels), workspace.path("scores")
+    parcels, scores = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *HOME_MEASURES]), workspace.table("scores")
     arriving = stream_table(spark, source_dir, SALES, workspace.table("inbox"))
-    score_sales(arriving, parcels, hot_parcels, model, scores_dir, workspace.path("progress")).awaitTermination()
-    return spark.read.parquet(scores_dir)
+    score_sales(arriving, parcels, model, scores, workspace.path("progress")).awaitTermination()
+    return scores.read_all()
 
 
-def stream_model_errors(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_errors(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Track each model's error per split as scores are logged, counting a score that comes twice only once."""
     workspace = Workspace(spark, output_dir)
-    totals = workspace.table("model_errors")
-    stores = 1 + estimated_bytes(read_table(spark, source_dir, SCORES)) // _SCORE_BYTES_PER_STORE
+    totals, progress = workspace.table("model_errors"), workspace.path("progress")
     arriving = stream_table(spark, source_dir, SCORES, workspace.table("inbox"))
-    query = track_model_errors(arriving, ACTUAL, LOGGED_MODELS, totals, workspace.path("progress"), max_stores=stores)
+    query = track_model_errors(arriving, ACTUAL, LOGGED_MODELS, totals, progress, state_partitions=state_partitions)
     query.awaitTermination()
     return keep_columns(totals.read(), ["model", SPLIT, "score_count", "mean_residual", "rmse"])

@@ -9,35 +9,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parcelwise.operators.layout import estimated_bytes
-from parcelwise.sources.tables import conformed, read_table, table_path
+from parcelwise.session import overriding
+from parcelwise.sources.files import Folder
+from parcelwise.sources.tables import SourceError, conformed, read_table, source_stamp, table_path
 from parcelwise.sources.versions import VersionedTable
 
 BACKFILL_BATCHES = 3
+MAX_BATCH_BYTES = 2**32
 
 _DEALT_FILE_BYTES = 4 * 2**20
 
 
-def file_stream(spark: SparkSession, folder: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, with the schema of ``like``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(like.schema).options(**limit).parquet(str(folder))
+def file_stream(spark: SparkSession, folder: str, like: DataFrame, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, with the schema of ``like``. A batch has one file at least."""
+    # By default Spark skips a file that is dated a week before the newest one it has seen.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(like.schema).options(**options).parquet(str(folder))
 
 
 def stream_table(
     spark: SparkSession, source_dir: str, table: str, inbox: VersionedTable, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A source table as a stream that delivers its present rows in several batches.
+    """A source table as a stream that delivers its present rows in about ``batches`` batches of bounded size.
 
-    A table of many files is streamed in place, so files that arrive later are picked up too. One with too
-    few files to make the batches is first dealt out to ``inbox``, where a restarted query finds them again.
+    A folder is streamed in place, so files that arrive later are picked up too. A table that is one plain file
+    cannot grow that way. It is dealt out to ``inbox``, and a restart fails if the file has changed since.
     """
     rows, folder = read_table(spark, source_dir, table), table_path(source_dir, table)
-    if inbox.latest() or len(rows.inputFiles()) < batches:
-        files = batches * max(1, math.ceil(estimated_bytes(rows) / batches / _DEALT_FILE_BYTES))
-        stored, folder = inbox.read_or_write(lambda: rows.repartition(files)), inbox.location()
-    else:
-        stored = spark.read.parquet(folder)
-    return conformed(file_stream(spark, folder, stored, max(1, len(stored.inputFiles()) // batches)), table)
+    if inbox.origin() or Folder(spark, folder).is_file():
+        folder = _dealt_out(rows, source_stamp(spark, source_dir, [table]), inbox, batches)
+    stored = spark.read.parquet(folder)
+    # Files differ a little in size, and the slack keeps that from causing a further batch.
+    share = math.ceil(1.1 * estimated_bytes(stored) / batches)
+    return conformed(file_stream(spark, folder, stored, min(share, MAX_BATCH_BYTES)), table)
+
+
+def _dealt_out(rows: DataFrame, stamp: str, inbox: VersionedTable, batches: int) -> str:
+    if inbox.origin() is None:
+        inbox.write(rows.repartition(batches * math.ceil(estimated_bytes(rows) / batches / _DEALT_FILE_BYTES)))
+        inbox.record_origin(stamp)
+    if inbox.origin() != stamp:
+        raise SourceError(
+            f"the source file has changed since it was copied to {inbox.folder.path}; "
+            "start with a new output folder, and deliver later rows as further files of a source folder"
+        )
+    return inbox.location()
 
 
 def start(
@@ -52,14 +68,5 @@ def start(
     A query copies the session's settings as it starts, so ``settings`` are in force only for that moment.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    previous = {name: spark.conf.get(name, None) for name in settings or {}}
-    try:
-        for name, value in (settings or {}).items():
-            spark.conf.set(name, value)
+    with overriding(spark, settings or {}):
         return writer.option("checkpointLocation", str(checkpoint_dir)).trigger(**trigger).start()
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -11,11 +11,11 @@ from parcelwise.functions.text import recode
 from parcelwise.models.regression import Regression
 from parcelwise.operators.columns import nan_to_null
 from parcelwise.operators.filters import keep_complete
-from parcelwise.operators.joins import HotKeys, join_dimension
+from parcelwise.operators.joins import join_load
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.streaming.control import start
 from parcelwise.streaming.totals import add_to_totals
-from parcelwise.study.extract import with_sale_dates
+from parcelwise.study.extract import dated_sales
 from parcelwise.study.settings import COUNTY_NAMES, PARCEL_ID, SALE_DATE, SALE_ID, TARGET
 from parcelwise.study.snapshot import SnapshotTable
 
@@ -26,9 +26,9 @@ def maintain_snapshot(
     """Upsert each batch's sales of ``parcels``, with those parcels' columns, into ``table``."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(nan_to_null(join_dimension(batch, parcels, [PARCEL_ID], SALE_ID)))
+        table.upsert(nan_to_null(join_load(batch, parcels, PARCEL_ID, SALE_ID)))
 
-    return start(sales.sparkSession, with_sale_dates(sales).writeStream.foreachBatch(upsert), checkpoint_dir, interval)
+    return start(sales.sparkSession, dated_sales(sales).writeStream.foreachBatch(upsert), checkpoint_dir, interval)
 
 
 def monitor_monthly_error(
@@ -45,29 +45,29 @@ def monitor_monthly_error(
             F.expr(f"sum({TARGET}) AS error_sum"),
             F.expr(f"sum({TARGET} * {TARGET}) AS square_sum"),
         )
-        located = by_parcel.join(parcels.select(PARCEL_ID, "fips"), PARCEL_ID, "left").withColumn("county", county)
-        add_to_totals(totals, batch_id, located.drop(PARCEL_ID, "fips"), ["month_start", "county"], figures)
+        located = join_load(by_parcel, parcels.select(PARCEL_ID, "fips"), PARCEL_ID, "month_start", "left")
+        amounts = located.withColumn("county", county).drop(PARCEL_ID, "fips")
+        add_to_totals(totals, batch_id, amounts, ["month_start", "county"], figures)
 
-    usable = keep_complete(with_sale_dates(sales), [SALE_DATE, TARGET])
+    usable = keep_complete(dated_sales(sales), [TARGET])
     return start(sales.sparkSession, usable.writeStream.foreachBatch(add_batch), checkpoint_dir, interval)
 
 
 def score_sales(
     sales: DataFrame,
     parcels: DataFrame,
-    hot_parcels: HotKeys,
     model: Regression,
-    scores_dir: str,
+    scores: VersionedTable,
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each sale's predicted error and residual to the Parquet table in ``scores_dir``, exactly once.
-
-    A stream cannot be searched for hot keys in advance, so ``hot_parcels`` come from the sales history.
-    """
+    """Append each sale's predicted error and residual to ``scores`` exactly once, as one version per batch."""
     predicted = model.transform(parcels).select(PARCEL_ID, "prediction")
-    scores = hot_parcels.join(nan_to_null(sales), predicted, SALE_ID, "left").selectExpr(
-        SALE_ID, PARCEL_ID, "prediction", f"{TARGET} - prediction AS residual"
-    )
-    writer = scores.writeStream.format("parquet").option("path", str(scores_dir))
-    return start(sales.sparkSession, writer, checkpoint_dir, interval)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not scores.newer_than(batch_id - 1):
+            scored = join_load(batch, predicted, PARCEL_ID, SALE_ID, "left")
+            residual = f"{TARGET} - prediction AS residual"
+            scores.write(scored.selectExpr(SALE_ID, PARCEL_ID, "prediction", residual), number=batch_id)
+
+    return start(sales.sparkSession, nan_to_null(sales).writeStream.foreachBatch(append), checkpoint_dir, interval)

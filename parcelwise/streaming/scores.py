@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelwise.functions.expressions import quoted
+from parcelwise.operators.columns import keep_columns
 from parcelwise.operators.evaluation import residuals
 from parcelwise.operators.sampling import SPLIT
 from parcelwise.sources.versions import VersionedTable
@@ -23,8 +24,6 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # What each new score adds to its model's totals, and the figures that follow from those.
 _AMOUNTS = (
     "IF(residual IS NULL, 0, 1) AS score_count",
@@ -44,26 +43,25 @@ def track_model_errors(
     totals: VersionedTable,
     checkpoint_dir: str,
     interval: str | None = None,
-    max_stores: int | None = None,
+    state_partitions: int | None = None,
+    score_id: str = "score_id",
 ) -> StreamingQuery:
-    """Keep each model's count, mean residual and RMSE per split in ``totals``, counting equal rows once.
+    """Keep each model's count, mean residual and RMSE per split in ``totals``, counting each ``score_id`` once.
 
-    Streaming ``dropDuplicates`` would shuffle all copies of a score to one task. An aggregate combines them
-    before the shuffle, and a score is new in the one batch where it was both first and last seen.
-    Scores are remembered in one state store per shuffle partition, or in ``max_stores`` if that is fewer.
+    The ids seen so far are kept in ``state_partitions`` stores, by default one per shuffle partition. The checkpoint
+    fixes that number for good, so choose it for the size that the log will reach.
     """
 
-    def add_batch(seen: DataFrame, batch_id: int) -> None:
-        new_scores = residuals(seen.where("first_seen = last_seen"), actual, models, [SPLIT])
-        add_to_totals(totals, batch_id, new_scores.selectExpr("model", SPLIT, *_AMOUNTS), ["model", SPLIT], _FIGURES)
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Streaming dropDuplicates combines nothing before its shuffle, which would pile up a much-repeated score.
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[score_id].unique(), batch[score_id]))
+
+    def add_batch(new_scores: DataFrame, batch_id: int) -> None:
+        amounts = residuals(new_scores, actual, models, [SPLIT]).selectExpr("model", SPLIT, *_AMOUNTS)
+        add_to_totals(totals, batch_id, amounts, ["model", SPLIT], _FIGURES)
 
-    sightings = (
-        scores.where(f"{SPLIT} IS NOT NULL")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*map(quoted, scores.columns))
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-    )
-    writer = sightings.writeStream.outputMode("update").foreachBatch(add_batch)
-    partitions = int(scores.sparkSession.conf.get(_PARTITIONS))
-    settings = {**_LARGE_STATE, _PARTITIONS: str(min(partitions, max_stores or partitions))}
+    needed = keep_columns(scores.where(f"{SPLIT} IS NOT NULL"), [score_id, SPLIT, actual, *models])
+    writer = needed.mapInArrow(thinned, needed.schema).dropDuplicates([score_id]).writeStream.foreachBatch(add_batch)
+    settings = _LARGE_STATE | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
     return start(scores.sparkSession, writer, checkpoint_dir, interval, settings)

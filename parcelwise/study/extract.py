@@ -53,6 +53,12 @@ def with_sale_dates(sales: DataFrame) -> DataFrame:
     return sales.withColumn(SALE_DATE, parse_day(SALE_DATE))
 
 
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """The sales whose date text names a day, with that day in its place."""
+    # Spark would copy a plain expression, and so the parsing, into every later filter on the date.
+    return sales.withColumn(SALE_DATE, F.explode(F.array(parse_day(SALE_DATE)))).where(f"{SALE_DATE} IS NOT NULL")
+
+
 def single_family_parcels(sources: Sources) -> DataFrame:
     """The parcels that can enter the extract: single-family by land use, and with both coordinates."""
     land_uses = sources.lookups["propertylandusetypeid"].where(F.col("propertylandusedesc") == LAND_USE)
@@ -67,7 +73,7 @@ def build_extract(sources: Sources, last_day: date | None = LAST_DAY) -> DataFra
     absent. The wide parcel rows are shuffled once: filtered before the join, and described after it.
     """
     hot_parcels = HotKeys.for_joins(sources.sales, [PARCEL_ID], sources.parcels, sources.sales)
-    sales = hot_parcels.spread(with_sale_dates(sources.sales), SALE_ID)
+    sales = hot_parcels.spread(dated_sales(sources.sales), SALE_ID)
     latest = latest_rows(sales, PARCEL_ID, SALE_DATE, SALE_ID, hot_keys=hot_parcels)
     if last_day:
         latest = latest.where(F.col(SALE_DATE) <= last_day)

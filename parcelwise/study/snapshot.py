@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.columns import keep_columns
-from parcelwise.operators.joins import latest_rows
+from parcelwise.operators.joins import few_keys, latest_rows
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.study.settings import LAST_DAY, PARCEL_ID, SALE_DATE, SALE_ID
 
@@ -60,16 +58,19 @@ class SnapshotTable:
             self._loads.discard_superseded(keep=len(waiting))
 
     def _merged(self) -> DataFrame:
-        """The base with the waiting loads applied. Survivors are chosen on the key columns alone."""
+        """The base with the waiting loads applied. If those have few parcels, all others pass by unshuffled."""
         waiting = self._waiting()
         if not waiting:
             return self._base.read()
-        parts = [self._loads.read(*waiting.values()), *([self._base.read()] if self._base.latest() else [])]
-        rows = reduce(DataFrame.unionByName, (part.selectExpr("*", _COPY).drop(_RETIRED) for part in parts))
-        latest = latest_rows(rows.select(SALE_ID, PARCEL_ID, SALE_DATE, "_copy"), PARCEL_ID, SALE_DATE, SALE_ID)
-        survivors = latest.groupBy(SALE_ID).agg(F.max("_copy").alias("_copy"))
-        kept = keep_columns(rows.join(survivors, [SALE_ID, "_copy"], "left_semi"), parts[0].columns)
-        return kept.withColumn(_RETIRED, F.col(SALE_DATE) > LAST_DAY)
+        loads = self._loads.read(*waiting.values()).selectExpr("*", _COPY)
+        if not self._base.latest():
+            return _resolved(loads)
+        base, parcels = self._base.read(), few_keys(loads, PARCEL_ID)
+        earlier = base.selectExpr("*", _COPY).drop(_RETIRED)
+        if parcels is None:
+            return _resolved(loads.unionByName(earlier))
+        resolved = _resolved(loads.unionByName(earlier.join(parcels, PARCEL_ID, "left_semi")))
+        return resolved.unionByName(base.join(parcels, PARCEL_ID, "left_anti"))
 
     def _last_applied(self) -> int:
         """A version of the base bears the number of the last load in it."""
@@ -78,3 +79,11 @@ class SnapshotTable:
 
     def _waiting(self) -> dict[int, str]:
         return dict(self._loads.newer_than(self._last_applied()))
+
+
+def _resolved(rows: DataFrame) -> DataFrame:
+    """Each parcel's latest sales, once each. They are chosen on the key columns alone."""
+    latest = latest_rows(rows.select(SALE_ID, PARCEL_ID, SALE_DATE, "_copy"), PARCEL_ID, SALE_DATE, SALE_ID)
+    survivors = latest.groupBy(SALE_ID).agg(F.max("_copy").alias("_copy"))
+    kept = keep_columns(rows.join(survivors, [SALE_ID, "_copy"], "left_semi"), rows.drop("_copy").columns)
+    return kept.withColumn(_RETIRED, F.col(SALE_DATE) > LAST_DAY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import date
 
 import numpy as np
@@ -10,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelwise.plans import streams
+from parcelwise.sources.tables import SALES, SCORES, SourceError
 from parcelwise.sources.versions import VersionedTable
 from parcelwise.streaming.control import file_stream
 from parcelwise.streaming.scores import track_model_errors
@@ -17,6 +20,13 @@ from parcelwise.study.sales import HOME_MEASURES
 from parcelwise.study.snapshot import SnapshotTable
 from tests.helpers import assert_same_table, copy_sources, frame, rows, stated, to_pandas
 
+STREAMED_TABLES = {
+    streams.stream_latest_snapshot: SALES,
+    streams.stream_monthly_error: SALES,
+    streams.stream_score_sales: SALES,
+    streams.stream_model_errors: SCORES,
+}
+
 # Sale id, parcel and date. Parcel 1 is resold twice on one day, parcel 2 after the cutoff, parcel 3 not at all.
 LOADS = [
     [(1, 1, date(2017, 1, 1)), (2, 2, date(2017, 1, 1)), (3, 3, date(2017, 12, 31))],
@@ -56,18 +66,41 @@ def test_a_query_that_fails_just_after_writing_a_batch_resumes_exactly(spark, aw
     assert len(list(tmp_path.glob("progress/commits/[0-9]"))) == 3
 
 
-@pytest.mark.parametrize("job", [streams.stream_latest_snapshot, streams.stream_monthly_error])
-def test_files_added_to_a_source_folder_are_picked_up_by_the_next_run(spark, tiny_dir, tmp_path, job):
-    sales = pq.read_table(f"{tiny_dir}/predictions_2017.parquet")
-    source_dir = copy_sources(tiny_dir, tmp_path / "source", predictions_2017=lambda table: None)
-    folder = tmp_path / "source" / "predictions_2017.parquet"
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_files_added_to_a_source_folder_are_picked_up_by_the_next_run(spark, tiny_dir, tmp_path, job, first_files):
+    name, output = STREAMED_TABLES[job], tmp_path / "output"
+    table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+    source_dir = copy_sources(tiny_dir, tmp_path / "source", **{name: lambda table: None})
+    folder = tmp_path / "source" / f"{name}.parquet"
     folder.mkdir()
-    for number, part in enumerate([sales[10:200], sales[200:500], sales[500:]]):
+    for number, part in enumerate([table[100:], table[50:100], table[10:50], table[:10]]):
+        if number == first_files:
+            job(spark, source_dir, output)
         pq.write_table(part, folder / f"load-{number}.parquet")
-    job(spark, source_dir, tmp_path / "output")
-    pq.write_table(sales[:10], folder / "late.parquet")
-    assert_same_table(job(spark, source_dir, tmp_path / "output").toArrow(), stated(job.__name__, tiny_dir))
-    assert not (tmp_path / "output" / "inbox").exists()
+    # A file that is copied in late may keep a very old date.
+    os.utime(folder / "load-3.parquet", (1e9, 1e9))
+    resumed = job(spark, source_dir, output).toArrow()
+
+    if job is streams.stream_score_sales:
+        shutil.copytree(output / "model", tmp_path / "fresh" / "model")
+        assert_same_table(resumed, job(spark, tiny_dir, tmp_path / "fresh").toArrow())
+    else:
+        assert_same_table(resumed, stated(job.__name__, tiny_dir))
+    assert not (output / "inbox").exists()
+
+
+def test_resuming_on_a_plain_file_that_has_changed_is_refused(spark, tiny_dir, tmp_path):
+    streams.stream_monthly_error(spark, copy_sources(tiny_dir, tmp_path / "source"), tmp_path / "output")
+    source_dir = copy_sources(tiny_dir, tmp_path / "source", predictions_2017=lambda sales: sales[1:])
+    with pytest.raises(SourceError, match="has changed"):
+        streams.stream_monthly_error(spark, source_dir, tmp_path / "output")
+
+
+@pytest.mark.parametrize(("asked", "stores"), [(None, 8), (3, 3)])
+def test_the_caller_and_not_the_first_load_sets_the_state_partitions(spark, tiny_dir, tmp_path, asked, stores):
+    streams.stream_model_errors(spark, tiny_dir, tmp_path, state_partitions=asked)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]"))) == stores
 
 
 def test_a_score_repeated_after_a_restart_counts_once(spark, tmp_path):
