@@ -37,23 +37,28 @@ class Fitted:
 
     def save(self, spark: SparkSession, path: str) -> Self:
         """Save the fit as the newest version under ``path``."""
-        Versions(spark, path, _MODEL_FILE).publish(self.to_json())
+        saved_fits(spark, path).publish(self.to_json())
         return self
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Load the fit last saved under ``path``."""
-        versions = Versions(spark, path, _MODEL_FILE)
+        versions = saved_fits(spark, path)
         return cls.from_json(versions.description(versions.require_latest()))
 
     @classmethod
     def load_or_fit(cls, spark: SparkSession, path: str, fit: Callable[[], Self]) -> Self:
         """Load the fit saved under ``path``; if there is none, first call ``fit`` and save its result."""
-        if not Versions(spark, path, _MODEL_FILE).latest():
+        if not saved_fits(spark, path).latest():
             fit().save(spark, path)
         return cls.load(spark, path)
 
 
+def saved_fits(spark: SparkSession, path: str) -> Versions:
+    """The versions of the fit that is saved under ``path``."""
+    return Versions(spark, path, _MODEL_FILE)
+
+
 def _as_document(value: object) -> dict:
     if not isinstance(value, Fitted):
         raise TypeError(f"a {type(value).__name__} cannot be saved in a fit")

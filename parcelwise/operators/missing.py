@@ -8,12 +8,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import array_of, count_true, present, quoted
 from parcelwise.operators.columns import keep_columns, with_expressions, without_columns
-from parcelwise.sources.workspace import materialize_observing
+from parcelwise.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,10 @@ class ValueCounts:
 
     @classmethod
     def while_storing(cls, df: DataFrame, exclude: Collection[str] = ()) -> tuple[DataFrame, ValueCounts]:
-        """Materialize a costly ``df`` and count it in the same pass."""
-        stored, observed = materialize_observing(df, _counts(df).alias("counts"))
-        return stored, cls._labelled(df, exclude, observed["counts"])
+        """Store a costly ``df`` as Parquet in the shared folder, and count it in the same pass."""
+        observation = Observation()
+        stored = Workspace(df.sparkSession).write("counted", df.observe(observation, _counts(df).alias("counts")))
+        return stored, cls._labelled(df, exclude, observation.get["counts"])
 
     @classmethod
     def _labelled(cls, df: DataFrame, exclude: Collection[str], counts: Sequence[int]) -> ValueCounts:

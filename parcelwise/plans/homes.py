@@ -132,8 +132,8 @@ def final_model_readout(spark: SparkSession, source_dir: str, output_dir: str |
 
 def run_whole_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run and store every stage, in two sittings: acquisition, then the analysis from the stored extract."""
-    acquired = Study(spark, source_dir, output_dir).run(until="extract")
-    return Study(spark, source_dir, acquired.workspace.root).run().overview()
+    acquired = Study(spark, source_dir, output_dir, resume=True).run(until="extract")
+    return Study(spark, source_dir, acquired.workspace.root, resume=True).run().overview()
 
 
 def score_with_saved_study(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

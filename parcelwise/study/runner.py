@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future
@@ -12,7 +13,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.fitted import Fitted
+from parcelwise.fitted import Fitted, saved_fits
 from parcelwise.operators import evaluation
 from parcelwise.operators.binning import Bands
 from parcelwise.operators.columns import keep_columns
@@ -23,6 +24,8 @@ from parcelwise.operators.statistics import one_way_anova, shape
 from parcelwise.session import concurrently
 from parcelwise.sources.jdbc import Database
 from parcelwise.sources.literals import small_table
+from parcelwise.sources.tables import LOOKUPS, PARCELS, SALES, source_stamp
+from parcelwise.sources.versions import Versions
 from parcelwise.sources.workspace import Workspace, materialize
 from parcelwise.study import settings
 from parcelwise.study.extract import Sources, build_extract
@@ -78,9 +81,9 @@ def stage(compute: Callable[[Study], object]) -> property:
 class Study:
     """One run of the study. Each stage is an attribute, computed when first used.
 
-    The stages named in ``store`` are written under ``output_dir``. If one is already there, finished, it is
-    reused and nothing before it is computed; that is how a stopped run resumes. Give a new ``output_dir`` to
-    start afresh. Everything is fitted on the train set only.
+    The stages named in ``store`` are written under ``output_dir``, each with a stamp of its source files. With
+    ``resume``, a finished stage that has the present stamp is reused, and nothing before it is computed. Sources
+    that have vanished, and the tables of a database, count as unchanged. Everything is fitted on the train set only.
     """
 
     def __init__(
@@ -89,6 +92,7 @@ class Study:
         source: str | Database,
         output_dir: str | None = None,
         store: Collection[str] = STAGES,
+        resume: bool = False,
     ):
         _check_stages(store)
         self.spark = spark
@@ -96,6 +100,7 @@ class Study:
         self.outcomes: dict[str, Future] = {}
         self._source = source
         self._store = store
+        self._resume = resume
 
     def run(self, until: str = STAGES[-1]) -> Study:
         """Store the stages up to ``until``. Each waits only for those that it needs, so some run side by side."""
@@ -104,6 +109,16 @@ class Study:
         concurrently(self.spark, [partial(getattr, self, name) for name in wanted])
         return self
 
+    @stage
+    def origin(self) -> str | None:
+        """The kind of study and the state of its source, as recorded with each stored stage."""
+        if isinstance(self._source, Database):
+            # The address may hold a password.
+            stamp = hashlib.sha256(self._source.url.encode()).hexdigest()
+        else:
+            stamp = source_stamp(self.spark, self._source, [PARCELS, SALES, *LOOKUPS])
+        return f"{type(self).__name__}: {stamp}" if stamp else self.workspace.table("extract").origin()
+
     @stage
     def extract(self) -> DataFrame:
         """Each single-family parcel with its latest sale. Opening the sources checks their tables and columns."""
@@ -248,12 +263,24 @@ class Study:
     def _table(
         self, name: str, compute: Callable[[], DataFrame], partition_by: Sequence[str] = (), reused: bool = False
     ) -> DataFrame:
-        if name in self._store:
-            return self.workspace.table(name).read_or_write(compute, partition_by)
-        return materialize(compute()) if reused else compute()
+        if name not in self._store:
+            return Workspace(self.spark).write(name, compute(), partition_by) if reused else compute()
+        table = self.workspace.table(name)
+        self._ensure(table, lambda: table.write(compute(), partition_by))
+        return table.read()
 
     def _fit(self, name: str, kind: type[AnyFit], fit: Callable[[], AnyFit]) -> AnyFit:
-        return kind.load_or_fit(self.spark, self.workspace.path(name), fit) if name in self._store else fit()
+        if name not in self._store:
+            return fit()
+        path = self.workspace.path(name)
+        self._ensure(saved_fits(self.spark, path), lambda: fit().save(self.spark, path))
+        return kind.load(self.spark, path)
+
+    def _ensure(self, versions: Versions, write: Callable[[], object]) -> None:
+        if not (self._resume and self.origin and versions.origin() == self.origin):
+            origin = self.origin
+            write()
+            versions.record_origin(origin)
 
 
 class HighValueStudy(Study):

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
+from parcelwise.operators import joins
+from parcelwise.operators.sampling import TRAIN, rows_of
 from parcelwise.plans.catalog import JOBS
+from parcelwise.session import overriding
 from parcelwise.study.extract import Sources, build_extract
-from tests.helpers import overriding, physical_plan
+from parcelwise.study.runner import Study
+from parcelwise.study.snapshot import SnapshotTable
+from tests.helpers import frame, physical_plan, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -23,8 +29,9 @@ def shuffle_keys(plan: str) -> list[str]:
 
 def test_the_extract_salts_its_joins_and_shuffles_each_input_once(spark, awkward_dir):
     plan = physical_plan(build_extract(Sources.read(spark, awkward_dir)))
-    assert shuffle_keys(plan) == ["parcelid"] + ["parcelid, _lane"] * 3
-    assert plan.count("BroadcastHashJoin") == 8
+    assert shuffle_keys(plan) == ["parcelid, _lane"] * 2
+    assert plan.count("BroadcastHashJoin") == 9
+    assert plan.count("RLIKE") == 1
 
 
 @pytest.mark.parametrize("name", ["cap_outliers", "exact_size_split", "iterative_impute", "cluster_parcels"])
@@ -36,3 +43,31 @@ def test_a_map_of_errors_reads_only_its_columns_and_sums_before_joining(spark, a
     plan = physical_plan(JOBS["error_by_map_cell"](spark, awkward_dir))
     assert sorted(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) == [2, 4]
     assert shuffle_keys(plan) == ["cell_row, cell_column", "parcelid", "parcelid"]
+
+
+def test_a_small_load_does_not_shuffle_the_roll(spark, source_dir):
+    sources = Sources.read(spark, source_dir, lookups=())
+    load = sources.sales.where("transactionid % 100 = 0")
+    joined = joins.join_load(load, sources.parcels.select("parcelid", "fips"), "parcelid", "transactionid", "left")
+    assert 0 < shuffled_rows(joined) <= load.count() == joined.count()
+
+
+def test_a_large_load_spreads_a_parcel_that_has_just_turned_hot(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    load = spark.range(4000).selectExpr("id AS transactionid", "IF(id < 3000, 7, id) AS parcelid")
+    joined = joins.join_load(load, Sources.read(spark, tiny_dir).parcels, "parcelid", "transactionid", "left")
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+
+
+def test_a_small_load_does_not_shuffle_the_snapshot(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path)
+    table.upsert(frame(spark, transactionid=range(9000), parcelid=range(9000), transactiondate=[date(2017, 1, 1)] * 9000))
+    table.upsert(frame(spark, transactionid=[-1, -2], parcelid=[1, 2], transactiondate=[date(2017, 2, 1), date(2018, 1, 1)]))
+    assert 0 < shuffled_rows(table.read()) < 30
+    assert {row.transactionid for row in table.read().collect()} == {-1, 0, *range(3, 9000)}
+
+
+def test_fits_read_only_their_columns_of_train(spark, tiny_dir):
+    plan = physical_plan(rows_of(Study(spark, tiny_dir, store=()).filled, TRAIN).select("home_age"))
+    assert re.search(r"PartitionFilters: \[.*split_name#\d+ = train.*ReadSchema: struct<home_age:\w+>", plan)

@@ -159,12 +159,24 @@ def test_a_stopped_study_resumes_without_its_sources(spark, source_dir, tmp_path
     half_written.mkdir(parents=True)
     (half_written / "part-00000.parquet").write_bytes(b"PAR1")
 
-    resumed = Study(spark, tmp_path / "vanished", tmp_path).run()
+    resumed = Study(spark, tmp_path / "vanished", tmp_path, resume=True).run()
     assert {path.name for path in tmp_path.iterdir()} == set(STAGES)
     pd.testing.assert_frame_equal(to_pandas(resumed.final_readout), result_of("final_model_readout"))
     pd.testing.assert_frame_equal(to_pandas(resumed.overview()), result_of("run_whole_study"))
 
 
+def test_stages_are_reused_only_on_request_and_only_for_the_same_source(spark, tiny_dir, tmp_path):
+    def run(resume: bool) -> tuple[int, int]:
+        homes_kept = Study(spark, tmp_path / "source", tmp_path / "study", ["prepared"], resume).prepared.count()
+        return homes_kept, len(list(tmp_path.glob("study/prepared/v*")))
+
+    copy_sources(tiny_dir, tmp_path / "source")
+    all_homes = stated("prepare_homes", tiny_dir).num_rows
+    assert [run(resume) for resume in (True, True, False)] == [(all_homes, 1), (all_homes, 1), (all_homes, 2)]
+    halved_dir = copy_sources(tiny_dir, tmp_path / "source", predictions_2017=lambda sales: sales[:400])
+    assert run(resume=True) == (stated("prepare_homes", halved_dir).num_rows, 3)
+
+
 def test_the_overview_counts_each_stage(result_of):
     overview, prepared = result_of("run_whole_study"), result_of("prepare_homes")
     sets = prepared["split_name"].value_counts()[["train", "validate", "test"]]
