@@ -1,30 +1,35 @@
-"""The command line: ``python -m parcelwise JOB --source DIR [--output DIR]``."""
+"""The command line: ``python -m parcelwise JOB --source DIR [--output DIR] [--set NAME=VALUE]...``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_type_hints
 
 from parcelwise.plans.catalog import JOBS
 from parcelwise.session import build_session
 from parcelwise.sources.tables import SourceError
 from parcelwise.sources.workspace import Workspace
 
+# How the text of a value is read, for each type of argument that can be set.
+_READERS = {int: int, int | None: int, float: float, Sequence[str]: lambda text: text.split(",") if text else []}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result if there is an output folder, and show its first rows."""
     options = _parser().parse_args(arguments)
+    job = JOBS[options.job]
+    settings = _settings(job, options.set)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("parcelwise").setLevel(logging.INFO)
     spark = build_session(options.master)
 
-    job = JOBS[options.job]
     output_dir = options.output and f"{options.output.rstrip('/')}/{options.job}"
     where = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     try:
-        result = job(spark, options.source, **where)
+        result = job(spark, options.source, **where, **settings)
     except SourceError as error:
         raise SystemExit(f"parcelwise: {error}") from error
     if output_dir:
@@ -34,17 +39,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.rows)
 
 
+def _readers(job: Callable) -> dict[str, Callable[[str], object]]:
+    return {name: _READERS[kind] for name, kind in get_type_hints(job).items() if kind in _READERS}
+
+
+def _settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    readers, settings = _readers(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in readers:
+            raise SystemExit(f"parcelwise: {job.__name__} has no argument {name}; it has {', '.join(readers) or 'none'}")
+        try:
+            settings[name] = readers[name](text)
+        except ValueError as error:
+            raise SystemExit(f"parcelwise: {name}: {error}") from error
+    return settings
+
+
+def _description(name: str, job: Callable) -> str:
+    defaults = {argument: inspect.signature(job).parameters[argument].default for argument in _readers(job)}
+    shown = (f"{key}={','.join(value) if isinstance(value, tuple) else value}" for key, value in defaults.items())
+    return f"  {name:<26}{inspect.getdoc(job).splitlines()[0]}" + (f"\n{'':<30}{'  '.join(shown)}" if defaults else "")
+
+
 def _parser() -> argparse.ArgumentParser:
-    purposes = (f"  {name:<26}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
         prog="parcelwise",
         description="Run a job on a folder of source tables.",
-        epilog="\n".join(["jobs:", *purposes]),
+        epilog="\n".join(["jobs, with the defaults of their arguments:", *map(_description, JOBS, JOBS.values())]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--source", required=True, help="the folder that holds <table>.parquet")
     parser.add_argument("--output", help="the result, and whatever else the job stores, go to OUTPUT/JOB")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     return parser

@@ -32,26 +32,34 @@ def linear_regression(spark: SparkSession, source_dir: str, output_dir: str | No
     return _coefficient_report(spark, source_dir, output_dir, lambda design: design.unscaled().least_squares())
 
 
-def lasso_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def lasso_regression(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, penalty: float = 0.001
+) -> DataFrame:
     """Fit an L1-penalized regression on standardized measures; store the model and its predictions."""
-    return _coefficient_report(spark, source_dir, output_dir, lambda design: design.lasso(penalty=0.001))
+    return _coefficient_report(spark, source_dir, output_dir, lambda design: design.lasso(penalty))
 
 
-def tweedie_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def tweedie_regression(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, penalty: float = 1.0
+) -> DataFrame:
     """Fit the penalized Tweedie model of power 0, as errors can be negative; store it and its predictions."""
-    return _coefficient_report(spark, source_dir, output_dir, lambda design: design.ridge(penalty=1.0))
+    return _coefficient_report(spark, source_dir, output_dir, lambda design: design.ridge(penalty))
 
 
-def polynomial_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a degree-2 regression of the error, and predict it for every sale with complete measures."""
-    _, scored = _fit_and_score(Workspace(spark, output_dir), source_dir, Design.least_squares, degree=2)
+def polynomial_regression(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, degree: int = 2
+) -> DataFrame:
+    """Fit and save a polynomial regression of the error, and predict it for every sale with complete measures."""
+    _, scored = _fit_and_score(Workspace(spark, output_dir), source_dir, Design.least_squares, degree)
     return keep_columns(scored, [SALE_ID, SPLIT, TARGET, "prediction"])
 
 
-def pca_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the home measures to three principal components, and fit and save a regression of the error on them."""
+def pca_regression(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, components: int = 3
+) -> DataFrame:
+    """Reduce the home measures to principal components, and fit and save a regression of the error on them."""
     workspace = Workspace(spark, output_dir)
-    model, scored = _fit_and_score(workspace, source_dir, lambda design: design.on_principal_components(3))
+    model, scored = _fit_and_score(workspace, source_dir, lambda design: design.on_principal_components(components))
     return keep_columns(scored, [SALE_ID, SPLIT, *model.components, "prediction"])
 
 
@@ -68,13 +76,13 @@ def lasso_penalty_search(spark: SparkSession, source_dir: str, output_dir: str |
     )
 
 
-def rfe_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank unscaled home measures and county indicators by recursive elimination, down to the best three."""
+def rfe_ranking(spark: SparkSession, source_dir: str, keep: int = 3) -> DataFrame:
+    """Rank unscaled home measures and county indicators by recursive elimination, down to the best few."""
     counties = {f"fips_code_{code}": f"fips <=> {code}" for code in COUNTY_NAMES}
     features = [*HOME_MEASURES, *counties]
     train = with_expressions(rows_of(read_measured_sales(spark, source_dir, ["fips"]), TRAIN), counties)
     design = Design.measure(materialize(keep_columns(train, [*features, TARGET])), features, TARGET)
-    ranks = design.unscaled().rank_by_elimination(keep=3)
+    ranks = design.unscaled().rank_by_elimination(keep)
     rows = [(*ranked, position) for position, ranked in enumerate(ranks.items(), start=1)]
     return small_table(spark, rows, "feature string, ranking int, position int")
 
@@ -114,10 +122,13 @@ def tweedie_home_value(spark: SparkSession, source_dir: str, output_dir: str | N
     return keep_columns(model.transform(homes, "predicted_value"), [PARCEL_ID, SPLIT, "predicted_value"])
 
 
-def cluster_parcels(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the roll into nine groups of parcels alike in place and build year, and save the clustering."""
+def cluster_parcels(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, clusters: int = 9
+) -> DataFrame:
+    """Segment the roll into groups of parcels alike in place and build year, and save the clustering."""
     parcels = _placed_parcels(spark, source_dir)
-    clustering = Clustering.fit(parcels, 9, PLACE_AND_YEAR).save(spark, Workspace(spark, output_dir).path("clustering"))
+    clustering = Clustering.fit(parcels, clusters, PLACE_AND_YEAR)
+    clustering.save(spark, Workspace(spark, output_dir).path("clustering"))
     return keep_columns(clustering.transform(parcels), [PARCEL_ID, "cluster_id"])
 
 

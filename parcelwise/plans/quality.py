@@ -45,24 +45,35 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return numbered_report(null_counts(read_table(spark, source_dir, PARCELS)), F.desc("null_count"), "column_name")
 
 
-def prune_by_fraction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the parcel columns that are 80% filled, and the rows that fill 75% of those."""
-    pruned = prune_to_fractions(nan_to_null(read_table(spark, source_dir, PARCELS)), per_column=0.8, per_row=0.75)
+def prune_by_fraction(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, per_column: float = 0.8, per_row: float = 0.75
+) -> DataFrame:
+    """Store the parcel columns that have a required share of values, and then the rows that have theirs."""
+    pruned = prune_to_fractions(nan_to_null(read_table(spark, source_dir, PARCELS)), per_column, per_row)
     stored = Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned))
     return _kept_rows(stored, PARCEL_ID, pruned.columns)
 
 
-def prune_by_count(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the parcel columns that are half filled, and the rows that fill 75% of those, by nearest counts."""
-    pruned = prune_to_counts(nan_to_null(read_table(spark, source_dir, PARCELS)))
+def prune_by_count(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, per_column: float = 0.5, per_row: float = 0.75
+) -> DataFrame:
+    """Store the parcel columns and then the rows that reach the count of values nearest to a required share."""
+    pruned = prune_to_counts(nan_to_null(read_table(spark, source_dir, PARCELS)), per_column, per_row)
     stored = Workspace(spark, output_dir).write("pruned_parcels", over_all_cores(pruned))
     return _kept_rows(stored, PARCEL_ID, pruned.columns)
 
 
-def prepare_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_table(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    per_column: float = 0.5,
+    per_row: float = 0.75,
+    remove: Sequence[str] = VALUE_COMPONENTS,
+) -> DataFrame:
     """Store the extract without the components of the assessed value, and without its sparse columns and rows."""
     extract = materialize(build_extract(Sources.read(spark, source_dir)))
-    pruned = prune_to_counts(extract, remove=VALUE_COMPONENTS, row_id=[SALE_ID])
+    pruned = prune_to_counts(extract, per_column, per_row, remove, row_id=[SALE_ID])
     stored = Workspace(spark, output_dir).write("pruned_extract", pruned)
     return _kept_rows(stored, SALE_ID, pruned.drop(SALE_ID).columns)
 
@@ -93,13 +104,13 @@ def _quartile_table(spark: SparkSession, source_dir: str, exact: bool) -> DataFr
     return small_table(spark, rows, "column_name string, value_count bigint, q1 double, median double, q3 double")
 
 
-def iterative_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+def iterative_impute(spark: SparkSession, source_dir: str, columns: Sequence[str] = RELATED_MEASURES) -> DataFrame:
     """Fill the whole roll's missing measures by regressing each incomplete one on the others, repeatedly."""
-    parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *RELATED_MEASURES])
-    return ChainedImputer.fit(parcels, RELATED_MEASURES).transform(nan_to_null(parcels))
+    parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *columns])
+    return ChainedImputer.fit(parcels, columns).transform(nan_to_null(parcels))
 
 
-def knn_impute(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fill missing lot sizes, build years and values from the five nearest parcels that have them."""
+def knn_impute(spark: SparkSession, source_dir: str, columns: Sequence[str] = LOCAL_MEASURES, k: int = 5) -> DataFrame:
+    """Fill missing lot sizes, build years and values from the nearest parcels that have them."""
     parcels = read_table(spark, source_dir, PARCELS)
-    return nearest_neighbour_fills(parcels, PARCEL_ID, ["latitude", "longitude"], LOCAL_MEASURES, k=5)
+    return nearest_neighbour_fills(parcels, PARCEL_ID, ["latitude", "longitude"], columns, k)

@@ -56,9 +56,9 @@ def _melted(scores: DataFrame, baseline: float | None, *keep: str) -> DataFrame:
     )
 
 
-def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the actual errors and three models' predictions in ten equal-width bins each."""
-    return evaluation.equal_width_histogram(read_table(spark, source_dir, SCORES), HISTOGRAM_SERIES, bins=10)
+def histogram(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """Count the actual errors and three models' predictions in bins of equal width."""
+    return evaluation.equal_width_histogram(read_table(spark, source_dir, SCORES), HISTOGRAM_SERIES, bins)
 
 
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:

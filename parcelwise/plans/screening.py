@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.functions.expressions import number
 from parcelwise.operators.columns import nan_to_null
-from parcelwise.operators.outliers import Fences, fences_by_group
+from parcelwise.operators.outliers import DEFAULT_REACH, Fences, fences_by_group
 from parcelwise.sources.tables import PARCEL_DOUBLES, PARCEL_MEASURES, PARCELS, SALES, read_table
 from parcelwise.study.settings import PARCEL_ID, SALE_ID, TARGET
 
@@ -24,10 +24,10 @@ TRIMMED_MEASURES = (
 )
 
 
-def iqr_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def iqr_bounds(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Report each parcel measure's interquartile range and fences, to five decimals, and the values beyond each."""
     measures = read_table(spark, source_dir, PARCELS, PARCEL_MEASURES)
-    report = Fences.fit(measures).report(measures)
+    report = Fences.fit(measures, k=k).report(measures)
     return report.selectExpr(
         "column_name",
         "column_type",
@@ -39,44 +39,44 @@ def iqr_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_iqr_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_iqr_bounds(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Screen the parcel measures with fences from estimated quartiles; the counts beyond them are exact."""
     measures = read_table(spark, source_dir, PARCELS, PARCEL_MEASURES)
-    return Fences.fit(measures, exact=False).report(measures).drop("column_type")
+    return Fences.fit(measures, k=k, exact=False).report(measures).drop("column_type")
 
 
-def iqr_bounds_by_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+def iqr_bounds_by_zip(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Find fences within each postal zone, so that homes are measured against their own market."""
-    return fences_by_group(read_table(spark, source_dir, PARCELS), ["regionidzip"], MARKET_MEASURES, PARCEL_ID)
+    return fences_by_group(read_table(spark, source_dir, PARCELS), ["regionidzip"], MARKET_MEASURES, PARCEL_ID, k=k)
 
 
-def upper_outlier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def upper_outlier_summary(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """List the parcel columns that have upper outliers, those with the most first."""
     numbers = read_table(spark, source_dir, PARCELS, PARCEL_DOUBLES)
-    return Fences.fit(numbers).upper_summary(numbers)
+    return Fences.fit(numbers, k=k).upper_summary(numbers)
 
 
-def cap_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def cap_outliers(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Clamp every parcel measure to its fences, instead of dropping rows."""
     parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *PARCEL_MEASURES])
-    return Fences.fit(parcels, exclude=[PARCEL_ID]).cap(parcels)
+    return Fences.fit(parcels, exclude=[PARCEL_ID], k=k).cap(parcels)
 
 
-def upper_excess(spark: SparkSession, source_dir: str) -> DataFrame:
+def upper_excess(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Measure how far each sale's error lies above the upper fence."""
     sales = nan_to_null(read_table(spark, source_dir, SALES, [SALE_ID, TARGET]))
-    fences = Fences.fit(sales, [TARGET])
+    fences = Fences.fit(sales, [TARGET], k=k)
     upper_bound = f"{number(fences.by_column[TARGET].upper)} AS upper_bound"
     return fences.add_upper_excess(sales).selectExpr(SALE_ID, TARGET, upper_bound, f"{TARGET}_outliers_upper AS excess")
 
 
-def upper_excess_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def upper_excess_columns(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Give each parcel its distance above the upper fence of every numeric column."""
     parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *PARCEL_DOUBLES])
-    return Fences.fit(parcels, exclude=[PARCEL_ID]).add_upper_excess(parcels).drop(*PARCEL_DOUBLES)
+    return Fences.fit(parcels, exclude=[PARCEL_ID], k=k).add_upper_excess(parcels).drop(*PARCEL_DOUBLES)
 
 
-def iqr_trim(spark: SparkSession, source_dir: str) -> DataFrame:
+def iqr_trim(spark: SparkSession, source_dir: str, k: float = DEFAULT_REACH) -> DataFrame:
     """Remove the parcels that lie beyond a fence computed from the roll itself."""
     parcels = read_table(spark, source_dir, PARCELS, [PARCEL_ID, *TRIMMED_MEASURES])
-    return nan_to_null(Fences.fit(parcels, TRIMMED_MEASURES).trim(parcels))
+    return nan_to_null(Fences.fit(parcels, TRIMMED_MEASURES, k=k).trim(parcels))

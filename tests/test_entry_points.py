@@ -14,6 +14,26 @@ from parcelwise.plans.catalog import JOBS
 from parcelwise.sources.tables import COLUMN_TYPES
 from tests.helpers import JobRuns, copy_sources, frame, rows
 
+# The reports that have a row per column, model, term or trial, whatever the data.
+FIXED_REPORT_ROWS = {
+    "error_report": 5,
+    "null_profile": 28,
+    "join_match_report": 8,
+    "range_review": 8,
+    "run_whole_study": 6,
+    "lasso_penalty_search": 6,
+    "rfe_ranking": 9,
+    "cluster_count_sweep": 9,
+    "hypothesis_tests": 3,
+    "group_difference_test": 6,
+    "feature_correlations": 36,
+    "select_k_best": 17,
+    **dict.fromkeys(["train_and_compare_models", "high_value_homes_study"], 12),
+    **dict.fromkeys(["quantiles", "approx_quantiles", "iqr_bounds", "approx_iqr_bounds"], 13),
+    **dict.fromkeys(["linear_regression", "lasso_regression", "tweedie_regression"], 7),
+    **dict.fromkeys(["final_model_readout", "split_rmse_report"], 4),
+}
+
 
 def test_the_command_line_stores_a_jobs_tables_and_result(spark, tiny_dir, tmp_path, capsys):
     cli.main(["csv_source", "--source", tiny_dir, "--output", str(tmp_path), "--rows", "1"])
@@ -23,6 +43,23 @@ def test_the_command_line_stores_a_jobs_tables_and_result(spark, tiny_dir, tmp_p
     assert stored.read("damaged_lines").columns == ["line_id", "file_name", "line_text"]
 
 
+def test_the_command_line_passes_arguments_to_the_job(spark, tiny_dir, tmp_path):
+    def result(job, *assignments):
+        cli.main([job, "--source", tiny_dir, "--output", str(tmp_path), *(f"--set={text}" for text in assignments)])
+        return Workspace(spark, tmp_path / job).read("result")
+
+    assert result("rfe_ranking", "keep=5").where("ranking = 1").count() == 5
+    assert all(row.upper_bound == row.q3 + 3 * (row.q3 - row.q1) for row in result("approx_iqr_bounds", "k=3").collect())
+    kept = set(result("prepare_table", "remove=fips,yearbuilt", "per_column=0", "per_row=0").first().kept_columns.split(","))
+    assert {"taxamount", "poolcnt"} <= kept and not {"fips", "yearbuilt"} & kept
+
+
+@pytest.mark.parametrize(("assignment", "complaint"), [("width=3", "it has k"), ("k=wide", "k: could not convert")])
+def test_the_command_line_names_a_bad_argument(assignment, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["iqr_bounds", "--source", "unused", "--set", assignment])
+
+
 def test_the_command_line_names_a_missing_table(spark, tmp_path):
     with pytest.raises(SystemExit, match="source table model_scores"):
         cli.main(["histogram", "--source", str(tmp_path)])
@@ -58,6 +95,7 @@ def empty_runs(spark, tiny_dir, tmp_path_factory, selected_jobs) -> JobRuns:
 
 @pytest.mark.parametrize("job_name", JOBS)
 def test_empty_tables_give_empty_results_or_zero_counts(empty_runs, job_name):
+    assert empty_runs.result(job_name).num_rows == FIXED_REPORT_ROWS.get(job_name, 0)
     for row in empty_runs.result(job_name).to_pylist():
         counts = [row[column] for column in ("row_count", "value_count", "null_count") if column in row]
         assert set(counts) <= {0}
