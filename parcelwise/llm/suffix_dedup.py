@@ -65,18 +65,18 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 400, doublings:
         suffixes = _tied_suffixes(excerpts, grid, scratch)
         repeats = _merged(_repeated_windows(suffixes.rows, excerpts, grid, scratch), "excerpt")
         by_content = scratch.store(repeats.join(excerpts, "excerpt").select(*_REGION_CONTENT, "spans"))
-        placed = regions.rows.join(by_content.lookup, _REGION_CONTENT).withColumn("span", F.explode("spans"))
+        placed = regions.rows.join(by_content.hashed, _REGION_CONTENT).withColumn("span", F.explode("spans"))
         last_copy = f"start + (copies - 1) * (length - {min_bytes - 1})"
         spans = placed.selectExpr("key", "start + span.start AS start", f"{last_copy} + span.end AS end")
         findings = scratch.keep(_merged(spans, "key"))
-    return unwrapped(_cut(with_findings(spread(docs), findings.lookup)), "spans", "kept")
+    return unwrapped(_cut(with_findings(spread(docs), findings.hashed)), "spans", "kept")
 
 
 def _regions_with_shared_seeds(texts: DataFrame, width: int, scratch: Scratch) -> Stored:
     regions = scratch.store(regions_of(texts, width))
     counted = regions.rows.groupBy("seed").agg(F.sum("copies").alias("copies"))
     seeds = scratch.store(counted.where("copies > 1").select("seed"))
-    shared = scratch.store(regions.rows.join(seeds.lookup, "seed", "left_semi"))
+    shared = scratch.store(regions.rows.join(seeds.hashed, "seed", "left_semi"))
     scratch.release(regions, seeds)
     return shared
 
@@ -87,7 +87,7 @@ def _excerpts(regions: DataFrame, texts: DataFrame, scratch: Scratch) -> Stored:
     distinct = regions.groupBy(*_REGION_CONTENT).agg(F.sum("copies").alias("weight"), occurrence)
     order = F.struct(*_REGION_CONTENT, "weight", "at.start", "at.length", "at.anchor")
     orders = scratch.store(distinct.groupBy("at.key").agg(F.collect_list(order).alias("orders")))
-    sources = texts.join(orders.lookup, "key").dropDuplicates(["key"])
+    sources = texts.join(orders.hashed, "key").dropDuplicates(["key"])
     excerpts = sources.selectExpr("CAST(text AS binary) AS text", "inline(orders)").selectExpr(
         "monotonically_increasing_id() AS excerpt",
         *_REGION_CONTENT,
@@ -133,7 +133,7 @@ def _rerank(pairs: DataFrame, scratch: Scratch) -> Stored:
     tied = pairs.groupBy("head", "tail").agg(F.sum("weight").alias("occurrences")).where("occurrences > 1")
     in_order = tied.select("head", "tail").orderBy("head", "tail")
     ranks = scratch.store(in_order.withColumn("rank", F.monotonically_increasing_id()))
-    suffixes = scratch.store(pairs.join(ranks.lookup, ["head", "tail"]).drop("head", "tail"))
+    suffixes = scratch.store(pairs.join(ranks.hashed, ["head", "tail"]).drop("head", "tail"))
     scratch.release(ranks)
     return suffixes
 
@@ -175,7 +175,7 @@ def _unique_alignments(contexts: DataFrame, rest: int, scratch: Scratch) -> Data
     """
     disputed = scratch.store(contexts.where("weight = 1").select("rank").distinct())
     windows = (
-        contexts.join(disputed.lookup, "rank", "left_semi")
+        contexts.join(disputed.hashed, "rank", "left_semi")
         .hint("rebalance", "rank")
         .withColumn("alignment", F.expr(f"explode(sequence(0, length(flanks) - {rest}))"))
         .groupBy("rank", F.expr(f"xxhash64(lead - alignment, substring(flanks, alignment + 1, {rest}))"))
