@@ -44,7 +44,7 @@ def similarity_components(
     with Scratch(docs.sparkSession) as scratch:
         classes = _classes(docs, shingle_words, threshold, lane_documents, scratch)
         findings = scratch.keep(classes.select("key", "n_shingles", "component_id", "n_links"))
-    return unwrapped(with_findings(docs, findings.lookup), "n_shingles", "component_id", "n_links")
+    return unwrapped(with_findings(docs, findings.hashed), "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -57,7 +57,7 @@ def drop_near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         classes = _classes(docs, shingle_words, threshold, lane_documents, scratch)
         surplus = scratch.keep(classes.where("key != keeper").select("key"))
-    return unwrapped(wrapped(docs, document_key()).dropDuplicates(["key"]).join(surplus.lookup, "key", "left_anti"))
+    return unwrapped(wrapped(docs, document_key()).dropDuplicates(["key"]).join(surplus.hashed, "key", "left_anti"))
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documents: int, scratch: Scratch) -> DataFrame:
@@ -71,13 +71,14 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documen
     profiles = scratch.store(_profiles(texts, shingler, similarity))
     by_set = profiles.rows.where("n_shingles > 0").groupBy("digest")
     nodes = scratch.store(by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
-    points = profiles.rows.withColumnRenamed("row", "node").join(nodes.lookup.drop("digest"), "node")
+    firsts = profiles.rows.join(nodes.hashed, F.expr("row = node"))
+    points = scratch.store(firsts.select("node", "key", "copies", "n_shingles", "point", "rarest")).rows
 
     tiles = _tiles(points, lane_documents, scratch)
     survivors = scratch.store(jaccard_tiles.with_surviving_pairs(tiles, similarity))
     wanted = scratch.store(points.join(survivors.rows, "node", "left_semi").select("key", "node", "copies"))
     sets = _sets(texts.join(wanted.lookup, "key").dropDuplicates(["node"]), shingler)
-    linked = scratch.store(jaccard_tiles.verified_links(sets.join(survivors.lookup, "node"), similarity))
+    linked = scratch.store(jaccard_tiles.verified_links(sets.join(survivors.hashed, "node"), similarity))
     return _label(profiles, nodes, linked, scratch)
 
 
@@ -126,7 +127,7 @@ def _tiles(points: DataFrame, lane_documents: int, scratch: Scratch) -> DataFram
     by_node = placed.groupBy("node").agg(F.collect_list(F.struct("block", "place", "lanes")).alias("blocks"))
     preceding = ", ".join(f"coalesce(get(rarest, place - {back}), -1 - node)" for back in range(1, 5))
     return (
-        points.join(by_node, "node")
+        points.join(by_node.hint("shuffle_hash"), "node")
         .select("node", "point", "rarest", F.inline("blocks"))
         .withColumns({"preceding": F.expr(f"array({preceding})"), "lane": F.expr("pmod(xxhash64(node), lanes)")})
         .withColumn("other", F.expr("explode(sequence(0, lanes - 1))"))

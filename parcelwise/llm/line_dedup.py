@@ -89,7 +89,7 @@ class LineIndex:
         with Scratch(self._spark) as scratch:
             dropped = lines.join(scratch.store(self.boilerplate()).lookup, "hash", "left_semi")
             findings = scratch.keep(dropped.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
-        found = with_findings(spread(docs), findings.lookup)
+        found = with_findings(spread(docs), findings.hashed)
         split = {"lines": r"split(coalesce(given_text, ''), '\n')", "dropped": "coalesce(dropped, array())"}
         after, before = "concat(array(-1), dropped)", "concat(dropped, array(size(lines)))"
         kept = f"flatten(zip_with({after}, {before}, (after, before) -> slice(lines, after + 2, before - after - 1)))"

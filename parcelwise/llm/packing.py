@@ -90,7 +90,7 @@ def with_steps(pieces: DataFrame, replicas: int = 8, replica_tokens: int = 1024)
     with Scratch(pieces.sparkSession) as scratch:
         stored = scratch.keep(pieces.drop("step", "replica")).rows
         schedule = scratch.keep(schedule_steps(stored, replicas, replica_tokens))
-    return stored.join(schedule.lookup, "sequence_id").select(*stored.columns, "step", "replica")
+    return stored.join(schedule.hashed, "sequence_id").select(*stored.columns, "step", "replica")
 
 
 def _piece_rows(

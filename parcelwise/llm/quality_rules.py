@@ -75,7 +75,7 @@ class QualityRules:
             sketched = sketched if earlier_sketches is None else sketched.unionByName(earlier_sketches)
             fences = scratch.store(self.fences(scratch.store(sketched).rows))
             verdicts = scratch.keep(self._verdicts(counts.distinct().join(fences.lookup, "group", "left")))
-        found = with_findings(docs, verdicts.lookup, _group())
+        found = with_findings(docs, verdicts.hashed, _group())
         return unwrapped(found, *COUNTS, "base_failed", "failed_signals", "kept")
 
     def sketch(self, counts: DataFrame) -> DataFrame:
