@@ -54,11 +54,13 @@ class UrlModel(Fitted):
         """
         distinct = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna().distinct()
         sample = distinct.orderBy(F.xxhash64("url"), "url", "label").limit(max_urls)
-        examples = materialize(sample.withColumns(_parts_of(F.col("url"))).select("label", _features(buckets)))
-        count = examples.count()
+        featured = sample.withColumns(_parts_of(F.col("url"))).withColumn("example", F.monotonically_increasing_id())
+        parts = materialize(featured.select("example", "label", F.inline(_features(buckets)))).coalesce(1)
+        terms = parts.select("example", "label", "scale", F.explode("buckets").alias("bucket"))
+        count = terms.where("bucket = 0").count()
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, gradient = cls(point[1:].tolist(), float(point[0]))._summed_loss(examples)
+            loss, gradient = _summed_loss(terms, point)
             return loss / count + penalty / 2 * point @ point, gradient / count + penalty * point
 
         start = np.zeros(1 + buckets)
@@ -67,33 +69,14 @@ class UrlModel(Fitted):
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_score``, the probability of being blocked, to rows with a ``host`` and a ``path``."""
-        return urls.withColumn("block_score", 1 / (1 + F.exp(-self._logit(_features(len(self.weights))))))
-
-    def _logit(self, features: Column) -> Column:
         # As JSON the weights reach Spark in one call, and are folded into one constant array.
         weights = F.from_json(F.lit(json.dumps([self.intercept, *self.weights])), "array<double>")
 
         def contribution(part: Column) -> Column:
             return part["scale"] * F.aggregate(part["buckets"], F.lit(0.0), lambda total, at: total + weights[at])
 
-        return F.aggregate(features, F.lit(0.0), lambda total, part: total + contribution(part))
-
-    def _summed_loss(self, examples: DataFrame) -> tuple[float, np.ndarray]:
-        """The log loss and its gradient. Every example has the intercept's bucket once, so that sums the loss."""
-        sums = (
-            examples.withColumn("logit", self._logit(F.col("features")))
-            .withColumn("error", F.expr("1 / (1 + exp(-logit)) - label"))
-            .withColumn("loss", F.expr("greatest(logit, 0) + log1p(exp(-abs(logit))) - label * logit"))
-            .select("error", "loss", F.inline("features"))
-            .select("error", "loss", "scale", F.explode("buckets").alias("bucket"))
-            .coalesce(1)
-            .groupBy("bucket")
-            .agg(F.expr("sum(error * scale)"), F.sum("loss"))
-        )
-        buckets, slopes, losses = (column.to_numpy() for column in sums.toArrow().columns)
-        gradient = np.zeros(1 + len(self.weights))
-        gradient[buckets] = slopes
-        return losses[buckets.argmin()], gradient
+        logit = F.aggregate(_features(len(self.weights)), F.lit(0.0), lambda total, part: total + contribution(part))
+        return urls.withColumn("block_score", 1 / (1 + F.exp(-logit)))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -135,4 +118,19 @@ def _features(buckets: int) -> Column:
     def scaled(found: Column) -> Column:
         return F.struct(found.alias("buckets"), (1 / F.sqrt(F.greatest(F.size(found), F.lit(1)))).alias("scale"))
 
-    return F.transform(F.array(F.lit([0]), *map(hashed_ngrams, _PARTS)), scaled).alias("features")
+    return F.transform(F.array(F.lit([0]), *map(hashed_ngrams, _PARTS)), scaled)
+
+
+def _summed_loss(terms: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss and its gradient. Every example has the intercept's bucket once, so that one sums the loss."""
+    # Unlike a literal, an inline table stays out of the plan's text, of which Spark keeps a copy per step.
+    listed = "SELECT posexplode(col1) AS (bucket, weight) FROM VALUES (from_json(:weights, 'array<double>'))"
+    current = F.broadcast(terms.sparkSession.sql(listed, {"weights": json.dumps(weights.tolist())}))
+    logits = terms.join(current, "bucket").groupBy("example").agg(F.expr("sum(scale * weight) AS z"))
+    by_bucket = terms.join(F.broadcast(logits), "example").groupBy("bucket")
+    sums = by_bucket.agg(
+        F.expr("sum(scale * (1 / (1 + exp(-z)) - label))"),
+        F.expr("sum(IF(bucket = 0, greatest(z, 0) + log1p(exp(-abs(z))) - label * z, 0))"),
+    )
+    buckets, slopes, losses = zip(*sums.collect())
+    return sum(losses), np.bincount(buckets, slopes, len(weights))
