@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,7 @@ _FIBONACCI_MULTIPLIER = np.uint32(0x9E3779B1)
 _STEP_BYTES = 2**16
 # Each training text is also shown as snippets of these lengths in bytes, so that short texts are learned too.
 _SNIPPET_BYTES = (8, 16, 32, 64, 128)
+_SLOTS_PER_DRAW = 8
 _PENALTY = 1e-4
 _MARGIN_TO_LOGIT = 4.0
 
@@ -72,7 +73,7 @@ class LanguageModel(Fitted):
         sample = _sample(labelled, documents_per_side)
         family_of = {language: ("family", name) for name, members in families.items() for language in members}
         grouped: dict[tuple[str, str], list[str]] = {}
-        for language in sorted({row.lang for row in sample}):
+        for language in sample:
             grouped.setdefault(family_of.get(language, ("language", language)), []).append(language)
         relatives = list(grouped.values())
 
@@ -87,7 +88,8 @@ class LanguageModel(Fitted):
             for language in side
         ]
         spark = docs.sparkSession
-        chosen = F.broadcast(small_table(spark, sample, "lang string, draw long, place int"))
+        drawn = [(language, draw, place) for language, draws in sample.items() for place, draw in enumerate(draws, 1)]
+        chosen = F.broadcast(small_table(spark, drawn, "lang string, draw long, place int"))
         examples = (
             labelled.withColumn("draw", F.xxhash64("text"))
             .join(chosen, ["lang", "draw"])
@@ -163,16 +165,18 @@ class _Hierarchy:
             yield self.families[family][language], family_score * score
 
 
-def _sample(labelled: DataFrame, size: int) -> list:
-    """Per language, the ``size`` smallest text hashes and their places in that order."""
-    draws = labelled.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    # The first cut, in lanes, keeps a dominant language out of a single task.
-    for lanes in (["lang", F.pmod("draw", F.lit(1024))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*lanes).orderBy("draw"))
-        draws = draws.withColumn("place", place).where(F.col("place") <= size)
+def _sample(labelled: DataFrame, size: int) -> dict[str, list[int]]:
+    """Up to ``size`` text hashes per language, in rising order.
+
+    Each is the smallest in one of a fixed number of slots, which tasks find before the shuffle, so a dominant
+    language loads no single task.
+    """
+    slots, draw = _SLOTS_PER_DRAW * size, F.xxhash64("text")
+    smallest = labelled.groupBy("lang", F.pmod(draw, F.lit(slots)).alias("slot")).agg(F.min(draw)).drop("slot")
     problem = f"more than {MAX_LANGUAGES} languages are labelled"
-    sample = collect_at_most(draws, MAX_LANGUAGES * size, problem)
-    if len({row.lang for row in sample}) > MAX_LANGUAGES:
+    by_language = groupby(sorted(collect_at_most(smallest, MAX_LANGUAGES * slots, problem)), lambda row: row.lang)
+    sample = {language: [found for _, found in rows][:size] for language, rows in by_language}
+    if len(sample) > MAX_LANGUAGES:
         raise ValueError(problem)
     return sample
 
