@@ -130,10 +130,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count(text, F.lit("[0-9]")).alias("n_digits"),
     )
-    # Sorted, equal runs are neighbours. The last two runs end in nulls and so equal no other.
-    runs = "arrays_zip(words, slice(words, 2, size(words)), slice(words, 3, size(words)))"
-    numbered = f"sort_array(transform({runs}, (run, start) -> named_struct('run', run, 'start', start)))"
-    repeated = "filter(runs, (this, i) -> this.run = get(runs, i + 1).run OR this.run = get(runs, i - 1).run)"
+    # Sorted, equal runs are neighbours. The last two runs are incomplete.
+    shifted = "slice(words, 3, size(words)), slice(words, 2, size(words)), words, sequence(0, greatest(size(words) - 1, 0))"
+    runs = f"CAST(sort_array(arrays_zip({shifted})) AS array<struct<c: string, b: string, a: string, start: int>>)"
+    twins = (" AND ".join(f"run.{word} <=> get(runs, i {side} 1).{word}" for word in "bac") for side in "+-")
+    repeated = f"filter(runs, (run, i) -> ({' OR '.join(twins)}) AND run.c IS NOT NULL)"
     newly_covered = "transform(starts, (start, i) -> least(3, start - get(starts, i - 1)))"
     counts = {
         "n_words": F.size("words"),
@@ -143,7 +144,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.expr(f"aggregate({newly_covered}, 0, (total, words) -> total + words)"),
     }
     return (
-        parts.withColumn("runs", F.expr(numbered))
+        parts.withColumn("runs", F.expr(runs))
         .withColumn("starts", F.expr(f"sort_array({repeated}.start)"))
         .withColumns(counts)
         .select("key", "group", *(F.col(name).cast("long") for name in COUNTS))
