@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_type_hints
 
 from parcelwise.plans.catalog import JOBS
@@ -17,10 +17,10 @@ from parcelwise.sources.workspace import Workspace
 _READERS = {int: int, int | None: int, float: float, Sequence[str]: lambda text: text.split(",") if text else []}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, store its result if there is an output folder, and show its first rows."""
-    options = _parser().parse_args(arguments)
-    job = JOBS[options.job]
+    options = _parser(jobs).parse_args(arguments)
+    job = jobs[options.job]
     settings = _settings(job, options.set)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("parcelwise").setLevel(logging.INFO)
@@ -47,7 +47,7 @@ def _settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     readers, settings = _readers(job), {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in readers:
-            raise SystemExit(f"parcelwise: {job.__name__} has no argument {name}; it has {', '.join(readers) or 'none'}")
+            raise SystemExit(f"parcelwise: the job has no argument {name}; it has {', '.join(readers) or 'none'}")
         try:
             settings[name] = readers[name](text)
         except ValueError as error:
@@ -61,14 +61,14 @@ def _description(name: str, job: Callable) -> str:
     return f"  {name:<26}{inspect.getdoc(job).splitlines()[0]}" + (f"\n{'':<30}{'  '.join(shown)}" if defaults else "")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="parcelwise",
         description="Run a job on a folder of source tables.",
-        epilog="\n".join(["jobs, with the defaults of their arguments:", *map(_description, JOBS, JOBS.values())]),
+        epilog="\n".join(["jobs, with the defaults of their arguments:", *map(_description, jobs, jobs.values())]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--source", required=True, help="the folder that holds <table>.parquet")
     parser.add_argument("--output", help="the result, and whatever else the job stores, go to OUTPUT/JOB")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job")

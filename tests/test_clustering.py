@@ -92,7 +92,8 @@ def test_more_measures_or_combinations_of_levels_than_the_grid_can_divide(spark,
     blob = random.integers(0, 3, 600)
     measures = {f"x{axis}": 10 * blob + random.normal(size=600) for axis in range(24)}
     df = frame(spark, **measures, **{name: random.integers(0, 60, 600) for name in categories})
-    assert to_pandas(Clustering.fit(df, 3, list(measures), categories).transform(df))["cluster_id"].tolist() == list(blob)
+    clustering = Clustering.fit(df, 3, list(measures), categories)
+    assert to_pandas(clustering.transform(df))["cluster_id"].tolist() == blob.tolist()
 
 
 def test_a_clustering_that_does_not_settle_is_reported(spark, monkeypatch):

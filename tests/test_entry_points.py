@@ -49,8 +49,10 @@ def test_the_command_line_passes_arguments_to_the_job(spark, tiny_dir, tmp_path)
         return Workspace(spark, tmp_path / job).read("result")
 
     assert result("rfe_ranking", "keep=5").where("ranking = 1").count() == 5
-    assert all(row.upper_bound == row.q3 + 3 * (row.q3 - row.q1) for row in result("approx_iqr_bounds", "k=3").collect())
-    kept = set(result("prepare_table", "remove=fips,yearbuilt", "per_column=0", "per_row=0").first().kept_columns.split(","))
+    fences = result("approx_iqr_bounds", "k=3").collect()
+    assert all(row.upper_bound == row.q3 + 3 * (row.q3 - row.q1) for row in fences)
+    pruned = result("prepare_table", "remove=fips,yearbuilt", "per_column=0", "per_row=0")
+    kept = set(pruned.first().kept_columns.split(","))
     assert {"taxamount", "poolcnt"} <= kept and not {"fips", "yearbuilt"} & kept
 
 

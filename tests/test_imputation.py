@@ -42,7 +42,8 @@ def test_many_columns_get_the_same_fills_from_pattern_sums_and_from_the_rows(spa
     df, gappy = frame(spark, **table), pd.DataFrame(table)
     by_patterns = ChainedImputer.fit(df, df.columns, penalty=0)
     filled = to_pandas(by_patterns.transform(df))
-    np.testing.assert_allclose((filled[df.columns] - brute_force.chained_fill(gappy, gappy)) / gappy.std(), 0, atol=1e-8)
+    errors = filled[df.columns] - brute_force.chained_fill(gappy, gappy)
+    np.testing.assert_allclose(errors / gappy.std(), 0, atol=1e-8)
     assert filled["filled_count"].tolist() == gappy.isna().sum(axis=1).tolist()
 
     monkeypatch.setattr(imputation, "MAX_PATTERNS", 50)

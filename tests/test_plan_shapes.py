@@ -62,8 +62,9 @@ def test_a_large_load_spreads_a_parcel_that_has_just_turned_hot(spark, tiny_dir,
 
 def test_a_small_load_does_not_shuffle_the_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
-    table.upsert(frame(spark, transactionid=range(9000), parcelid=range(9000), transactiondate=[date(2017, 1, 1)] * 9000))
-    table.upsert(frame(spark, transactionid=[-1, -2], parcelid=[1, 2], transactiondate=[date(2017, 2, 1), date(2018, 1, 1)]))
+    first, *later = date(2017, 1, 1), date(2017, 2, 1), date(2018, 1, 1)
+    table.upsert(frame(spark, transactionid=range(9000), parcelid=range(9000), transactiondate=[first] * 9000))
+    table.upsert(frame(spark, transactionid=[-1, -2], parcelid=[1, 2], transactiondate=later))
     assert 0 < shuffled_rows(table.read()) < 30
     assert {row.transactionid for row in table.read().collect()} == {-1, 0, *range(3, 9000)}
 
