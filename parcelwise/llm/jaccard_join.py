@@ -84,7 +84,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documen
 
 def _profiles(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
     """Each row's set as its size, digest, count vector and rarest shingles, under a unique number ``row``."""
-    schema = f"{texts.drop('text').schema.toDDL()}, n_shingles long, digest binary, point array<int>, rarest array<long>"
+    figures = "n_shingles long, digest binary, point array<int>, rarest array<long>"
+    schema = f"{texts.drop('text').schema.toDDL()}, {figures}"
     profiles = texts.mapInArrow(partial(_profile_batches, shingler=shingler, threshold=threshold), schema)
     return profiles.withColumn("row", F.monotonically_increasing_id())
 

@@ -87,7 +87,8 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_file: str | No
     """Pack all documents into balanced training steps, and report where each piece went."""
     pieces = pack_sequences(read_corpus_table(spark, source_dir), Vocabulary.from_file(tokenizer_file))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return with_steps(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier"))
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tier")
+    return with_steps(digests)
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
@@ -116,3 +117,18 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         "formatted_chars",
         "bigint(size(parts)) AS n_windows",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        quality_scores,
+        document_languages,
+        boilerplate_lines,
+        similar_documents,
+        repeated_passages,
+        benchmark_leaks,
+        packed_pieces,
+    )
+}

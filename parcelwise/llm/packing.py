@@ -104,5 +104,5 @@ def _piece_rows(
         ids = np.insert(tokens.values[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], separator).astype("<u4")
         buffers = [None, pa.py_buffer((4 * arrays.offsets_of(length)).astype(np.int32)), pa.py_buffer(ids)]
         figures = (start, length, doc_tokens[document], first_id + sequence, offset, tier)
-        columns = [doc_ids.take(document), *map(pa.array, figures), pa.Array.from_buffers(pa.binary(), len(tier), buffers)]
-        yield pa.record_batch(columns, ["doc_id", *_FIGURES, "ids"])
+        cut_up = pa.Array.from_buffers(pa.binary(), len(length), buffers)
+        yield pa.record_batch([doc_ids.take(document), *map(pa.array, figures), cut_up], ["doc_id", *_FIGURES, "ids"])

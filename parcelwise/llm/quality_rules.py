@@ -130,8 +130,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
         F.regexp_count(text, F.lit("[0-9]")).alias("n_digits"),
     )
-    # Sorted, equal runs are neighbours. The last two runs are incomplete.
-    shifted = "slice(words, 3, size(words)), slice(words, 2, size(words)), words, sequence(0, greatest(size(words) - 1, 0))"
+    # Sorted, equal runs are neighbours. Those that reach past the last word have nulls.
+    shifted = "slice(words, 3, size(words)), slice(words, 2, size(words)), words, sequence(0, size(words))"
     runs = f"CAST(sort_array(arrays_zip({shifted})) AS array<struct<c: string, b: string, a: string, start: int>>)"
     twins = (" AND ".join(f"run.{word} <=> get(runs, i {side} 1).{word}" for word in "bac") for side in "+-")
     repeated = f"filter(runs, (run, i) -> ({' OR '.join(twins)}) AND run.c IS NOT NULL)"

@@ -35,8 +35,9 @@ class Shingler:
     def fit(cls, texts: DataFrame, size: int) -> Shingler:
         """Count the words of the never-null column ``text`` in all rows."""
         counts = texts.select("text").mapInArrow(_count_words, "stripe long, counters array<long>, counts array<long>")
+        stripes = counts.groupBy("stripe").applyInArrow(_sum_stripe, "stripe long, levels binary")
         commonness = np.zeros((_STRIPES, _STRIPE_COUNTERS), np.uint8)
-        for stripe, levels in counts.groupBy("stripe").applyInArrow(_sum_stripe, "stripe long, levels binary").collect():
+        for stripe, levels in stripes.collect():
             commonness[stripe] = np.frombuffer(levels, np.uint8)
         return cls(size, commonness.ravel())
 

@@ -39,6 +39,9 @@ class _Tokens:
             if size >= length:
                 yield end - length + 1, running
 
+    def run(self, start: int, length: int) -> Sequence[int]:
+        return self.tokens[start : start + length]
+
     def is_free(self, start: int, length: int) -> bool:
         # Earlier tiles are at least as long, so one that overlaps this run covers one of its ends.
         return not (self.marked[start] or self.marked[start + length - 1])
@@ -84,5 +87,5 @@ def _matches(item: _Tokens, text: _Tokens, length: int) -> Iterator[Tile]:
         for place in places.get(running, ()):
             if not item.is_free(start, length):
                 break
-            if text.is_free(place, length) and item.tokens[start : start + length] == text.tokens[place : place + length]:
+            if text.is_free(place, length) and item.run(start, length) == text.run(place, length):
                 yield Tile(start, place, length)

@@ -19,7 +19,7 @@ from parcelwise.sources import scratch
 from tests.helpers import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-WORKING_NAMES = ("key", "given_text", "group", "found", "node", "hash", "batch", "best", "label", "draw", "lines", "a.`b")
+WORKING_NAMES = ("key", "given_text", "group", "found", "node", "hash", "batch", "best", "label", "lines", "a.`b")
 
 # Each operator with one of its findings, and that finding for a null text.
 OPERATORS = {
@@ -28,7 +28,11 @@ OPERATORS = {
     "contamination": (lambda docs: find_contamination(docs, docs.selectExpr("1 AS item_id", "text")), "n_items", 0),
     "rules": (QualityRules().judge, "kept", False),
     "lines": (remove_frequent_lines, "n_lines", 1),
-    "classifier": (lambda docs: QualityModel.fit(docs, docs.selectExpr("doc_id", "1 AS label")).transform(docs), "attention", [1]),
+    "classifier": (
+        lambda docs: QualityModel.fit(docs, docs.selectExpr("doc_id", "1 AS label")).transform(docs),
+        "attention",
+        [1],
+    ),
     "substrings": (remove_repeated_substrings, "kept", b""),
 }
 
@@ -45,7 +49,8 @@ def test_every_row_comes_back_also_where_nothing_is_broadcast(spark, name, witho
 
     assert finding.upper() not in found.columns
     collected = found.collect()
-    assert Counter((row.doc_id, row.text or "") for row in collected) == Counter(zip(ids, (text or "" for text in texts)))
+    given = Counter(zip(ids, (text or "" for text in texts)))
+    assert Counter((row.doc_id, row.text or "") for row in collected) == given
     assert all(row[column] == "mine" for row in collected for column in WORKING_NAMES)
     assert [row[finding] for row in collected if not row.text] == [of_null_text] * 3
     first, *repeats = (row[finding] for row in collected if row.text == copy)

@@ -40,7 +40,8 @@ def test_escaping_removes_control_strings_and_can_be_undone(spark):
 
 
 def test_windows_retain_the_system_turn_and_mask_repeated_answers(spark):
-    said = [("system", "S"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a2"), ("user", "x" * 30)]
+    said = [("system", "S"), ("user", "u1"), ("assistant", "a1"), ("user", "u2"), ("assistant", "a2")]
+    said.append(("user", "x" * 30))
     chat = ChatFormat(max_tokens=16, history_turns=2, history_tokens=8, count_tokens=F.length)
     windows = read_back(chat.windows(conversations(spark, [(1, turn, *row) for turn, row in enumerate(said)])))
     assert rows(windows.select("window", "text", "n_tokens", "n_repeated", "loss_text", "over_budget"), "window") == [

@@ -9,7 +9,6 @@ import pytest
 
 from parcelwise.llm import jobs
 from parcelwise.llm.language_id import LanguageModel
-from tests.helpers import rows
 from tests.llm.corpora import documents, is_held_out, prose, sample_table
 
 # Made-up languages. The first two differ in a single letter, as do the next two.
@@ -53,7 +52,7 @@ def test_the_fit_ignores_layout_and_repeats_and_can_be_saved(spark, model, tmp_p
 
 def test_one_language_or_none(spark):
     docs = documents(spark, ["word", "mot", None], lang=["en", None, "fr"])
-    assert rows(LanguageModel.fit(docs).transform(docs).select("lang_pred"), "lang_pred") == [("en",), ("en",), ("und",)]
+    assert sorted(row.lang_pred for row in LanguageModel.fit(docs).transform(docs).collect()) == ["en", "en", "und"]
     assert {row.lang_pred for row in LanguageModel.fit(docs.limit(0)).transform(docs).collect()} == {"und"}
 
 

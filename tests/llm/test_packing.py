@@ -65,7 +65,8 @@ def test_other_tokenizers_encode_whole_texts():
 @settings(deadline=None)
 def test_a_pool_places_every_token_once_with_little_padding(lengths, max_padding):
     pieces = list(place_pool(lengths, [8, 16, 32], max_padding))
-    assert {doc: gapless_total(own, "start") for doc, own in grouped(pieces, "document").items()} == dict(enumerate(lengths))
+    placed = {doc: gapless_total(own, "start") for doc, own in grouped(pieces, "document").items()}
+    assert placed == dict(enumerate(lengths))
     sizes = [(gapless_total(own, "offset"), own[0].tier) for own in grouped(pieces, "sequence").values()]
     assert all(size == tier or size < tier == 32 for size, tier in sizes)
     assert sum(tier - size > max_padding for size, tier in sizes) <= 1
@@ -73,13 +74,15 @@ def test_a_pool_places_every_token_once_with_little_padding(lengths, max_padding
 
 def test_long_windows_are_filled_from_shorter_tiers_without_cuts():
     pieces = grouped(place_pool([20, 12, 10, 6, 5, 3], [8, 16, 32], 0), "sequence").values()
-    assert [(own[0].tier, [piece.length for piece in own]) for own in pieces] == [(32, [20, 12]), (16, [10, 6]), (8, [5, 3])]
+    sequences = [(own[0].tier, [piece.length for piece in own]) for own in pieces]
+    assert sequences == [(32, [20, 12]), (16, [10, 6]), (8, [5, 3])]
 
 
 def test_pieces_hold_their_documents_ids_across_pools_without_a_shuffle(spark):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, prose(draw, 200_000), *(prose(draw, draw.randrange(300)) for _ in range(100))]
-    packed = pack_sequences(documents(spark, texts).selectExpr("*", "1 AS key", "2 AS ids"), vocabulary(), pool_bytes=5000)
+    docs = documents(spark, texts).selectExpr("*", "1 AS key", "2 AS ids")
+    packed = pack_sequences(docs, vocabulary(), pool_bytes=5000)
     assert "Exchange" not in physical_plan(packed)
     pieces = packed.orderBy("start").collect()
     joined = {doc_id: b"".join(piece.ids for piece in own) for doc_id, own in grouped(pieces, "doc_id").items()}
@@ -104,8 +107,8 @@ def test_the_job_packs_tightly_into_balanced_steps(spark, source_dir):
     pieces = jobs.packed_pieces(spark, source_dir).collect()
     ids = {doc["doc_id"]: np.array([*ids_of(doc["text"]), 0], "<u4") for doc in sample_table(source_dir)}
     assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
-    by_document = grouped(pieces, "doc_id")
-    assert all(gapless_total(by_document[doc], "start") == by_document[doc][0].doc_tokens == len(ids[doc]) for doc in ids)
+    by_doc = grouped(pieces, "doc_id")
+    assert all(gapless_total(by_doc[doc], "start") == by_doc[doc][0].doc_tokens == len(ids[doc]) for doc in ids)
     sizes = [gapless_total(own, "offset") for own in grouped(pieces, "sequence_id").values()]
     assert max(sizes) == 1024
     assert sum(sizes) / sum(size if size.bit_count() == 1 else 1024 for size in sizes) > 0.99

@@ -42,7 +42,7 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, corpus_dir, tmp_pa
         assert kept.dtypes == docs.dtypes
         assert [row[1] for row in rows(docs.join(kept, "doc_id", "left_anti"), "doc_id")] == PLANTED[name]
         docs = kept
-    assert [(row.text, row.n_chars) for row in docs.orderBy("doc_id").collect()] == [(text, len(text)) for text in CLEAN]
+    assert rows(docs.orderBy("doc_id").select("text", "n_chars")) == [(text, len(text)) for text in CLEAN]
 
 
 def test_the_packed_ids_decode_to_the_clean_documents(spark, corpus_dir):
@@ -59,7 +59,8 @@ def test_the_packed_ids_decode_to_the_clean_documents(spark, corpus_dir):
 def test_stages_take_nulls_repeats_clashing_columns_and_empty_tables(spark, corpus_dir, name, surviving):
     stage = dict(corpus_pipeline.STAGES)[name]
     clashing = dict.fromkeys(("row", "key", "kept", "n_dropped", "contaminated", "step"), F.lit("mine"))
-    docs = documents(spark, [CLEAN[0], CLEAN[0], CLEAN[-1], None, ""], [1, 1, None, 2, 3], None, None).withColumns(clashing)
+    texts, ids = [CLEAN[0], CLEAN[0], CLEAN[-1], None, ""], [1, 1, None, 2, 3]
+    docs = documents(spark, texts, ids, lang=None, source=None).withColumns(clashing)
     result = stage(spark, docs, corpus_dir)
     if name == "packing":
         assert result.where("start = 0").count() == surviving

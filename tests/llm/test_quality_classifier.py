@@ -66,5 +66,7 @@ def test_the_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(s
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{source_dir}/documents.parquet")
     found = {row.doc_id: row for row in jobs.quality_scores(spark, source_dir).collect()}
-    assert all(row.score == pytest.approx(found[row.doc_id].score) for row in jobs.quality_scores(spark, tmp_path).collect())
-    assert np.mean([found[row["doc_id"]].predicted == row["quality"] for row in labels if is_held_out(row["doc_id"])]) > 0.96
+    again = jobs.quality_scores(spark, tmp_path).collect()
+    assert all(row.score == pytest.approx(found[row.doc_id].score) for row in again)
+    held_out = [row for row in labels if is_held_out(row["doc_id"])]
+    assert np.mean([found[row["doc_id"]].predicted == row["quality"] for row in held_out]) > 0.96

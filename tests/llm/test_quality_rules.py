@@ -60,7 +60,8 @@ def test_sketches_of_earlier_loads_take_part(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(4).lognormal(0, 3, 900), np.zeros(100))
-    parts = sketches.sketch(frame(spark, everything=[1] * 1000, part=np.arange(1000) % 7, x=values), ["everything", "part"], "x")
+    table = frame(spark, everything=[1] * 1000, part=np.arange(1000) % 7, x=values)
+    parts = sketches.sketch(table, ["everything", "part"], "x")
     fractions = {"low": 0.05, "middle": 0.5, "high": 0.9}
     found = sketches.quantiles(sketches.merge(parts, ["everything"]), ["everything"], fractions).first()
     expected = np.quantile(values, list(fractions.values()), method="inverted_cdf")

@@ -19,7 +19,8 @@ def labelled(spark, seed, count):
     draw = random.Random(seed)
     shapes = ["https://{}-casino.test/{}", "http://{}.test/pills/{}", "https://{}-news.test/{}", "http://{}.test/{}"]
     urls = [shapes[place % 4].format(*prose(draw, 2).split()) for place in range(count)]
-    return frame(spark, url=[*urls, None, "http://x.test"], blocked=[True, True, False, False] * (count // 4) + [True, None])
+    blocked = [place % 4 < 2 for place in range(count)]
+    return frame(spark, url=[*urls, None, "http://x.test"], blocked=[*blocked, True, None])
 
 
 @pytest.fixture(scope="module")
