@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.llm.chat_template import MARKS, WINDOW_START, marked_turn, parsed_turns, unescaped
+from parcelwise.operators.ordering import numbered_rows
+from parcelwise.sources.scratch import Scratch
 
 _SECTION = ("conv_id", "section")
+_TURN_ORDER = ("turn", "role", "text")
 _UNNUMBERED_TURN = 2**63 - 1
 _MARK_TOKENS = 2
 
@@ -30,8 +33,8 @@ class ChatFormat:
     """Windows of up to ``max_tokens`` that repeat up to ``history_turns`` turns with up to ``history_tokens``.
 
     ``count_tokens`` turns a text into its number of tokens; it may as well return a column of exact counts. A window
-    also ends at each multiple of ``section_turns`` in the turn numbers, which lets Spark format an endless
-    conversation in bounded sections. With ``learn_end_mark`` the loss covers the mark that ends an answer as well.
+    also ends after every ``section_turns`` turns, which lets Spark format an endless conversation in bounded
+    sections. With ``learn_end_mark`` the loss covers the mark that ends an answer as well.
     """
 
     max_tokens: int = 2048
@@ -56,8 +59,7 @@ class ChatFormat:
         A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Turns without a number
         come last, ties are ordered by role and text, and repeated rows all stay. No rows give no windows.
         """
-        turns = self._turns(conversations)
-        sections = _with_prefix_sums(turns.unionByName(self._context_from_earlier_sections(turns)))
+        sections = _with_prefix_sums(self._in_sections(self._turns(conversations)))
         spans = sections.withColumn("starts", F.expr(self._window_starts())).selectExpr(
             *_SECTION, "turns", "system", "starts", "posexplode(starts) AS (window, span)"
         )
@@ -65,28 +67,38 @@ class ChatFormat:
 
     def _turns(self, conversations: DataFrame) -> DataFrame:
         role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-        turns = conversations.select(
+        return conversations.select(
             "conv_id",
             F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED_TURN)).alias("turn"),
             role.alias("role"),
             text.alias("text"),
             (self.count_tokens(text) + _MARK_TOKENS).cast("long").alias("tokens"),
-            F.lit(False).alias("borrowed"),
+            F.expr("0L AS section"),
+            F.expr("false AS borrowed"),
         )
-        size = self.section_turns
-        return turns.withColumn("section", F.expr(f"turn DIV {size} - int(turn % {size} < 0)"))
 
-    def _context_from_earlier_sections(self, turns: DataFrame) -> DataFrame:
-        """Copies, for each later section, of the system turn and of the turns just before it."""
-        closing = F.pmod("turn", F.lit(self.section_turns)) >= self.section_turns - self.history_turns
-        history = turns.where(closing & (F.col("role") != "system")).withColumn("section", F.try_add("section", F.lit(1)))
-
-        first = F.min(F.struct("turn", "role", "text", "tokens", F.col("section").alias("origin"))).alias("first")
-        systems = turns.where("role = 'system'").groupBy(F.col("conv_id").alias("owner")).agg(first)
-        sections = turns.select(*_SECTION).distinct()
-        retained = sections.join(systems, F.expr("conv_id <=> owner AND section > first.origin"))
-        retained = retained.select(*_SECTION, "first.*").drop("origin")
-        return history.drop("borrowed").unionByName(retained).withColumn("borrowed", F.lit(True))
+    def _in_sections(self, turns: DataFrame) -> DataFrame:
+        """Divide the conversations that are too long for one section. A range sort numbers their turns across tasks."""
+        owner, is_owner = F.col("conv_id").alias("owner"), F.expr("conv_id <=> owner")
+        with Scratch(turns.sparkSession) as scratch:
+            long = scratch.keep(turns.groupBy(owner).count().where(F.col("count") > self.section_turns))
+            if not long.count:
+                return turns
+            numbered = numbered_rows(turns.join(long.lookup, is_owner, "left_semi"), "conv_id", *_TURN_ORDER)
+            system = F.expr("min(IF(role = 'system', struct(position, role, text, tokens), NULL)) AS system")
+            heads = scratch.keep(numbered.groupBy(owner).agg(F.min("position").alias("first"), system))
+
+        section, place = (F.expr(f"(position - first) {operation} {self.section_turns}") for operation in ("DIV", "%"))
+        own = numbered.join(heads.lookup, is_owner).withColumn("section", section)
+        # Each section borrows, as context, the turns just before it and the system turn.
+        history = own.where(place >= self.section_turns - self.history_turns).where("NOT position <=> system.position")
+        retained = own.where(place == 0).where("position > system.position")
+        return (
+            turns.join(long.lookup, is_owner, "left_anti")
+            .union(own.selectExpr("conv_id", "position", "role", "text", "tokens", "section", "false"))
+            .union(history.selectExpr("conv_id", "position", "role", "text", "tokens", "section + 1", "true"))
+            .union(retained.selectExpr("conv_id", "system.*", "section", "true"))
+        )
 
     def _window_starts(self) -> str:
         """SQL for a section's windows: each one's ``first`` new turn and the turn at which its ``context`` starts."""
@@ -130,7 +142,7 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     """One row per section: its ``turns`` in order, with the tokens and characters before each, and its ``system``."""
-    in_order = Window.partitionBy(*_SECTION).orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*_SECTION).orderBy(*_TURN_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {
         "place": F.row_number().over(in_order) - 1,

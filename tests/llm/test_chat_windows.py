@@ -93,6 +93,13 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     assert chat_round_trip(table.limit(0)).isEmpty()
 
 
+def test_a_conversation_whose_turn_numbers_all_tie_is_still_divided(spark):
+    turns = [(None, 0, "assistant", f"{number % 90:02}") for number in range(100)]
+    windows = read_back(ChatFormat(section_turns=10).windows(conversations(spark, turns))).orderBy("section").collect()
+    assert [len(window.new_turns) for window in windows] == [10] * 10
+    assert "".join(window.loss_text for window in windows) == "".join(sorted(turn[3] for turn in turns))
+
+
 def test_formatting_needs_no_python(spark, tiny_dir):
     audited = chat_round_trip(spark.read.parquet(f"{tiny_dir}/conversations.parquet"))
     assert not re.search("Python|Arrow|Pandas", physical_plan(audited))
