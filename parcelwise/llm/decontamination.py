@@ -28,6 +28,7 @@ _MAX_FILTER_BITS = 2**28
 _FILTER_BITS_PER_SEED = 64
 _PROBE_SHIFTS = (0, 18, 36)
 _ITEMS_PER_ROW = 4096
+_TEMPLATE_USES = 8
 _TILES = "array<struct<item_start: long, text_start: long, length: long>>"
 
 
@@ -49,11 +50,10 @@ def find_contamination(
     texts = keyed_texts(docs).select("key", "text")
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.store(_items(benchmark, min_tile_words))
-        occurrences = items.rows.select("item", F.size("words").alias("size"), F.explode("seeds").alias("seed"))
-        seeds = scratch.store(occurrences.groupBy("item", "size", "seed").count())
+        seeds = scratch.store(_telling_seeds(items.rows, min_coverage, min_tile_words, verbatim_words))
 
         shared = _probable_seeds(texts, _SeedFilter.of(seeds), min_tile_words).join(seeds.lookup, "seed")
-        pairs = shared.groupBy("key", "item", "size").agg((min_tile_words * F.sum("count")).alias("reach"))
+        pairs = shared.groupBy("key", "item", "size", "assumed").agg(F.expr("assumed + sum(covers) AS reach"))
         promising = pairs.where(f"reach / size >= {min_coverage} OR reach >= {verbatim_words}")
         lane = F.pmod(F.xxhash64("item"), F.lit(items.count // _ITEMS_PER_ROW + 1))
         by_text = promising.join(items.lookup, "item").groupBy("key", lane.alias("lane"))
@@ -119,6 +119,25 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return distinct.select(F.monotonically_increasing_id().alias("item"), "item_id", "content.*")
 
 
+def _telling_seeds(items: DataFrame, min_coverage: float, seed_words: int, verbatim_words: int) -> DataFrame:
+    """The seeds to join on, each with the number of its item's words that it ``covers`` at most.
+
+    Many items may share a template, such as "which of the following is", and so would pair with every document that
+    has it. Unless an item could be contained by its template alone, those seeds are left out and ``assumed`` to match.
+    """
+    placed = items.selectExpr("item", "size(words) AS size", "posexplode(seeds) AS (place, seed)")
+    in_order, in_item = "OVER (PARTITION BY item ORDER BY place)", "OVER (PARTITION BY item)"
+    marked = placed.join(placed.groupBy("seed").agg(F.expr(f"count(*) >= {_TEMPLATE_USES} AS stock")), "seed")
+    added = f"IF(stock, least({seed_words}, place - lag(IF(stock, place, NULL)) IGNORE NULLS {in_order}), 0)"
+    run = f"place - coalesce(max(IF(stock, NULL, place)) {in_order}, -1) + {seed_words - 1}"
+    totals = {"assumed": f"sum(added) {in_item}", "longest": f"max(run) {in_item}"}
+    measured = with_expressions(with_expressions(marked, {"added": added, "run": run}), totals)
+    dispensable = f"assumed / size < {min_coverage} AND longest < {verbatim_words}"
+    telling = measured.where(f"NOT (stock AND {dispensable})")
+    by_seed = telling.groupBy("item", "size", F.expr(f"IF({dispensable}, assumed, 0) AS assumed"), "seed")
+    return by_seed.agg(F.expr(f"{seed_words} * count(*) AS covers"))
+
+
 def _probable_seeds(texts: DataFrame, seed_filter: _SeedFilter, seed_words: int) -> DataFrame:
     """Each text's distinct seeds that pass the filter."""
 

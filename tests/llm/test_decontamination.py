@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,10 +39,11 @@ def test_tiles_equal_brute_force(item, text, least):
     assert greedy_tiles(item, text, least) == tiles_by_brute_force(item, text, least)
 
 
-def test_findings_equal_tiling_every_pair(spark):
+@pytest.mark.parametrize("template", [[], list("stuvwx")])
+def test_findings_equal_tiling_every_pair(spark, template):
     draw = random.Random(1)
-    items = [draw.choices("abcd", k=draw.randrange(2, 25)) for _ in range(12)]
-    texts = [draw.choices("abcde", k=draw.randrange(90)) for _ in range(60)]
+    items = [template + draw.choices("abcd", k=draw.randrange(2, 25)) for _ in range(12)]
+    texts = [draw.choices("abcde", k=draw.randrange(90)) + template * (number % 2) for number in range(60)]
     expected = []
     for text in texts:
         tilings = [tiles_by_brute_force(item, text, 4) for item in items]
