@@ -87,8 +87,8 @@ def _excerpts(regions: DataFrame, texts: DataFrame, scratch: Scratch) -> Stored:
     distinct = regions.groupBy(*_REGION_CONTENT).agg(F.sum("copies").alias("weight"), occurrence)
     order = F.struct(*_REGION_CONTENT, "weight", "at.start", "at.length", "at.anchor")
     orders = scratch.store(distinct.groupBy("at.key").agg(F.collect_list(order).alias("orders")))
-    sources = texts.join(orders.hashed, "key").dropDuplicates(["key"])
-    excerpts = sources.selectExpr("CAST(text AS binary) AS text", "inline(orders)").selectExpr(
+    sources = texts.selectExpr("key", "binary(text) AS text").join(orders.hashed, "key").dropDuplicates(["key"])
+    excerpts = sources.selectExpr("text", "inline(orders)").selectExpr(
         "monotonically_increasing_id() AS excerpt",
         *_REGION_CONTENT,
         "weight",
