@@ -81,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stored = scratch.store(stage(spark, docs, sf_dir))
             scratch.release(*consumed)
             docs, consumed = stored.rows, [stored]
-        return scratch.keep(pack(spark, docs, sf_dir)).rows
+        # Packing stores its own pieces, so its result outlives the documents.
+        return pack(spark, docs, sf_dir)
 
 
 def main() -> None:
