@@ -78,4 +78,4 @@ def test_ranges_reach_the_scan_only_where_no_nan_row_can_be_lost(spark, tmp_path
     pq.write_table(pa.table({"n": [1, 2, 9], "x": [1.0, nan, 2.0]}), tmp_path / "part.parquet")
     kept = filters.keep_within(spark.read.parquet(str(tmp_path)), {"n": (1.5, 3), "x": (5, None)})
     assert rows(kept.select("n")) == [(2,)]
-    assert "PushedFilters: [Or(IsNull(n),GreaterThanOrEqual(n,1)), Or(IsNull(n),Less" in physical_plan(kept)
+    assert "PushedFilters: [Or(IsNull(n),And(GreaterThanOrEqual(n,1),LessThanOrEqual(n,3)))]" in physical_plan(kept)
