@@ -18,6 +18,8 @@ from parcelwise.llm.arrays import Ragged
 from parcelwise.llm.count_tree import CountTree, reaches
 
 _TILE_KEY = ("block", "tile")
+_SMALL_TILE = 64
+_WORDS_AT_ONCE = 2**20
 
 
 def with_surviving_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -46,12 +48,14 @@ def verified_links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
             roots, links = nodes.copy(), np.zeros(len(batch), np.int64)
             for tile, left, right in _candidates(batch, groups, threshold):
                 members = sets.take(np.arange(tile.start, tile.stop))
-                overlaps = _overlaps(members, left, right, batch["block"][tile.start].as_py())
-                similar = reaches(overlaps, members.lengths[left] + members.lengths[right], threshold)
-                left, right = left[similar], right[similar]
+                sizes = members.lengths
+                similar = reaches(_overlaps(members, left, right), sizes[left] + sizes[right], threshold)
+                earlier = members.where(members.values < batch["block"][tile.start].as_py())
+                counted_here = similar & (_overlaps(earlier, left, right) == 0)
+                left, right = left[counted_here], right[counted_here]
                 np.add.at(links[tile], left, copies[tile][right])
                 np.add.at(links[tile], right, copies[tile][left])
-                roots[tile] = nodes[tile][_smallest_reachable(len(members.lengths), left, right)]
+                roots[tile] = nodes[tile][_smallest_reachable(len(sizes), left, right)]
             yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
     return _by_tile(tiles).mapInArrow(verify, "node long, root long, links long")
@@ -76,28 +80,42 @@ def _candidates(
         return np.stack([left, right], dtype=np.int32)[:, enough_left & ~met_before]
 
     for tile in tiles:
-        first, second = tile.start + np.flatnonzero(sides[tile] <= 0), tile.start + np.flatnonzero(sides[tile] >= 0)
-        if not len(first) or not len(second):
-            continue
-        tree = CountTree(points, first)
-        other = CountTree(points, second) if sides[tile.start] else tree
-        found = [may_start_here(left, right) for left, right in tree.join(other, threshold) if len(left)]
+        trees = _trees_to_join(points, np.arange(tile.start, tile.stop), sides[tile], preceding[tile])
+        found = [may_start_here(*pairs) for tree, other in trees for pairs in tree.join(other, threshold)]
         if any(pairs.size for pairs in found):
             yield tile, *(np.hstack(found) - tile.start)
 
 
-def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray, block: int) -> np.ndarray:
-    """Each pair's exact overlap; negative if they share a shingle before ``block`` and so count elsewhere."""
-    shingles, numbers = np.unique(sets.values, return_inverse=True)
-    numbered = Ragged(numbers, sets.offsets)
-    worth = np.where(shingles < block, -len(shingles), 1)
-    marks, overlaps = np.zeros(len(shingles), np.int64), np.empty(len(left), np.int64)
-    order = np.argsort(left, kind="stable")
-    for pairs in np.split(order, np.flatnonzero(arrays.changes(left[order]))[1:]):
-        own, partners = numbered.take(left[pairs[:1]]).values, numbered.take(right[pairs])
-        marks[own] = worth[own]
-        overlaps[pairs] = np.add.reduceat(marks[partners.values], partners.offsets[:-1])
-        marks[own] = 0
+def _trees_to_join(
+    points: np.ndarray, rows: np.ndarray, sides: np.ndarray, preceding: np.ndarray
+) -> Iterator[tuple[CountTree, CountTree]]:
+    """Trees that cover a tile's pairs, except those within a crowd that has met at an earlier shingle."""
+    crowd = np.zeros(len(rows), bool)
+    if len(rows) > _SMALL_TILE:
+        shingles, holders = np.unique(preceding, return_counts=True)
+        crowd = (preceding == shingles[holders.argmax()]).any(axis=1)
+    if sides[0]:
+        parts = [((sides < 0) & ~crowd, sides > 0), ((sides < 0) & crowd, (sides > 0) & ~crowd)]
+    else:
+        parts = [(~crowd,) * 2, (crowd, ~crowd)]
+    for first, second in parts:
+        if first.any() and second.any():
+            tree = CountTree(points, rows[first])
+            yield tree, tree if second is first else CountTree(points, rows[second])
+
+
+def _overlaps(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair's exact overlap, counted on bit sets of the shingles that more than one of the sets has."""
+    _, numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    shared = Ragged((np.cumsum(holders > 1) - 1)[numbers], sets.offsets).where(holders[numbers] > 1)
+    size, columns = len(sets.lengths), np.count_nonzero(holders > 1)
+    rows, overlaps = np.repeat(np.arange(size), shared.lengths), np.zeros(len(left), np.int64)
+    width = 64 * (1 + min(columns // 64, _WORDS_AT_ONCE // max(len(left), 8 * size)))
+    for start in range(0, columns, width):
+        flags, within = np.zeros((size, width), bool), (shared.values >= start) & (shared.values < start + width)
+        flags[rows[within], shared.values[within] - start] = True
+        words = np.packbits(flags, axis=1).view(np.uint64)
+        overlaps += np.bitwise_count(words[left] & words[right]).sum(axis=1, dtype=np.int64)
     return overlaps
 
 
