@@ -18,7 +18,8 @@ _GIVEN = "given_"
 
 def document_key() -> Column:
     """A never-null key that is equal just for rows with the same id and the same text."""
-    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("key")
+    # With the very type that Parquet gives back, a join needs no cast and can reuse an earlier shuffle.
+    return F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).cast("struct<id: long, text: long>").alias("key")
 
 
 def spread(docs: DataFrame) -> DataFrame:
