@@ -25,10 +25,13 @@ from parcelwise.llm.arrays import Ragged
 from parcelwise.llm.components import component_roots
 from parcelwise.llm.documents import document_key, keyed_texts, unwrapped, with_findings, wrapped
 from parcelwise.llm.shingles import Shingler
+from parcelwise.session import overriding
 from parcelwise.sources.scratch import Scratch, Stored
 
 _GROUPS = 64
 _LANE_SHINGLES = 2**20
+# The tasks work slice by slice or tile by tile, so larger batches would only take memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def similarity_components(
@@ -41,7 +44,7 @@ def similarity_components(
     repeated row links with its repeats. A null id takes part like any other but never names a component.
     ``lane_documents`` is the size of a tile's side, and does not affect the result.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, overriding(docs.sparkSession, _SMALL_BATCHES):
         classes = _classes(docs, shingle_words, threshold, lane_documents, scratch)
         findings = scratch.keep(classes.select("key", "n_shingles", "component_id", "n_links"))
     return unwrapped(with_findings(docs, findings.hashed), "n_shingles", "component_id", "n_links")
@@ -54,7 +57,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, any one stays. Blank documents with different ids all stay.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, overriding(docs.sparkSession, _SMALL_BATCHES):
         classes = _classes(docs, shingle_words, threshold, lane_documents, scratch)
         surplus = scratch.keep(classes.where("key != keeper").select("key"))
     return unwrapped(wrapped(docs, document_key()).dropDuplicates(["key"]).join(surplus.hashed, "key", "left_anti"))
