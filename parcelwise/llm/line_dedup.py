@@ -66,7 +66,9 @@ class LineIndex:
         """``add`` for the ``line_hashes`` of a batch."""
         if batch_name in self.state.batches:
             return
-        lines = hashed.dropDuplicates(["key"]).select(F.explode(F.array_distinct("hashes")).alias("hash"))
+        # Spark finds distinct strings with a hash set, but distinct binaries by comparing every two.
+        distinct = "transform(array_distinct(transform(hashes, hash -> hex(hash))), digits -> unhex(digits))"
+        lines = hashed.dropDuplicates(["key"]).selectExpr(f"explode({distinct}) AS hash")
         counts = self._layout.align(lines.dropna().groupBy("hash").agg(F.count("*").alias("documents")))
         for run in self.state.levels:
             settled = self._read(run).where(F.col("documents") >= self.state.min_documents)

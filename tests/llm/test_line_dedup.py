@@ -42,6 +42,11 @@ def test_a_repeated_row_counts_once(spark):
     assert rows(remove_frequent_lines(docs, 3, 1).select("text"), "text") == [("",), ("a",), ("a",), ("a",), ("c",)]
 
 
+def test_a_text_of_very_many_different_lines(spark):
+    texts = ["\n".join(f"line {number}" for number in range(100_000)), "line 7\nline 99999", "LINE 99999\nown"]
+    assert figures(remove_frequent_lines(documents(spark, texts), 2, 1)) == by_brute_force(texts, 2)
+
+
 def test_an_index_compacts_by_levels_and_resumes(spark, tmp_path):
     texts = lined_texts()
     parts = [documents(spark, texts[part::5], ids=range(part, len(texts), 5)) for part in range(5)]
