@@ -10,14 +10,18 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import cached_property
 from itertools import combinations_with_replacement, product
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
+
+Figures = TypeVar("Figures", np.ndarray, Column)
 
 _LEAF_POINTS = 48
 _FAN_OUT = 4
 
 
-def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches(overlap: Figures, summed_sizes: Figures, threshold: Fraction) -> Figures:
     """Whether two sets with this overlap have a Jaccard similarity of ``threshold`` or more, in exact arithmetic."""
     return threshold.denominator * overlap >= threshold.numerator * (summed_sizes - overlap)
 

@@ -2,7 +2,8 @@
 
 1. Documents with equal sets become one node, so copies are never expanded into pairs.
 2. Similar sets must share one of their few rarest shingles. Each such shingle names a block of nodes, and a large
-   block is cut into tiles of bounded size. This is how Spark partitions the index.
+   block is cut into tiles of bounded size. This is how Spark partitions the index. Where a block is heavy with near
+   copies that are surely all linked (see ``crowds``), no tile pairs those with each other.
 3. Each tile indexes its nodes' count vectors in R-trees and joins them, bounding overlap by summed minima.
 4. Only nodes with a surviving pair have their sets sent to the tile, where the pairs are verified. A pair counts in
    the block of its first common shingle alone. A tile returns link counts and a spanning forest, never its pairs.
@@ -17,12 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm import arrays, jaccard_tiles
 from parcelwise.llm.arrays import Ragged
 from parcelwise.llm.components import component_roots
+from parcelwise.llm.crowds import find_crowds
 from parcelwise.llm.documents import document_key, keyed_texts, unwrapped, with_findings, wrapped
 from parcelwise.llm.shingles import Shingler
 from parcelwise.session import overriding
@@ -65,8 +67,8 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documents: int, scratch: Scratch) -> DataFrame:
     """One row per document key, with its component and the key of that component's first document."""
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    if not 0 < threshold <= 1 or min(shingle_words, lane_documents) < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words and lane_documents positive")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = keyed_texts(docs)
     shingler = Shingler.fit(texts, shingle_words)
@@ -75,14 +77,26 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documen
     by_set = profiles.rows.where("n_shingles > 0").groupBy("digest")
     nodes = scratch.store(by_set.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
     firsts = profiles.rows.join(nodes.hashed, F.expr("row = node"))
-    points = scratch.store(firsts.select("node", "key", "copies", "n_shingles", "point", "rarest")).rows
-
-    tiles = _tiles(points, lane_documents, scratch)
+    # What a node takes of a lane: its shingles, but no less than its share of the lane's documents.
+    load = f"least(greatest(n_shingles, {_LANE_SHINGLES // lane_documents}), {_LANE_SHINGLES}) AS load"
+    points = scratch.store(firsts.selectExpr("node", "key", "copies", load, "point", "rarest")).rows
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        wanted = scratch.store(points.join(chosen, "node", "left_semi").select("key", "node", "copies"))
+        return _sets(texts.join(wanted.lookup, "key").dropDuplicates(["node"]), shingler)
+
+    blocks = scratch.store(_shared_blocks(points))
+    heavy = scratch.store(blocks.rows.withColumn("lanes", _lanes_for("load")).where("lanes > 1"))
+    crowds = find_crowds(points, heavy, sets_of, similarity, scratch)
+    crowd_of = crowds.selectExpr("node", "root AS crowd").hint("shuffle_hash")
+    layout = scratch.store(_layout(blocks.rows, points.join(crowd_of, "node")))
+    scratch.release(blocks)
+
+    tiles = _tiles(points, crowd_of, layout)
     survivors = scratch.store(jaccard_tiles.with_surviving_pairs(tiles, similarity))
-    wanted = scratch.store(points.join(survivors.rows, "node", "left_semi").select("key", "node", "copies"))
-    sets = _sets(texts.join(wanted.lookup, "key").dropDuplicates(["node"]), shingler)
+    sets = sets_of(survivors.rows)
     linked = scratch.store(jaccard_tiles.verified_links(sets.join(survivors.hashed, "node"), similarity))
-    return _label(profiles, nodes, linked, scratch)
+    return _label(profiles, nodes, linked.rows.unionByName(crowds), scratch)
 
 
 def _profiles(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
@@ -117,26 +131,44 @@ def _profile_batches(
         )
 
 
-def _tiles(points: DataFrame, lane_documents: int, scratch: Scratch) -> DataFrame:
-    """Send each node's point to the tiles of the blocks that it shares with another node."""
-    entries = points.select("node", "n_shingles", F.explode("rarest").alias("block"))
-    members = "struct(count(*) AS count, sum(n_shingles) AS shingles, min(node), bit_xor(xxhash64(node))) AS members"
+def _shared_blocks(points: DataFrame) -> DataFrame:
+    """Each ``block`` that has more than one node, with its ``load``."""
+    entries = points.select("node", "load", F.explode("rarest").alias("block"))
+    members = "struct(count(*) AS count, sum(load) AS load, min(node), bit_xor(xxhash64(node))) AS members"
     shared = entries.groupBy("block").agg(F.expr(members)).where("members.count > 1")
     # Of blocks with the same members, only the first can be any pair's first common shingle.
-    load = f"greatest(members.count / {lane_documents}, members.shingles / {_LANE_SHINGLES})"
-    distinct = shared.groupBy("members").agg(F.min("block").alias("block"))
-    blocks = scratch.store(distinct.selectExpr("block", f"least(ceil({load}), members.count) AS lanes"))
+    return shared.groupBy("members").agg(F.min("block").alias("block")).select("block", "members.load")
+
+
+def _lanes_for(load: str) -> Column:
+    return F.ceil(F.expr(load) / _LANE_SHINGLES)
+
+
+def _layout(blocks: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each block's ``lanes``. The first ``open_lanes`` hold all but its ``main_crowd``; without any, it is left out."""
+    entries = crowded.select("crowd", "load", F.explode("rarest").alias("block"))
+    by_crowd = entries.groupBy("block", "crowd").agg(F.sum("load").alias("load"))
+    largest = by_crowd.groupBy("block").agg(F.max(F.struct("load", "crowd")).alias("main"))
+    crowd_lanes, open_lanes = _lanes_for("coalesce(main.load, 0)"), _lanes_for("load - coalesce(main.load, 0)")
+    layout = {"main_crowd": F.col("main.crowd"), "open_lanes": open_lanes, "lanes": open_lanes + crowd_lanes}
+    return blocks.join(largest, "block", "left").withColumns(layout).select("block", *layout).where("open_lanes > 0")
+
 
-    placed = points.select("node", F.posexplode("rarest").alias("place", "block")).join(blocks.lookup, "block")
-    by_node = placed.groupBy("node").agg(F.collect_list(F.struct("block", "place", "lanes")).alias("blocks"))
+def _tiles(points: DataFrame, crowd_of: DataFrame, layout: Stored) -> DataFrame:
+    """Send each node's point to the tiles of its blocks: one for every two lanes, unless both are the main crowd's."""
+    placed = points.select("node", F.posexplode("rarest").alias("place", "block")).join(layout.lookup, "block")
+    by_node = placed.groupBy("node").agg(F.collect_list(F.struct("place", *layout.rows.columns)).alias("blocks"))
     preceding = ", ".join(f"coalesce(get(rarest, place - {back}), -1 - node)" for back in range(1, 5))
+    crowd_lane = "open_lanes + pmod(xxhash64(node), lanes - open_lanes)"
+    lane = f"IF(crowd = main_crowd, {crowd_lane}, pmod(xxhash64(node), open_lanes))"
     return (
         points.join(by_node.hint("shuffle_hash"), "node")
-        .select("node", "point", "rarest", F.inline("blocks"))
-        .withColumns({"preceding": F.expr(f"array({preceding})"), "lane": F.expr("pmod(xxhash64(node), lanes)")})
-        .withColumn("other", F.expr("explode(sequence(0, lanes - 1))"))
+        .join(crowd_of, "node", "left")
+        .select("node", "point", "rarest", F.coalesce("crowd", "node").alias("crowd"), F.inline("blocks"))
+        .withColumns({"preceding": F.expr(f"array({preceding})"), "lane": F.expr(lane)})
+        .withColumn("other", F.expr("explode(sequence(0, IF(lane < open_lanes, lanes, open_lanes) - 1))"))
         .withColumn("tile", F.expr("least(lane, other) * lanes + greatest(lane, other)"))
-        .selectExpr("block", "tile", "int(sign(lane - other)) AS side", "node", "place", "preceding", "point")
+        .selectExpr("block", "tile", "int(sign(lane - other)) AS side", "node", "crowd", "place", "preceding", "point")
     )
 
 
@@ -148,10 +180,10 @@ def _sets(texts: DataFrame, shingler: Shingler) -> DataFrame:
     return texts.select("node", "copies", "text").mapInArrow(shingle, "node long, copies long, shingles array<long>")
 
 
-def _label(profiles: Stored, nodes: Stored, linked: Stored, scratch: Scratch) -> DataFrame:
+def _label(profiles: Stored, nodes: Stored, linked: DataFrame, scratch: Scratch) -> DataFrame:
     """Carry components and link counts from the nodes back to their documents."""
-    roots = component_roots(linked.rows.where("node != root"), scratch)
-    links = linked.rows.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = component_roots(linked.where("node != root"), scratch)
+    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = nodes.rows.join(roots.lookup, "node", "left").join(links, "node", "left")
     figures = ("coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     similar = scratch.store(labelled.selectExpr("digest", *figures).where("n_links > 0"))

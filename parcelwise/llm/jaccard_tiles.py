@@ -1,7 +1,8 @@
 """What the Jaccard join does within a tile: search the R-trees, verify the pairs, and summarize the links.
 
 A tile has one row per node: ``point``, the ``place`` of the block's shingle in the node's set, the few shingles
-``preceding`` it, and a ``side``. A tile joins side -1 to side 1, or, if all its rows have side 0, itself.
+``preceding`` it, a ``side`` and a ``crowd``. A tile joins side -1 to side 1, or, if all its rows have side 0, itself.
+It leaves out the pairs within a crowd, whose links are known already.
 """
 
 from __future__ import annotations
@@ -71,13 +72,13 @@ def _candidates(
     """Each tile that has surviving pairs, with those pairs as row numbers within it."""
     points, preceding = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("point", "preceding"))
     sides, sizes = batch["side"].to_numpy(), points[:, -1].astype(np.int64)
-    remaining = sizes - batch["place"].to_numpy()
+    crowds, remaining = batch["crowd"].to_numpy(), sizes - batch["place"].to_numpy()
 
     def may_start_here(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs that may be similar with the block's shingle as the first that they share."""
         met_before = (preceding[left, :, None] == preceding[right, None, :]).any(axis=(1, 2))
         enough_left = reaches(np.minimum(remaining[left], remaining[right]), sizes[left] + sizes[right], threshold)
-        return np.stack([left, right], dtype=np.int32)[:, enough_left & ~met_before]
+        return np.stack([left, right], dtype=np.int32)[:, enough_left & ~met_before & (crowds[left] != crowds[right])]
 
     for tile in tiles:
         trees = _trees_to_join(points, np.arange(tile.start, tile.stop), sides[tile], preceding[tile])
@@ -89,15 +90,15 @@ def _candidates(
 def _trees_to_join(
     points: np.ndarray, rows: np.ndarray, sides: np.ndarray, preceding: np.ndarray
 ) -> Iterator[tuple[CountTree, CountTree]]:
-    """Trees that cover a tile's pairs, except those within a crowd that has met at an earlier shingle."""
-    crowd = np.zeros(len(rows), bool)
+    """Trees that cover a tile's pairs, except those within the largest group that has met at an earlier shingle."""
+    met = np.zeros(len(rows), bool)
     if len(rows) > _SMALL_TILE:
         shingles, holders = np.unique(preceding, return_counts=True)
-        crowd = (preceding == shingles[holders.argmax()]).any(axis=1)
+        met = (preceding == shingles[holders.argmax()]).any(axis=1)
     if sides[0]:
-        parts = [((sides < 0) & ~crowd, sides > 0), ((sides < 0) & crowd, (sides > 0) & ~crowd)]
+        parts = [((sides < 0) & ~met, sides > 0), ((sides < 0) & met, (sides > 0) & ~met)]
     else:
-        parts = [(~crowd,) * 2, (crowd, ~crowd)]
+        parts = [(~met,) * 2, (met, ~met)]
     for first, second in parts:
         if first.any() and second.any():
             tree = CountTree(points, rows[first])

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from parcelwise.llm import jobs, statements
+from parcelwise.llm import jaccard_tiles, jobs, statements
 from parcelwise.llm.components import component_roots
 from parcelwise.llm.count_tree import CountTree
 from parcelwise.llm.jaccard_join import drop_near_duplicates, similarity_components
@@ -55,6 +55,39 @@ def test_components_and_link_counts_equal_brute_force(spark, size, threshold, la
     assert rows(figures, "doc_id") == by_brute_force(texts, size, threshold)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each join sends to its tiles."""
+    counts, screen = [], jaccard_tiles.with_surviving_pairs
+
+    def counting(tiles, threshold):
+        counts.append(tiles.count())
+        return screen(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_tiles, "with_surviving_pairs", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_linked_without_tiles(spark, tile_rows):
+    draw = random.Random(6)
+    original = prose(draw, 200)
+    texts = [edited(draw, original, 1) for _ in range(1500)] + [original] * 20
+    found = similarity_components(documents(spark, texts), 3, 0.9, lane_documents=32)
+    assert rows(found.groupBy("component_id", "n_links").count()) == [(0, len(texts) - 1, len(texts))]
+    assert tile_rows == [0]
+
+
+@pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8)])
+def test_neighbouring_crowds_and_their_fringes_equal_brute_force(spark, size, threshold):
+    draw = random.Random(7)
+    first = prose(draw, 200)
+    originals = [first, edited(draw, first, 2), edited(draw, first, 5), prose(draw, 150)]
+    texts = [edited(draw, draw.choice(originals), draw.choice([0, 1, 1, 1, 1, 2, 3, 6])) for _ in range(300)]
+    found = similarity_components(documents(spark, texts), size, threshold, lane_documents=24)
+    figures = found.select("doc_id", "n_shingles", "component_id", "n_links")
+    assert rows(figures, "doc_id") == by_brute_force(texts, size, threshold)
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = prose(random.Random(2), 22).split()
     texts = [" ".join(words[:length]) for length in (12, 11, 10)]
