@@ -22,7 +22,7 @@ _LANE = ["block", "lane"]
 
 def find_crowds(
     points: DataFrame, heavy: Stored, sets_of: Callable[[DataFrame], DataFrame], threshold: Fraction, scratch: Scratch
-) -> DataFrame:
+) -> Stored:
     """Each ``node`` of a crowd, with the crowd's smallest node as ``root`` and its ``links`` to the crowd's others.
 
     ``heavy`` lists the blocks to search, with their ``load`` and the number of ``lanes`` to spread each over.
@@ -30,13 +30,13 @@ def find_crowds(
     """
     nobody = points.limit(0).selectExpr("node", "node AS root", "0L AS links")
     if not heavy.count:
-        return nobody
+        return scratch.store(nobody)
     entries = points.select("node", F.explode("rarest").alias("block")).join(heavy.lookup, "block")
-    homes = scratch.store(_homes(entries)).rows
-    drawn = scratch.store(_in_blocks_of(_voters(entries), homes))
+    homes = scratch.store(_homes(entries))
+    drawn = scratch.store(_in_blocks_of(_voters(entries), homes.rows))
     suspects = scratch.store(_like_most_voters(points, homes, drawn, threshold, scratch))
     if not suspects.count:
-        return nobody
+        return scratch.store(nobody)
 
     voters = scratch.store(_in_blocks_of(drawn.rows, suspects.rows))
     sets = scratch.store(sets_of(suspects.rows.select("node").union(voters.rows.select("node"))))
@@ -49,7 +49,7 @@ def find_crowds(
     scratch.release(sets, centres)
 
     totals = scratch.store(members.groupBy("crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("total")))
-    return scratch.store(members.join(totals.lookup, "crowd").selectExpr("node", "root", "total - copies AS links")).rows
+    return scratch.store(members.join(totals.lookup, "crowd").selectExpr("node", "root", "total - copies AS links"))
 
 
 def _homes(entries: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _voters(entries: DataFrame) -> DataFrame:
 
 
 def _like_most_voters(
-    points: DataFrame, homes: DataFrame, voters: Stored, threshold: Fraction, scratch: Scratch
+    points: DataFrame, homes: Stored, voters: Stored, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
     """The ``homes`` of nodes that may be similar to most voters, by their count vectors. No other text is fetched."""
 
@@ -78,8 +78,8 @@ def _like_most_voters(
 
     by_block = points.join(voters.lookup, "node").groupBy("block", "lanes")
     panels = scratch.store(_for_each_lane(by_block.agg(F.collect_list("point").alias("voters"))))
-    seated = points.join(homes.hint("shuffle_hash"), "node").join(panels.lookup, _LANE)
-    return seated.where(2 * F.size(F.filter("voters", may_be_similar)) > F.size("voters")).select(*homes.columns)
+    seated = points.join(homes.lookup, "node").join(panels.lookup, _LANE)
+    return seated.where(2 * F.size(F.filter("voters", may_be_similar)) > F.size("voters")).select("node", *_LANE)
 
 
 def _centres(voters: DataFrame) -> DataFrame:

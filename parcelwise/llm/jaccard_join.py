@@ -88,7 +88,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documen
     blocks = scratch.store(_shared_blocks(points))
     heavy = scratch.store(blocks.rows.withColumn("lanes", _lanes_for("load")).where("lanes > 1"))
     crowds = find_crowds(points, heavy, sets_of, similarity, scratch)
-    crowd_of = crowds.selectExpr("node", "root AS crowd").hint("shuffle_hash")
+    crowd_of = crowds.lookup.selectExpr("node", "root AS crowd")
     layout = scratch.store(_layout(blocks.rows, points.join(crowd_of, "node")))
     scratch.release(blocks)
 
@@ -96,7 +96,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, lane_documen
     survivors = scratch.store(jaccard_tiles.with_surviving_pairs(tiles, similarity))
     sets = sets_of(survivors.rows)
     linked = scratch.store(jaccard_tiles.verified_links(sets.join(survivors.hashed, "node"), similarity))
-    return _label(profiles, nodes, linked.rows.unionByName(crowds), scratch)
+    return _label(profiles, nodes, linked.rows.unionByName(crowds.rows), scratch)
 
 
 def _profiles(texts: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
