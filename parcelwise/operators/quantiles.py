@@ -5,9 +5,8 @@ narrowing instead. Values are counted in coarse cells, the few cells that hold a
 again in finer ones, and so on until the rank falls on a cell's least or greatest value. The size of each
 histogram is bounded by the precision of a double, not by the number of rows.
 
-An estimate stops as soon as such a value is near enough to the rank, usually after one or two passes however
-many rows there are. Unlike ``percentile_approx``, it does not depend on the table's layout, and no single task
-merges all the others' work.
+An estimate takes a single pass, with a ``RankSketch``. Unlike with ``percentile_approx``, no one task merges all the
+others' work.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import array_of, number, quoted
 from parcelwise.operators.filters import keep_complete
+from parcelwise.operators.rank_sketch import rank_sketches
 from parcelwise.sources.workspace import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -32,9 +32,6 @@ CELL_BITS = (8, 20, 31, 42, 53)
 # The most cells that a cell is split into by the next pass.
 CELL_FAN_OUT = 2**12
 
-# An estimate's rank is off by at most this share of the values.
-RANK_ERROR = 0.001
-
 
 @dataclass(frozen=True)
 class Quantiles:
@@ -60,7 +57,6 @@ class RankSearch:
     """
 
     ranks_for: Callable[[int], Iterable[int]]
-    rank_error: float = 0.0
     count: int = 0
     found: dict[int, float] = field(default_factory=dict)
     ranges: list[tuple[float, float]] = field(default_factory=list)
@@ -72,15 +68,15 @@ class RankSearch:
         if not self.count:
             self.count = int(sizes.sum())
             self._places = {rank: rank for rank in self.ranks_for(self.count)}
-        ends, slack = np.cumsum(sizes), self.rank_error * self.count
+        ends = np.cumsum(sizes)
         open_cells: list[int] = []
         places = {}
         for rank, place in sorted(self._places.items()):
             cell = int(np.searchsorted(ends, place, side="right"))
             within = place - (ends[cell] - sizes[cell])
-            if within <= slack or lows[cell] == highs[cell]:
+            if within == 0 or lows[cell] == highs[cell]:
                 self.found[rank] = float(lows[cell])
-            elif sizes[cell] - 1 - within <= slack:
+            elif within == sizes[cell] - 1:
                 self.found[rank] = float(highs[cell])
             else:
                 if cell not in open_cells:
@@ -92,14 +88,14 @@ class RankSearch:
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks_for: Callable[[int], Iterable[int]], rank_error: float = 0.0
+    df: DataFrame, columns: Sequence[str], ranks_for: Callable[[int], Iterable[int]]
 ) -> dict[str, RankSearch]:
     """Each column's values at the ranks that ``ranks_for`` picks, given the column's number of values.
 
     All columns share each pass. ``df`` is read up to three times, so store it first if it is costly to compute;
     any further pass reads only the few values still in play.
     """
-    searches = {f"c{index}": RankSearch(ranks_for, rank_error) for index in range(len(columns))}
+    searches = {f"c{index}": RankSearch(ranks_for) for index in range(len(columns))}
     in_play = df.selectExpr(*(f"CAST({quoted(name)} AS double) AS {slot}" for name, slot in zip(columns, searches)))
     unfinished = _narrow_all(in_play, searches, CELL_BITS[0])
     for passes_made, bits in enumerate(CELL_BITS[1:], start=1):
@@ -136,24 +132,24 @@ def column_quantiles(
 ) -> dict[str, Quantiles]:
     """Quantiles, interpolated linearly at position ``p * (n - 1)`` of each column's sorted values.
 
-    Unless ``exact``, that position may be missed by ``RANK_ERROR * n``. The counts are always exact.
+    Unless ``exact``, that position may be missed by a thousandth of ``n``. The counts are always exact.
     """
     check_probabilities(probabilities)
 
     def neighbouring_ranks(count: int) -> set[int]:
         return {nearest(p * (count - 1)) for p in probabilities for nearest in (math.floor, math.ceil)}
 
-    def interpolate(search: RankSearch, p: float) -> float | None:
-        if not search.count:
-            return None
-        position = p * (search.count - 1)
-        lower, upper = search.found[math.floor(position)], search.found[math.ceil(position)]
-        return lower if lower == upper else lower + (upper - lower) * (position % 1)
-
-    return {
-        name: Quantiles(search.count, tuple(interpolate(search, p) for p in probabilities))
-        for name, search in order_statistics(df, columns, neighbouring_ranks, 0.0 if exact else RANK_ERROR).items()
-    }
+    def interpolated(count: int, value_at: Callable[[int], float]) -> Quantiles:
+        def at(position: float) -> float:
+            lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
+            return lower if lower == upper else lower + (upper - lower) * (position % 1)
+
+        return Quantiles(count, tuple(at(p * (count - 1)) if count else None for p in probabilities))
+
+    if exact:
+        searches = order_statistics(df, columns, neighbouring_ranks)
+        return {name: interpolated(search.count, search.found.__getitem__) for name, search in searches.items()}
+    return {name: interpolated(sketch.total, sketch.value_at) for name, sketch in rank_sketches(df, columns).items()}
 
 
 def check_probabilities(probabilities: Iterable[float]) -> None:

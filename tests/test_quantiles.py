@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from parcelwise.operators import group_quantiles as grouped
 from parcelwise.operators.quantiles import Quantiles, column_quantiles, order_statistics
+from parcelwise.operators.rank_sketch import RANK_ERROR, RankSketch
 from parcelwise.sources.tables import PARCEL_MEASURES
 from tests.helpers import frame, rows
 
@@ -65,6 +66,31 @@ def test_estimates_are_within_a_thousandth_of_the_rank(spark, samples):
             assert (values < estimate).mean() <= p + 0.001 and (values <= estimate).mean() >= p - 0.001
 
 
+def test_estimates_read_each_row_once(spark, samples):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = frame(spark, **samples)
+    column_quantiles(df.mapInArrow(counted, df.schema), df.columns, exact=False)
+    assert read.value == SIZE
+    assert column_quantiles(df.limit(0), ["narrow"], [0.5], exact=False) == {"narrow": Quantiles(0, (None,))}
+
+
+@pytest.mark.parametrize("arranged", [np.sort, np.random.default_rng(3).permutation], ids=["sorted", "shuffled"])
+def test_a_sketch_keeps_its_bound_through_four_levels(arranged):
+    size = 1_000_003
+    sketches = [RankSketch.of(part) for part in np.array_split(arranged(np.arange(size, dtype=float)), 27)]
+    while len(sketches) > 1:
+        sketches = [RankSketch.merged(sketches[start : start + 3]) for start in range(0, len(sketches), 3)]
+    (whole,) = sketches
+    assert (whole.total, whole.value_at(0), whole.value_at(size - 1)) == (size, 0, size - 1)
+    assert max(abs(whole.value_at(rank) - rank) for rank in range(0, size, 97)) <= RANK_ERROR * size
+
+
 def test_probabilities_outside_0_to_1_are_rejected(spark):
     with pytest.raises(ValueError):
         column_quantiles(frame(spark, a=[1.0]), ["a"], [25])
