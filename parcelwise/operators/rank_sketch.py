@@ -7,16 +7,21 @@ its task, and on the two levels of the merge. So the error is bounded for certai
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.functions.expressions import quoted
 
+# Sends the code with the tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # An estimate's rank is off by at most this share of the values.
 RANK_ERROR = 0.001
 
