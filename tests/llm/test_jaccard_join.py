@@ -77,8 +77,10 @@ def test_a_crowd_of_near_copies_is_linked_without_tiles(spark, tile_rows):
     assert tile_rows == [0]
 
 
-@pytest.mark.parametrize(("size", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_neighbouring_crowds_and_their_fringes_equal_brute_force(spark, size, threshold):
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("size", "threshold", "broadcast_limit"), [(3, 0.9, 10_000), (5, 0.8, -1)])
+def test_neighbouring_crowds_and_their_fringes_equal_brute_force(spark, monkeypatch, size, threshold, broadcast_limit):
+    monkeypatch.setattr("parcelwise.sources.scratch.MAX_BROADCAST_ROWS", broadcast_limit)
     draw = random.Random(7)
     first = prose(draw, 200)
     originals = [first, edited(draw, first, 2), edited(draw, first, 5), prose(draw, 150)]
