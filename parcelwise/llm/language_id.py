@@ -1,8 +1,8 @@
 """Language identification in two steps: first the family, then the language among its close relatives.
 
-Each step is a tournament of one-versus-one linear support vector machines on hashed byte n-grams. A machine that
-sees only two relatives can spend all its weight on what tells them apart. Spark trains each machine in a task of
-its own, and prediction is a map over the texts.
+Both steps use linear support vector machines on hashed byte n-grams. Families differ widely, so one machine for each
+tells it from all the others. Within a family there is one for every two languages, which can spend all its weight on
+what tells those two apart. Spark trains each machine in a task of its own, and prediction is a map over the texts.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ FAMILIES = {
     "malayic": ("id", "ms"),
     "turkic": ("az", "kk", "tr", "uz"),
 }
-MAX_LANGUAGES = 64
 
 _LETTER = r"\p{L}"
 _FEATURE_BITS = 14
@@ -49,40 +48,46 @@ _STEP_BYTES = 2**16
 # Each training text is also shown as snippets of these lengths in bytes, so that short texts are learned too.
 _SNIPPET_BYTES = (8, 16, 32, 64, 128)
 _SLOTS_PER_DRAW = 8
+_LEAST_PER_LANGUAGE = 5
 _PENALTY = 1e-4
 _MARGIN_TO_LOGIT = 4.0
 
 
 @dataclass(frozen=True)
 class LanguageModel(Fitted):
-    """The languages of each family, and the machines' weights: the families' duels, then each family's own."""
+    """The languages of each family, and the machines' weights: one for each family, then each family's duels."""
 
     families: list[list[str]]
     machines: list[list[float]]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, families: Mapping[str, tuple[str, ...]] = FAMILIES, documents_per_side: int = 500
+        cls,
+        docs: DataFrame,
+        families: Mapping[str, tuple[str, ...]] = FAMILIES,
+        documents_per_side: int = 500,
+        max_languages: int = 256,
     ) -> LanguageModel:
         """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-        Each machine sees at most ``documents_per_side`` distinct texts of either side, chosen by a hash of the text.
-        A language that is in none of the ``families`` is a family of its own.
+        Each machine sees at most ``documents_per_side`` distinct texts of either side, or five of each language there
+        if that is more, chosen by a hash of the text. A language that is in none of the ``families`` is a family of
+        its own. ``max_languages`` bounds the whole sample: more labels than that raise an error, and none is dropped.
         """
         labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        sample = _sample(labelled, documents_per_side)
+        sample = _sample(labelled, documents_per_side, max_languages)
         family_of = {language: ("family", name) for name, members in families.items() for language in members}
         grouped: dict[tuple[str, str], list[str]] = {}
         for language in sample:
             grouped.setdefault(family_of.get(language, ("language", language)), []).append(language)
         relatives = list(grouped.values())
 
-        duels = list(combinations(relatives, 2))
+        duels = [(family, rest) for family in relatives if (rest := [other for other in sample if other not in family])]
         duels += [([first], [second]) for family in relatives for first, second in combinations(family, 2)]
         if not duels:
             return cls(relatives, [])
         entrants = [
-            (duel, language, sign, max(1, documents_per_side // len(side)))
+            (duel, language, sign, max(_LEAST_PER_LANGUAGE, documents_per_side // len(side)))
             for duel, sides in enumerate(duels)
             for sign, side in zip((1, -1), sides)
             for language in side
@@ -119,6 +124,22 @@ class LanguageModel(Fitted):
         return unwrapped(found.select("*", "found.*"), "lang_pred", "score")
 
 
+@dataclass(frozen=True)
+class _Race:
+    """One machine for each of ``size`` players, against all the others. A lone player needs none."""
+
+    size: int
+    weights: np.ndarray
+
+    def play(self, features: np.ndarray) -> tuple[int, float]:
+        """The player with the best margin, scored by its lead over the next."""
+        if self.size == 1:
+            return 0, 1.0
+        margins = self.weights @ features
+        second, best = np.sort(margins)[-2:]
+        return int(margins.argmax()), float(sigmoid(_MARGIN_TO_LOGIT * (best - second) / 2))
+
+
 @dataclass(frozen=True)
 class _Tournament:
     """One machine for each pair of ``size`` players, in the order of ``combinations``."""
@@ -144,15 +165,14 @@ class _Tournament:
 @dataclass(frozen=True)
 class _Hierarchy:
     families: list[list[str]]
-    between: _Tournament
+    between: _Race
     within: list[_Tournament]
 
     @classmethod
     def of(cls, families: list[list[str]], weights: np.ndarray) -> _Hierarchy:
-        sizes = [len(families), *map(len, families)]
-        machines = np.split(weights, np.cumsum([size * (size - 1) // 2 for size in sizes]))
-        between, *within = map(_Tournament, sizes, machines)
-        return cls(families, between, within)
+        sizes, racing = list(map(len, families)), len(families) if len(families) > 1 else 0
+        between, *within = np.split(weights, np.cumsum([racing, *(size * (size - 1) // 2 for size in sizes)]))
+        return cls(families, _Race(len(families), between), list(map(_Tournament, sizes, within)))
 
     def identify(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         for text, has_letter in zip(_lowered(texts), pc.match_substring_regex(texts, _LETTER).to_pylist()):
@@ -165,7 +185,7 @@ class _Hierarchy:
             yield self.families[family][language], family_score * score
 
 
-def _sample(labelled: DataFrame, size: int) -> dict[str, list[int]]:
+def _sample(labelled: DataFrame, size: int, max_languages: int) -> dict[str, list[int]]:
     """Up to ``size`` text hashes per language, in rising order.
 
     Each is the smallest in one of a fixed number of slots, which tasks find before the shuffle, so a dominant
@@ -173,10 +193,10 @@ def _sample(labelled: DataFrame, size: int) -> dict[str, list[int]]:
     """
     slots, draw = _SLOTS_PER_DRAW * size, F.xxhash64("text")
     smallest = labelled.groupBy("lang", F.pmod(draw, F.lit(slots)).alias("slot")).agg(F.min(draw)).drop("slot")
-    problem = f"more than {MAX_LANGUAGES} languages are labelled"
-    by_language = groupby(sorted(collect_at_most(smallest, MAX_LANGUAGES * slots, problem)), lambda row: row.lang)
+    problem = f"more than {max_languages} languages are labelled; check the labels, or raise max_languages"
+    by_language = groupby(sorted(collect_at_most(smallest, max_languages * slots, problem)), lambda row: row.lang)
     sample = {language: [found for _, found in rows][:size] for language, rows in by_language}
-    if len(sample) > MAX_LANGUAGES:
+    if len(sample) > max_languages:
         raise ValueError(problem)
     return sample
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from tests.llm.corpora import documents, is_held_out, prose, sample_table
 ALPHABETS = {"da": "abcdefgæ", "sv": "abcdefgä", "es": "mnopqrsñ", "pt": "mnopqrsã", "xx": "абвгдежз"}
 
 
-def corpus(spark, seed, count):
+def corpus(spark, seed, count, alphabets=ALPHABETS):
     draw = random.Random(seed)
-    languages = list(ALPHABETS) * count
-    return documents(spark, [prose(draw, 30, ALPHABETS[language]) for language in languages], lang=languages)
+    languages = list(alphabets) * count
+    return documents(spark, [prose(draw, 30, alphabets[language]) for language in languages], lang=languages)
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,28 @@ def test_close_relatives_are_told_apart_within_their_family(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in found)
 
 
+def test_many_unrelated_languages_take_one_machine_each(spark):
+    # Made-up languages, each with eight of the same 26 letters.
+    draw = random.Random(4)
+    alphabets = {f"x{number}": "".join(draw.sample(string.ascii_lowercase, 8)) for number in range(80)}
+    model = LanguageModel.fit(corpus(spark, 5, 8, alphabets), documents_per_side=8)
+    assert len(model.machines) == 80
+    found = model.transform(corpus(spark, 6, 3, alphabets)).collect()
+    assert np.mean([row.lang_pred == row.lang for row in found]) > 0.96
+
+
+def test_more_labels_than_allowed_are_refused(spark):
+    with pytest.raises(ValueError, match="raise max_languages"):
+        LanguageModel.fit(corpus(spark, 1, 2), max_languages=4)
+
+
+def test_a_lone_family_needs_only_its_duels(spark):
+    relatives = {language: ALPHABETS[language] for language in ("da", "sv")}
+    model = LanguageModel.fit(corpus(spark, 1, 20, relatives))
+    assert len(model.machines) == 1
+    assert all(row.lang_pred == row.lang for row in model.transform(corpus(spark, 2, 10, relatives)).collect())
+
+
 def test_a_long_text_is_judged_whole(spark, model):
     draw = random.Random(3)
     text = f"{prose(draw, 12_000, ALPHABETS['da'])} {prose(draw, 60_000, ALPHABETS['pt'])}"
